@@ -25,3 +25,7 @@ class ConfigurationError(PollcrewError, ValueError):
 
 class MalformedInputError(PollcrewError, ValueError):
     """A hand-kept file cannot be read without guessing."""
+
+
+class ValidationFailedError(PollcrewError):
+    """The inputs could be read, but did not pass the check that was asked for."""

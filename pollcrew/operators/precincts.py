@@ -64,3 +64,27 @@ def precinct_addresses(precincts: DataFrame) -> DataFrame:
         or_blank("address").alias("address"),
         maps_url("address").alias("maps_url"),
     )
+
+
+def audit_precincts(precincts: DataFrame) -> DataFrame:
+    """Give each line of the precinct list a status: 'ok', or the first flaw that will show on the roster.
+
+    'name_taken' means that a later line has the same name under another number, and so receives
+    every location that is matched by that name.
+    """
+    master = precinct_master(precincts)
+    owners = name_lookup(master).select("precinct_name", F.col("precinct").alias("name_owner"))
+    entries = lookup_join(lookup_join(master, owners, ["precinct_name"]), listed_precincts(master), PRECINCT_IDENTITY)
+    flaw = (
+        F.when(F.col("precinct").isNull(), "malformed")
+        .when(F.col("district").isNull(), "no_district")
+        .when(F.col("line_no") != F.col("precinct_line"), "repeated")
+        .when(F.col("precinct") != F.col("name_owner"), "name_taken")
+        .when(F.col("maps_url") == "", "no_address")
+    )
+    return (
+        precincts.select("line_no", "number_name")
+        .join(entries, "line_no", "left")
+        .join(precinct_addresses(precincts).select("line_no", "maps_url"), "line_no", "left")
+        .select("line_no", "number_name", flaw.otherwise("ok").alias("status"))
+    )

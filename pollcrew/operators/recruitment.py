@@ -15,6 +15,8 @@ _LEAD_PERCENTILES = (10, 50, 90)
 _QUANTILE_ACCURACY = 1000
 
 FREQUENT_SHARE = 0.001
+# The partitions' sketches are merged in two steps, so that no task receives them all.
+_SKETCH_MERGERS = 512
 
 
 def retention(cleaned: DataFrame) -> DataFrame:
@@ -70,10 +72,13 @@ def frequent_locations(signups: DataFrame, share: float = FREQUENT_SHARE) -> Dat
     The frequent-items sketch is sized to miscount by under a quarter of that share. Reporting
     from three quarters of it therefore misses no such location and admits none below half.
     """
-    sketch = F.call_function("approx_top_k", "location_text", F.lit(int(2 / share)), F.lit(int(12 / share)))
+    tracked = F.lit(int(12 / share))
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
     return (
         signups.where(F.col("location_text").isNotNull())
-        .agg(sketch.alias("top"), F.count("*").alias("total"))
+        .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+        .agg(F.call_function("approx_top_k_accumulate", "location_text", tracked).alias("sketch"), F.count("*").alias("n"))
+        .agg(F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share))).alias("top"), F.sum("n").alias("total"))
         .select("total", F.inline("top").alias("location_text", "signups"))
         .where(F.col("signups") >= F.col("total") * (0.75 * share))
         .drop("total")

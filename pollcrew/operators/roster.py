@@ -58,36 +58,35 @@ def with_seats(frame: DataFrame, seats: Sequence[Seat] = ALL_SEATS) -> DataFrame
     return frame.select("*", F.inline(seat_list))
 
 
-def promised_holdings(assignments: DataFrame) -> DataFrame:
-    """The seats that the role list fills. An opener or closer is also their own backup."""
-    promises = current_assignments(assignments).where(F.col("volunteer_key") != NOBODY)
-    seats = with_seats(promises.withColumnRenamed("role_name", "promised_role"), SPECIAL_SEATS)
-    return seats.where(F.col("role_name") == F.col("promised_role")).select(*HOLDING_COLUMNS)
-
+def holdings(precincts: DataFrame, assignments: DataFrame, greeters: DataFrame | None = None) -> DataFrame:
+    """The seats that the role list fills at listed precincts, plus those of the placed greeters.
 
-def listed_holdings(precincts: DataFrame, assignments: DataFrame, greeters: DataFrame | None = None) -> DataFrame:
-    """The filled seats of the listed precincts, with `precinct_line`."""
-    holdings = promised_holdings(assignments)
-    if greeters is not None:
-        holdings = holdings.unionByName(greeters.select(*HOLDING_COLUMNS))
-    return lookup_join(holdings, listed_precincts(precinct_master(precincts)), PRECINCT_IDENTITY, "inner")
+    An opener or closer is also their own backup.
+    """
+    promises = current_assignments(assignments).where(F.col("volunteer_key") != NOBODY)
+    listed = lookup_join(promises, listed_precincts(precinct_master(precincts)), PRECINCT_IDENTITY, "left_semi")
+    seats = with_seats(listed.withColumnRenamed("role_name", "promised_role"), SPECIAL_SEATS)
+    promised = seats.where(F.col("role_name") == F.col("promised_role")).select(*HOLDING_COLUMNS)
+    return promised if greeters is None else promised.unionByName(greeters.select(*HOLDING_COLUMNS))
 
 
 def staffed_roster(
-    precincts: DataFrame, holdings: DataFrame, volunteer_master: DataFrame, seats: Sequence[Seat] = ALL_SEATS
+    precincts: DataFrame, held: DataFrame, volunteer_master: DataFrame, seats: Sequence[Seat] = ALL_SEATS
 ) -> DataFrame:
-    """One row per list entry and seat, filled from `listed_holdings` and otherwise open.
+    """One row per list entry and seat, filled from `holdings` and otherwise open.
 
     A precinct's holders, at most one per seat, travel to it as a single map, and the seats are
     laid out only afterwards. The full roster, two thirds of it open seats, is never shuffled.
     """
     seat = F.concat_ws("|", *Seat._fields)
     holders = (
-        _with_details(holdings, volunteer_master)
-        .groupBy(*PRECINCT_IDENTITY, "precinct_line")
+        _with_details(held, volunteer_master)
+        .groupBy(*PRECINCT_IDENTITY)
         .agg(F.map_from_entries(F.collect_list(F.struct(seat, F.struct(*OPEN_SEAT)))).alias("holders"))
     )
-    entries = spread(lookup_join(precinct_addresses(precincts), holders, PRECINCT_IDENTITY), "line_no")
+    entries = precinct_addresses(precincts)
+    entries = lookup_join(entries, listed_precincts(precinct_master(precincts)), PRECINCT_IDENTITY)
+    entries = spread(lookup_join(entries, holders, PRECINCT_IDENTITY), "line_no")
 
     # Where a precinct is listed twice, its greeters go to the first entry only.
     holder = F.when(~is_greeter() | (F.col("line_no") == F.col("precinct_line")), F.try_element_at("holders", seat))
@@ -100,9 +99,9 @@ def staffed_roster(
     )
 
 
-def _with_details(holdings: DataFrame, volunteer_master: DataFrame) -> DataFrame:
+def _with_details(held: DataFrame, volunteer_master: DataFrame) -> DataFrame:
     """Add the master's details. A greeter whom it lacks has at least this one sign-up to their key."""
-    return lookup_join(holdings, roster_details(volunteer_master), ["volunteer_key"]).withColumns(
+    return lookup_join(held, roster_details(volunteer_master), ["volunteer_key"]).withColumns(
         {
             "volunteer_name": F.coalesce("volunteer_name", F.when(is_greeter(), F.col("volunteer_key"))),
             "past_count": F.coalesce("past_count", F.when(is_greeter(), 1)),
@@ -136,13 +135,13 @@ def print_order() -> list[Column]:
 def roster_changes(saved: DataFrame, new: DataFrame) -> DataFrame:
     """The holdings that only one of two rosters has; a seat that changes hands gives two rows."""
 
-    def holdings(roster: DataFrame, is_new: bool) -> DataFrame:
+    def filled(roster: DataFrame, is_new: bool) -> DataFrame:
         held = roster.where(is_named()).withColumn("slot_time", or_blank("slot_time"))
         return held.select(*HOLDING_COLUMNS, F.lit(is_new).alias("is_new")).dropna()
 
     return (
-        holdings(saved, False)
-        .unionByName(holdings(new, True))
+        filled(saved, False)
+        .unionByName(filled(new, True))
         .groupBy(*HOLDING_COLUMNS)
         .agg(F.when(F.every("is_new"), "added").when(~F.some("is_new"), "removed").alias("change"))
         .where(F.col("change").isNotNull())

@@ -7,31 +7,48 @@ from pyspark.sql import functions as F
 
 from pollcrew.errors import MissingInputError
 from pollcrew.plans.run import Run
-from pollcrew.session import checkpointed
+from pollcrew.session import checkpointed, concurrently
 from pollcrew.sources import alias_json, exports, sheets, storage
 from pollcrew.sources.files import list_files
 from pollcrew.sources.tables import SIGNUPS
 
 log = logging.getLogger(__name__)
 
+FILE_CHECKS = "file_checks"
 SIGNUP_RECORDS = "signup_records"
 OVERLONG_RECORDS = "overlong_records"
 UNREADABLE_EXPORTS = "unreadable_exports"
 UNREADABLE_ALIAS_FILES = "unreadable_alias_files"
 
 
+def _dropped_files(run: Run, folder: str, deliveries: DataFrame | None) -> DataFrame:
+    if not storage.exists(run.spark, folder):
+        raise MissingInputError(f"there is no drop folder {folder}")
+    return list_files(run.spark, [folder], deliveries)
+
+
+def check_drop_folder(run: Run, folder: str, deliveries: DataFrame | None = None) -> DataFrame:
+    """Write and return the status of each file that has any content, without loading it."""
+    files = _dropped_files(run, folder, deliveries)
+    checks = checkpointed(exports.check_files(files, exports.read_exports(files)))
+    run.export(FILE_CHECKS, checks.withColumn("missing_columns", F.array_join("missing_columns", " ")))
+    return checks
+
+
 def load_drop_folder(run: Run, folder: str, deliveries: DataFrame | None = None) -> DataFrame:
     """Combine a folder's exports into one table, setting aside what cannot be trusted or read.
 
     Fails before anything is written if there is no export, or a required column is in none.
     """
-    if not storage.exists(run.spark, folder):
-        raise MissingInputError(f"there is no drop folder {folder}")
-    rows = checkpointed(exports.read_exports(list_files(run.spark, [folder], deliveries)))
+    rows = checkpointed(exports.read_exports(_dropped_files(run, folder, deliveries)))
     exports.require_usable(rows, folder)
-    run.publish(OVERLONG_RECORDS, sheets.overlong_records(rows))
-    run.export(UNREADABLE_EXPORTS, rows.where(F.col("record_no").isNull()).select(*sheets.FILE_COLUMNS))
-    return run.publish(SIGNUP_RECORDS, exports.export_records(rows))
+    records, *_ = concurrently(
+        run.spark,
+        lambda: run.publish(SIGNUP_RECORDS, exports.export_records(rows)),
+        lambda: run.publish(OVERLONG_RECORDS, sheets.overlong_records(rows)),
+        lambda: run.export(UNREADABLE_EXPORTS, sheets.headerless_files(rows)),
+    )
+    return records
 
 
 def load_signups(run: Run, drop_folder: str | None = None, deliveries: DataFrame | None = None) -> DataFrame:
@@ -48,4 +65,4 @@ def load_alias_folder(run: Run, folder: str, deliveries: DataFrame | None = None
     unreadable = alias_json.unreadable_files(parsed)
     if count := unreadable.count():
         log.warning("%d alias files are unreadable; see %s", count, run.export(UNREADABLE_ALIAS_FILES, unreadable))
-    return alias_json.alias_rows(parsed)
+    return alias_json.alias_rows(parsed).drop("record_no")

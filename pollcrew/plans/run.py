@@ -1,13 +1,15 @@
 """One run of a job: where it reads, where it writes and the stamp that its outputs carry."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pollcrew.session import scratch_folder
+from pollcrew.session import concurrently, scratch_folder
+from pollcrew.sources.documents import WRITERS
 from pollcrew.sources.snapshots import Snapshots
 from pollcrew.sources.tables import Tables
 
@@ -51,14 +53,18 @@ class Run:
         log.info("stored %s under stamp %s", name, self.stamp)
         return table
 
-    def export(self, name: str, frame: DataFrame) -> str:
-        """Write CSV for people to read, and return its folder."""
-        path = self.snapshots(name).publish_csv(self.stamp, frame)
+    def export(self, name: str, frame: DataFrame, document_format: str = "csv") -> str:
+        """Write a table for people to read, and return its folder."""
+        path = self.snapshots(name).publish(self.stamp, partial(WRITERS[document_format], frame))
         log.info("wrote %s", path)
         return path
 
+    def export_all(self, frames: Mapping[str, DataFrame], document_format: str = "csv") -> None:
+        """`export` several tables by their names, side by side."""
+        concurrently(self.spark, *(partial(self.export, name, frames[name], document_format) for name in frames))
+
     def carried_over(self, name: str, required: bool = False) -> DataFrame:
         """A table that runs keep up to date: its newest snapshot, or else the input it starts from."""
-        if (snapshot := self.snapshots(name).newest_table()) is not None:
+        if (snapshot := self.snapshots(name).newest_table(self.stamp)) is not None:
             return snapshot
         return self.tables.required(name) if required else self.tables.or_empty(name)

@@ -26,11 +26,6 @@ class Validation:
     top_unmatched: DataFrame
     review_lists: DataFrame
 
-    @property
-    def passed(self) -> bool:
-        """Whether every location resolves to a precinct."""
-        return self.summary.first().passed
-
 
 def validate_locations(run: Run, signups: DataFrame, fuzzy_threshold: float = DEFAULT_THRESHOLD) -> Validation:
     """Match the locations of all sign-ups, superseded ones included, and write the findings."""
@@ -41,9 +36,13 @@ def validate_locations(run: Run, signups: DataFrame, fuzzy_threshold: float = DE
         match_audit.top_unmatched(matches),
         match_audit.review_lists(matches),
     )
-    run.export("validation_summary", validation.summary)
-    run.export("validation_top_unmatched", validation.top_unmatched)
-    run.export("validation_review_lists", validation.review_lists.orderBy("match_type", "list_rank"))
+    run.export_all(
+        {
+            "validation_summary": validation.summary,
+            "validation_top_unmatched": validation.top_unmatched,
+            "validation_review_lists": validation.review_lists.orderBy("match_type", "list_rank"),
+        }
+    )
     return validation
 
 

@@ -20,6 +20,11 @@ def dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dashboard(run, reports.current_roster(run))["tiles"]
 
 
+def dashboard_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's detail panel: the first page of the needs report, by district and precinct."""
+    return coverage.detail_panel(coverage.needs_report(inputs.saved_roster(spark, data_dir)))
+
+
 def neediest_precincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten precincts that most need volunteers."""
     return coverage.neediest_precincts(coverage.needs_report(inputs.saved_roster(spark, data_dir)))

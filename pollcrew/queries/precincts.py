@@ -22,6 +22,11 @@ def precinct_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.select("line_no", "precinct_number", "precinct_name", *PRECINCT_IDENTITY)
 
 
+def precinct_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What, if anything, is wrong with each line of the precinct list."""
+    return precincts.audit_precincts(inputs.precincts(spark, data_dir))
+
+
 def precinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each precinct's polling place, address and map link."""
     return precincts.precinct_addresses(inputs.precincts(spark, data_dir)).drop("district")
@@ -54,7 +59,7 @@ def role_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def preassigned_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The special seats of every precinct, filled from the role list and the stored master."""
     listed = inputs.precincts(spark, data_dir)
-    holdings = roster.listed_holdings(listed, inputs.table_or_empty(spark, data_dir, ROLE_ASSIGNMENTS))
+    holdings = roster.holdings(listed, inputs.table_or_empty(spark, data_dir, ROLE_ASSIGNMENTS))
     master = inputs.table_or_empty(spark, data_dir, VOLUNTEER_MASTER)
     seats = roster.staffed_roster(listed, holdings, master, roster.SPECIAL_SEATS)
     return seats.select(*_SEAT_COLUMNS, *roster.OPEN_SEAT)

@@ -6,7 +6,7 @@ from pollcrew.functions.times import item_time_range
 from pollcrew.model import MASTER_IDENTITY
 from pollcrew.operators import shifts, signups
 from pollcrew.queries import inputs
-from pollcrew.sources import exports
+from pollcrew.sources import exports, sheets
 from pollcrew.sources.tables import SIGNUP_FILES
 
 
@@ -16,6 +16,11 @@ def check_signup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.check_files(files, exports.read_export_texts(files))
 
 
+def overlong_signup_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the waiting exports that loading would set aside, cell by cell, for mending."""
+    return sheets.overlong_records(exports.read_export_texts(inputs.table(spark, data_dir, SIGNUP_FILES)))
+
+
 def clean_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sign-up with tidy names and phone, parsed times and its volunteer key."""
     return inputs.cleaned(spark, data_dir).select("row_id", *MASTER_IDENTITY, "start_at", "end_at", "signed_up_at")

@@ -1,7 +1,5 @@
--- uses: merged_master precinct_master duplicate_volunteer_keys location_matches shift_slots
+-- uses: merged_master precinct_master duplicate_volunteer_keys run_unmatched_locations
 SELECT (SELECT count(*) FROM merged_master) AS volunteer_count,
        (SELECT 111 * count(*) FROM precinct_master) AS assignment_rows,
        (SELECT count(*) FROM duplicate_volunteer_keys) AS duplicates_resolved,
-       count(DISTINCT location_text) AS unmatched_locations
-FROM latest_signup_per_volunteer JOIN shift_slots USING (row_id) JOIN location_matches USING (location_text)
-WHERE match_type = 'no_match'
+       (SELECT count(*) FROM run_unmatched_locations) AS unmatched_locations

@@ -4,7 +4,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from pollcrew.errors import ConfigurationError
@@ -72,3 +75,13 @@ def stored(frame: DataFrame) -> DataFrame:
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasting is switched off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that don't depend on each other side by side, so that small ones leave no cores idle.
+
+    Returns their results in order. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

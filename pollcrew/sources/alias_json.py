@@ -49,8 +49,9 @@ def parse_alias_files(files: DataFrame) -> DataFrame:
 
 
 def alias_rows(parsed: DataFrame) -> DataFrame:
-    """One row of `file_id`, `alias_key` and `precinct` per entry of the parsed files."""
-    return parsed.select("file_id", F.inline("entries"))
+    """One row of `file_id`, `record_no`, `alias_key` and `precinct` per entry of the parsed files."""
+    entries = parsed.select("file_id", F.posexplode("entries").alias("place", "entry"))
+    return entries.select("file_id", (F.col("place") + 1).alias("record_no"), "entry.*")
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:

@@ -69,6 +69,11 @@ def overlong_records(rows: DataFrame) -> DataFrame:
     )
 
 
+def headerless_files(rows: DataFrame) -> DataFrame:
+    """The files that gave no rows at all: blank ones, and workbooks that could not be read."""
+    return rows.where(F.col("record_no").isNull()).select(*FILE_COLUMNS)
+
+
 def _with_layout(files: DataFrame, header: Column, headers: Headers) -> DataFrame:
     """Add `layout`: the width of a file's header and, for each field, the places that fill it."""
 

@@ -14,17 +14,6 @@ from pollcrew.sources import storage
 _COMPLETE_MARK = "_SUCCESS"
 _RETRY = ".retry"
 
-# RFC 4180 in UTF-8, with values written as they are.
-_CSV_OPTIONS = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
-    "timeZone": "UTC",
-}
-
 
 @dataclass(frozen=True)
 class Snapshots:
@@ -59,17 +48,13 @@ class Snapshots:
         path = self.publish(stamp, frame.write.partitionBy(*partition_by).parquet)
         return self.spark.read.schema(frame.schema).parquet(storage.literally(path)).select(frame.columns)
 
-    def publish_csv(self, stamp: str, frame: DataFrame) -> str:
-        """Store the frame as CSV. The files, taken by name, keep the order of its rows."""
-        return self.publish(stamp, frame.write.options(**_CSV_OPTIONS).csv)
-
-    def newest_path(self, before: str | None = None) -> str | None:
-        """The current snapshot's folder, or that of the last one before a stamp; None without any."""
-        return next((path for stamp, path in reversed(self.paths().items()) if before is None or stamp < before), None)
+    def newest_path(self, as_of: str | None = None) -> str | None:
+        """The folder of the snapshot that is current, or was as of a stamp; None without any."""
+        return next((path for stamp, path in reversed(self.paths().items()) if as_of is None or stamp <= as_of), None)
 
-    def newest_table(self, before: str | None = None) -> DataFrame | None:
+    def newest_table(self, as_of: str | None = None) -> DataFrame | None:
         """The table at `newest_path`."""
-        path = self.newest_path(before)
+        path = self.newest_path(as_of)
         return None if path is None else self.spark.read.parquet(storage.literally(path))
 
     def history(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollcrew.errors import MalformedInputError, MissingColumnsError, MissingInputError
@@ -71,6 +71,11 @@ def _kind(column: str) -> str:
     return "long" if column in _NUMBER_COLUMNS else "string"
 
 
+def _line_number() -> Column:
+    """Orders the lines of several files; for a single one it is the record's number."""
+    return F.shiftleft(F.col("file_id") - 1, 40) + F.col("record_no")
+
+
 def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A table stored as Parquet."""
     table = spark.read.parquet(storage.literally(path))
@@ -83,7 +88,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A table kept as one CSV file or a folder of them, with its lines numbered in order."""
     fields = [column for column in COLUMNS[name] if column not in _ORDER_COLUMNS]
     headers = {field: [field, field.replace("_", " "), _OTHER_HEADERS.get(field, field)] for field in fields}
-    rows = checkpointed(sheets.read_csv_files(list_files(spark, [path], order=BY_NAME, first_id=0), headers))
+    rows = checkpointed(sheets.read_csv_files(list_files(spark, [path], order=BY_NAME), headers))
 
     is_header = F.col("record_no") == 0
     lacking = rows.agg(
@@ -95,8 +100,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     if lacking.first_overlong:
         raise MalformedInputError(f"record {lacking.first_overlong} of {path} has more fields than its header")
 
-    position = F.shiftleft("file_id", 40) + F.col("record_no")
-    values = {column: position if column in _ORDER_COLUMNS else F.col(column) for column in COLUMNS[name]}
+    values = {column: _line_number() if column in _ORDER_COLUMNS else F.col(column) for column in COLUMNS[name]}
     table = sheets.data_records(rows).select(*(value.try_cast(_kind(c)).alias(c) for c, value in values.items()))
     return table.fillna("", [column for column in _NEVER_NULL if column in fields])
 
@@ -106,7 +110,7 @@ def read_json_aliases(spark: SparkSession, path: str, name: str = ALIASES) -> Da
     parsed = checkpointed(alias_json.parse_alias_files(list_files(spark, [path], order=BY_NAME)))
     if broken := alias_json.unreadable_files(parsed).first():
         raise MalformedInputError(f"{broken.file_name} in {path} is not a JSON object")
-    return alias_json.alias_rows(parsed).toDF(*COLUMNS[name])
+    return alias_json.alias_rows(parsed).withColumn("line_no", _line_number()).select(*COLUMNS[name])
 
 
 _READERS = {"parquet": read_parquet_table, "csv": read_csv_table, "json": read_json_aliases}
