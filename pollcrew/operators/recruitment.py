@@ -72,13 +72,16 @@ def frequent_locations(signups: DataFrame, share: float = FREQUENT_SHARE) -> Dat
     The frequent-items sketch is sized to miscount by under a quarter of that share. Reporting
     from three quarters of it therefore misses no such location and admits none below half.
     """
-    tracked = F.lit(int(12 / share))
-    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    tracked, listed = F.lit(int(12 / share)), F.lit(int(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", "location_text", tracked)
+    top = F.call_function("approx_top_k_estimate", F.call_function("approx_top_k_combine", "sketch", tracked), listed)
     return (
         signups.where(F.col("location_text").isNotNull())
         .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
-        .agg(F.call_function("approx_top_k_accumulate", "location_text", tracked).alias("sketch"), F.count("*").alias("n"))
-        .agg(F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share))).alias("top"), F.sum("n").alias("total"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        # The constant key leaves no group, rather than an empty one that Spark fails to combine.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("total").alias("total"))
         .select("total", F.inline("top").alias("location_text", "signups"))
         .where(F.col("signups") >= F.col("total") * (0.75 * share))
         .drop("total")

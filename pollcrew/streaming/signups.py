@@ -54,8 +54,13 @@ def watch_drop_folder(
         overlong.append(sheets.overlong_records(rows), batch_id)
         records.append(exports.export_records(rows), batch_id)
 
-    # A file that is moved in keeps its old modification time, and must not be taken for handled.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    options = {
+        "maxFilesPerTrigger": files_per_batch,
+        # A file that is moved in keeps its old modification time, and must not be taken for handled.
+        "maxFileAge": "36500d",
+        # Otherwise a name such as 'export [1].csv' is read as a pattern and brings other files again.
+        "__globPaths__": False,
+    }
     arrivals = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(folder)
     return StreamingJob(for_each_batch(arrivals.select("path"), target, load), records.read)
 
