@@ -48,19 +48,15 @@ def watch_drop_folder(
     overlong = overlong_table(spark, target)
 
     def load(arrivals: DataFrame, batch_id: int) -> None:
-        paths = [arrival.path for arrival in arrivals.collect()]
+        # Spark repeats a batch's files for every name among them that looks like a pattern, as 'a [1].csv' does.
+        paths = [arrival.path for arrival in arrivals.distinct().collect()]
         files = list_files(spark, paths, deliveries, first_id=batch_id * _FILE_IDS_PER_BATCH + 1)
         rows = checkpointed(exports.read_exports(files))
         overlong.append(sheets.overlong_records(rows), batch_id)
         records.append(exports.export_records(rows), batch_id)
 
-    options = {
-        "maxFilesPerTrigger": files_per_batch,
-        # A file that is moved in keeps its old modification time, and must not be taken for handled.
-        "maxFileAge": "36500d",
-        # Otherwise a name such as 'export [1].csv' is read as a pattern and brings other files again.
-        "__globPaths__": False,
-    }
+    # A file that is moved in keeps its old modification time, and must not be taken for handled.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     arrivals = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(folder)
     return StreamingJob(for_each_batch(arrivals.select("path"), target, load), records.read)
 
