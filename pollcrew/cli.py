@@ -118,7 +118,12 @@ def _parser() -> argparse.ArgumentParser:
     add("--volunteer", help="the volunteer key that history is limited to")
     add("--no-backups", action="store_true", help="build the roster with proposed seats only")
     add("--fuzzy-threshold", type=float, default=defaults.fuzzy_threshold, help="the score, of 100, a match must beat")
-    add("--suggestion-threshold", type=int, default=defaults.suggestion_threshold, help="seats to be suggested; 0 skips")
+    add(
+        "--suggestion-threshold",
+        type=int,
+        default=defaults.suggestion_threshold,
+        help="the seats at a precinct from which a volunteer is suggested for it; 0 skips the lists",
+    )
     add("--format", choices=WRITERS, default=defaults.document_format, help="the format of reports")
     add("--stamp", type=_run_time, help="resume the run with this stamp, such as 20250101_093000")
     add("--verbose", "-v", action="store_true", help="also log what Spark is doing")

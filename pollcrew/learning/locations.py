@@ -2,7 +2,7 @@
 
 The model is a table of clues, which are pieces of text, with the precincts each has stood for. A
 location goes to the precinct that its clues vote for most. Clues that occur everywhere, such as
-'school', get next to no weight.
+'school', get no weight.
 """
 
 from pyspark.sql import DataFrame
@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from pollcrew.functions.numbers import or_zero
 from pollcrew.functions.text import upper_trimmed, words
 from pollcrew.operators.matching import alias_targets
-from pollcrew.relational.grouping import first_row, top_rows
+from pollcrew.relational.grouping import first_row
 from pollcrew.relational.lookup import lookup_join, spread
 from pollcrew.session import checkpointed
 
 _GRAM_LENGTHS = (4, 6, 9)
 _TYPO_PRONE_LENGTHS = (5, 20)
-_PRECINCTS_PER_CLUE = 3
+
+# A clue says nothing for a precinct that accounts for less than this share of its occurrences.
+_LEAST_SHARE = 0.15
 
 # Phantom evidence against every verdict, so that one seen once is less sure than one seen often.
 _DOUBT = 0.5
@@ -50,9 +52,9 @@ def train(aliases: DataFrame, precinct_master: DataFrame) -> DataFrame:
 
     support = checkpointed(_with_clues(examples).groupBy("clue", "precinct").agg(F.count("*").alias("support")))
     seen = support.groupBy("clue").agg(F.sum("support").alias("seen"))
-    likeliest = top_rows(support, ["clue"], [F.desc("support"), "precinct"], _PRECINCTS_PER_CLUE, "place")
-    weight = (F.col("support") / (F.col("seen") + _DOUBT)) ** 2
-    return likeliest.join(seen.hint("merge"), "clue").select("clue", "precinct", weight.alias("weight"))
+    share = F.col("support") / (F.col("seen") + _DOUBT)
+    telling = lookup_join(support, seen.hint("merge"), ["clue"]).where(share >= _LEAST_SHARE)
+    return telling.select("clue", "precinct", (share**2).alias("weight"))
 
 
 def predict(model: DataFrame, locations: DataFrame) -> DataFrame:

@@ -49,13 +49,13 @@ def suggest(history: DataFrame, suggestions: int = SUGGESTIONS) -> DataFrame:
     busiest = counts.groupBy("precinct").count().orderBy(F.desc("count"), "precinct").limit(suggestions)
     popular = busiest.agg(F.collect_list(F.struct("precinct", (F.col("count") / pairs).alias("share")))).scalar()
     homes = habits.where(at_home).select("volunteer_key", "home")
+    going_back = habits.withColumn("share", F.col("visits") / F.col("all_visits"))
+    like_neighbours = lookup_join(homes, _destinations(habits.where(~at_home), suggestions), ["home"], "inner")
+    like_everyone = homes.withColumn("popular", popular).select("volunteer_key", F.inline("popular"))
     options = [
-        (habits.withColumn("share", F.col("visits") / F.col("all_visits")), 1 - wanderlust),
-        (
-            lookup_join(homes, _destinations(habits.where(~at_home), suggestions), ["home"], "inner"),
-            wanderlust * (1 - _POPULAR_SHARE),
-        ),
-        (homes.withColumn("popular", popular).select("volunteer_key", F.inline("popular")), wanderlust * _POPULAR_SHARE),
+        (going_back, 1 - wanderlust),
+        (like_neighbours, wanderlust * (1 - _POPULAR_SHARE)),
+        (like_everyone, wanderlust * _POPULAR_SHARE),
     ]
     scores = (
         union_all(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pollcrew.functions.text import trimmed
 from pollcrew.operators.signups import is_named
 from pollcrew.relational.components import connected_components
-from pollcrew.relational.edit_distance import close_pairs
+from pollcrew.relational.edit_distance import close_pairs_among
 from pollcrew.relational.lookup import lookup_join
 from pollcrew.session import checkpointed
 
@@ -22,16 +22,9 @@ def near_duplicates(cleaned: DataFrame, max_typos: int = MAX_TYPOS) -> DataFrame
     name = F.left("volunteer_key", F.length("volunteer_key") - F.length("phone") - 1)
     names = checkpointed(people.select("phone", name.alias("text"))).where(F.col("phone").rlike("[1-9]"))
     shared_phones = names.groupBy("phone").count().where(F.col("count") > 1).select("phone")
-    names = lookup_join(names, shared_phones, ["phone"], "left_semi")
-    return (
-        close_pairs(names, names, max_typos, within=["phone"])
-        .select(
-            F.concat_ws("_", "left_text", "phone").alias("key_a"),
-            F.concat_ws("_", "right_text", "phone").alias("key_b"),
-            "distance",
-        )
-        .where(F.col("key_a") < F.col("key_b"))
-    )
+    pairs = close_pairs_among(lookup_join(names, shared_phones, ["phone"], "left_semi"), max_typos, within=["phone"])
+    keys = [F.concat_ws("_", name, "phone") for name in ("left_text", "right_text")]
+    return pairs.select(F.least(*keys).alias("key_a"), F.greatest(*keys).alias("key_b"), "distance")
 
 
 def contact_clusters(cleaned: DataFrame, max_keys_per_contact: int = MAX_KEYS_PER_CONTACT) -> DataFrame:

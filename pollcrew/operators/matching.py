@@ -5,9 +5,9 @@ decides. Matching runs once per distinct location, and every tier is an equi-joi
 locations nor the precinct list need fit on one machine.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from pollcrew.relational.containment import candidate_fragments, contained_subst
 from pollcrew.relational.grouping import first_row, union_all
 from pollcrew.relational.lookup import lookup_join
 from pollcrew.relational.word_sets import contained_word_sets
-from pollcrew.session import checkpointed, stored
+from pollcrew.session import checkpointed, concurrently, stored
 
 ALIAS = "alias"
 EXACT = "exact"
@@ -121,8 +121,10 @@ class LocationMatcher:
         Adds the match forms, `match_type`, `precinct`, the precinct's `line_no` and, for the
         fuzzy tiers, `match_score`.
         """
-        locations = checkpointed(with_match_forms(locations))
-        hits = union_all(self._hits(locations.withColumnRenamed("first_row_id", "text_id")))
+        spark = locations.sparkSession
+        locations, _ = concurrently(spark, partial(checkpointed, with_match_forms(locations)), lambda: self._terms)
+        texts = locations.withColumnRenamed("first_row_id", "text_id")
+        hits = union_all(concurrently(spark, *(partial(search, texts) for search in self._searches())))
         score = F.col("match_score")
         tier_rank = F.array_position(F.lit(list(TIERS)), F.col("match_type"))
         best = first_row(hits, ["first_row_id"], [tier_rank, -score, "line_no"])
@@ -159,20 +161,31 @@ class LocationMatcher:
     def _uses(self, *tiers: str) -> bool:
         return any(tier in self.tiers for tier in tiers)
 
-    def _hits(self, locations: DataFrame) -> Iterator[DataFrame]:
-        """For each way of matching, the list entries that each location could resolve to."""
-        upper_texts = locations.select("text_id", F.col("location_upper").alias("text"))
-        if self._uses(ALIAS) and self.aliases is not None:
-            aliased = match_by_alias(locations, self.aliases)
-            yield _as_hits(aliased.withColumns({"field": F.lit(ALIAS), "line_no": F.lit(None).cast("long")}))
-        if self._uses(EXACT):
-            yield _as_hits(lookup_join(upper_texts, self._terms.where(F.col("field") == EXACT), ["text"], "inner"))
-        if self._uses(WORDS):
-            yield _as_hits(contained_word_sets(upper_texts, self._terms.where(F.col("field") == WORDS)))
-        if self._uses(SUBSTRING, *FUZZY_TIERS):
-            yield self._terms_inside(locations)
-        if self._uses(*FUZZY_TIERS):
-            yield self._terms_around(locations)
+    def _searches(self) -> list[Callable[[DataFrame], DataFrame]]:
+        """The searches that the tiers in use need. Each finds list entries that locations could resolve to."""
+        needed = {
+            self._aliases_equal: self._uses(ALIAS) and self.aliases is not None,
+            self._names_equal: self._uses(EXACT),
+            self._words_among: self._uses(WORDS),
+            self._terms_inside: self._uses(SUBSTRING, *FUZZY_TIERS),
+            self._terms_around: self._uses(*FUZZY_TIERS),
+        }
+        return [search for search, is_needed in needed.items() if is_needed]
+
+    def _aliases_equal(self, locations: DataFrame) -> DataFrame:
+        """Aliases whose key is a location's normalised form."""
+        aliased = match_by_alias(locations, self.aliases)
+        return _as_hits(aliased.withColumns({"field": F.lit(ALIAS), "line_no": F.lit(None).cast("long")}))
+
+    def _names_equal(self, locations: DataFrame) -> DataFrame:
+        """Names that are a whole location."""
+        texts = locations.select("text_id", F.col("location_upper").alias("text"))
+        return _as_hits(lookup_join(texts, self._terms.where(F.col("field") == EXACT), ["text"], "inner"))
+
+    def _words_among(self, locations: DataFrame) -> DataFrame:
+        """Names whose significant words are all among a location's."""
+        texts = locations.select("text_id", F.col("location_upper").alias("text"))
+        return _as_hits(contained_word_sets(texts, self._terms.where(F.col("field") == WORDS)))
 
     def _terms_inside(self, locations: DataFrame) -> DataFrame:
         """Names, polling places and addresses that occur within a location."""

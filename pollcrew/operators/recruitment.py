@@ -53,8 +53,13 @@ def daily_totals(activity: DataFrame) -> DataFrame:
 
 
 def _estimate_distinct(column: str, counted: Column) -> Column:
-    # Values are hashed first, because the sketch would ignore an empty text.
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(counted, F.xxhash64(column)), _SKETCH_BITS))
+    """An estimate that depends only on the set of values, not on their order or partitioning.
+
+    Values are hashed first, because the sketch would ignore an empty text. Its union with itself
+    makes it estimate from its registers instead of from the order in which they were filled.
+    """
+    sketch = F.hll_sketch_agg(F.when(counted, F.xxhash64(column)), _SKETCH_BITS)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
 def district_reach(cleaned: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pollcrew.functions.text import normalize_location
 from pollcrew.operators.matching import unmatched
 from pollcrew.relational.components import connected_components
-from pollcrew.relational.edit_distance import close_pairs
+from pollcrew.relational.edit_distance import close_pairs, close_pairs_among
 from pollcrew.relational.grouping import first_row
 from pollcrew.relational.lookup import lookup_join
 from pollcrew.relational.trigrams import similar_pairs
@@ -41,7 +41,7 @@ def alias_candidates(matches: DataFrame, master: DataFrame, max_typos: int = MAX
 def spelling_clusters(matches: DataFrame) -> DataFrame:
     """Group unmatched spellings that single typos connect, under the most used one."""
     spellings = _unmatched_spellings(matches)
-    links = close_pairs(spellings, spellings, 1).where(F.col("left_text") < F.col("right_text")).drop("distance")
+    links = close_pairs_among(spellings, 1).drop("distance")
     members = checkpointed(
         spellings.join(connected_components(links).toDF("text", "component"), "text", "left").withColumn(
             "component", F.coalesce("component", "text")

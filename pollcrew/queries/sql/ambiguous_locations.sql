@@ -1,6 +1,7 @@
 -- uses: location_matches normalized_locations precinct_master names_by_words polling_place_fits
 WITH fits(location_text, match_type, candidate) AS (
-    SELECT location_text, 'exact', precinct FROM normalized_locations JOIN precinct_master ON location_upper = precinct_name
+    SELECT location_text, 'exact', precinct
+    FROM normalized_locations JOIN precinct_master ON location_upper = precinct_name
     UNION
     SELECT location_text, 'substring', precinct
     FROM normalized_locations JOIN precinct_master ON contains(location_upper, precinct_name)

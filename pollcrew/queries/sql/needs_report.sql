@@ -6,7 +6,8 @@ WITH seats AS (
     WHERE district IS NOT NULL AND precinct IS NOT NULL
 ), facts AS (
     SELECT district, precinct, 30 + 3 * count(DISTINCT slot) AS max_score,
-           2 * count(DISTINCT slot) FILTER (filled AND proposed) + count(DISTINCT slot) FILTER (filled AND backup) AS points,
+           2 * count(DISTINCT slot) FILTER (filled AND proposed)
+               + count(DISTINCT slot) FILTER (filled AND backup) AS points,
            least(1, count(*) FILTER (filled AND role_name = 'Precinct Captain')) AS has_captain,
            least(1, count(*) FILTER (filled AND role_name = 'Equipment Drop Off')) AS has_drop,
            least(1, count(*) FILTER (filled AND role_name = 'Equipment Pick Up')) AS has_pickup,

@@ -2,7 +2,8 @@
 WITH holdings AS (
     SELECT DISTINCT district, precinct, assignment_type, coalesce(slot_time, '') AS slot_time, role_name,
                     volunteer_key, change
-    FROM (SELECT *, 'removed' AS change FROM saved_roster UNION ALL BY NAME SELECT *, 'added' AS change FROM staffed_roster)
+    FROM (SELECT *, 'removed' AS change FROM saved_roster
+          UNION ALL BY NAME SELECT *, 'added' AS change FROM staffed_roster)
     WHERE district || precinct || assignment_type || role_name IS NOT NULL AND volunteer_key NOT IN ('', '__')
 )
 FROM holdings

@@ -2,7 +2,8 @@
 WITH seats AS (
     SELECT t.*, role_name LIKE 'Ballot Greeter%' AS is_greeter,
            coalesce(CASE WHEN NOT is_greeter THEN a.volunteer_key
-                         WHEN t.line_no = min(t.line_no) OVER (PARTITION BY district, precinct) THEN g.volunteer_key END,
+                         WHEN t.line_no = min(t.line_no) OVER (PARTITION BY district, precinct)
+                             THEN g.volunteer_key END,
                     '__') AS volunteer_key
     FROM roster_template t
     LEFT JOIN current_role_assignments a USING (district, precinct, role_name)
@@ -14,6 +15,7 @@ WITH seats AS (
 SELECT line_no, 'TBD' AS election_date, assignment_type, district, precinct, precinct AS precinct_number_name,
        polling_place, address, maps_url, slot_time, role_name, volunteer_key,
        coalesce(first_name || ' ' || last_name, if(is_greeter, volunteer_key, '__')) AS volunteer_name,
-       coalesce(past_volunteer_count, if(first_name IS NULL AND is_greeter AND volunteer_key <> '__', 1, 0)) AS past_count,
+       coalesce(past_volunteer_count, if(first_name IS NULL AND is_greeter AND volunteer_key <> '__', 1, 0))
+           AS past_count,
        coalesce(strftime(people.last_signup_date, '%Y-%m-%d'), '') AS last_signup_date
 FROM seats JOIN precinct_addresses USING (line_no, precinct) LEFT JOIN people USING (volunteer_key)

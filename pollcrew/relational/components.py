@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from pollcrew.session import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each linked `node` with a `component`, which is one of the nodes it is connected to.
 
-    `links` has two columns, the ends of a link. In every pass each node merges into whichever of
-    itself and its neighbours hashes lowest. The graph shrinks by a constant factor per pass, so
-    even a long chain takes only logarithmically many.
+    `links` has two columns, the ends of a link. In every pass each node draws a number and merges
+    into the lowest draw near it. The graph shrinks by a constant factor per pass, so even a long
+    chain takes only logarithmically many.
     """
     links = stored(links.toDF("node", "other").where(F.col("node") != F.col("other")))
     passes = []
@@ -28,12 +30,33 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked node, the `component` that it joins in this pass."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("end")) for end in ("node", "other")]
+    """For each linked node, the `component` that it joins in this pass.
+
+    Near means connected within one Arrow batch of links. That always covers a node's neighbours,
+    and ends the work early once few links are left.
+    """
+
+    def lowest_connected(batches):
+        for batch in batches:
+            ends, nodes = pd.factorize(pd.concat([batch["node"], batch["other"]]))
+            draws = np.empty(len(nodes), dtype="int64")
+            draws[ends] = pd.concat([batch["node_draw"], batch["other_draw"]])
+            by_draw = draws.argsort()
+            ends = by_draw.argsort()[ends].reshape(2, -1)
+            lowest = np.arange(len(nodes))
+            while ((roots := lowest[ends])[0] != roots[1]).any():
+                np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+                while (lowest[lowest] != lowest).any():
+                    lowest = lowest[lowest]
+            targets = by_draw[lowest]
+            yield pd.DataFrame({"node": nodes[by_draw], "draw": draws[targets], "component": nodes[targets]})
+
+    kind = links.schema["node"].dataType.simpleString()
     return (
-        links.select(F.least(*ends).alias("lower"), F.explode(F.array("node", "other")).alias("node"))
+        links.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("node", "other")})
+        .mapInPandas(lowest_connected, f"node {kind}, draw long, component {kind}")
         .groupBy("node")
-        .agg(F.min("lower")["end"].alias("component"))
+        .agg(F.min_by("component", F.struct("draw", "component")).alias("component"))
     )
 
 

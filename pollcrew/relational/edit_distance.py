@@ -9,13 +9,16 @@ leave one intact and at most k places from where it was (Li et al., 2011).
 """
 
 from collections.abc import Sequence
+from itertools import count
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollcrew.relational.lookup import spread
+from pollcrew.relational.lookup import lookup_join, spread
 
-LONGEST_BY_DELETION = 64
+# A text that would have more deletion variants than this is matched by its segments.
+_VARIANT_BUDGET = 2048
 
 
 def close_pairs(left: DataFrame, right: DataFrame, max_distance: int, within: Sequence[str] = ()) -> DataFrame:
@@ -24,62 +27,77 @@ def close_pairs(left: DataFrame, right: DataFrame, max_distance: int, within: Se
     Both sides have a column `text`, without repeats. The result has the columns `within`,
     `left_text`, `right_text` and `distance`.
     """
-    length = F.length("text")
-    left, right = (spread(side.select(*within, "text"), *within, "text") for side in (left, right))
-    left_keys = _deletion_keys(left.where(length <= LONGEST_BY_DELETION), max_distance, within).unionByName(
-        _segment_keys(left, max_distance, within, slack=0)
-    )
-    right_keys = _deletion_keys(
-        right.where(length <= LONGEST_BY_DELETION + max_distance), max_distance, within
-    ).unionByName(_segment_keys(right, max_distance, within, slack=max_distance))
+    sharing = _sharing_a_key(_keys(left, max_distance, within), _keys(right, max_distance, within))
+    return _verified(sharing, left, right, max_distance, within)
+
+
+def close_pairs_among(texts: DataFrame, max_distance: int, within: Sequence[str] = ()) -> DataFrame:
+    """Like `close_pairs` for the different texts of one table. Each pair comes once, in either order."""
+    keys = _keys(texts, max_distance, within)
+    sharing = _sharing_a_key(keys, keys).where(F.col("left_id") < F.col("right_id"))
+    return _verified(sharing, texts, texts, max_distance, within)
+
+
+def longest_by_deletion(edits: int) -> int:
+    """The length up to which texts are matched by their deletion variants."""
+    if edits < 1:
+        raise ValueError("the distance must be at least 1")
+    return next(length for length in count() if comb(length + 1, edits) > _VARIANT_BUDGET)
 
+
+def _text_id(within: Sequence[str]) -> Column:
+    return F.xxhash64(*within, "text")
+
+
+def _sharing_a_key(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
     # Spark's size estimates ignore how far the keys multiply the rows; the hint rules out a broadcast.
-    candidates = (
-        left_keys.toDF("key", "left_id")
-        .join(right_keys.toDF("key", "right_id").hint("merge"), "key")
-        .select("left_id", "right_id")
-        .distinct()
-    )
-    identity = F.xxhash64(*within, "text")
-    return (
-        candidates.join(left.select(*within, identity.alias("left_id"), F.col("text").alias("left_text")), "left_id")
-        .join(right.select(identity.alias("right_id"), *within, F.col("text").alias("right_text")), ["right_id", *within])
-        .select(*within, "left_text", "right_text", F.levenshtein("left_text", "right_text", max_distance).alias("distance"))
-        .where(F.col("distance") >= 0)
+    return left_keys.toDF("key", "left_id").join(right_keys.toDF("key", "right_id").hint("merge"), "key")
+
+
+def _verified(sharing: DataFrame, left: DataFrame, right: DataFrame, edits: int, within: Sequence[str]) -> DataFrame:
+    def named(texts: DataFrame, side: str) -> DataFrame:
+        return texts.select(*within, _text_id(within).alias(f"{side}_id"), F.col("text").alias(f"{side}_text"))
+
+    pairs = lookup_join(sharing.select("left_id", "right_id").distinct(), named(left, "left"), ["left_id"], "inner")
+    pairs = lookup_join(pairs, named(right, "right"), ["right_id", *within], "inner")
+    distance = F.levenshtein("left_text", "right_text", edits)
+    return pairs.select(*within, "left_text", "right_text", distance.alias("distance")).where(F.col("distance") >= 0)
+
+
+def _keys(texts: DataFrame, edits: int, within: Sequence[str]) -> DataFrame:
+    """Rows of `key` and `text_id`. Just past the limit a text has both kinds, to meet shorter partners."""
+    longest, length = longest_by_deletion(edits), F.length("text")
+    texts = spread(texts.select(*within, "text", _text_id(within).alias("text_id")), "text_id")
+    return _deletion_keys(texts.where(length <= longest + edits), edits, within).unionByName(
+        _segment_keys(texts.where(length > longest), edits, within)
     )
 
 
 def _deletion_keys(texts: DataFrame, deletions: int, within: Sequence[str]) -> DataFrame:
     """A key for every way to delete up to `deletions` characters, taken from left to right."""
-    text, place = F.col("text"), F.col("place")
-    variants = texts.withColumns({"text_id": F.xxhash64(*within, "text"), "place": F.lit(1)})
+    text, place, previous = F.col("text"), F.col("place"), F.col("previous")
+    starts_a_run = text.substr(place, F.lit(1)) != text.substr(place - 1, F.lit(1))
+    variants = texts.withColumn("place", F.lit(1))
     for _ in range(deletions):
-        previous = F.col("previous")
         # The place behind the last character deletes nothing. Within a run of equal characters
         # only the first is deleted, since the others would give the same variant again.
         variants = (
-            variants.withColumn("previous", place)
+            variants.withColumnRenamed("place", "previous")
             .withColumn("place", F.explode(F.sequence(previous, F.length(text) + 1)))
-            .where((place == previous) | (_character(text, place) != _character(text, place - 1)))
-            .withColumn("text", F.overlay(text, F.lit(""), place, F.lit(1)))
+            .where((place == previous) | starts_a_run)
+            .select(*within, "text_id", "place", F.overlay(text, F.lit(""), place, F.lit(1)).alias("text"))
         )
     return variants.select(F.xxhash64(*within, "text").alias("key"), "text_id")
 
 
-def _character(text: Column, place: Column) -> Column:
-    return text.substr(place, F.lit(1))
-
-
-def _segment_keys(texts: DataFrame, edits: int, within: Sequence[str], slack: int) -> DataFrame:
-    """Keys for the segments of a long text, with its length and their places off by up to `slack`."""
-    span, segment = F.col("span"), F.col("segment")
+def _segment_keys(texts: DataFrame, edits: int, within: Sequence[str]) -> DataFrame:
+    """Keys for where the segments of a partner, as long as the text or shorter, could lie in it."""
+    span, segment, length = F.col("span"), F.col("segment"), F.length("text")
     width = F.floor(span / (edits + 1)).cast("int")
     piece = F.col("text").substr(segment * width + 1 + F.col("shift"), width)
     return (
-        texts.withColumn("span", F.explode(F.sequence(F.length("text") - slack, F.length("text") + slack)))
-        .where(span > LONGEST_BY_DELETION)
+        texts.withColumn("span", F.explode(F.sequence(length - edits, length)))
         .withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(edits))))
-        .withColumn("shift", F.explode(F.sequence(F.lit(-slack), F.lit(slack))))
-        .where(F.abs("shift") <= segment)
-        .select(F.xxhash64(*within, span, segment, piece).alias("key"), F.xxhash64(*within, "text").alias("text_id"))
+        .withColumn("shift", F.explode(F.sequence(-segment, segment)))
+        .select(F.xxhash64(*within, span, segment, piece).alias("key"), "text_id")
     )

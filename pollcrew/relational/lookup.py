@@ -29,4 +29,5 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by what goes into a stage, not by what comes out of it.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(partitions, F.xxhash64(*keys))

@@ -1,16 +1,21 @@
 """An exact join on the Jaccard similarity of character trigrams.
 
-With all trigrams in one order, rarest first, two sets that overlap enough must share two of their
-leading trigrams (the 2-prefix scheme of Wang, Li and Feng, 2012). Texts are joined on pairs of
-these rare trigrams, so the trigrams of common words such as 'school' bring nothing together.
+With all trigrams in one order, rarest first, two sets that overlap enough must share several of
+their leading trigrams (the extended prefix filter of Wang, Li and Feng, 2012). Texts are joined on
+such combinations of rare trigrams, so common words such as 'school' bring nothing together.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollcrew.relational.lookup import lookup_join
+from pollcrew.relational.lookup import lookup_join, spread
 from pollcrew.session import checkpointed
 
+# How many trigrams make up a key, by the largest set that uses that many. Wider keys are more
+# selective, but a long text would have too many of them.
+_KEY_WIDTHS = {40: 4, 200: 2}
+_WIDEST_KEY = max(_KEY_WIDTHS.values())
+
 
 def trigrams(text: Column | str) -> Column:
     """The distinct substrings of three characters."""
@@ -23,59 +28,72 @@ def similar_pairs(left: DataFrame, right: DataFrame, min_similarity: float) -> D
     Both sides have a column `text`, without repeats. The result has `left_text`, `right_text` and
     `similarity`. Texts of fewer than three characters never pair.
     """
-    is_left, size = F.col("is_left"), F.col("size")
+    both = left.select("text", F.lit(True).alias("is_left")).union(right.select("text", F.lit(False)))
     texts = checkpointed(
-        left.select("text", F.lit(True).alias("is_left"))
-        .union(right.select("text", F.lit(False)))
-        .withColumn("text_id", F.monotonically_increasing_id())
-    )
-    keys = _pair_keys(checkpointed(_leading_trigrams(texts, min_similarity)), min_similarity)
-    left_size, right_size = F.col("left_size"), F.col("right_size")
-    candidates = (
-        keys.where(is_left)
-        .select("key", F.col("text_id").alias("left_id"), size.alias("left_size"))
-        .join(keys.where(~is_left).select("key", "text_id", size.alias("right_size")).hint("merge"), "key")
-        .where(F.least(left_size, right_size) / F.greatest(left_size, right_size) >= min_similarity)
-        .select("left_id", F.col("text_id").alias("right_id"))
-        .distinct()
+        spread(both, "text").withColumns({"grams": trigrams("text"), "text_id": F.monotonically_increasing_id()})
     )
-    named = texts.select("text_id", "text")
-    pairs = lookup_join(candidates, named.toDF("left_id", "left_text"), ["left_id"])
-    pairs = lookup_join(pairs, named.toDF("right_id", "right_text"), ["right_id"])
-    first, second = trigrams("left_text"), trigrams("right_text")
-    similarity = F.try_divide(F.size(F.array_intersect(first, second)), F.size(F.array_union(first, second)))
+    pairs = _candidates(checkpointed(spread(_leading_trigrams(texts, min_similarity), "text_id")), min_similarity)
+    for side in ("left", "right"):
+        details = texts.select("text_id", "text", "grams").toDF(f"{side}_id", f"{side}_text", f"{side}_grams")
+        pairs = lookup_join(pairs, details.hint("shuffle_hash"), [f"{side}_id"])
+    shared = F.size(F.array_intersect("left_grams", "right_grams"))
+    similarity = shared / (F.size("left_grams") + F.size("right_grams") - shared)
     return pairs.select("left_text", "right_text", similarity.alias("similarity")).where(
         F.col("similarity") >= min_similarity
     )
 
 
-def _least_overlap(size: Column, min_similarity: float) -> Column:
-    """How many of its trigrams a text must share with a partner, erring low against float error."""
-    return F.ceil(size * min_similarity - 1e-9).cast("int")
+def _at_least(amount: Column) -> Column:
+    """The next whole number, erring low so that float error cannot lose a pair."""
+    return F.ceil(amount - 1e-9).cast("int")
 
 
 def _leading_trigrams(texts: DataFrame, min_similarity: float) -> DataFrame:
-    """Each text's leading trigrams, less those that the other side never uses."""
+    """Each text's `size` and its rarest trigrams, as null where the other side never uses one."""
     is_left, size = F.col("is_left"), F.col("size")
-    grams = texts.withColumn("grams", trigrams("text")).select(
-        "text_id", "is_left", F.size("grams").alias("size"), F.explode("grams").alias("gram")
-    )
+    grams = texts.select("text_id", "is_left", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
     pairings = grams.groupBy("gram").agg((F.count_if(is_left).cast("double") * F.count_if(~is_left)).alias("pairings"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("pairings", "gram")))
-    leading = F.slice(rarest_first, 1, size - _least_overlap(size, min_similarity) + 2)
+    entry = F.struct("pairings", F.when(F.col("pairings") > 0, F.col("gram")).alias("gram"))
+    rarest_first = F.sort_array(F.collect_list(entry))["gram"]
+    leading = F.slice(rarest_first, 1, size - _at_least(size * min_similarity) + _WIDEST_KEY)
+    return lookup_join(grams, pairings, ["gram"]).groupBy("text_id", "is_left", "size").agg(leading.alias("leading"))
+
+
+def _candidates(leading: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs that share a key early enough in both texts to leave room for the overlap they need."""
+
+    def key_width(size: Column) -> Column:
+        affordable = F.coalesce(*(F.when(size <= most, width) for most, width in _KEY_WIDTHS.items()), F.lit(1))
+        return F.least(affordable, _at_least(size * min_similarity))
+
+    # The left text decides the width, so a right one has keys for each size that a partner could be.
+    size, is_left = F.col("size"), F.col("is_left")
+    partner_sizes = F.sequence(_at_least(size * min_similarity), F.ceil(size / min_similarity).cast("int"))
+    partner_widths = F.array_distinct(F.transform(partner_sizes, key_width))
+    left = leading.where(is_left).withColumn("width", key_width(size))
+    right = leading.where(~is_left).withColumn("width", F.explode(partner_widths))
+    needed = _at_least((F.col("left_size") + F.col("right_size")) * (min_similarity / (1 + min_similarity)))
     return (
-        lookup_join(grams, pairings, ["gram"])
-        .groupBy("text_id", "is_left", "size")
-        .agg(F.filter(leading, lambda entry: entry["pairings"] > 0)["gram"].alias("leading"))
+        _keys(left, min_similarity, "left")
+        .join(_keys(right, min_similarity, "right").hint("merge"), "key")
+        .where(F.least("left_most", "right_most") >= needed)
+        .select("left_id", "right_id")
+        .distinct()
     )
 
 
-def _pair_keys(leading: DataFrame, min_similarity: float) -> DataFrame:
-    """A key for every two leading trigrams; one pairs with itself where a single match is enough."""
-    first, second = F.col("first"), F.col("second")
-    return (
-        leading.select("*", F.posexplode("leading").alias("first", "first_gram"))
-        .select("*", F.posexplode("leading").alias("second", "second_gram"))
-        .where((first < second) | ((first == second) & (_least_overlap(F.col("size"), min_similarity) <= 1)))
-        .select("text_id", "is_left", "size", F.xxhash64("first_gram", "second_gram").alias("key"))
+def _keys(texts: DataFrame, min_similarity: float, side: str) -> DataFrame:
+    """A key for every choice of `width` leading trigrams, and the `most` overlap if they are the first shared."""
+    size, width, place = F.col("size"), F.col("width"), F.col("place")
+    gram = F.try_element_at("leading", place)
+    chosen = texts.withColumns({"key": F.xxhash64(width), "place": F.lit(0)})
+    for step in range(1, _WIDEST_KEY + 1):
+        places = F.sequence(place + 1, size - _at_least(size * min_similarity) + step)
+        chosen = (
+            chosen.withColumn("place", F.explode(F.when(width >= step, places).otherwise(F.array(place))))
+            .where(gram.isNotNull())
+            .withColumn("key", F.xxhash64("key", gram))
+        )
+    return chosen.select("key", "text_id", size, size - place + width).toDF(
+        "key", f"{side}_id", f"{side}_size", f"{side}_most"
     )

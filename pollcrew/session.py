@@ -1,6 +1,7 @@
 """The Spark session, and intermediate results that outlive the loss of an executor."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -21,6 +22,14 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep state for every volunteer for good, which is more than executor memory should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A run has many short stages. These three keep Spark's cost of preparing each one down.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -50,8 +59,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. Those of one application lie together, to be dropped with it."""
+    return f"{shared_folder(spark).rstrip('/')}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -74,7 +83,9 @@ def stored(frame: DataFrame) -> DataFrame:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasting is switched off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -43,6 +43,7 @@ class UpsertTable:
 
     By default a key's latest batch wins; `merge` can reduce a key's rows in another way. Every
     `compact_every` batches the merged table is written out, so reading never goes further back.
+    Folders older than the last two of these may be cleared away.
     """
 
     def __init__(
@@ -95,7 +96,8 @@ class UpsertTable:
 
     def _versions(self, before_batch: int | None = None) -> DataFrame:
         def visible(snapshots: Snapshots) -> dict[str, str]:
-            return {s: path for s, path in snapshots.paths().items() if before_batch is None or s < _stamp(before_batch)}
+            paths = snapshots.paths()
+            return {stamp: paths[stamp] for stamp in paths if before_batch is None or stamp < _stamp(before_batch)}
 
         bases = visible(self._compacted)
         base = max(bases, default="")

@@ -4,25 +4,22 @@ import csv
 import io
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, count
+from os.path import commonprefix
 
 from pollcrew.sources.exports import EXPORT_HEADERS
 
 
-def edit_distance(first: str, second: str) -> int:
-    above = list(range(len(second) + 1))
-    for i, a in enumerate(first, start=1):
-        row = [i]
-        for j, b in enumerate(second, start=1):
-            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
-        above = row
-    return above[-1]
+def within_edits(first: str, second: str, limit: int) -> bool:
+    """Whether `limit` edits are enough, by trying each kind of edit at the first difference."""
+    equal = len(commonprefix([first, second]))
+    a, b = first[equal:], second[equal:]
+    edited = ((a[1:], b), (a, b[1:]), (a[1:], b[1:]))
+    return a == b or (limit > 0 and any(within_edits(*pair, limit - 1) for pair in edited))
 
 
-def within_edits(first: str, second: str, limit: int) -> bool:
-    """Whether the distance is at most `limit`; pairs whose letters differ too much are ruled out first."""
-    a, b = Counter(first), Counter(second)
-    return max((a - b).total(), (b - a).total()) <= limit and edit_distance(first, second) <= limit
+def edit_distance(first: str, second: str) -> int:
+    return next(limit for limit in count() if within_edits(first, second, limit))
 
 
 def common_subsequence(first: str, second: str) -> int:

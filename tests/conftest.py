@@ -21,8 +21,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",

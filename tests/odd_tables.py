@@ -7,15 +7,18 @@ from tests.support import EXPORT_HEADER, precinct
 
 NBSP = "\N{NO-BREAK SPACE}"
 WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 NOTE = " ".join(f"note{n}" for n in range(300))
+MILL_ADDRESS = "900 Mill Race Rd, Northtown, ZQ 00013"
+ANNEX_ADDRESS = "7 Long Winding Country Lane Suite 4 Valeton"
 
 PRECINCTS = [
     precinct("7-Elm", "North", "Elm Street School", "12 Elm St, Northtown, ZQ 00012"),
     precinct("12 - Elmville", "North", "Town Library", "1 Main St"),
-    precinct(f" 012 - old mill{NBSP}", " north\t", "Old Mill Community Center", "900 Mill Race Rd, Northtown, ZQ 00013"),
+    precinct(f" 012 - old mill{NBSP}", " north\t", "Old Mill Community Center", MILL_ADDRESS),
     precinct("3 - Twin Oaks", "Upper Vale", "Vale Community Center", "55 Café Ave #5/B ~ Lot C+D*"),
     precinct("4 - Twin Oaks", "North", "Vale Community Center", "55 Café Ave #5/B ~ Lot C+D*"),
-    precinct("3 - Twin Oaks", "Upper Vale", "Vale Community Center Annex", "7 Long Winding Country Lane Suite 4 Valeton"),
+    precinct("3 - Twin Oaks", "Upper Vale", "Vale Community Center Annex", ANNEX_ADDRESS),
     precinct("5 - Oaks of Twin", "Upper Vale", "*", ""),
     precinct("6 - To Be", "North", "Fire Hall", None),
     precinct("8 - Ñandú-Side", "Ñorte", "Ñandú 🏫 Hall", "8 Калина St"),
@@ -34,11 +37,11 @@ LOCATIONS = [
     *("Oaks Twin", "To Be", "Be To", "ñandú-side", "ñandú 🏫", "Lost Creek", "the barn", "* The Barn", "THE, BARN"),
     *("Town Libary", "Twn Libary West", "Fire Hull", "Vale Comunity Center", "Vale Community Center Annex gym"),
     *("Nameless Hall", "the depot", "the rink", f"{NOTE} Fire Hall", f"{NOTE} unknown", f"{NOTE} unknowm"),
-    *("meet at 900 Mill Race Rd, Northtown, ZQ 00013", "at 900 Mill Race Rd, Northtown, ZQ 00013 B"),
-    *("at 900 Mill Race Rd, Northtown, ZQ 00013 side door", "look for us near 1 Main St"),
+    *(f"meet at {MILL_ADDRESS}", f"at {MILL_ADDRESS} B", f"at {MILL_ADDRESS} side door", "look for us near 1 Main St"),
     *("1 Main St then far to the left side", "in winding country lane suite 4"),
 ]
-TITLES = ["North 2024 Fall"] * 4 + ["upper\tvale 2024"] * 3 + ["Upper Vale 116", "2024 North", "ñorte 2023 x", " ", None]
+TITLES = ["North 2024 Fall"] * 4 + ["upper\tvale 2024"] * 3
+TITLES += ["Upper Vale 116", "2024 North", "ñorte 2023 x", " ", None]
 ITEMS = [
     *("6am-9am", "6:00 AM to 8:30 am", "12pm to 3:00 PM", "6:15am-8am", "4am-6:30am", "6pm-11pm", "6pm-12am"),
     *("6-8am", "Shift 1: 6am-9am", "13:00pm-2pm", "6:75am-9am", "5am-6am", "Hand out flyers", "", None),
@@ -64,7 +67,7 @@ SPECIAL = ["Precinct Captain", "Equipment Drop Off", "Equipment Pick Up", "Opene
 
 EXPORTS = [
     ("plain.csv", f"{EXPORT_HEADER}\nNorth 2024,03/05/2024 06:00,,Elm,6am-9am,Ada,Quill,,555-0100,,\n"),
-    ("plain.csv", f'\N{ZERO WIDTH NO-BREAK SPACE}{EXPORT_HEADER}\r\n\r\n"a ""b"", c\\",,,"two\r\n\r\nlines", x \r\n"",\r\n'),
+    ("plain.csv", f'{BYTE_ORDER_MARK}{EXPORT_HEADER}\r\n\r\n"a ""b"", c\\",,,"two\r\n\r\nlines", x \r\n"",\r\n'),
     ("SHOUTED.CSV", '\n" LOCATION ",item,Location,Extra\n,6am,Elm,x\nMill,,Elm\n1,2,3,4,5\n \nlast,5" nail'),
     ("header only.csv", EXPORT_HEADER),
     ("empty.csv", ""),
@@ -98,7 +101,10 @@ def build() -> dict[str, list[dict]]:
         ),
         "signup_files": [{"file_name": name, "csv_text": text} for name, text in EXPORTS],
         "precincts": PRECINCTS,
-        "location_aliases": rows(16, alias_key=ALIAS_KEYS, precinct=TARGETS) + [{"alias_key": "elm", "precinct": "7 - Elm"}],
+        "location_aliases": [
+            *rows(16, alias_key=ALIAS_KEYS, precinct=TARGETS),
+            {"alias_key": "elm", "precinct": "7 - Elm"},
+        ],
         "alias_edits": rows(20, location_text=LOCATIONS, precinct=TARGETS),
         "role_assignments": rows(
             150,

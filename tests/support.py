@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -129,3 +130,9 @@ def csv_rows(folder) -> list[dict]:
 def plan_of(result) -> str:
     """The plan with which a DataFrame was, or would be, executed."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def side_by_side(work, cases) -> dict[object, Future]:
+    """The outcome of `work` for each case. One small Spark job cannot fill the machine, so several run at once."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(work, case) for case in cases}

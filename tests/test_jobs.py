@@ -147,8 +147,9 @@ def test_a_command_without_its_inputs_fails_and_writes_nothing(project, command)
 
 
 def test_a_missing_signup_column_stops_the_run_before_it_writes(spark, project):
+    project.has(precincts=TWO_PRECINCTS)
     with pytest.raises(MissingColumnsError, match="location_text"):
-        process.process(project.has(precincts=TWO_PRECINCTS).run, table(spark, "signups", SIGNUPS).drop("location_text"))
+        process.process(project.run, table(spark, "signups", SIGNUPS).drop("location_text"))
     assert project.written() == set()
 
 
@@ -157,7 +158,9 @@ def test_validation_fails_until_an_alias_resolves_the_last_location(project):
     project.has(precincts=TWO_PRECINCTS, signups=[*SIGNUPS, LOST], alias_edits=[correction])
     assert project.command("validate") == 1
     assert project.exported("validation_summary")[0]["match_rate"] == "50.0"
-    assert project.exported("validation_top_unmatched") == [{"list_rank": "1", "location_text": "The Barn", "signups": "1"}]
+    assert project.exported("validation_top_unmatched") == [
+        {"list_rank": "1", "location_text": "The Barn", "signups": "1"}
+    ]
     assert [row["match_type"] for row in project.exported("validation_review_lists")] == ["substring"]
     assert not project.written() & {"volunteer_master", "roster"}
 
@@ -168,7 +171,8 @@ def test_validation_fails_until_an_alias_resolves_the_last_location(project):
 def test_applying_corrections_again_changes_no_alias(spark, project):
     project.has(location_aliases=[{"alias_key": "old", "precinct": "1 - Elm"}])
     edits = table(spark, "alias_edits", [{"location_text": "New", "precinct": "2 - Oak"}])
-    assert bag(upkeep.update_aliases(project.run, edits)) == bag([("old", "1 - Elm", "kept"), ("new", "2 - Oak", "added")])
+    first = upkeep.update_aliases(project.run, edits)
+    assert bag(first) == bag([("old", "1 - Elm", "kept"), ("new", "2 - Oak", "added")])
     again = upkeep.update_aliases(replace(project.run, started_at=NEXT_YEAR), edits)
     assert bag(again) == bag([("old", "1 - Elm", "kept"), ("new", "2 - Oak", "replaced")])
 
@@ -227,5 +231,6 @@ def test_an_awkward_roster_is_written_in_print_order_with_its_text_intact(spark,
     roster = reports.current_roster(run)
     sheet = csv_rows(reports.export_roster(run, roster))
     expected = sorted(defined_rows(odd_dir, "roster_print_order"), key=lambda row: row.pop("print_position"))
-    assert [[row[column] for column in expected[0]] for row in sheet] == [[v or "" for v in r.values()] for r in expected]
+    for written, row in zip(sheet, expected, strict=True):
+        assert [written[column] for column in row] == [value or "" for value in row.values()]
     assert bag([row["volunteer_name"]] for row in sheet) == bag(roster.select("volunteer_name").fillna(""))

@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pollcrew.relational.allocation import allocate_in_order
 from pollcrew.relational.components import connected_components
 from pollcrew.relational.containment import contained_substrings
-from pollcrew.relational.edit_distance import LONGEST_BY_DELETION, close_pairs
+from pollcrew.relational.edit_distance import close_pairs, close_pairs_among, longest_by_deletion
 from pollcrew.relational.numbering import with_position, with_position_in_group
 from pollcrew.relational.trigrams import similar_pairs
 from pollcrew.relational.word_sets import contained_word_sets
@@ -51,19 +51,23 @@ def test_contained_word_sets(spark):
     assert bag(found) == bag(expected)
 
 
-@pytest.mark.parametrize("limit", [1, 2])
+@pytest.mark.parametrize("limit", [1, 2, 3])
 def test_close_pairs_of_short_and_long_texts(spark, limit):
-    draw = random.Random(3)
+    draw, border = random.Random(3), longest_by_deletion(limit)
     originals = [
         *random_texts(draw, 40, "abé", 0, 6),
-        *random_texts(draw, 40, "abcdefgh", LONGEST_BY_DELETION - 3, LONGEST_BY_DELETION + 4),
-        *random_texts(draw, 15, "abcdefgh", 100, 130),
+        *random_texts(draw, 40, "abcdefgh", border - 3, border + 4),
+        *random_texts(draw, 15, "abcdefgh", border + 36, border + 66),
     ]
-    left, right = (sorted({mistyped(draw, t, typos) for t in originals for typos in counts}) for counts in ([0, 1], range(4)))
-    expected = [
-        (a, b, brute_force.edit_distance(a, b)) for a, b in product(left, right) if brute_force.within_edits(a, b, limit)
-    ]
-    assert bag(close_pairs(frame(spark, text=left), frame(spark, text=right), limit)) == bag(expected)
+    left = sorted({mistyped(draw, text, typos) for text in originals for typos in range(2)})
+    right = sorted({mistyped(draw, text, typos) for text in originals for typos in range(4)})
+
+    def close(pairs):
+        return bag((a, b, brute_force.edit_distance(a, b)) for a, b in pairs if brute_force.within_edits(a, b, limit))
+
+    assert bag(close_pairs(frame(spark, text=left), frame(spark, text=right), limit)) == close(product(left, right))
+    among = close_pairs_among(frame(spark, text=right), limit).collect()
+    assert bag((*sorted([a, b]), distance) for a, b, distance in among) == close(combinations(right, 2))
 
 
 def test_close_pairs_stay_within_their_group(spark):
@@ -76,20 +80,24 @@ def test_close_pairs_stay_within_their_group(spark):
 def test_similar_pairs(spark, least):
     draw = random.Random(4)
     left = random_texts(draw, 40, "ab", 0, 7) + [f"{name} school" for name in random_texts(draw, 60, "abc\n", 2, 25)]
-    right = sorted({mistyped(draw, text, typos) for text in left for typos in range(3)})
+    left += random_texts(draw, 20, "abcdefgh", 30, 55) + random_texts(draw, 8, "abcdefghijkl", 170, 260)
+    right = sorted({mistyped(draw, text, typos) for text in left for typos in (0, 1, 2, len(text) // 15)})
     scored = ((a, b, brute_force.trigram_similarity(a, b)) for a, b in product(left, right))
     found = similar_pairs(frame(spark, text=left), frame(spark, text=right), least)
     assert bag(found) == bag(pair for pair in scored if pair[2] >= least)
 
 
-def test_connected_components_of_a_chain_a_star_and_scattered_links(spark):
-    draw = random.Random(5)
+@pytest.mark.parametrize("links_per_batch", [1, 10_000])
+def test_connected_components_of_a_chain_a_star_and_scattered_links(spark, links_per_batch):
+    spark, draw = spark.newSession(), random.Random(5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", links_per_batch)
     links = {(n, n + 1) for n in range(200)} | {(300, n) for n in range(301, 400)}
     links |= {tuple(draw.sample(range(500, 700), 2)) for _ in range(110)}
     members = defaultdict(set)
     for node, component in connected_components(spark.createDataFrame(sorted(links))).collect():
         members[component].add(node)
-    expected = brute_force.clusters({n for link in links for n in link}, lambda a, b: (a, b) in links or (b, a) in links)
+    nodes = {node for link in links for node in link}
+    expected = brute_force.clusters(nodes, lambda a, b: (a, b) in links or (b, a) in links)
     assert set(map(frozenset, members.values())) == expected
 
 

@@ -26,7 +26,8 @@ def session_with(spark, **settings):
 def with_hot_key(session, rows: int = 60_000):
     """A table in which key 0 holds a third of the rows."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return session.range(rows, numPartitions=12).select(key.alias("key"), F.md5(F.col("id").cast("string")).alias("load"))
+    load = F.md5(F.col("id").cast("string"))
+    return session.range(rows, numPartitions=12).select(key.alias("key"), load.alias("load"))
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])

@@ -94,7 +94,9 @@ def workbook(rows: str, properties: str = "") -> bytes:
     """A workbook as Excel writes one: shared strings, date styles, and a first sheet that isn't sheet1."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     parts = {
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="urn:r">{properties}<sheets><sheet r:id="b"/></sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook {main} xmlns:r="urn:r">{properties}<sheets><sheet r:id="b"/></sheets></workbook>'
+        ),
         "xl/_rels/workbook.xml.rels": '<R><L Id="a" Target="sheet1.xml"/><L Id="b" Target="worksheets/two.xml"/></R>',
         "xl/sharedStrings.xml": (
             f"<sst {main}><si><t>Location</t></si><si><t>start date/time</t></si><si><t>Phone</t></si>"

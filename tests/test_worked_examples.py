@@ -20,7 +20,8 @@ GREETER_1, GREETER_2 = "Ballot Greeter 1", "Ballot Greeter 2"
 
 
 def matched(spark, locations, precincts=TWO_PRECINCTS, aliases=(), **options) -> dict:
-    matcher = LocationMatcher(table(spark, "precincts", precincts), table(spark, "location_aliases", aliases), **options)
+    lists = table(spark, "precincts", precincts), table(spark, "location_aliases", aliases)
+    matcher = LocationMatcher(*lists, **options)
     matches = matcher.match(distinct_locations(table(spark, "signups", [signup(location_text=t) for t in locations])))
     return {row.location_text: (row.match_type, row.precinct, row.match_score) for row in matches.collect()}
 
@@ -131,7 +132,7 @@ def test_exactly_half_health_is_not_critical_but_in_the_second_quarter(spark):
 
 def test_affinity_is_the_share_of_a_volunteers_seats(spark):
     held = {("ADA", MILL): 5, ("ADA", BROOK): 2, ("BO", MILL): 2, ("BO", BROOK): 1, ("__", MILL): 9}
-    roster = [seat(GREETER_1, volunteer_key=key, precinct=at) for (key, at), seats in held.items() for _ in range(seats)]
+    roster = [seat(GREETER_1, volunteer_key=key, precinct=at) for (key, at), n in held.items() for _ in range(n)]
     pairs = affinity.roster_affinity(table(spark, "saved_roster", roster), table(spark, "volunteer_master", []))
     ordered = pairs.orderBy(*affinity.strongest_first())
     assert ordered.select("volunteer_key", "precinct", "affinity_score", "list_name").collect() == [
