@@ -26,8 +26,7 @@ SCORED_ROLES = {
     "opener": ScoredRole(model.OPENER, 5, proposed_only=True),
     "closer": ScoredRole(model.CLOSER, 5, proposed_only=True),
 }
-PROPOSED_POINTS = 2
-BACKUP_POINTS = 1
+SLOT_POINTS = {PROPOSED: 2, BACKUP: 1}
 
 # The report's marks and priority bands, with the health percentages at which the bands change.
 STAFFED, VACANT = "✅", "❌"
@@ -39,6 +38,9 @@ NEEDIEST_LIST_LENGTH = 10
 DETAIL_PANEL_LENGTH = 50
 ALL_VALUES = "(all)"
 
+# The facts that a row shows whether or not it is filled.
+_SLOT, _OTHER_SEAT = "slot", "other seat"
+
 
 def is_filled() -> Column:
     """Whether a seat counts as taken. Only the open-seat mark doesn't; a missing key does."""
@@ -46,47 +48,49 @@ def is_filled() -> Column:
 
 
 def coverage_facts(roster: DataFrame) -> DataFrame:
-    """What is staffed, per precinct and greeter slot; the special roles are under a null slot.
+    """What each roster row shows about its precinct, as up to two rows of `slot_time` and `fact`.
 
-    More rows can only turn a fact true, so this is also the state of the streaming report.
+    A greeter row shows that its slot exists and, if filled, that the slot has a proposed or backup
+    greeter. A filled special role is a fact under the name of its report column, with a null slot.
     """
     kind, role = F.col("assignment_type"), F.col("role_name")
-    greeter_slot = F.when(is_greeter() & (F.col("slot_time") != ""), F.col("slot_time"))
-    tests = {
-        "has_proposed": greeter_slot.isNotNull() & (kind == PROPOSED),
-        "has_backup": greeter_slot.isNotNull() & (kind == BACKUP),
-    }
+    in_slot = is_greeter() & (F.col("slot_time") != "")
+    staffing = F.when(in_slot & kind.isin(*SLOT_POINTS), kind)
     for name, scored in SCORED_ROLES.items():
-        tests[name] = (role == scored.role_name) & (kind == PROPOSED if scored.proposed_only else F.lit(True))
-    return (
-        roster.where(F.col("district").isNotNull() & F.col("precinct").isNotNull())
-        .groupBy(*PRECINCT_IDENTITY, greeter_slot.alias("slot_time"))
-        .agg(*(F.some((test & is_filled()).eqNullSafe(True)).alias(name) for name, test in tests.items()))
-    )
+        counts = kind == PROPOSED if scored.proposed_only else F.lit(True)
+        staffing = staffing.when((role == scored.role_name) & counts, name)
+    facts = F.array(F.when(in_slot, _SLOT).otherwise(_OTHER_SEAT), F.when(is_filled(), staffing))
+    return roster.select(
+        *PRECINCT_IDENTITY, F.when(in_slot, F.col("slot_time")).alias("slot_time"), F.explode(facts).alias("fact")
+    ).where(F.col("district").isNotNull() & F.col("precinct").isNotNull() & F.col("fact").isNotNull())
 
 
-def _slot_points() -> Column:
-    return F.col("has_proposed").cast("int") * PROPOSED_POINTS + F.col("has_backup").cast("int") * BACKUP_POINTS
+def _shown(fact: str) -> Column:
+    """An aggregate: whether the group has this fact."""
+    return F.some(F.col("fact") == fact)
 
 
 def slot_coverage(roster: DataFrame) -> DataFrame:
     """Whether each greeter slot has a proposed greeter and a backup, and the points for that."""
+    points = sum(_shown(kind).cast("int") * worth for kind, worth in SLOT_POINTS.items())
     return (
         coverage_facts(roster)
         .where(F.col("slot_time").isNotNull())
-        .select(*PRECINCT_IDENTITY, "slot_time", "has_proposed", "has_backup", _slot_points().alias("points"))
+        .groupBy(*PRECINCT_IDENTITY, "slot_time")
+        .agg(_shown(PROPOSED).alias("has_proposed"), _shown(BACKUP).alias("has_backup"), points.alias("points"))
     )
 
 
 def score_precincts(facts: DataFrame) -> DataFrame:
-    """Add up `coverage_facts` to the needs report."""
+    """Add up the distinct `coverage_facts` to the needs report."""
+    fact = F.col("fact")
     totals = facts.groupBy(*PRECINCT_IDENTITY).agg(
-        F.sum(_slot_points()).alias("slot_points"),
-        F.count("slot_time").alias("slots"),
-        *(F.some(name).alias(name) for name in SCORED_ROLES),
+        sum(F.count_if(fact == kind) * worth for kind, worth in SLOT_POINTS.items()).alias("slot_points"),
+        F.count_if(fact == _SLOT).alias("slots"),
+        *(_shown(name).alias(name) for name in SCORED_ROLES),
     )
     score = F.col("slot_points") + sum(F.col(name).cast("int") * role.points for name, role in SCORED_ROLES.items())
-    most = F.col("slots") * (PROPOSED_POINTS + BACKUP_POINTS) + sum(role.points for role in SCORED_ROLES.values())
+    most = F.col("slots") * sum(SLOT_POINTS.values()) + sum(role.points for role in SCORED_ROLES.values())
     health = F.col("health_percent")
     return totals.select(
         *PRECINCT_IDENTITY,
@@ -95,7 +99,7 @@ def score_precincts(facts: DataFrame) -> DataFrame:
         rounded_percent(score, most).alias("health_percent"),
         rounded_percent(most - score, most).alias("need_score"),
         *(F.when(F.col(name), STAFFED).otherwise(VACANT).alias(name) for name in SCORED_ROLES),
-        (F.col("slot_points") / PROPOSED_POINTS).alias("slot_coverage"),
+        (F.col("slot_points") / SLOT_POINTS[PROPOSED]).alias("slot_coverage"),
     ).withColumn(
         "priority", F.when(health < CRITICAL_BELOW, CRITICAL).when(health < GOOD_FROM, NEEDS_ATTENTION).otherwise(GOOD)
     )
@@ -103,7 +107,7 @@ def score_precincts(facts: DataFrame) -> DataFrame:
 
 def needs_report(roster: DataFrame) -> DataFrame:
     """Each precinct's staffing score, its vacant roles and its priority for recruiting."""
-    return score_precincts(coverage_facts(roster))
+    return score_precincts(coverage_facts(roster).distinct())
 
 
 def highest_need_first() -> list[Column]:

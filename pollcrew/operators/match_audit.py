@@ -20,15 +20,16 @@ from pollcrew.operators.matching import (
     building_terms,
     match_by_alias,
     name_terms,
+    of_tiers,
     texts_by_tier,
     unmatched,
     with_match_forms,
 )
-from pollcrew.relational.containment import contained_substrings
+from pollcrew.relational.containment import SubstringIndex
 from pollcrew.relational.grouping import top_of_table, top_rows, union_all
 from pollcrew.relational.lookup import lookup_join
 from pollcrew.relational.numbering import with_position_in_group
-from pollcrew.relational.word_sets import contained_word_sets
+from pollcrew.relational.word_sets import WordSetIndex
 from pollcrew.session import checkpointed
 
 SWEEP_THRESHOLDS = (70, 75, 80, 85, 90, 95, 100)
@@ -149,18 +150,13 @@ def _precinct_bundles(master: DataFrame) -> DataFrame:
 
 def _fitting_bundles(texts: DataFrame, bundles: DataFrame) -> DataFrame:
     """The distinct bundles that meet the condition of each text's own tier."""
-
-    def of(frame: DataFrame, *tiers: str) -> DataFrame:
-        return frame.where(F.col("field").isin(*tiers))
-
     terms = bundles.drop("text_id")
-    around = contained_substrings(
-        of(bundles, POLLING_PLACE), of(texts, POLLING_PLACE).withColumnRenamed("text_id", "needle_id")
-    )
+    as_needles = of_tiers(texts, POLLING_PLACE).withColumnRenamed("text_id", "needle_id")
+    around = SubstringIndex(as_needles).occurrences(of_tiers(bundles, POLLING_PLACE))
     fits = [
-        of(texts, EXACT).join(terms, ["field", "text"]),
-        contained_word_sets(of(texts, WORDS), of(terms, WORDS)),
-        contained_substrings(of(texts, SUBSTRING, POLLING_PLACE), of(terms, SUBSTRING, POLLING_PLACE)),
+        of_tiers(texts, EXACT).join(terms, ["field", "text"]),
+        WordSetIndex(of_tiers(terms, WORDS)).occurrences(of_tiers(texts, WORDS)),
+        SubstringIndex(of_tiers(terms, SUBSTRING, POLLING_PLACE)).occurrences(texts),
         around.withColumn("text_id", F.col("needle_id")),
     ]
     return union_all(fit.select("text_id", "bundle", "precincts") for fit in fits).distinct()

@@ -8,6 +8,7 @@ locations nor the precinct list need fit on one machine.
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,10 @@ from pollcrew.functions.text import address_tail, maps_url, normalize_location,
 from pollcrew.model import PRECINCT_IDENTITY
 from pollcrew.operators.aliases import aliases_in_force
 from pollcrew.operators.precincts import listed_precincts, name_lookup, precinct_master
-from pollcrew.relational.containment import candidate_fragments, contained_substrings
+from pollcrew.relational.containment import SubstringIndex
 from pollcrew.relational.grouping import first_row, union_all
 from pollcrew.relational.lookup import lookup_join
-from pollcrew.relational.word_sets import contained_word_sets
+from pollcrew.relational.word_sets import WordSetIndex
 from pollcrew.session import checkpointed, concurrently, stored
 
 ALIAS = "alias"
@@ -33,6 +34,7 @@ NO_MATCH = "no_match"
 
 TIERS = (ALIAS, EXACT, SUBSTRING, WORDS, POLLING_PLACE, ADDRESS)
 FUZZY_TIERS = (POLLING_PLACE, ADDRESS)
+_SUBSTRING_TIERS = (SUBSTRING, *FUZZY_TIERS)
 
 DEFAULT_THRESHOLD = 85
 FULL_SCORE = 100.0
@@ -66,6 +68,11 @@ def texts_by_tier(frame: DataFrame, texts: dict[str, Column], *kept: Column | st
     return frame.select(*kept, F.inline(entries)).where(F.col("text") != "")
 
 
+def of_tiers(texts: DataFrame, *tiers: str) -> DataFrame:
+    """The rows of `texts_by_tier` that belong to these tiers."""
+    return texts.where(F.col("field").isin(*tiers))
+
+
 def name_terms() -> dict[str, Column]:
     """What the tiers that go by a precinct's name look for."""
     name = F.col("precinct_name")
@@ -89,6 +96,14 @@ def match_by_alias(locations: DataFrame, aliases: DataFrame) -> DataFrame:
     return lookup_join(locations, alias_targets(aliases), ["location_norm"], "inner")
 
 
+class PrecinctIndex(NamedTuple):
+    """Every text that a tier looks for with the one entry it resolves to, and the searches over those `terms`."""
+
+    terms: DataFrame
+    substrings: SubstringIndex | None
+    word_sets: WordSetIndex | None
+
+
 @dataclass(frozen=True)
 class LocationMatcher:
     """A precinct list and its aliases, indexed once for matching any number of batches.
@@ -107,13 +122,19 @@ class LocationMatcher:
         return precinct_master(self.precincts)
 
     @cached_property
-    def _terms(self) -> DataFrame:
-        """Every text that some tier looks for, with the one list entry that it resolves to."""
+    def index(self) -> PrecinctIndex:
+        """The precinct list as the tiers search it, built on first use."""
         names = name_lookup(self.master).withColumnRenamed("first_line", "line_no")
-        terms = texts_by_tier(names, name_terms(), "line_no", "precinct").unionByName(
+        entries = texts_by_tier(names, name_terms(), "line_no", "precinct").unionByName(
             texts_by_tier(self.master, building_terms(), "line_no", "precinct")
         )
-        return checkpointed(first_row(self._in_use(terms), ["field", "text"], ["line_no"]))
+        terms = stored(first_row(of_tiers(entries, *self.tiers), ["field", "text"], ["line_no"]))
+        substrings, word_sets = concurrently(
+            terms.sparkSession,
+            lambda: SubstringIndex(of_tiers(terms, *_SUBSTRING_TIERS)) if self._uses(*_SUBSTRING_TIERS) else None,
+            lambda: WordSetIndex(of_tiers(terms, WORDS)) if self._uses(WORDS) else None,
+        )
+        return PrecinctIndex(terms, substrings, word_sets)
 
     def match(self, locations: DataFrame) -> DataFrame:
         """Resolve the rows of `distinct_locations`.
@@ -122,7 +143,7 @@ class LocationMatcher:
         fuzzy tiers, `match_score`.
         """
         spark = locations.sparkSession
-        locations, _ = concurrently(spark, partial(checkpointed, with_match_forms(locations)), lambda: self._terms)
+        locations, _ = concurrently(spark, partial(checkpointed, with_match_forms(locations)), lambda: self.index)
         texts = locations.withColumnRenamed("first_row_id", "text_id")
         hits = union_all(concurrently(spark, *(partial(search, texts) for search in self._searches())))
         score = F.col("match_score")
@@ -155,9 +176,6 @@ class LocationMatcher:
         matched = lookup_join(signups, resolutions.select("location_text", "match_type", "precinct"), ["location_text"])
         return lookup_join(matched.fillna(NO_MATCH, ["match_type"]), listed_precincts(self.master), PRECINCT_IDENTITY)
 
-    def _in_use(self, texts: DataFrame) -> DataFrame:
-        return texts.where(F.col("field").isin(*self.tiers))
-
     def _uses(self, *tiers: str) -> bool:
         return any(tier in self.tiers for tier in tiers)
 
@@ -167,7 +185,7 @@ class LocationMatcher:
             self._aliases_equal: self._uses(ALIAS) and self.aliases is not None,
             self._names_equal: self._uses(EXACT),
             self._words_among: self._uses(WORDS),
-            self._terms_inside: self._uses(SUBSTRING, *FUZZY_TIERS),
+            self._terms_inside: self._uses(*_SUBSTRING_TIERS),
             self._terms_around: self._uses(*FUZZY_TIERS),
         }
         return [search for search, is_needed in needed.items() if is_needed]
@@ -180,18 +198,19 @@ class LocationMatcher:
     def _names_equal(self, locations: DataFrame) -> DataFrame:
         """Names that are a whole location."""
         texts = locations.select("text_id", F.col("location_upper").alias("text"))
-        return _as_hits(lookup_join(texts, self._terms.where(F.col("field") == EXACT), ["text"], "inner"))
+        return _as_hits(lookup_join(texts, of_tiers(self.index.terms, EXACT), ["text"], "inner"))
 
     def _words_among(self, locations: DataFrame) -> DataFrame:
         """Names whose significant words are all among a location's."""
         texts = locations.select("text_id", F.col("location_upper").alias("text"))
-        return _as_hits(contained_word_sets(texts, self._terms.where(F.col("field") == WORDS)))
+        return _as_hits(self.index.word_sets.occurrences(texts))
 
     def _terms_inside(self, locations: DataFrame) -> DataFrame:
         """Names, polling places and addresses that occur within a location."""
         norm, tail = F.col("location_norm"), F.col("address_tail")
         forms = {SUBSTRING: F.col("location_upper"), POLLING_PLACE: norm, ADDRESS: F.when(tail.isNotNull(), norm)}
-        found = contained_substrings(self._in_use(texts_by_tier(locations, forms, "text_id", tail)), self._terms)
+        texts = of_tiers(texts_by_tier(locations, forms, "text_id", tail), *self.tiers)
+        found = self.index.substrings.occurrences(texts)
         if not self._uses(ADDRESS):
             return _as_hits(found)
         is_address = F.col("field") == ADDRESS
@@ -204,9 +223,9 @@ class LocationMatcher:
         its first entry before it meets the locations.
         """
         forms = {POLLING_PLACE: F.col("location_norm"), ADDRESS: F.col("address_tail")}
-        needles = self._in_use(texts_by_tier(locations, forms, "text_id"))
-        buildings = self._terms.where(F.col("field").isin(*FUZZY_TIERS)).withColumnRenamed("line_no", "text_id")
-        fragments = candidate_fragments(buildings, needles).withColumnRenamed("text_id", "line_no")
+        needles = of_tiers(texts_by_tier(locations, forms, "text_id"), *self.tiers)
+        buildings = of_tiers(self.index.terms, *FUZZY_TIERS).withColumnRenamed("line_no", "text_id")
+        fragments = SubstringIndex(needles).fragments(buildings).withColumnRenamed("text_id", "line_no")
         first_entries = first_row(fragments, ["field", "text"], ["line_no"])
         return _as_hits(lookup_join(needles, first_entries, ["field", "text"], "inner"))
 

@@ -37,18 +37,22 @@ def retention(cleaned: DataFrame) -> DataFrame:
 
 
 def daily_activity(cleaned: DataFrame) -> DataFrame:
-    """How many sign-ups each volunteer made in each district on each day."""
-    return (
-        cleaned.where(is_named() & F.col("signed_up_at").isNotNull())
-        .groupBy("district", utc_date("signed_up_at").alias("signup_day"), "volunteer_key")
-        .agg(F.count("*").alias("signups"))
-    )
+    """For each sign-up with a person and a time: the district, the day it was made and who made it."""
+    made = cleaned.where(is_named() & F.col("signed_up_at").isNotNull())
+    return made.select("district", utc_date("signed_up_at").alias("signup_day"), "volunteer_key")
+
 
+def daily_totals(activity: DataFrame, distinct_activity: DataFrame) -> DataFrame:
+    """Sign-ups and different volunteers per district and day, from `daily_activity` with and without repeats.
 
-def daily_totals(activity: DataFrame) -> DataFrame:
-    """Sign-ups and different volunteers per district and day, from `daily_activity`."""
-    return activity.groupBy("district", "signup_day").agg(
-        F.sum("signups").alias("signups"), F.count("*").alias("volunteers")
+    Streams cannot count distinct values, but they can drop repeats and then count.
+    """
+    counted = F.col("counted")
+    return (
+        activity.withColumn("counted", F.lit("signups"))
+        .union(distinct_activity.withColumn("counted", F.lit("volunteers")))
+        .groupBy("district", "signup_day")
+        .agg(*(F.count_if(counted == name).alias(name) for name in ("signups", "volunteers")))
     )
 
 

@@ -14,56 +14,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollcrew.relational.lookup import lookup_join
-from pollcrew.session import broadcast_limit
+from pollcrew.session import broadcast_limit, checkpointed
 
 ANCHOR_WIDTHS = (8, 4, 2, 1)
 
-# An upper bound on what one needle adds to the anchor table.
-_BYTES_PER_NEEDLE = 48
+# The size of a row of the anchor table, and what each length in it adds.
+_ANCHOR_BYTES, _LENGTH_BYTES = 48, 4
 
 
-def contained_substrings(texts: DataFrame, needles: DataFrame) -> DataFrame:
-    """One row per occurrence of a needle in a text, with the columns of both; `text` is the needle's."""
-    return lookup_join(candidate_fragments(texts, needles), needles, ["field", "text"], "inner")
+class SubstringIndex:
+    """Needles, with the columns `field` and `text`, prepared for searching any number of texts.
 
+    Texts have `field`, `text` and a `text_id` that is unique within a field. They are searched for
+    the needles of their own field. Null and empty needles occur nowhere.
+    """
 
-def candidate_fragments(texts: DataFrame, needles: DataFrame) -> DataFrame:
-    """Cut out of each text every substring that could be a needle of the same `field`.
+    def __init__(self, needles: DataFrame):
+        size = F.octet_length("text")
+        width = F.coalesce(*(F.when(size >= w, w) for w in ANCHOR_WIDTHS))
+        anchors = checkpointed(
+            needles.where(size > 0)
+            .groupBy(_anchor(F.col("text").cast("binary"), F.lit(1), width), width.alias("width"))
+            .agg(F.collect_set(size).alias("lengths"))
+        )
+        row_bytes = _ANCHOR_BYTES + _LENGTH_BYTES * F.size("lengths")
+        bytes_by_width = dict(anchors.groupBy("width").agg(F.sum(row_bytes)).collect())
+        self._needles = needles
+        self._anchors = anchors.drop("width")
+        self._widths = sorted(bytes_by_width)
+        self._is_small = sum(bytes_by_width.values()) <= broadcast_limit(needles.sparkSession)
 
-    `texts` has `field`, `text` and a `text_id` that is unique within a field; `needles` has
-    `field` and `text`. The result has the columns of `texts`, with `text` replaced by a fragment,
-    so joining it to `needles` on `field` and `text` gives exactly the occurrences. Null and empty
-    needles occur nowhere.
-    """
-    size = F.octet_length("text")
-    width = F.coalesce(*(F.when(size >= w, w) for w in ANCHOR_WIDTHS))
-    needles = needles.where(size > 0)
-    needle_count, widths = needles.agg(F.count("*"), F.collect_set(width)).first()
-    anchors = needles.groupBy(_anchor(F.col("text").cast("binary"), F.lit(1), width)).agg(
-        F.collect_set(size).alias("lengths")
-    )
+    def occurrences(self, texts: DataFrame) -> DataFrame:
+        """One row per occurrence of a needle in a text, with the columns of both; `text` is the needle's."""
+        return lookup_join(self.fragments(texts), self._needles, ["field", "text"], "inner")
 
-    encoded = texts.withColumn("text", F.col("text").cast("binary"))
-    text, start = F.col("text"), F.col("start")
-    windows = (
-        encoded.withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
-        .where(size >= F.col("width"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), size - F.col("width") + 1)))
-        .withColumn("anchor", _anchor(text, start, F.col("width")))
-    )
-    if needle_count * _BYTES_PER_NEEDLE <= broadcast_limit(texts.sparkSession):
-        openings = windows.join(F.broadcast(anchors), "anchor")
-    else:
-        # Windows are shuffled without their text, which rejoins only those that found an anchor.
-        found = windows.select("field", "text_id", "start", "anchor").join(anchors.hint("shuffle_hash"), "anchor")
-        openings = found.join(encoded.hint("merge"), ["text_id", "field"])
+    def fragments(self, texts: DataFrame) -> DataFrame:
+        """The rows of `texts`, once for each of their substrings that could be a needle, with that as `text`."""
+        text, size, start, width = F.col("text"), F.octet_length("text"), F.col("start"), F.col("width")
+        encoded = texts.withColumn("text", text.cast("binary"))
+        windows = (
+            encoded.withColumn("width", F.explode(F.lit(self._widths).cast("array<int>")))
+            .withColumn("start", F.explode(F.when(size >= width, F.sequence(F.lit(1), size - width + 1))))
+            .withColumn("anchor", _anchor(text, start, width))
+        )
+        if self._is_small:
+            openings = windows.join(F.broadcast(self._anchors), "anchor")
+        else:
+            # Windows are shuffled without their text, which rejoins only those that found an anchor.
+            bare = windows.select("field", "text_id", "start", "anchor")
+            found = bare.join(self._anchors.hint("shuffle_hash"), "anchor")
+            openings = found.join(encoded.hint("merge"), ["text_id", "field"])
 
-    return (
-        openings.withColumn("length", F.explode("lengths"))
-        .where(start + F.col("length") - 1 <= size)
-        .withColumn("text", text.substr(start, F.col("length")).cast("string"))
-        .select(texts.columns)
-    )
+        fragment = text.substr(start, F.col("length")).cast("string").alias("text")
+        return (
+            openings.withColumn("length", F.explode("lengths"))
+            .where(start + F.col("length") - 1 <= size)
+            .select(*(fragment if name == "text" else name for name in texts.columns))
+        )
 
 
 def _anchor(encoded: Column, start: Column, width: Column) -> Column:

@@ -5,24 +5,32 @@ from pyspark.sql import functions as F
 
 from pollcrew.functions.text import words
 from pollcrew.relational.lookup import lookup_join
+from pollcrew.session import stored
 
 
-def contained_word_sets(texts: DataFrame, needles: DataFrame) -> DataFrame:
-    """Pair each text (`text_id`, `text`) with the needles (`text`, ...) whose words it all has.
+class WordSetIndex:
+    """Needles, with their words in the column `text`, prepared for searching any number of texts.
 
     A needle is filed only under the word that the fewest needles share, so a common word such as
-    'MILL' makes no candidates. The result has `text_id` and the columns of `needles`.
+    'MILL' makes no candidates.
     """
-    postings = needles.withColumn("word", F.explode(words("text")))
-    sharing = postings.groupBy("word").agg(F.count("*").alias("sharing"))
-    filed = (
-        lookup_join(postings, sharing, ["word"])
-        .groupBy(*needles.columns)
-        .agg(F.min_by("word", F.struct("sharing", -F.length("word"), "word")).alias("word"))
-    )
-    candidates = lookup_join(texts.select("text_id", F.explode(words("text")).alias("word")), filed, ["word"], "inner")
-    return (
-        candidates.join(texts.select("text_id", F.col("text").alias("whole_text")), "text_id")
-        .where(F.size(F.array_except(words("text"), words("whole_text"))) == 0)
-        .select("text_id", *needles.columns)
-    )
+
+    def __init__(self, needles: DataFrame):
+        postings = needles.withColumn("word", F.explode(words("text")))
+        sharing = postings.groupBy("word").agg(F.count("*").alias("sharing"))
+        rarest = F.min_by("word", F.struct("sharing", -F.length("word"), "word"))
+        self._columns = needles.columns
+        self._filed = stored(lookup_join(postings, sharing, ["word"]).groupBy(*self._columns).agg(rarest.alias("word")))
+
+    def occurrences(self, texts: DataFrame) -> DataFrame:
+        """Pair each text (`text_id`, `text`) with the needles whose words it all has.
+
+        The result has `text_id` and the needles' columns.
+        """
+        text_words = texts.select("text_id", F.explode(words("text")).alias("word"))
+        return (
+            lookup_join(text_words, self._filed, ["word"], "inner")
+            .join(texts.select("text_id", F.col("text").alias("whole_text")), "text_id")
+            .where(F.size(F.array_except(words("text"), words("whole_text"))) == 0)
+            .select("text_id", *self._columns)
+        )

@@ -14,7 +14,7 @@ from pollcrew.operators.signups import LATEST_SIGNUP_COLUMNS, clean_signups, lat
 from pollcrew.session import checkpointed
 from pollcrew.sources import exports, sheets
 from pollcrew.sources.files import list_files
-from pollcrew.streaming.job import StreamingJob, Target, for_each_batch, keep_rolled_up
+from pollcrew.streaming.job import StreamingJob, Target, for_each_batch, keep_aggregate, without_repeats
 from pollcrew.streaming.tables import INITIAL_BATCH, AppendTable, UpsertTable
 
 FILES_PER_BATCH = 10_000
@@ -64,8 +64,8 @@ def watch_drop_folder(
 def keep_distinct_signups(signups: DataFrame, target: Target) -> StreamingJob:
     """Append each distinct sign-up to a table the first time it is seen.
 
-    `dropDuplicates` would send all copies of a sign-up to one task. An aggregate folds them before
-    the shuffle, and a sign-up is new if the first batch that brought it is also the last.
+    An aggregate folds the copies of a sign-up before its only shuffle, which for rows this wide
+    beats `without_repeats`. A sign-up is new if the first batch that brought it is also the last.
     """
     seen_at = F.col("batch_time")
     first_sightings = (
@@ -83,8 +83,7 @@ def keep_distinct_signups(signups: DataFrame, target: Target) -> StreamingJob:
 def keep_latest_signups(signups: DataFrame, target: Target) -> StreamingJob:
     """Keep each volunteer's most recent sign-up, by when it was made and not by when it arrived."""
     latest = latest_per_volunteer(clean_signups(signups).select(*LATEST_SIGNUP_COLUMNS))
-    table = UpsertTable(signups.sparkSession, target.path("latest"), latest.schema, ["volunteer_key"])
-    return StreamingJob(for_each_batch(latest, target, table.upsert), table.read)
+    return keep_aggregate(latest, ["volunteer_key"], target)
 
 
 def keep_master(signups: DataFrame, initial_master: DataFrame, target: Target) -> StreamingJob:
@@ -99,4 +98,5 @@ def keep_master(signups: DataFrame, initial_master: DataFrame, target: Target) -
 def keep_daily_counts(signups: DataFrame, target: Target) -> StreamingJob:
     """Keep exact counts of sign-ups and volunteers per district and day of signing up."""
     activity = recruitment.daily_activity(clean_signups(signups))
-    return keep_rolled_up(activity, "volunteer_key", ["district", "signup_day"], recruitment.daily_totals, target)
+    totals = recruitment.daily_totals(activity, without_repeats(activity))
+    return keep_aggregate(totals, ["district", "signup_day"], target)

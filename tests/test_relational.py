@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from pollcrew.relational.allocation import allocate_in_order
 from pollcrew.relational.components import connected_components
-from pollcrew.relational.containment import contained_substrings
+from pollcrew.relational.containment import SubstringIndex
 from pollcrew.relational.edit_distance import close_pairs, close_pairs_among, longest_by_deletion
 from pollcrew.relational.numbering import with_position, with_position_in_group
 from pollcrew.relational.trigrams import similar_pairs
-from pollcrew.relational.word_sets import contained_word_sets
+from pollcrew.relational.word_sets import WordSetIndex
 from tests import brute_force
 from tests.support import bag, frame
 
@@ -35,10 +35,8 @@ def test_contained_substrings(request, session):
     texts = random_texts(draw, 150, "abé🏫 ", 0, 30) + ["x" * 50_000 + "the very end"]
     needles = sorted({t[draw.randint(0, 6) : draw.randint(0, 30)] for t in texts[:-1]} | {"", "b", "the very end"})
     fields = [draw.choice("uv") for _ in texts[:-1]] + ["u"]
-    found = contained_substrings(
-        frame(spark, text_id=range(len(texts)), field=fields, text=texts),
-        frame(spark, text=[*needles, None]).withColumn("field", F.lit("u")),
-    )
+    index = SubstringIndex(frame(spark, text=[*needles, None]).withColumn("field", F.lit("u")))
+    found = index.occurrences(frame(spark, text_id=range(len(texts)), field=fields, text=texts))
     expected = {(i, n) for i, t in enumerate(texts) for n in needles if n and n in t and fields[i] == "u"}
     assert set(bag(found.select("text_id", "text"))) == expected
 
@@ -46,7 +44,7 @@ def test_contained_substrings(request, session):
 def test_contained_word_sets(spark):
     draw = random.Random(2)
     texts, needles = random_texts(draw, 200, "ab \t", 0, 16), random_texts(draw, 80, "ab ", 0, 7)
-    found = contained_word_sets(frame(spark, text_id=range(len(texts)), text=texts), frame(spark, text=needles))
+    found = WordSetIndex(frame(spark, text=needles)).occurrences(frame(spark, text_id=range(len(texts)), text=texts))
     expected = [(i, n) for i, t in enumerate(texts) for n in needles if n.split() and set(n.split()) <= set(t.split())]
     assert bag(found) == bag(expected)
 

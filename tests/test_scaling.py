@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pollcrew.errors import ConfigurationError
 from pollcrew.queries import coverage, locations, staffing
-from pollcrew.relational.containment import candidate_fragments
+from pollcrew.relational.containment import SubstringIndex
 from pollcrew.relational.lookup import lookup_join
 from pollcrew.relational.numbering import with_position
 from pollcrew.session import checkpointed, shared_folder, stored
@@ -57,7 +57,7 @@ def test_needles_that_share_an_opening_cost_no_more_than_one(spark):
     named = spark.range(1000, 3000).select(
         F.col("id").alias("text_id"), F.lit("name").alias("field"), F.concat(F.lit("precinct "), "id").alias("text")
     )
-    assert candidate_fragments(named, named).count() == 2000
+    assert SubstringIndex(named).fragments(named).count() == 2000
 
 
 def test_claims_are_cut_to_the_top_four_before_the_shuffle(spark, small_dir):
