@@ -13,6 +13,7 @@ constant time; one valid text contains another in bytes exactly if it does so in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollcrew.relational.grouping import union_all
 from pollcrew.relational.lookup import lookup_join
 from pollcrew.session import broadcast_limit, checkpointed
 
@@ -38,11 +39,15 @@ class SubstringIndex:
             .agg(F.collect_set(size).alias("lengths"))
         )
         row_bytes = _ANCHOR_BYTES + _LENGTH_BYTES * F.size("lengths")
-        bytes_by_width = dict(anchors.groupBy("width").agg(F.sum(row_bytes)).collect())
-        self._needles = needles
-        self._anchors = anchors.drop("width")
-        self._widths = sorted(bytes_by_width)
-        self._is_small = sum(bytes_by_width.values()) <= broadcast_limit(needles.sparkSession)
+        sizes = anchors.groupBy("width").agg(F.sum(row_bytes).alias("bytes")).collect()
+        self._needles, self._anchors = needles, anchors
+
+        # As many widths as fit within the broadcast threshold are broadcast, the smallest first.
+        self._broadcast_widths, self._shuffled_widths = [], []
+        budget = broadcast_limit(needles.sparkSession)
+        for entry in sorted(sizes, key=lambda entry: entry.bytes):
+            budget -= entry.bytes
+            (self._broadcast_widths if budget >= 0 else self._shuffled_widths).append(entry.width)
 
     def occurrences(self, texts: DataFrame) -> DataFrame:
         """One row per occurrence of a needle in a text, with the columns of both; `text` is the needle's."""
@@ -50,27 +55,36 @@ class SubstringIndex:
 
     def fragments(self, texts: DataFrame) -> DataFrame:
         """The rows of `texts`, once for each of their substrings that could be a needle, with that as `text`."""
-        text, size, start, width = F.col("text"), F.octet_length("text"), F.col("start"), F.col("width")
+        text, start, length = F.col("text"), F.col("start"), F.col("length")
         encoded = texts.withColumn("text", text.cast("binary"))
-        windows = (
-            encoded.withColumn("width", F.explode(F.lit(self._widths).cast("array<int>")))
-            .withColumn("start", F.explode(F.when(size >= width, F.sequence(F.lit(1), size - width + 1))))
-            .withColumn("anchor", _anchor(text, start, width))
-        )
-        if self._is_small:
-            openings = windows.join(F.broadcast(self._anchors), "anchor")
-        else:
+        openings = []
+        if self._broadcast_widths:
+            windows, anchors = self._windows_and_anchors(encoded, self._broadcast_widths)
+            openings.append(windows.join(F.broadcast(anchors), "anchor"))
+        if self._shuffled_widths:
             # Windows are shuffled without their text, which rejoins only those that found an anchor.
-            bare = windows.select("field", "text_id", "start", "anchor")
-            found = bare.join(self._anchors.hint("shuffle_hash"), "anchor")
-            openings = found.join(encoded.hint("merge"), ["text_id", "field"])
-
-        fragment = text.substr(start, F.col("length")).cast("string").alias("text")
-        return (
-            openings.withColumn("length", F.explode("lengths"))
-            .where(start + F.col("length") - 1 <= size)
+            windows, anchors = self._windows_and_anchors(encoded, self._shuffled_widths)
+            found = windows.select("field", "text_id", "start", "anchor").join(anchors.hint("shuffle_hash"), "anchor")
+            openings.append(found.join(encoded.hint("merge"), ["text_id", "field"]))
+        if not openings:
+            return texts.limit(0)
+
+        fragment = text.substr(start, length).cast("string").alias("text")
+        return union_all(
+            places.withColumn("length", F.explode("lengths"))
+            .where(start + length - 1 <= F.octet_length(text))
             .select(*(fragment if name == "text" else name for name in texts.columns))
+            for places in openings
+        )
+
+    def _windows_and_anchors(self, encoded: DataFrame, widths: list[int]) -> tuple[DataFrame, DataFrame]:
+        size, width = F.octet_length("text"), F.col("width")
+        windows = (
+            encoded.withColumn("width", F.explode(F.lit(widths)))
+            .withColumn("start", F.explode(F.when(size >= width, F.sequence(F.lit(1), size - width + 1))))
+            .withColumn("anchor", _anchor(F.col("text"), F.col("start"), width))
         )
+        return windows, self._anchors.where(width.isin(widths)).drop("width")
 
 
 def _anchor(encoded: Column, start: Column, width: Column) -> Column:

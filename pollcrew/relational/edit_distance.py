@@ -4,21 +4,27 @@ Two texts within k edits of each other turn into the same text when up to k char
 from each (Bocek et al., 2007). Joining on these deletion variants pairs only texts that are nearly
 equal as a whole, however many of them end in 'elementary school'.
 
-Long texts have too many variants. They are cut into k + 1 segments instead, of which k edits must
-leave one intact and at most k places from where it was (Li et al., 2011).
+Long texts have too many variants, but the same holds for any window cut from both at the same
+place. So a long text is joined on the variants of a single window: the one that the fewest other
+texts resemble, which steers clear of notes that many have in common.
 """
 
 from collections.abc import Sequence
 from itertools import count
 from math import comb
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollcrew.functions.numbers import or_zero
 from pollcrew.relational.lookup import lookup_join, spread
+from pollcrew.session import checkpointed
 
-# A text that would have more deletion variants than this is matched by its segments.
-_VARIANT_BUDGET = 2048
+# A text counts as long if all its deletion variants together would have more characters than this.
+_VARIANT_BUDGET = 2**17
+
+# Windows overlap by half, so that a name lies wholly in one of them.
+_WINDOW, _STRIDE = 24, 12
 
 
 def close_pairs(left: DataFrame, right: DataFrame, max_distance: int, within: Sequence[str] = ()) -> DataFrame:
@@ -27,54 +33,40 @@ def close_pairs(left: DataFrame, right: DataFrame, max_distance: int, within: Se
     Both sides have a column `text`, without repeats. The result has the columns `within`,
     `left_text`, `right_text` and `distance`.
     """
-    sharing = _sharing_a_key(_keys(left, max_distance, within), _keys(right, max_distance, within))
-    return _verified(sharing, left, right, max_distance, within)
+    left, right = _numbered(left, within), _numbered(right, within)
+    return _verified(candidate_pairs(left, right, max_distance, within), left, right, max_distance, within)
 
 
 def close_pairs_among(texts: DataFrame, max_distance: int, within: Sequence[str] = ()) -> DataFrame:
     """Like `close_pairs` for the different texts of one table. Each pair comes once, in either order."""
-    keys = _keys(texts, max_distance, within)
-    sharing = _sharing_a_key(keys, keys).where(F.col("left_id") < F.col("right_id"))
-    return _verified(sharing, texts, texts, max_distance, within)
-
-
-def longest_by_deletion(edits: int) -> int:
-    """The length up to which texts are matched by their deletion variants."""
-    if edits < 1:
-        raise ValueError("the distance must be at least 1")
-    return next(length for length in count() if comb(length + 1, edits) > _VARIANT_BUDGET)
-
-
-def _text_id(within: Sequence[str]) -> Column:
-    return F.xxhash64(*within, "text")
+    texts = _numbered(texts, within)
+    candidates = candidate_pairs(texts, texts, max_distance, within).where(F.col("left_id") < F.col("right_id"))
+    return _verified(candidates, texts, texts, max_distance, within)
 
 
-def _sharing_a_key(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
-    # Spark's size estimates ignore how far the keys multiply the rows; the hint rules out a broadcast.
-    return left_keys.toDF("key", "left_id").join(right_keys.toDF("key", "right_id").hint("merge"), "key")
+def longest_short_text(edits: int) -> int:
+    """The length up to which a text is joined on the deletion variants of the whole of it."""
+    return next(length for length in count() if (length + 1) * comb(length + 1, edits) > _VARIANT_BUDGET)
 
 
-def _verified(sharing: DataFrame, left: DataFrame, right: DataFrame, edits: int, within: Sequence[str]) -> DataFrame:
-    def named(texts: DataFrame, side: str) -> DataFrame:
-        return texts.select(*within, _text_id(within).alias(f"{side}_id"), F.col("text").alias(f"{side}_text"))
+def candidate_pairs(left: DataFrame, right: DataFrame, edits: int, within: Sequence[str] = ()) -> DataFrame:
+    """The `left_id` and `right_id` of every close pair of texts with a `text_id`, and of few others."""
+    longest, length = longest_short_text(edits), F.length("text")
+    short = (_variant_keys(side.where(length <= longest + edits), edits, within) for side in (left, right))
+    pairs = _sharing_a_key(*short)
+    long_left, long_right = left.where(length > longest), right.where(length > longest)
+    if not (long_left.isEmpty() or long_right.isEmpty()):
+        pairs = pairs.union(_sharing_a_window(long_left, long_right, edits, within))
+    return pairs.distinct()
 
-    pairs = lookup_join(sharing.select("left_id", "right_id").distinct(), named(left, "left"), ["left_id"], "inner")
-    pairs = lookup_join(pairs, named(right, "right"), ["right_id", *within], "inner")
-    distance = F.levenshtein("left_text", "right_text", edits)
-    return pairs.select(*within, "left_text", "right_text", distance.alias("distance")).where(F.col("distance") >= 0)
 
+def _numbered(texts: DataFrame, within: Sequence[str]) -> DataFrame:
+    distinct_texts = spread(texts.select(*within, "text"), *within, "text")
+    return checkpointed(distinct_texts.withColumn("text_id", F.monotonically_increasing_id()))
 
-def _keys(texts: DataFrame, edits: int, within: Sequence[str]) -> DataFrame:
-    """Rows of `key` and `text_id`. Just past the limit a text has both kinds, to meet shorter partners."""
-    longest, length = longest_by_deletion(edits), F.length("text")
-    texts = spread(texts.select(*within, "text", _text_id(within).alias("text_id")), "text_id")
-    return _deletion_keys(texts.where(length <= longest + edits), edits, within).unionByName(
-        _segment_keys(texts.where(length > longest), edits, within)
-    )
 
-
-def _deletion_keys(texts: DataFrame, deletions: int, within: Sequence[str]) -> DataFrame:
-    """A key for every way to delete up to `deletions` characters, taken from left to right."""
+def _variant_keys(texts: DataFrame, deletions: int, within: Sequence[str]) -> DataFrame:
+    """A `key` for every way to delete up to `deletions` characters, taken from left to right."""
     text, place, previous = F.col("text"), F.col("place"), F.col("previous")
     starts_a_run = text.substr(place, F.lit(1)) != text.substr(place - 1, F.lit(1))
     variants = texts.withColumn("place", F.lit(1))
@@ -87,17 +79,37 @@ def _deletion_keys(texts: DataFrame, deletions: int, within: Sequence[str]) -> D
             .where((place == previous) | starts_a_run)
             .select(*within, "text_id", "place", F.overlay(text, F.lit(""), place, F.lit(1)).alias("text"))
         )
-    return variants.select(F.xxhash64(*within, "text").alias("key"), "text_id")
-
-
-def _segment_keys(texts: DataFrame, edits: int, within: Sequence[str]) -> DataFrame:
-    """Keys for where the segments of a partner, as long as the text or shorter, could lie in it."""
-    span, segment, length = F.col("span"), F.col("segment"), F.length("text")
-    width = F.floor(span / (edits + 1)).cast("int")
-    piece = F.col("text").substr(segment * width + 1 + F.col("shift"), width)
-    return (
-        texts.withColumn("span", F.explode(F.sequence(length - edits, length)))
-        .withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(edits))))
-        .withColumn("shift", F.explode(F.sequence(-segment, segment)))
-        .select(F.xxhash64(*within, span, segment, piece).alias("key"), "text_id")
+    return variants.select(*within, "text_id", F.xxhash64(*within, "text").alias("key"))
+
+
+def _sharing_a_key(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
+    left = left_keys.select("key", F.col("text_id").alias("left_id"))
+    right = right_keys.select("key", F.col("text_id").alias("right_id"))
+    # Spark's size estimates ignore how far the keys multiply the rows; the hint rules out a broadcast.
+    return left.join(right.hint("merge"), "key").drop("key")
+
+
+def _sharing_a_window(left: DataFrame, right: DataFrame, edits: int, within: Sequence[str]) -> DataFrame:
+    def window_keys(texts: DataFrame, margin: int) -> DataFrame:
+        starts = F.explode(F.sequence(F.lit(1), F.length("text") - margin, F.lit(_STRIDE)))
+        windows = texts.withColumn("start", starts).withColumn("text", F.substring("text", F.col("start"), _WINDOW))
+        return _variant_keys(windows, edits, [*within, "start"])
+
+    # A left window must start where even the shortest partner still has one.
+    left_keys, right_keys = window_keys(left, margin=edits), window_keys(right, margin=0)
+    usage = right_keys.groupBy("key").agg(F.count("*").alias("users"))
+    rarest = (
+        lookup_join(left_keys, usage.hint("merge"), ["key"])
+        .groupBy("text_id", "start")
+        .agg(or_zero(F.sum("users")).alias("users"))
+        .groupBy("text_id")
+        .agg(F.min_by("start", F.struct("users", "start")).alias("start"))
     )
+    return _sharing_a_key(left_keys.join(rarest, ["text_id", "start"], "left_semi"), right_keys)
+
+
+def _verified(pairs: DataFrame, left: DataFrame, right: DataFrame, edits: int, within: Sequence[str]) -> DataFrame:
+    pairs = lookup_join(pairs, left.toDF(*within, "left_text", "left_id"), ["left_id"])
+    pairs = lookup_join(pairs, right.drop(*within).toDF("right_text", "right_id"), ["right_id"])
+    distance = F.levenshtein("left_text", "right_text", edits)
+    return pairs.select(*within, "left_text", "right_text", distance.alias("distance")).where(F.col("distance") >= 0)

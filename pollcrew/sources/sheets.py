@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollcrew.functions.text import trimmed
-from pollcrew.relational.lookup import lookup_join
+from pollcrew.relational.lookup import lookup_join, spread
 from pollcrew.session import checkpointed
 from pollcrew.sources import csv_text
 from pollcrew.sources.workbooks import first_sheet
@@ -50,7 +50,8 @@ def read_csv_files(files: DataFrame, headers: Headers, whole_file_bytes: int = W
 
 def read_workbooks(files: DataFrame, headers: Headers) -> DataFrame:
     """The sheet rows of listed Excel workbooks. One that cannot be read counts as having no header."""
-    sheets = files.select(*FILE_COLUMNS, first_sheet(F.col("content")).alias("sheet"))
+    contents = spread(files.select(*FILE_COLUMNS, "content"), "file_id")
+    sheets = contents.select(*FILE_COLUMNS, first_sheet(F.col("content")).alias("sheet"))
     rows = _with_layout(sheets, F.get("sheet", 0), headers).select(
         *FILE_COLUMNS, "layout", F.posexplode_outer("sheet").alias("record_no", "cells")
     )

@@ -2,6 +2,7 @@
 
 import io
 import re
+import string
 import sys
 import zipfile
 import zlib
@@ -21,6 +22,9 @@ _LEGACY_SIGNATURE = b"\xd0\xcf\x11\xe0"
 _DATE_FORMAT_IDS = {*range(14, 23), *range(45, 48)}
 _DAY_ZERO, _DAY_ZERO_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
 
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|\\.')
+_CHARACTER_ESCAPE = re.compile("_x(00[0-9A-Fa-f]{2})_")
+
 
 def first_sheet(content: Column) -> Column:
     """`sheet_rows` of a binary column."""
@@ -63,50 +67,61 @@ def _legacy_rows(content: bytes) -> list[dict[int, str]]:
 
 
 def _xlsx_rows(book: zipfile.ZipFile) -> list[dict[int, str]]:
-    def find(part: str, path: str) -> list[ElementTree.Element]:
-        return ElementTree.fromstring(book.read(part)).findall(path) if part in book.namelist() else []
-
-    link = next(v for k, v in find("xl/workbook.xml", "{*}sheets/{*}sheet")[0].items() if k.endswith("}id"))
-    target = {r.get("Id"): r.get("Target") for r in find("xl/_rels/workbook.xml.rels", "*")}[link]
-    shared = [_rich_text(item) for item in find("xl/sharedStrings.xml", "{*}si")]
-    uses_1904 = any(p.get("date1904") in ("1", "true") for p in find("xl/workbook.xml", "{*}workbookPr"))
-    day_zero = _DAY_ZERO_1904 if uses_1904 else _DAY_ZERO
-    date_formats = _DATE_FORMAT_IDS | {
-        int(custom.get("numFmtId"))
-        for custom in find("xl/styles.xml", "{*}numFmts/*")
-        if re.search("[dmyh]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.get("formatCode", "")), re.IGNORECASE)
-    }
-    styles = find("xl/styles.xml", "{*}cellXfs/*")
-    date_styles = {str(n) for n, style in enumerate(styles) if int(style.get("numFmtId", 0)) in date_formats}
+    workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
+    namespace = workbook.tag.removesuffix("workbook")
+    link = next(value for key, value in workbook.findall("{*}sheets/*")[0].items() if key.endswith("}id"))
+    target = {entry.get("Id"): entry.get("Target") for entry in _find(book, "xl/_rels/workbook.xml.rels", "*")}[link]
+    shared = [_rich_text(item, namespace) for item in _find(book, "xl/sharedStrings.xml", "{*}si")]
+    uses_1904 = any(entry.get("date1904") in ("1", "true") for entry in workbook.findall("{*}workbookPr"))
+    day_zero_by_style = dict.fromkeys(_date_styles(book), _DAY_ZERO_1904 if uses_1904 else _DAY_ZERO)
 
     def text(cell: ElementTree.Element) -> str:
-        kind, value = cell.get("t", "n"), cell.findtext("{*}v")
+        kind, value = cell.get("t", "n"), cell.findtext(f"{namespace}v")
         if not value:
-            return "".join(map(_rich_text, cell.findall("{*}is")))
+            return "".join(_rich_text(inline, namespace) for inline in cell.findall(f"{namespace}is"))
         if kind == "n":
-            return _number_text(float(value), day_zero if cell.get("s") in date_styles else None)
+            return _number_text(float(value), day_zero_by_style.get(cell.get("s")))
         return shared[int(value)] if kind == "s" else value
 
     rows = []
     with book.open(target[1:] if target.startswith("/") else f"xl/{target}") as sheet:
         for _, element in ElementTree.iterparse(sheet):
             if element.tag.endswith("}row"):
-                rows.append({_place(cell, n): text(cell) for n, cell in enumerate(element.findall("{*}c"))})
+                # Empty cells are left out of a row, so the others carry an address such as 'AB7'.
+                cells = enumerate(element.findall(f"{namespace}c"))
+                rows.append({_place(cell.get("r", "").rstrip(string.digits), n): text(cell) for n, cell in cells})
                 element.clear()
     return rows
 
 
-def _place(cell: ElementTree.Element, default: int) -> int:
-    """The column of a cell such as 'AB7', from 0. Empty cells are left out of a row."""
+def _find(book: zipfile.ZipFile, part: str, path: str) -> list[ElementTree.Element]:
+    return ElementTree.fromstring(book.read(part)).findall(path) if part in book.namelist() else []
+
+
+def _date_styles(book: zipfile.ZipFile) -> list[str]:
+    """The numbers of the cell styles that show a number as a date or time."""
+    date_formats = _DATE_FORMAT_IDS | {
+        int(custom.get("numFmtId"))
+        for custom in _find(book, "xl/styles.xml", "{*}numFmts/*")
+        if re.search("[dmyh]", _FORMAT_LITERALS.sub("", custom.get("formatCode", "")), re.IGNORECASE)
+    }
+    styles = _find(book, "xl/styles.xml", "{*}cellXfs/*")
+    return [str(number) for number, style in enumerate(styles) if int(style.get("numFmtId", 0)) in date_formats]
+
+
+def _place(letters: str, default: int) -> int:
+    """The place of a column from 0: 'A' is 0 and 'AB' is 27."""
     number = 0
-    for letter in cell.get("r", "").rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number - 1 if number else default
+    for letter in letters:
+        number = number * 26 + string.ascii_uppercase.index(letter) + 1
+    return number - 1 if letters else default
 
 
-def _rich_text(item: ElementTree.Element) -> str:
-    text = "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
-    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
+def _rich_text(item: ElementTree.Element, namespace: str) -> str:
+    text = item.findtext(f"{namespace}t")
+    if text is None:
+        text = "".join(run.findtext(f"{namespace}t", "") for run in item.findall(f"{namespace}r"))
+    return _CHARACTER_ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
 def _number_text(number: float, day_zero: datetime | None) -> str:

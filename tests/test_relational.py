@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pollcrew.relational.allocation import allocate_in_order
 from pollcrew.relational.components import connected_components
 from pollcrew.relational.containment import SubstringIndex
-from pollcrew.relational.edit_distance import close_pairs, close_pairs_among, longest_by_deletion
+from pollcrew.relational.edit_distance import close_pairs, close_pairs_among, longest_short_text
 from pollcrew.relational.numbering import with_position, with_position_in_group
 from pollcrew.relational.trigrams import similar_pairs
 from pollcrew.relational.word_sets import WordSetIndex
@@ -29,9 +29,10 @@ def mistyped(draw: random.Random, text: str, typos: int) -> str:
     return text
 
 
-@pytest.mark.parametrize("session", ["spark", "unbroadcast"])
-def test_contained_substrings(request, session):
-    spark, draw = request.getfixturevalue(session), random.Random(1)
+@pytest.mark.parametrize("broadcast_threshold", ["10MB", "2k", "-1"])
+def test_contained_substrings(spark, broadcast_threshold):
+    spark, draw = spark.newSession(), random.Random(1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
     texts = random_texts(draw, 150, "abé🏫 ", 0, 30) + ["x" * 50_000 + "the very end"]
     needles = sorted({t[draw.randint(0, 6) : draw.randint(0, 30)] for t in texts[:-1]} | {"", "b", "the very end"})
     fields = [draw.choice("uv") for _ in texts[:-1]] + ["u"]
@@ -51,7 +52,7 @@ def test_contained_word_sets(spark):
 
 @pytest.mark.parametrize("limit", [1, 2, 3])
 def test_close_pairs_of_short_and_long_texts(spark, limit):
-    draw, border = random.Random(3), longest_by_deletion(limit)
+    draw, border = random.Random(3), longest_short_text(limit)
     originals = [
         *random_texts(draw, 40, "abé", 0, 6),
         *random_texts(draw, 40, "abcdefgh", border - 3, border + 4),

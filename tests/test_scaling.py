@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pollcrew.errors import ConfigurationError
 from pollcrew.queries import coverage, locations, staffing
 from pollcrew.relational.containment import SubstringIndex
+from pollcrew.relational.edit_distance import candidate_pairs
 from pollcrew.relational.lookup import lookup_join
 from pollcrew.relational.numbering import with_position
 from pollcrew.session import checkpointed, shared_folder, stored
@@ -60,6 +61,14 @@ def test_needles_that_share_an_opening_cost_no_more_than_one(spark):
     assert SubstringIndex(named).fragments(named).count() == 2000
 
 
+@pytest.mark.parametrize("ending", [" elementary school", " school, please use the side door by the gym" * 4])
+def test_texts_that_share_an_ending_are_not_all_compared_with_each_other(spark, ending):
+    name = F.substring(F.md5(F.col("id").cast("string")), 1, 10)
+    right = spark.range(300).select(F.col("id").alias("text_id"), F.concat(name, F.lit(ending)).alias("text"))
+    left = right.withColumn("text", F.overlay("text", F.lit("#"), F.length("text") - F.col("text_id") % 15))
+    assert candidate_pairs(left, right, edits=2).count() == 300
+
+
 def test_claims_are_cut_to_the_top_four_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .* 4, Partial", plan_of(staffing.greeter_placement(spark, small_dir)))
 
