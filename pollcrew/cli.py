@@ -14,6 +14,8 @@ from pollcrew.plans.run import STAMP_FORMAT, Run
 from pollcrew.session import build_session
 from pollcrew.sources.documents import WRITERS
 from pollcrew.sources.tables import ALIAS_EDITS, SAVED_ROSTER, VOLUNTEER_MASTER, Tables, read_csv_table
+from pollcrew.streaming.job import Target
+from pollcrew.streaming.signups import watch_drop_folder
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +24,12 @@ def _signups(run: Run, args: argparse.Namespace) -> DataFrame:
     return ingest.load_signups(run, args.drop_folder)
 
 
+def _drop_folder(args: argparse.Namespace) -> str:
+    if args.drop_folder is None:
+        raise ConfigurationError(f"{args.command} needs --drop-folder")
+    return args.drop_folder
+
+
 def _roster(run: Run, args: argparse.Namespace) -> DataFrame:
     return read_csv_table(run.spark, args.roster, SAVED_ROSTER) if args.roster else reports.current_roster(run)
 
@@ -42,9 +50,13 @@ def _validate(run: Run, args: argparse.Namespace) -> None:
 
 def _check_files(run: Run, args: argparse.Namespace) -> None:
     """check each file of the drop folder for the required columns"""
-    if args.drop_folder is None:
-        raise ConfigurationError("check-files needs --drop-folder")
-    ingest.check_drop_folder(run, args.drop_folder)
+    ingest.check_drop_folder(run, _drop_folder(args))
+
+
+def _watch(run: Run, args: argparse.Namespace) -> None:
+    """load the exports that are new in the drop folder; with --interval, keep doing so"""
+    target = Target(f"{run.output_folder}/watched_exports", args.interval)
+    watch_drop_folder(run.spark, _drop_folder(args), target).result()
 
 
 def _explain(run: Run, args: argparse.Namespace) -> None:
@@ -52,6 +64,11 @@ def _explain(run: Run, args: argparse.Namespace) -> None:
     validate.explain_signups(run, _signups(run, args), args.fuzzy_threshold)
 
 
+def _seat_days(run: Run, args: argparse.Namespace) -> None:
+    """seat greeters for each election day from all shifts, not only each person's latest"""
+    upkeep.seat_election_days(run, _signups(run, args), args.fuzzy_threshold)
+
+
 def _report(run: Run, args: argparse.Namespace) -> None:
     """write the needs report and suggestion lists of the stored roster"""
     reports.report(run, _roster(run, args), args.suggestion_threshold, args.format)
@@ -87,7 +104,9 @@ COMMANDS = {
     "process": _process,
     "validate": _validate,
     "check-files": _check_files,
+    "watch": _watch,
     "explain": _explain,
+    "seat-days": _seat_days,
     "report": _report,
     "dashboard": _dashboard,
     "blank-template": _blank_template,
@@ -125,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
         help="the seats at a precinct from which a volunteer is suggested for it; 0 skips the lists",
     )
     add("--format", choices=WRITERS, default=defaults.document_format, help="the format of reports")
+    add("--interval", help="how often watch looks for new files, such as '1 minute'")
     add("--stamp", type=_run_time, help="resume the run with this stamp, such as 20250101_093000")
     add("--verbose", "-v", action="store_true", help="also log what Spark is doing")
     return parser

@@ -1,8 +1,8 @@
 """The volunteer master: one entry per person and set of contact details, kept across seasons."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollcrew.functions.numbers import or_zero
@@ -53,7 +53,8 @@ def master_from_history(cleaned: DataFrame) -> DataFrame:
     return _collapse(signup_entries(cleaned), F.sum)
 
 
-def _collapse(entries, combine_counts):
+def _collapse(entries: DataFrame, combine_counts: Callable[[str], Column]) -> DataFrame:
+    """One entry per identity. Entries with a null in it, such as those without an email, are left out."""
     return (
         entries.dropna(subset=MASTER_IDENTITY)
         .groupBy(*MASTER_IDENTITY)

@@ -8,36 +8,45 @@ from pollcrew.sources.tables import ALIASES, PRECINCTS, SAVED_ROSTER, SIGNUPS, T
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table that must be there."""
     return Tables(spark, data_dir).required(name)
 
 
 def table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table that counts as empty if it is absent."""
     return Tables(spark, data_dir).or_empty(name)
 
 
 def signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sign-ups as they were typed."""
     return table(spark, data_dir, SIGNUPS)
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sign-ups with tidy contact details, parsed times and their volunteer key."""
     return clean_signups(signups(spark, data_dir))
 
 
 def precincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precinct list as it was typed."""
     return table(spark, data_dir, PRECINCTS)
 
 
 def saved_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster of an earlier run."""
     return table(spark, data_dir, SAVED_ROSTER)
 
 
 def locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct locations of all sign-ups."""
     return distinct_locations(signups(spark, data_dir))
 
 
 def matcher(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> LocationMatcher:
+    """The matcher for the precinct list and the aliases."""
     return LocationMatcher(precincts(spark, data_dir), table_or_empty(spark, data_dir, ALIASES), threshold)
 
 
 def matches(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """How the locations of all sign-ups resolve."""
     return matcher(spark, data_dir, threshold).match(locations(spark, data_dir))

@@ -49,13 +49,17 @@ def allocate_in_order(
         pending = stored(_still_open(pending, safe, [*pool, person], [*pool, site]))
 
 
-def _safe_claims(pending, person, site, order, most_room):
+def _safe_claims(
+    pending: DataFrame, person: list[str], site: list[str], order: Sequence[str], most_room: int
+) -> DataFrame:
+    """The claims that no earlier one can stand in the way of."""
     first_choices = top_rows(pending, person, order, 1, "choice").select(*person, site[-1])
     within_room = top_rows(pending, site, order, most_room, "place").where(F.col("place") <= F.col("room"))
     return within_room.join(first_choices, first_choices.columns, "left_semi").select(pending.columns)
 
 
-def _still_open(pending, accepted, person, site):
+def _still_open(pending: DataFrame, accepted: DataFrame, person: list[str], site: list[str]) -> DataFrame:
+    """The claims of people without a place on sites that have room left, with that `room`."""
     waiting = lookup_join(pending, accepted.select(*person), person, "left_anti")
     taken = accepted.groupBy(*site).agg(F.count("*").cast("int").alias("taken"))
     return (
@@ -66,7 +70,9 @@ def _still_open(pending, accepted, person, site):
     )
 
 
-def _finish_pools(pending, person, site, order, pool):
+def _finish_pools(pending: DataFrame, person: str, site: str, order: Sequence[str], pool: Sequence[str]) -> DataFrame:
+    """Go through each pool's claims one by one. The caller has checked that none is too large for that."""
+
     def serve(claims: pd.DataFrame) -> pd.DataFrame:
         claims = claims.sort_values(list(order))
         placed, taken, kept = set(), Counter(), []

@@ -1,6 +1,6 @@
 """Picking rows per group, with the losers dropped before the shuffle."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +23,9 @@ def last_row(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return _one_row(frame, keys, F.max_by, order, totals)
 
 
-def _one_row(frame, keys, pick, order, totals):
+def _one_row(
+    frame: DataFrame, keys: Sequence[str], pick: Callable, order: Sequence[Column | str], totals: dict[str, Column]
+) -> DataFrame:
     rest = F.struct(*(name for name in frame.columns if name not in keys))
     picked = frame.groupBy(*keys).agg(
         pick(rest, F.struct(*order)).alias("picked"), *(total.alias(name) for name, total in totals.items())

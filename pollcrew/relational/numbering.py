@@ -37,7 +37,7 @@ def with_position(frame: DataFrame, order: Sequence[Column | str], name: str, st
 def with_position_in_group(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Number the rows of each group from 1, like `row_number`, for groups too large for one task."""
+    """Number each group's rows from 1, like `row_number`, for groups too large for one task. Keys are not null."""
     numbered = with_position(frame, [*keys, *order], name)
     starts = numbered.groupBy(*keys).agg(F.min(name).alias("_start"))
     return lookup_join(numbered, starts, keys).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")

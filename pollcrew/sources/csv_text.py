@@ -6,7 +6,7 @@ quoted line breaks to a single task. Exports need all three done differently.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pollcrew.session import checkpointed
@@ -95,7 +95,7 @@ def records_of_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFra
     )
 
 
-def _carried_through(stretches: DataFrame, so_far) -> DataFrame:
+def _carried_through(stretches: DataFrame, so_far: WindowSpec) -> DataFrame:
     """Turn each stretch's own `_ENDINGS` into those of all stretches up to it.
 
     A stretch keeps the state, flips it, or ends the same way whatever came before. The state after

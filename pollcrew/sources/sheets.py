@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pollcrew.functions.text import trimmed
 from pollcrew.relational.lookup import lookup_join, spread
-from pollcrew.session import checkpointed
+from pollcrew.session import checkpointed, stored
 from pollcrew.sources import csv_text
 from pollcrew.sources.workbooks import first_sheet
 
@@ -45,7 +45,8 @@ def read_csv_files(files: DataFrame, headers: Headers, whole_file_bytes: int = W
     records = checkpointed(csv_text.records_of_large_files(files.sparkSession, large_paths))
     records = records.withColumn("cells", csv_text.cells("record"))
     layouts = _with_layout(records.where(F.col("record_no") == 0), F.col("cells"), headers).select("uri", "layout")
-    return rows.unionByName(_sheet_rows(lookup_join(records, layouts.join(large, "uri"), ["uri"]), headers))
+    described = stored(layouts.join(large, "uri"))
+    return rows.unionByName(_sheet_rows(lookup_join(records, described, ["uri"]), headers))
 
 
 def read_workbooks(files: DataFrame, headers: Headers) -> DataFrame:

@@ -4,7 +4,6 @@ Sign-ups can arrive years after they were made, so no job here has a watermark a
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollcrew.model import MASTER_IDENTITY, SIGNUP_FIELDS
@@ -14,7 +13,7 @@ from pollcrew.operators.signups import LATEST_SIGNUP_COLUMNS, clean_signups, lat
 from pollcrew.session import checkpointed
 from pollcrew.sources import exports, sheets
 from pollcrew.sources.files import list_files
-from pollcrew.streaming.job import StreamingJob, Target, for_each_batch, keep_aggregate, without_repeats
+from pollcrew.streaming.job import StreamingJob, Target, for_each_batch, keep_aggregate, keep_appending, without_repeats
 from pollcrew.streaming.tables import INITIAL_BATCH, AppendTable, UpsertTable
 
 FILES_PER_BATCH = 10_000
@@ -62,22 +61,8 @@ def watch_drop_folder(
 
 
 def keep_distinct_signups(signups: DataFrame, target: Target) -> StreamingJob:
-    """Append each distinct sign-up to a table the first time it is seen.
-
-    An aggregate folds the copies of a sign-up before its only shuffle, which for rows this wide
-    beats `without_repeats`. A sign-up is new if the first batch that brought it is also the last.
-    """
-    seen_at = F.col("batch_time")
-    first_sightings = (
-        with_all_fields(signups)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*SIGNUP_FIELDS)
-        .agg((F.min(seen_at) == F.max(seen_at)).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    table = AppendTable(signups.sparkSession, target.path("signups"), first_sightings.schema)
-    return StreamingJob(for_each_batch(first_sightings, target, table.append), table.read)
+    """Append each distinct sign-up to a table the first time it is seen."""
+    return keep_appending(without_repeats(with_all_fields(signups).select(*SIGNUP_FIELDS)), target)
 
 
 def keep_latest_signups(signups: DataFrame, target: Target) -> StreamingJob:

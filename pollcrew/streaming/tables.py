@@ -1,6 +1,6 @@
 """Parquet tables that micro-batches add to. Each batch is a snapshot, so a replayed one changes nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,5 +105,5 @@ class UpsertTable:
         return _read(self._spark, self._stored_schema, [bases[base], *paths] if base else paths)
 
 
-def _read(spark: SparkSession, schema: StructType, paths) -> DataFrame:
+def _read(spark: SparkSession, schema: StructType, paths: Iterable[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*map(storage.literally, paths))

@@ -199,6 +199,21 @@ def test_files_can_be_checked_before_loading(project, tmp_path):
     assert (check["status"], check["missing_columns"], check["records"]) == ("incomplete", "first_name last_name", "1")
 
 
+def test_watching_loads_what_is_in_the_drop_folder(spark, project, tmp_path_factory):
+    drop_folder = tmp_path_factory.mktemp("drop")
+    (drop_folder / "a.csv").write_text("Location\nOld Mill\n")
+    assert project.command("watch", "--drop-folder", str(drop_folder)) == 0
+    loaded = spark.read.parquet(f"{project.outputs}/watched_exports/records/*")
+    assert loaded.select("source_file", "location_text").collect() == [("a.csv", "Old Mill")]
+
+
+def test_daily_seating_is_stored_by_election_day(project):
+    project.has(precincts=TWO_PRECINCTS, signups=[signup(), signup(start_datetime="11/05/2024 06:00")])
+    assert project.command("seat-days") == 0
+    days = {folder.name for folder in (project.outputs / "daily_placement" / STAMP).glob("election_day=*")}
+    assert days == {"election_day=2024-03-05", "election_day=2024-11-05"}
+
+
 def test_the_commands_on_a_saved_roster_leave_it_unchanged(project):
     project.has(saved_roster=ROSTER, volunteer_master=[{"volunteer_key": ADA}, {"volunteer_key": BO}])
     before = (project.inputs / "saved_roster.parquet").read_bytes()
