@@ -76,7 +76,7 @@ def staffed_roster(
     """One row per list entry and seat, filled from `holdings` and otherwise open.
 
     A precinct's holders, at most one per seat, travel to it as a single map, and the seats are
-    laid out only afterwards. The full roster, two thirds of it open seats, is never shuffled.
+    laid out only afterwards. The full roster, with all its open seats, is never shuffled.
     """
     seat = F.concat_ws("|", *Seat._fields)
     holders = (

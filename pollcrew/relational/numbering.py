@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollcrew.relational.lookup import lookup_join
-from pollcrew.session import checkpointed
+from pollcrew.session import checkpointed, stored
 
 # monotonically_increasing_id keeps a row's index within its partition in the lower 33 bits.
 _INDEX_BITS = 33
@@ -39,5 +39,5 @@ def with_position_in_group(
 ) -> DataFrame:
     """Number each group's rows from 1, like `row_number`, for groups too large for one task. Keys are not null."""
     numbered = with_position(frame, [*keys, *order], name)
-    starts = numbered.groupBy(*keys).agg(F.min(name).alias("_start"))
+    starts = stored(numbered.groupBy(*keys).agg(F.min(name).alias("_start")))
     return lookup_join(numbered, starts, keys).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")

@@ -39,6 +39,7 @@ def read_csv_files(files: DataFrame, headers: Headers, whole_file_bytes: int = W
     is_small = F.col("length") <= whole_file_bytes
     rows = read_csv_texts(files.where(is_small).withColumn("csv_text", F.col("content").cast("string")), headers)
     large = files.where(~is_small).select("path", "uri", *FILE_COLUMNS)
+    # Only paths are collected, which Spark holds anyway from listing the folder.
     large_paths = [file.path for file in large.select("path").collect()]
     if not large_paths:
         return rows

@@ -48,10 +48,14 @@ class Tables:
 
     def optional(self, name: str) -> DataFrame | None:
         """The table, or None if the folder doesn't have it."""
-        suffixes = ["parquet"] + ["csv"] * (name in COLUMNS) + ["json"] * (name == ALIASES)
-        for suffix in suffixes:
+        readers = {"parquet": read_parquet_table}
+        if name in COLUMNS:
+            readers["csv"] = read_csv_table
+        if name == ALIASES:
+            readers["json"] = read_json_aliases
+        for suffix, read in readers.items():
             if storage.exists(self.spark, path := f"{self.folder}/{name}.{suffix}"):
-                return _READERS[suffix](self.spark, path, name)
+                return read(self.spark, path, name)
         return None
 
     def required(self, name: str) -> DataFrame:
@@ -111,6 +115,3 @@ def read_json_aliases(spark: SparkSession, path: str, name: str = ALIASES) -> Da
     if broken := alias_json.unreadable_files(parsed).first():
         raise MalformedInputError(f"{broken.file_name} in {path} is not a JSON object")
     return alias_json.alias_rows(parsed).withColumn("line_no", _line_number()).select(*COLUMNS[name])
-
-
-_READERS = {"parquet": read_parquet_table, "csv": read_csv_table, "json": read_json_aliases}
