@@ -1,6 +1,7 @@
 """One run of a job: where it reads, where it writes and the stamp that its outputs carry."""
 
 import logging
+import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -45,7 +46,7 @@ class Run:
 
     def snapshots(self, name: str) -> Snapshots:
         """All versions of the output with this name."""
-        return Snapshots(self.spark, f"{self.output_folder}/{name}")
+        return Snapshots(self.spark, posixpath.join(self.output_folder, name))
 
     def publish(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table for later jobs, and return it as stored."""
