@@ -4,4 +4,11 @@ Sign-up exports and a precinct list go in; a volunteer master, a staffed roster
 where people are still needed come out.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# A task carries the functions it needs, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,16 +1,11 @@
 """The fuzzy score of the address tier, the only part of matching that runs in Python."""
 
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Tasks receive these helpers with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _common_lengths(positions: dict[str, int], width: int, text: str) -> Iterator[int]:
     """The longest common subsequence of a pattern with each prefix of `text` (Hyyrö, 2004)."""

@@ -1,18 +1,13 @@
 """Alias lists as JSON files, each one object from location to precinct."""
 
 import json
-import sys
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollcrew.sources.files import has_suffix
 
-# Tasks receive these helpers with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")

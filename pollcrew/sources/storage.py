@@ -1,9 +1,21 @@
-"""The few file operations that Spark's readers and writers don't offer. None of them deletes."""
+"""The few file operations that Spark's readers and writers don't offer. None of them deletes.
+
+Those that take a session go through Hadoop's file systems. The others run in tasks, go through
+Arrow's, and need `qualified` paths.
+"""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's schemes that Arrow knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def _located(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -16,6 +28,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, which means the same place on every machine."""
+    file_system, hadoop_path = _located(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that must not exist yet, and return its qualified path."""
+    file_system, hadoop_path = _located(spark, path)
+    if file_system.exists(hadoop_path):
+        raise FileExistsError(f"{path} exists already")
+    file_system.mkdirs(hadoop_path)
+    return qualified(spark, path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless there is one."""
     file_system, hadoop_path = _located(spark, path)
@@ -31,3 +58,28 @@ def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list
 def literally(path: str) -> str:
     """The path in a form that readers won't take for a pattern, as they would 'export [1].csv'."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _located_in_task(path: str) -> tuple[FileSystem, str]:
+    scheme, authority, rest = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups("")
+    file_system, root = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    return file_system, root.rstrip("/") + rest
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """The file, for reading at any offset."""
+    file_system, inner = _located_in_task(path)
+    return file_system.open_input_file(inner)
+
+
+@contextmanager
+def whole_file(path: str) -> Iterator[pa.NativeFile]:
+    """A stream whose bytes appear at `path` only once all are written.
+
+    A task that is lost leaves a draft whose name starts with '_draft', and never half a file.
+    """
+    file_system, inner = _located_in_task(path)
+    draft = f"{inner.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    file_system.move(draft, inner)

@@ -3,20 +3,15 @@
 import io
 import re
 import string
-import sys
 import zipfile
 import zlib
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Tasks receive these helpers with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # From the file formats: how a legacy .xls file starts, the built-in date formats, and day zero.
 _LEGACY_SIGNATURE = b"\xd0\xcf\x11\xe0"
 _DATE_FORMAT_IDS = {*range(14, 23), *range(45, 48)}
