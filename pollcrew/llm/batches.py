@@ -103,3 +103,10 @@ class Words:
         sums = np.zeros(count + 1, dtype="uint64")
         np.cumsum(self.hashes() * _powers(_GAMMA, count), out=sums[1:])
         return mixed((sums[end] - sums[first]) * _powers(pow(_GAMMA, -1, 1 << 64), count)[first])
+
+    def shingle_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every run of `width` words, and the offsets between the texts. Fewer words are one run."""
+        lengths = np.diff(self.bounds)
+        counts = np.maximum(lengths - width + 1, np.minimum(lengths, 1))
+        first = np.repeat(self.bounds[:-1], counts) + ragged_range(counts)
+        return self.run_hashes(first, first + np.repeat(np.minimum(lengths, width), counts)), offsets_of(counts)

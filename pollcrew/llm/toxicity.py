@@ -2,9 +2,9 @@
 
 Each model backs off from a word pair to the word, and on to ever shorter beginnings of the word, so
 that an unseen inflection is judged by its stem. The two share their counts: a class takes a part of
-each pooled count. An expression gets a split of its own only as far as its evidence carries, and
-otherwise that of the expression it backs off to. Rare and neutral wording therefore cancels out,
-though one class has far less text than the other.
+each pooled count. An expression gets a split of its own only as far as the documents that have it
+bear that out, and otherwise the split of the expression it backs off to. Rare and neutral wording
+therefore cancels out, though one class has far less text than the other.
 """
 
 from dataclasses import dataclass
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pollcrew.llm.batches import LOW_BYTES, Words, mixed, raw_bytes, slices
 from pollcrew.llm.frames import id_and_text, settled
+from pollcrew.relational.grouping import top_rows
 
 THRESHOLD = 0.7
 # The most labelled documents that a model is fitted on.
@@ -27,28 +28,43 @@ MAX_EXAMPLES = 20_000
 MAX_ENTRIES = 300_000
 
 DISCOUNT = 0.75
-_STEM_BYTES = (3, 4, 5, 6)
+_STEM_BYTES = (3, 4, 5, 6, 7)
 # Topic and language alone move an expression's odds by up to this factor.
-_NEUTRAL_ODDS = 4.0
+_NEUTRAL_ODDS = 2.0
 # The log-likelihood gain, beyond neutral odds, at which an expression gets half of its own split.
-_EVIDENCE = 7.0
-_SLOPE_PENALTY = 1e-3
-
+_EVIDENCE = 6.0
+# Words come in bursts, so a document counts as no more than this many observations of one.
+_WITNESSES_PER_DOCUMENT = 1.5
+_SLOPE_PENALTY = 5e-5
+_WRONG_LABELS = 0.02
+# Examples that agree in their least or their greatest run of so many words are taken for copies.
+_COPY_WORDS = 8
+
+_CLASSES = ("ordinary", "toxic")
 _TEXT_EDGE = 0
 _IN_WORD = np.array([code >= 0x80 or chr(code).isalnum() for code in range(256)])
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and the leading bytes of each lower-case word, with an edge mark behind each text, and the offsets."""
+def _words(texts: pa.Array) -> Words:
     data, offsets = raw_bytes(pc.utf8_lower(texts))
     inside = _IN_WORD[data]
     # The Latin-1 signs and the General Punctuation block part words as ASCII punctuation does.
     signs, leads = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
     inside[signs[:, None] + np.arange(2)] = False
     inside[leads[data[leads + 1] <= 0x81, None] + np.arange(3)] = False
-    words = Words(data, offsets, inside)
+    return Words(data, offsets, inside)
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and the leading bytes of each lower-case word, with an edge mark behind each text, and the offsets."""
+    words = _words(texts)
     hashes, heads = (np.insert(values, words.bounds[1:], _TEXT_EDGE) for values in (words.hashes(), words.heads()))
-    return hashes, heads, words.bounds + np.arange(len(offsets))
+    return hashes, heads, words.bounds + np.arange(len(texts) + 1)
+
+
+def _stems(heads: np.ndarray, length: int) -> np.ndarray:
+    """The first `length` bytes of each word, and in the top bit whether it goes on."""
+    return heads & LOW_BYTES[length] | (heads > LOW_BYTES[length]).astype("uint64") << 63
 
 
 def _pair_keys(previous: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -63,8 +79,15 @@ def _logit(shares: np.ndarray) -> np.ndarray:
     return np.log(shares) - np.log1p(-shares)
 
 
-def _toxic_share(observed: np.ndarray, evidence: np.ndarray, inherited: np.ndarray) -> np.ndarray:
-    """The toxic class's part of each count: `inherited`, moved toward `observed` as far as the `evidence` carries."""
+def _toxic_share(documents: np.ndarray, settings: np.ndarray, inherited: np.ndarray) -> np.ndarray:
+    """The toxic class's part of each expression's count.
+
+    It is `inherited`, moved toward the toxic part of the `documents` (ordinary, toxic) that have the
+    expression. They are evidence for no more than the different `settings` in which it was seen, so
+    a passage that many toxic documents quote does not taint each of its words.
+    """
+    total = documents.sum(axis=1)
+    observed, evidence = documents[:, 1] / np.maximum(total, 1), np.minimum(_WITNESSES_PER_DOCUMENT * total, settings)
     own = (observed * evidence + inherited / 2) / (evidence + 0.5)
     own = own.clip(1e-6, 1 - 1e-6)
     low, high = (_logistic(_logit(inherited) + sign * np.log(_NEUTRAL_ODDS)) for sign in (-1, 1))
@@ -99,22 +122,25 @@ def _look_up(table: tuple[pd.Index, np.ndarray], keys: np.ndarray) -> np.ndarray
     return table[1].take(table[0].get_indexer(keys), axis=0)
 
 
-def _estimate(words: pa.Table, pairs: pa.Table, types: int, toxic_types: float) -> dict:
-    """Both models' tables, from the counts of the listed words and pairs and the number of all distinct pairs."""
-    prior = (toxic_types + 0.5) / (types + 1)
-    word, head = (words[name].to_numpy().view("uint64") for name in ("word", "head"))
-    contexts, toxic_contexts = words["contexts"].to_numpy(), words["toxic_contexts"].to_numpy()
+def _estimate(words: pa.Table, pairs: pa.Table, types: int, prior: float) -> dict:
+    """Both models' tables, from the listed words and pairs, the number of all distinct pairs and the toxic `prior`."""
 
+    def documents(table: pa.Table, unit: str) -> np.ndarray:
+        return np.stack([table[f"{kind}_{unit}"].to_numpy() for kind in _CLASSES], axis=1)
+
+    word, head = (words[name].to_numpy().view("uint64") for name in ("word", "head"))
+    contexts = words["contexts"].to_numpy()
     levels, share = [], np.full(len(words), prior)
     for length in _STEM_BYTES:
-        stems, example, stem_of, forms = np.unique_all(head & LOW_BYTES[length])
-        evidence = np.bincount(stem_of, contexts)
-        stem_share = _toxic_share(np.bincount(stem_of, toxic_contexts) / evidence, evidence, share[example])
+        stems, example, stem_of, forms = np.unique_all(_stems(head, length))
+        holders = np.zeros((len(stems), 2))
+        np.add.at(holders, stem_of, documents(words, f"stem{length}"))
+        stem_share = _toxic_share(holders, np.bincount(stem_of, contexts), share[example])
         own, backoff = _discounted(forms, stem_share, np.zeros_like(forms), np.zeros((1, 2)))
         levels.append((_table(stems, own, 0), backoff))
         share = stem_share[stem_of]
 
-    share = _toxic_share(toxic_contexts / contexts, contexts, share)
+    share = _toxic_share(documents(words, "word"), contexts, share)
     unlisted = (types - contexts.sum()) * _by_class(np.array([prior]))
     own, backoff = _discounted(contexts, share, np.zeros_like(contexts), unlisted)
     levels.append((_table(word, own, 0), backoff))
@@ -122,12 +148,11 @@ def _estimate(words: pa.Table, pairs: pa.Table, types: int, toxic_types: float)
     first, second = (pd.Index(word).get_indexer(pairs[name].to_numpy().view("uint64")) for name in ("previous", "word"))
     listed = (first >= 0) & (second >= 0)
     first, second = first[listed], second[listed]
-    counts, toxic, settings = (pairs[name].to_numpy()[listed] for name in ("count", "toxic", "settings"))
+    counts, settings = (pairs[name].to_numpy()[listed] for name in ("count", "settings"))
     expected = _logistic(_logit(share[first]) + _logit(share[second]) - _logit(prior)).clip(1e-6, 1 - 1e-6)
     unlisted = words["count"].to_numpy() - np.bincount(first, counts, len(words))
-    own, backoff = _discounted(
-        counts, _toxic_share(toxic / counts, settings, expected), first, unlisted[:, None] * _by_class(share)
-    )
+    pair_share = _toxic_share(documents(pairs, "pair")[listed], settings, expected)
+    own, backoff = _discounted(counts, pair_share, first, unlisted[:, None] * _by_class(share))
     followed = np.unique(first)
     return {
         "levels": levels,
@@ -144,7 +169,7 @@ def _log_likelihoods(tables: dict, texts: pa.Array) -> np.ndarray:
     head[word_of] = heads
     # Each step from a beginning to a longer one, or to the word, spreads its mass over a byte's values.
     probability = np.full((len(words), 2), 256.0 ** (1 - _STEM_BYTES[0]))
-    for keys, (table, backoff) in zip([*(head & LOW_BYTES[length] for length in _STEM_BYTES), words], tables["levels"]):
+    for keys, (table, backoff) in zip([*(_stems(head, length) for length in _STEM_BYTES), words], tables["levels"]):
         probability = _look_up(table, keys) + backoff * probability / 256
     backoff = _look_up(tables["pair_backoff"], words).take(np.roll(word_of, 1), axis=0)
     own = _look_up(tables["pairs"], _pair_keys(np.roll(tokens, 1), tokens))
@@ -170,7 +195,7 @@ class ToxicityModel:
         @F.arrow_udf("struct<ordinary: double, toxic: double>")
         def mean_log_probabilities(texts: pa.Array) -> pa.Array:
             parts = [_log_likelihoods(tables.value, part["text"]) for part in slices([pa.record_batch({"text": texts})])]
-            return pa.StructArray.from_arrays(list(np.vstack([np.empty((0, 2)), *parts]).T), ["ordinary", "toxic"])
+            return pa.StructArray.from_arrays(list(np.vstack([np.empty((0, 2)), *parts]).T), _CLASSES)
 
         return mean_log_probabilities(F.make_valid_utf8(text))
 
@@ -193,8 +218,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on the documents that `labels` (`doc_id`, `toxic` 0 or 1) covers, at most `max_examples` chosen by hash.
 
-    Null labels and ids are ignored, and an id labelled both ways is toxic. Without examples every
-    text scores 0.5. The model's size is bounded by `max_entries`, so it can be broadcast.
+    Null labels and ids are ignored, an id labelled both ways is toxic, and near copies count once.
+    Without examples every text scores 0.5. The model's size is bounded by `max_entries`, so it
+    can be broadcast.
     """
     chosen = (
         labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
@@ -205,16 +231,16 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    examples = settled(id_and_text(docs).join(F.broadcast(chosen), "doc_id"))
-    pairs = settled(_count_pairs(examples))
-    toxic_part = F.sum(F.col("toxic") / F.col("count"))
-    words = pairs.groupBy("word", "head").agg(
-        F.count("*").alias("contexts"), toxic_part.alias("toxic_contexts"), F.sum("count").alias("count")
-    )
+    examples = settled(_without_copies(id_and_text(docs).join(F.broadcast(chosen), "doc_id")))
+    settings = F.bit_count(F.bit_or("setting")).alias("settings")
+    pairs = settled(_counted(examples, ["previous", "word"], ["pair"], settings))
+    words = _counted(examples, ["word", "head"], ["word", *(f"stem{length}" for length in _STEM_BYTES)])
+    contexts = pairs.groupBy("word").agg(F.count("*").alias("contexts"))
     tables = _estimate(
-        words.orderBy(F.desc("contexts"), "word").limit(max_entries).toArrow(),
+        words.join(contexts, "word").orderBy(F.desc("contexts"), "word").limit(max_entries).toArrow(),
         pairs.where(F.col("settings") > 1).orderBy(F.desc("count"), "previous", "word").limit(max_entries).toArrow(),
-        *pairs.agg(F.count("*"), F.coalesce(toxic_part, F.lit(0.0))).first(),
+        pairs.count(),
+        examples.agg((F.count_if(F.col("toxic") == 1) + 0.5) / (F.count("*") + 1)).first()[0],
     )
     model = ToxicityModel(docs.sparkSession.sparkContext.broadcast(tables))
     margins = examples.withColumn("margin", model.margin(F.col("text")))
@@ -222,41 +248,81 @@ def fit_toxicity(
     return ToxicityModel(model.tables, *_calibrate(margins["margin"].to_numpy(), margins["toxic"].to_numpy()))
 
 
-def _count_pairs(examples: DataFrame) -> DataFrame:
-    """Each pair of words with its `count`, how much of that is `toxic`, and its number of `settings`.
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One example of each family of near copies with the same label, found by two min-hashes."""
+
+    def add_min_hashes(batches):
+        for batch in slices(batches):
+            runs, offsets = _words(batch["text"]).shingle_hashes(_COPY_WORDS)
+            runs = np.split(runs.view("int64"), offsets[1:-1])
+            least, greatest = zip(*((own.min(), own.max()) if len(own) else (0, 0) for own in runs))
+            yield batch.append_column("least", pa.array(least)).append_column("greatest", pa.array(greatest))
+
+    examples = examples.mapInArrow(add_min_hashes, "doc_id long, text string, toxic int, least long, greatest long")
+    for min_hash in ("least", "greatest"):
+        examples = top_rows(examples, ["toxic", min_hash], ["doc_id", "text"], 1, "place")
+    return examples.select("doc_id", "text", "toxic")
+
+
+def _first_in_text(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    text = np.repeat(np.arange(len(offsets) - 1, dtype="uint64"), np.diff(offsets))
+    return ~pd.Index(_pair_keys(text, keys)).duplicated()
 
-    Settings are the different words seen ahead of the pair, told apart up to 63. Copies of a
-    passage raise the count but not the settings, so only these are taken as evidence.
-    """
 
-    def list_pairs(batches):
+def _counted(examples: DataFrame, keys: list[str], units: list[str], *totals: Column) -> DataFrame:
+    """The `count` of the examples' tokens by `keys`, and for each unit the documents of each class that have it."""
+    numbers = [*keys, "setting"]
+
+    def list_tokens(batches):
         for batch in slices(batches):
             tokens, heads, offsets = _tokens(batch["text"])
-            previous = np.roll(tokens, 1)
-            setting = np.where(previous == _TEXT_EDGE, 0, np.roll(tokens, 2) % 63)
-            columns = {"previous": previous, "word": tokens, "head": heads, "setting": np.uint64(1) << setting}
-            toxic = np.repeat(batch["toxic"].to_numpy(), np.diff(offsets))
-            yield pa.record_batch({name: values.view("int64") for name, values in columns.items()} | {"toxic": toxic})
-
-    return (
-        examples.mapInArrow(list_pairs, "previous long, word long, head long, setting long, toxic int")
-        .groupBy("previous", "word", "head")
-        .agg(F.count("*").alias("count"), F.sum("toxic").alias("toxic"), F.bit_count(F.bit_or("setting")).alias("settings"))
+            values = _describe(tokens, heads)
+            yield pa.record_batch(
+                {name: values[name].view("int64") for name in numbers}
+                | {f"new_{unit}": _first_in_text(values[unit], offsets) for unit in units}
+                | {"toxic": np.repeat(batch["toxic"].to_numpy(), np.diff(offsets))}
+            )
+
+    schema = [*(f"{name} long" for name in numbers), *(f"new_{unit} boolean" for unit in units), "toxic int"]
+    documents = (
+        F.count_if(F.col(f"new_{unit}") & (F.col("toxic") == label)).alias(f"{kind}_{unit}")
+        for unit in units
+        for label, kind in enumerate(_CLASSES)
     )
+    tokens = examples.mapInArrow(list_tokens, ", ".join(schema))
+    return tokens.groupBy(*keys).agg(F.count("*").alias("count"), *documents, *totals)
+
+
+def _describe(tokens: np.ndarray, heads: np.ndarray) -> dict[str, np.ndarray]:
+    """What is counted of each token. Its `setting` is one of 63 bits, chosen by the word ahead of its pair."""
+    previous = np.roll(tokens, 1)
+    return {
+        "previous": previous,
+        "word": tokens,
+        "head": heads,
+        "pair": _pair_keys(previous, tokens),
+        "setting": np.uint64(1) << np.where(previous == _TEXT_EDGE, 0, np.roll(tokens, 2) % 63),
+        **{f"stem{length}": _stems(heads, length) for length in _STEM_BYTES},
+    }
 
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of a lightly penalised logistic regression, by Newton's method with step halving."""
+    """The slope and intercept of a lightly penalised logistic regression that expects a few wrong labels.
+
+    Each Newton step aims at how likely every example is to be toxic, given both its label and the curve so far.
+    """
     features = np.stack([margins, np.ones_like(margins)], axis=1)
     penalty = np.diag([_SLOPE_PENALTY, 1e-2])
+    sign = 2 * labels - 1
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * (features @ weights)).sum() + weights @ penalty @ weights / 2
+        agreement = _WRONG_LABELS + (1 - 2 * _WRONG_LABELS) * _logistic(sign * (features @ weights))
+        return weights @ penalty @ weights / 2 - np.log(agreement).sum()
 
     weights = np.zeros(2)
-    for _ in range(50):
-        fitted = _logistic(features @ weights)
+    for _ in range(100):
+        fitted, aim = _logistic(features @ weights), _logistic(features @ weights - sign * _logit(_WRONG_LABELS))
         curvature = (features.T * fitted * (1 - fitted)) @ features + penalty
-        step = np.linalg.solve(curvature, features.T @ (labels - fitted) - penalty @ weights)
-        weights = min((weights + step / 2**halvings for halvings in range(8)), key=loss)
+        step = np.linalg.solve(curvature, features.T @ (aim - fitted) - penalty @ weights)
+        weights = min((weights + step * length for length in (4, 1, 0.25, 0.05, 0)), key=loss)
     return float(weights[0]), float(weights[1])
