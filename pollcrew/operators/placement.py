@@ -32,7 +32,7 @@ from pollcrew.operators.shifts import (
     with_slots,
 )
 from pollcrew.operators.signups import is_named, latest_per_volunteer, staleness
-from pollcrew.relational.allocation import TASK_CLAIMS, allocate_in_order
+from pollcrew.relational.allocation import allocate_in_order
 from pollcrew.relational.grouping import top_rows
 from pollcrew.relational.lookup import lookup_join
 
@@ -110,15 +110,13 @@ def place_by_election_day(located: DataFrame) -> DataFrame:
     return _seat(_daily_claims(located), per=["election_day"])
 
 
-def place_without_conflicts(located: DataFrame, task_claims: int = TASK_CLAIMS) -> DataFrame:
+def place_without_conflicts(located: DataFrame) -> DataFrame:
     """Like `place_by_election_day`, but nobody is in two precincts at once and freed seats pass on."""
     accepted = allocate_in_order(
         _daily_claims(located).withColumn("room", F.lit(GREETER_SEATS)),
-        person="volunteer_key",
-        site="precinct_line",
+        person=["election_day", "slot_minute", "volunteer_key"],
+        site=["election_day", *_SLOT],
         order=_CLAIM_ORDER,
-        pool=["election_day", "slot_minute"],
-        task_claims=task_claims,
     )
     return _seat(accepted, per=["election_day"])
 

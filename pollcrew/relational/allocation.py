@@ -1,64 +1,67 @@
 """First come, first served, for people who each get one place at sites with limited room."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollcrew.functions.numbers import or_zero
+from pollcrew.relational.components import connected_components
 from pollcrew.relational.grouping import MAX_GROUP_LIMIT, top_rows, union_all
 from pollcrew.relational.lookup import lookup_join
+from pollcrew.relational.numbering import with_position_in_group
 from pollcrew.session import stored
 
-# The most claims that one task goes through by itself.
-TASK_CLAIMS = 100_000
+# The most claims of one group of rivals that a task goes through in one pass.
+TASK_CLAIMS = 1_000_000
 
 
 def allocate_in_order(
-    claims: DataFrame,
-    person: str,
-    site: str,
-    order: Sequence[str],
-    pool: Sequence[str] = (),
-    task_claims: int = TASK_CLAIMS,
+    claims: DataFrame, person: Sequence[str], site: Sequence[str], order: Sequence[str], task_claims: int = TASK_CLAIMS
 ) -> DataFrame:
     """The claims that are accepted when taken one by one in ascending `order`.
 
-    A claim is refused if its person already has a place or its site is full. The column `room`
-    gives each site's places. A person claims a site at most once, and `order` has neither nulls
-    nor ties. Claims that differ in the columns `pool` don't compete.
+    A claim is refused if its `person` already has a place or its `site` is full. The column `room`
+    gives each site's places. A person claims a site at most once, and `order` has no nulls, nor
+    ties between claims that compete.
+    """
+    return union_all([claims.limit(0), *allocation_passes(claims, person, site, order, task_claims)]).drop("room")
+
+
+def allocation_passes(
+    claims: DataFrame, person: Sequence[str], site: Sequence[str], order: Sequence[str], task_claims: int = TASK_CLAIMS
+) -> Iterator[DataFrame]:
+    """The claims that `allocate_in_order` accepts, pass by pass. Every pass is the same, whatever the size.
 
-    A claim that is its person's first and also within its site's room cannot be refused, so each
-    pass accepts all those at once and strikes the claims they rule out. Once every pool is known
-    to be down to `task_claims`, each is finished in a task of its own, which cuts short long
-    chains of refusals.
+    A claim that is its person's first and also within its site's room cannot be refused, so a pass
+    accepts all those at once. What they leave open falls apart into groups of rivals. Each group
+    then serves its earliest `task_claims` in turn, which settles a chain of refusals in one go.
+    Only a group larger than that needs another pass, and no other waits for it.
     """
     pending = stored(claims)
-    accepted = [pending.limit(0)]
-    while True:
-        pools = pending.groupBy(*pool).agg(F.count("*").alias("claims"), F.max("room").alias("room"))
-        largest_pool, most_room = pools.agg(F.max("claims"), F.max("room")).first()
-        if not most_room:
-            return union_all(accepted).drop("room")
-        if pool and largest_pool <= task_claims:
-            return union_all([*accepted, _finish_pools(pending, person, site, order, pool)]).drop("room")
-        safe = stored(_safe_claims(pending, [*pool, person], [*pool, site], order, min(most_room, MAX_GROUP_LIMIT)))
-        accepted.append(safe)
-        pending = stored(_still_open(pending, safe, [*pool, person], [*pool, site]))
+    while most_room := pending.agg(F.max("room")).first()[0]:
+        safe = stored(_safe_claims(pending, person, site, order, min(most_room, MAX_GROUP_LIMIT)))
+        contested = stored(_still_open(pending, safe, person, site))
+        queued = with_position_in_group(_with_rivals(contested, person, site), ["rivals"], order, "queue_place")
+        has_turn = F.col("queue_place") <= task_claims
+        served = stored(_serve(queued.where(has_turn), person, site).select(pending.columns))
+        yield safe.union(served)
+        if queued.where(~has_turn).isEmpty():
+            return
+        pending = stored(_still_open(queued.where(~has_turn).select(pending.columns), served, person, site))
 
 
 def _safe_claims(
-    pending: DataFrame, person: list[str], site: list[str], order: Sequence[str], most_room: int
+    pending: DataFrame, person: Sequence[str], site: Sequence[str], order: Sequence[str], most_room: int
 ) -> DataFrame:
     """The claims that no earlier one can stand in the way of."""
-    first_choices = top_rows(pending, person, order, 1, "choice").select(*person, site[-1])
+    first_choices = top_rows(pending, person, order, 1, "choice").select(*dict.fromkeys([*person, *site]))
     within_room = top_rows(pending, site, order, most_room, "place").where(F.col("place") <= F.col("room"))
     return within_room.join(first_choices, first_choices.columns, "left_semi").select(pending.columns)
 
 
-def _still_open(pending: DataFrame, accepted: DataFrame, person: list[str], site: list[str]) -> DataFrame:
+def _still_open(pending: DataFrame, accepted: DataFrame, person: Sequence[str], site: Sequence[str]) -> DataFrame:
     """The claims of people without a place on sites that have room left, with that `room`."""
     waiting = lookup_join(pending, accepted.select(*person), person, "left_anti")
     taken = accepted.groupBy(*site).agg(F.count("*").cast("int").alias("taken"))
@@ -70,17 +73,31 @@ def _still_open(pending: DataFrame, accepted: DataFrame, person: list[str], site
     )
 
 
-def _finish_pools(pending: DataFrame, person: str, site: str, order: Sequence[str], pool: Sequence[str]) -> DataFrame:
-    """Go through each pool's claims one by one. The caller has checked that none is too large for that."""
+def _with_rivals(claims: DataFrame, person: Sequence[str], site: Sequence[str]) -> DataFrame:
+    """Label with the same `rivals` all claims that a chain of shared people and sites connects.
 
-    def serve(claims: pd.DataFrame) -> pd.DataFrame:
-        claims = claims.sort_values(list(order))
-        placed, taken, kept = set(), Counter(), []
-        for position, (who, where, room) in enumerate(zip(claims[person], claims[site], claims["room"])):
-            if who not in placed and taken[where] < room:
-                placed.add(who)
-                taken[where] += 1
-                kept.append(position)
-        return claims.iloc[kept]
-
-    return pending.groupBy(*pool).applyInPandas(serve, pending.schema)
+    People and sites are known by their hashes here. A collision merges two groups, which does no harm.
+    """
+    claims = claims.withColumn("node", F.xxhash64(F.lit("site"), *site))
+    groups = connected_components(claims.select("node", F.xxhash64(F.lit("person"), *person)))
+    return stored(lookup_join(claims, groups.toDF("node", "rivals"), ["node"]).drop("node"))
+
+
+def _serve(queued: DataFrame, person: Sequence[str], site: Sequence[str]) -> DataFrame:
+    """Go through each group's claims one by one, remembering only the group at hand."""
+
+    def serve(batches):
+        group, placed, taken = None, set(), Counter()
+        for batch in batches:
+            people, sites = (zip(*batch.select(list(names)).to_pydict().values()) for names in (person, site))
+            accepted = []
+            for rivals, who, where, room in zip(batch["rivals"].to_pylist(), people, sites, batch["room"].to_pylist()):
+                if rivals != group:
+                    group, placed, taken = rivals, set(), Counter()
+                accepted.append(who not in placed and taken[where] < room)
+                if accepted[-1]:
+                    placed.add(who)
+                    taken[where] += 1
+            yield batch.filter(accepted)
+
+    return queued.repartition("rivals").sortWithinPartitions("rivals", "queue_place").mapInArrow(serve, queued.schema)
