@@ -1,36 +1,73 @@
 """Finding the texts that hold all words of a needle, in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollcrew.functions.text import words
+from pollcrew.relational.grouping import union_all
 from pollcrew.relational.lookup import lookup_join
 from pollcrew.session import stored
 
+# The most word sets that stop at one word although they have more. A text has far more combinations
+# of words than words, so fewer may stop at each of those.
+SETS_PER_KEY = 8
+
+
+def _extended(key: Column | str, word: Column | str) -> Column:
+    return F.xxhash64(key, word)
+
 
 class WordSetIndex:
     """Needles, with their words in the column `text`, prepared for searching any number of texts.
 
-    A needle is filed only under the word that the fewest needles share, so a common word such as
-    'MILL' makes no candidates.
+    A needle is filed under its rarest word. Where many share that, it moves on to its two rarest,
+    and so on. A text follows the same way, one of its words at a time. So each combination that it
+    reaches brings only a few needles to check, however small the vocabulary is.
     """
 
-    def __init__(self, needles: DataFrame):
-        postings = needles.withColumn("word", F.explode(words("text")))
+    def __init__(self, needles: DataFrame, sets_per_key: int = SETS_PER_KEY):
+        self._needles = needles
+        postings = needles.select(F.sort_array(words("text")).alias("word_set")).distinct()
+        postings = postings.withColumn("word", F.explode("word_set"))
         sharing = postings.groupBy("word").agg(F.count("*").alias("sharing"))
-        rarest = F.min_by("word", F.struct("sharing", -F.length("word"), "word"))
-        self._columns = needles.columns
-        self._filed = stored(lookup_join(postings, sharing, ["word"]).groupBy(*self._columns).agg(rarest.alias("word")))
+        by_rarity = F.sort_array(F.collect_list(F.struct("sharing", -F.length("word"), "word")))
+        level = (
+            lookup_join(postings, sharing, ["word"])
+            .groupBy("word_set")
+            .agg(by_rarity["word"].alias("way"), F.min("sharing").alias("sharing"))
+            .withColumn("key", _extended(F.lit(0), F.col("way")[0]))
+        )
+        # For each depth, the sets that are filed there, and the keys from which the way goes on.
+        self._filed: list[DataFrame] = []
+        self._forks: list[DataFrame] = []
+        while True:
+            level, depth = stored(level), len(self._filed) + 1
+            moves_on = (F.col("sharing") > max(sets_per_key // depth**2, 1)) & (F.size("way") > depth)
+            self._filed.append(level.where(~moves_on).select("key", "word_set"))
+            if (crowded := level.where(moves_on).drop("sharing")).isEmpty():
+                break
+            self._forks.append(crowded.select("key").distinct())
+            deeper = crowded.withColumn("key", _extended("key", F.col("way")[depth]))
+            level = lookup_join(deeper, deeper.groupBy("key").agg(F.count("*").alias("sharing")), ["key"])
+
+    def candidates(self, texts: DataFrame) -> DataFrame:
+        """Each `text_id` with every `word_set` whose filing words the text has, and the text's `own_words`."""
+        texts = texts.select("text_id", words("text").alias("own_words"))
+
+        def one_word_on(reached: DataFrame) -> DataFrame:
+            stepped = reached.select("text_id", "key", F.explode("own_words").alias("word"))
+            return stepped.select("text_id", _extended("key", "word").alias("key"))
+
+        reached = [one_word_on(texts.withColumn("key", F.lit(0)))]
+        for forks in self._forks:
+            reached.append(one_word_on(lookup_join(reached[-1], forks, ["key"], "left_semi").join(texts, "text_id")))
+        return union_all(reached).join(union_all(self._filed), "key").join(texts, "text_id").drop("key")
 
     def occurrences(self, texts: DataFrame) -> DataFrame:
         """Pair each text (`text_id`, `text`) with the needles whose words it all has.
 
         The result has `text_id` and the needles' columns.
         """
-        text_words = texts.select("text_id", F.explode(words("text")).alias("word"))
-        return (
-            lookup_join(text_words, self._filed, ["word"], "inner")
-            .join(texts.select("text_id", F.col("text").alias("whole_text")), "text_id")
-            .where(F.size(F.array_except(words("text"), words("whole_text"))) == 0)
-            .select("text_id", *self._columns)
-        )
+        found = self.candidates(texts).where(F.size(F.array_except("word_set", "own_words")) == 0)
+        needles = self._needles.withColumn("word_set", F.sort_array(words("text")))
+        return lookup_join(found, needles, ["word_set"], "inner").select("text_id", *self._needles.columns)

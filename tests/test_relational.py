@@ -7,7 +7,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from pollcrew.relational.allocation import allocate_in_order
+from pollcrew.relational.allocation import allocate_in_order, allocation_passes
 from pollcrew.relational.components import connected_components
 from pollcrew.relational.containment import SubstringIndex
 from pollcrew.relational.edit_distance import close_pairs, close_pairs_among, longest_short_text
@@ -42,10 +42,12 @@ def test_contained_substrings(spark, broadcast_threshold):
     assert set(bag(found.select("text_id", "text"))) == expected
 
 
-def test_contained_word_sets(spark):
+@pytest.mark.parametrize("sets_per_key", [0, 8])
+def test_contained_word_sets(spark, sets_per_key):
     draw = random.Random(2)
     texts, needles = random_texts(draw, 200, "ab \t", 0, 16), random_texts(draw, 80, "ab ", 0, 7)
-    found = WordSetIndex(frame(spark, text=needles)).occurrences(frame(spark, text_id=range(len(texts)), text=texts))
+    index = WordSetIndex(frame(spark, text=needles), sets_per_key)
+    found = index.occurrences(frame(spark, text_id=range(len(texts)), text=texts))
     expected = [(i, n) for i, t in enumerate(texts) for n in needles if n.split() and set(n.split()) <= set(t.split())]
     assert bag(found) == bag(expected)
 
@@ -100,17 +102,28 @@ def test_connected_components_of_a_chain_a_star_and_scattered_links(spark, links
     assert set(map(frozenset, members.values())) == expected
 
 
-@pytest.mark.parametrize("task_claims", [0, 40, 10_000])
+@pytest.mark.parametrize("task_claims", [20, 10_000])
 def test_allocation_equals_serving_claims_one_by_one(spark, task_claims):
     draw = random.Random(6)
     wishes = draw.sample(list(product(range(3), range(40), range(12))), 450)
     claims = [(pool, person, site, site % 4 + 1, turn) for turn, (pool, person, site) in enumerate(wishes)]
     given = spark.createDataFrame(claims, "pool int, person int, site int, room int, turn int")
-    accepted = allocate_in_order(given, "person", "site", ["turn"], ["pool"], task_claims)
+    accepted = allocate_in_order(given, ["pool", "person"], ["pool", "site"], ["turn"], task_claims)
     expected = brute_force.serve_in_order(claims, lambda c: c[:2], lambda c: (c[0], c[2]), lambda c: c[3])
     assert bag(accepted.select("turn")) == bag(claim[4:] for claim in expected)
 
 
+def test_a_chain_of_200_refusals_beside_a_very_large_pool_takes_one_pass(spark):
+    draw = random.Random(7)
+    chain = [(-link - step - 1, -link - 1, 1) for link in range(200) for step in (0, 1)]
+    pool = {(draw.randrange(40_000), 0 if n % 3 == 0 else draw.randrange(8000), 4) for n in range(150_000)}
+    claims = [(*claim, turn) for turn, claim in enumerate([*chain, *draw.sample(sorted(pool), len(pool))])]
+    given = frame(spark, **dict(zip(("person", "site", "room", "turn"), map(list, zip(*claims)))))
+    (accepted,) = allocation_passes(given, ["person"], ["site"], ["turn"])
+    expected = brute_force.serve_in_order(claims, lambda c: c[0], lambda c: c[1], lambda c: c[2])
+    assert bag(accepted.select("turn")) == bag(claim[3:] for claim in expected)
+
+
 def test_positions_run_on_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -1,5 +1,6 @@
 """The properties of the plans that the jobs rely on when the data is large or lopsided."""
 
+import random
 import re
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,8 +14,9 @@ from pollcrew.relational.containment import SubstringIndex
 from pollcrew.relational.edit_distance import candidate_pairs
 from pollcrew.relational.lookup import lookup_join
 from pollcrew.relational.numbering import with_position
+from pollcrew.relational.word_sets import SETS_PER_KEY, WordSetIndex
 from pollcrew.session import checkpointed, shared_folder, stored
-from tests.support import plan_of
+from tests.support import frame, plan_of
 
 
 def session_with(spark, **settings):
@@ -61,6 +63,16 @@ def test_needles_that_share_an_opening_cost_no_more_than_one(spark):
     assert SubstringIndex(named).fragments(named).count() == 2000
 
 
+@pytest.mark.parametrize(("vocabulary", "rows"), [(300, 2000), (300, 20_000), (40, 20_000)])
+def test_word_candidates_grow_with_input_and_hits_on_a_fixed_vocabulary(spark, vocabulary, rows):
+    draw = random.Random(rows)
+    names, texts = ([" ".join(sorted(map("W{}".format, draw.sample(range(vocabulary), 3)))) for _ in range(rows)] for _ in "12")
+    index, searched = WordSetIndex(frame(spark, text=sorted(set(names)))), frame(spark, text_id=range(rows), text=texts)
+    hits = sum(map(set(names).__contains__, texts))
+    assert index.occurrences(searched).count() == hits
+    assert index.candidates(searched).count() <= hits + SETS_PER_KEY // 4 * rows
+
+
 @pytest.mark.parametrize("ending", [" elementary school", " school, please use the side door by the gym" * 4])
 def test_texts_that_share_an_ending_are_not_all_compared_with_each_other(spark, ending):
     name = F.substring(F.md5(F.col("id").cast("string")), 1, 10)
