@@ -22,8 +22,10 @@ def spark(tmp_path_factory):
         # Far from UTC, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
+        # The jobs are too short to repay the optimising compiler.
         "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=1g"
+            "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=1g "
+            "-XX:TieredStopAtLevel=1"
         ),
         "spark.sql.ui.explainMode": "simple",
         "spark.buffer.pageSize": "1m",
