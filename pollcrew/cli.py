@@ -14,8 +14,8 @@ from pollcrew.plans.run import STAMP_FORMAT, Run
 from pollcrew.session import build_session
 from pollcrew.sources.documents import WRITERS
 from pollcrew.sources.tables import ALIAS_EDITS, SAVED_ROSTER, VOLUNTEER_MASTER, Tables, read_csv_table
+from pollcrew.streaming.drop_folder import watch_drop_folder
 from pollcrew.streaming.job import Target
-from pollcrew.streaming.signups import watch_drop_folder
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,9 @@ def _roster(run: Run, args: argparse.Namespace) -> DataFrame:
 
 def _process(run: Run, args: argparse.Namespace) -> None:
     """update the master, build the roster and report on it (the default)"""
-    options = process.Options(not args.no_backups, args.fuzzy_threshold, args.suggestion_threshold, args.format)
+    options = process.Options(
+        not args.no_backups, args.fuzzy_threshold, args.suggestion_threshold, args.format, not args.no_role_list
+    )
     process.process_and_report(run, _signups(run, args), options)
 
 
@@ -81,7 +83,12 @@ def _dashboard(run: Run, args: argparse.Namespace) -> None:
 
 def _blank_template(run: Run, args: argparse.Namespace) -> None:
     """write the stored roster with every seat open"""
-    reports.export_blank_template(run, _roster(run, args))
+    reports.export_blank_template(run, _roster(run, args), args.format)
+
+
+def _spreadsheets(run: Run, args: argparse.Namespace) -> None:
+    """write the needs report and the blank template for spreadsheet programs"""
+    reports.export_spreadsheets(run, _roster(run, args))
 
 
 def _history(run: Run, args: argparse.Namespace) -> None:
@@ -95,8 +102,15 @@ def _apply_aliases(run: Run, args: argparse.Namespace) -> None:
     upkeep.update_aliases(run, run.tables.required(ALIAS_EDITS))
 
 
+def _add_alias(run: Run, args: argparse.Namespace) -> None:
+    """make --location resolve to --precinct from now on"""
+    if args.location is None or args.precinct is None:
+        raise ConfigurationError("add-alias needs --location and --precinct")
+    upkeep.add_alias(run, args.location, args.precinct)
+
+
 def _deal_roles(run: Run, args: argparse.Namespace) -> None:
-    """deal the master's volunteers to all special roles"""
+    """deal the master's volunteers to all special roles, for later runs to seat"""
     upkeep.deal_special_roles(run)
 
 
@@ -110,8 +124,10 @@ COMMANDS = {
     "report": _report,
     "dashboard": _dashboard,
     "blank-template": _blank_template,
+    "spreadsheets": _spreadsheets,
     "history": _history,
     "apply-aliases": _apply_aliases,
+    "add-alias": _add_alias,
     "deal-roles": _deal_roles,
 }
 
@@ -135,6 +151,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--drop-folder", help="read the sign-ups from the exports in this folder instead of the input table")
     add("--roster", help="a roster as CSV, such as a hand-edited one, to use instead of the stored roster")
     add("--volunteer", help="the volunteer key that history is limited to")
+    add("--location", help="the location, as people type it, that add-alias is for")
+    add("--precinct", help="the precinct that add-alias resolves it to, such as '808 - Old Mill'")
+    add("--no-role-list", action="store_true", help="ignore the hand-kept role list, which overrides dealt roles")
     add("--no-backups", action="store_true", help="build the roster with proposed seats only")
     add("--fuzzy-threshold", type=float, default=defaults.fuzzy_threshold, help="the score, of 100, a match must beat")
     add(

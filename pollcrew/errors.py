@@ -27,5 +27,9 @@ class MalformedInputError(PollcrewError, ValueError):
     """A hand-kept file cannot be read without guessing."""
 
 
+class StampReusedError(PollcrewError):
+    """A stamp already holds a result that differs from the one that this run would store under it."""
+
+
 class ValidationFailedError(PollcrewError):
     """The inputs could be read, but did not pass the check that was asked for."""

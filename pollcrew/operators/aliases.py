@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pollcrew.functions.text import normalize_location
 from pollcrew.relational.grouping import last_row, union_all
+from pollcrew.relational.numbering import with_position
 
 
 def aliases_in_force(aliases: DataFrame) -> DataFrame:
@@ -31,9 +32,22 @@ def newest_edits(entries: DataFrame) -> DataFrame:
 
 
 def apply_edits(aliases: DataFrame, edits: DataFrame) -> DataFrame:
-    """The alias list after the corrections, with `change` saying 'added', 'replaced' or 'kept'."""
+    """The alias list after the corrections, with `change` saying 'added', 'replaced' or 'kept'.
+
+    It is sorted and numbered by `entry_no`: a key keeps its first place in the list, and added keys
+    follow in the order of their first correction.
+    """
     unedited = F.col("edit_id").isNull()
-    entries = union_all([as_unedited(aliases), edits_as_aliases(edits)])
-    merged = last_row(entries, ["alias_key"], ["edit_id"], was_stored=F.bool_or(unedited))
-    change = F.when(unedited, "kept").when(F.col("was_stored"), "replaced").otherwise("added")
-    return merged.select("alias_key", "precinct", change.alias("change"))
+    if "line_no" not in aliases.columns:
+        aliases = aliases.withColumn("line_no", F.lit(0))
+    lines = aliases.where(F.col("precinct").isNotNull()).select("alias_key", "precinct", "line_no")
+    merged = last_row(
+        union_all([lines, edits_as_aliases(edits)]),
+        ["alias_key"],
+        ["edit_id", "line_no"],
+        first_line=F.min("line_no"),
+        first_edit=F.min("edit_id"),
+    )
+    change = F.when(unedited, "kept").when(F.col("first_line").isNotNull(), "replaced").otherwise("added")
+    numbered = with_position(merged, [F.asc_nulls_last("first_line"), "first_edit", "alias_key"], "entry_no")
+    return numbered.select("alias_key", "precinct", change.alias("change"), "entry_no")

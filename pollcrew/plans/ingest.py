@@ -24,11 +24,17 @@ UNREADABLE_ALIAS_FILES = "unreadable_alias_files"
 def _dropped_files(run: Run, folder: str, deliveries: DataFrame | None) -> DataFrame:
     if not storage.exists(run.spark, folder):
         raise MissingInputError(f"there is no drop folder {folder}")
-    return list_files(run.spark, [folder], deliveries)
+    return list_files(run.spark, folder, deliveries)
+
+
+def _report_unreadable(run: Run, name: str, files: DataFrame) -> None:
+    path = run.export(name, files)
+    if not files.isEmpty():
+        log.warning("some files could not be read; see %s", path)
 
 
 def check_drop_folder(run: Run, folder: str, deliveries: DataFrame | None = None) -> DataFrame:
-    """Write and return the status of each file that has any content, without loading it."""
+    """Write and return the status of each file, without loading it."""
     files = _dropped_files(run, folder, deliveries)
     checks = checkpointed(exports.check_files(files, exports.read_exports(files)))
     run.export(FILE_CHECKS, checks.withColumn("missing_columns", F.array_join("missing_columns", " ")))
@@ -46,7 +52,7 @@ def load_drop_folder(run: Run, folder: str, deliveries: DataFrame | None = None)
         run.spark,
         lambda: run.publish(SIGNUP_RECORDS, exports.export_records(rows)),
         lambda: run.publish(OVERLONG_RECORDS, sheets.overlong_records(rows)),
-        lambda: run.export(UNREADABLE_EXPORTS, sheets.headerless_files(rows)),
+        lambda: _report_unreadable(run, UNREADABLE_EXPORTS, sheets.unreadable_files(rows)),
     )
     return records
 
@@ -60,9 +66,6 @@ def load_signups(run: Run, drop_folder: str | None = None, deliveries: DataFrame
 
 def load_alias_folder(run: Run, folder: str, deliveries: DataFrame | None = None) -> DataFrame:
     """The entries of a folder's JSON alias files. Unreadable files are reported; no folder, no entries."""
-    paths = [folder] if storage.exists(run.spark, folder) else []
-    parsed = checkpointed(alias_json.parse_alias_files(list_files(run.spark, paths, deliveries)))
-    unreadable = alias_json.unreadable_files(parsed)
-    if count := unreadable.count():
-        log.warning("%d alias files are unreadable; see %s", count, run.export(UNREADABLE_ALIAS_FILES, unreadable))
+    parsed = checkpointed(alias_json.parse_alias_files(list_files(run.spark, folder, deliveries)))
+    _report_unreadable(run, UNREADABLE_ALIAS_FILES, alias_json.unreadable_files(parsed))
     return alias_json.alias_rows(parsed).drop("record_no")

@@ -3,16 +3,17 @@
 import logging
 import posixpath
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from dataclasses import dataclass, field, replace
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pollcrew.session import concurrently, scratch_folder
-from pollcrew.sources.documents import WRITERS
+from pollcrew.sources.documents import WRITERS, read_document
 from pollcrew.sources.snapshots import Snapshots
-from pollcrew.sources.tables import Tables
+from pollcrew.sources.storage import child_names, literally
+from pollcrew.sources.tables import Tables, read_json_aliases
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +25,8 @@ class Run:
     """Outputs go to `<output_folder>/<name>/<stamp>`; inputs are never written to.
 
     Repeating a run with the same `started_at` keeps the outputs that were completed and writes
-    the rest, which is how a stopped run is resumed.
+    the rest, which is how a stopped run is resumed. If a completed output differs from what the
+    repeat would write, the repeat fails, so that new work is never discarded unnoticed.
     """
 
     tables: Tables
@@ -44,6 +46,11 @@ class Run:
     def stamp(self) -> str:
         return self.started_at.astimezone(timezone.utc).strftime(STAMP_FORMAT)
 
+    @property
+    def before(self) -> "Run":
+        """The run as of just before its stamp, which sees none of its own outputs."""
+        return replace(self, started_at=self.started_at - timedelta(seconds=1))
+
     def snapshots(self, name: str) -> Snapshots:
         """All versions of the output with this name."""
         return Snapshots(self.spark, posixpath.join(self.output_folder, name))
@@ -56,7 +63,8 @@ class Run:
 
     def export(self, name: str, frame: DataFrame, document_format: str = "csv") -> str:
         """Write a table for people to read, and return its folder."""
-        path = self.snapshots(name).publish(self.stamp, partial(WRITERS[document_format], frame))
+        write, read = partial(WRITERS[document_format], frame), partial(read_document, self.spark, document_format)
+        path = self.snapshots(name).publish(self.stamp, write, read)
         log.info("wrote %s", path)
         return path
 
@@ -64,8 +72,16 @@ class Run:
         """`export` several tables by their names, side by side."""
         concurrently(self.spark, *(partial(self.export, name, frames[name], document_format) for name in frames))
 
+    def current(self, name: str) -> DataFrame | None:
+        """A table that runs keep up to date: its newest snapshot, or else the input it starts from, if any."""
+        if (path := self.snapshots(name).newest_path(self.stamp)) is None:
+            return self.tables.optional(name)
+        if any(part.endswith(".json") for part in child_names(self.spark, path)):
+            return read_json_aliases(self.spark, path)
+        return self.spark.read.parquet(literally(path))
+
     def carried_over(self, name: str, required: bool = False) -> DataFrame:
-        """A table that runs keep up to date: its newest snapshot, or else the input it starts from."""
-        if (snapshot := self.snapshots(name).newest_table(self.stamp)) is not None:
-            return snapshot
+        """The `current` table. If there is none it is empty, unless it is `required`."""
+        if (table := self.current(name)) is not None:
+            return table
         return self.tables.required(name) if required else self.tables.or_empty(name)

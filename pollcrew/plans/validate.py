@@ -9,12 +9,11 @@ from pollcrew.operators import match_audit, placement
 from pollcrew.operators.matching import DEFAULT_THRESHOLD, distinct_locations
 from pollcrew.operators.precincts import precinct_master, rejected_precincts
 from pollcrew.operators.signups import clean_signups, with_all_fields
-from pollcrew.plans.process import location_matcher
+from pollcrew.plans.process import REJECTED_PRECINCTS, location_matcher
 from pollcrew.plans.run import Run
 from pollcrew.session import checkpointed
 from pollcrew.sources.tables import PRECINCTS
 
-REJECTED_PRECINCTS = "rejected_precincts"
 UNPLACED_SIGNUPS = "unplaced_signups"
 
 

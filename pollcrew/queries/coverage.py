@@ -61,6 +61,12 @@ def blank_signup_template(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.export_blank_template(run, reports.current_roster(run))
 
 
+def export_spreadsheet_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the needs report and the blank template, written so that spreadsheet programs show them right."""
+    run = Run.one_off(spark, data_dir)
+    return reports.export_spreadsheets(run, reports.current_roster(run))
+
+
 def roster_print_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved roster's seats numbered in print order, and written in that order."""
     run = Run.one_off(spark, data_dir)

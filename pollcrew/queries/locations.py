@@ -7,6 +7,7 @@ from pollcrew.operators import match_audit, matching, spelling
 from pollcrew.plans import upkeep, validate
 from pollcrew.plans.run import Run
 from pollcrew.queries import inputs
+from pollcrew.sources.alias_json import json_entry
 from pollcrew.sources.tables import ALIAS_EDITS, ALIASES
 
 
@@ -97,6 +98,15 @@ def ambiguous_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alias list after the pending corrections, published as a snapshot."""
+    return _corrected_aliases(spark, data_dir).drop("entry_no")
+
+
+def export_alias_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected alias list, with each entry's place and text in the JSON that is saved for hand edits."""
+    return _corrected_aliases(spark, data_dir).drop("change").withColumn("json_entry", json_entry())
+
+
+def _corrected_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.update_aliases(Run.one_off(spark, data_dir), inputs.table(spark, data_dir, ALIAS_EDITS))
 
 

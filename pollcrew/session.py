@@ -5,8 +5,10 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folders that `checkpointed` and `stored` have made within the current `short_lived_results`.
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Results don't depend on it; any session will do."""
@@ -67,7 +72,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute `frame` now and keep it in the shared folder, for plans that read it repeatedly."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    kept = frame.checkpoint()
+    if (made := _short_lived.get()) is not None:
+        made.append(kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return kept
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -78,10 +86,38 @@ def stored(frame: DataFrame) -> DataFrame:
     estimates would compound.
     """
     path = scratch_folder(frame.sparkSession, "table")
+    if (made := _short_lived.get()) is not None:
+        made.append(path)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, what `checkpointed` and `stored` made in it.
+
+    A stream that runs each batch in such a block needs no more scratch space as time goes on.
+    """
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def lasting_results() -> Iterator[None]:
+    """Exempt what is made in the block, such as an index built on first use, from `short_lived_results`."""
+    outer = _short_lived.set(None)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasting is switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -95,5 +131,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]

@@ -1,12 +1,14 @@
 """Alias lists as JSON files, each one object from location to precinct."""
 
 import json
+from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollcrew.sources.files import has_suffix
+from pollcrew.sources.files import FILE_COLUMNS, UnreadableFileError, has_suffix, read_each, write_parts
 
 
 def _reject_constant(name: str):
@@ -18,29 +20,24 @@ def _storable(text: str) -> str:
     return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
-def parse_aliases(content: bytes) -> list[tuple[str, str]] | None:
-    """The text entries of a JSON object, the last of a repeated key counting; None for anything else.
+def _read_aliases(file: BinaryIO, _: dict) -> Iterator[dict]:
+    """The text entries of a JSON object, the last of a repeated key counting.
 
     Spark's own parser won't do here: it accepts trailing junk and turns numbers into text.
     """
     try:
-        document = json.loads(content.decode("utf-8"), parse_constant=_reject_constant, parse_int=float)
-    except (ValueError, RecursionError):
-        return None
+        document = json.loads(file.read().decode("utf-8"), parse_constant=_reject_constant, parse_int=float)
+    except (ValueError, RecursionError) as error:
+        raise UnreadableFileError("it is not valid JSON") from error
     if not isinstance(document, dict):
-        return None
-    return [(_storable(key), _storable(value)) for key, value in document.items() if isinstance(value, str)]
+        raise UnreadableFileError("it is not a JSON object")
+    yield {"entries": [(_storable(key), _storable(value)) for key, value in document.items() if isinstance(value, str)]}
 
 
 def parse_alias_files(files: DataFrame) -> DataFrame:
-    """The listed JSON files with their `entries`, which are null where a file is unreadable."""
-
-    @F.arrow_udf("array<struct<alias_key: string, precinct: string>>")
-    def entries(contents: pa.Array) -> pa.Array:
-        entry = pa.struct([("alias_key", pa.string()), ("precinct", pa.string())])
-        return pa.array([parse_aliases(content.as_py()) for content in contents], pa.list_(entry))
-
-    return files.where(has_suffix("uri", "json")).select("file_id", "file_name", entries("content").alias("entries"))
+    """The listed JSON files, each with its `entries` or with the `problem` that makes it unreadable."""
+    entry = pa.struct({"alias_key": pa.string(), "precinct": pa.string()})
+    return read_each(files.where(has_suffix("file_name", "json")), _read_aliases, {"entries": pa.list_(entry)})
 
 
 def alias_rows(parsed: DataFrame) -> DataFrame:
@@ -50,5 +47,21 @@ def alias_rows(parsed: DataFrame) -> DataFrame:
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
-    """The parsed files that are not valid JSON, or not an object."""
-    return parsed.where(F.col("entries").isNull()).select("file_id", "file_name")
+    """The parsed files that gave no entries for a `reason`."""
+    return parsed.where(F.col("problem").isNotNull()).select(*FILE_COLUMNS, F.col("problem").alias("reason"))
+
+
+def json_entry() -> Column:
+    """A row's `alias_key` and `precinct` as the member of a JSON object, in ASCII, which any editor keeps intact."""
+
+    @F.arrow_udf("string")
+    def members(keys: pa.Array, precincts: pa.Array) -> pa.Array:
+        pairs = zip(keys.to_pylist(), precincts.to_pylist())
+        return pa.array((f"{json.dumps(key)}: {json.dumps(precinct)}" for key, precinct in pairs), pa.string())
+
+    return members("alias_key", "precinct")
+
+
+def write_alias_files(aliases: DataFrame, folder: str) -> None:
+    """Write the aliases in their order into a new folder. Each task's part is a JSON object of its own."""
+    write_parts(aliases.select(json_entry()), folder, ".json", "{\n  ", separator=",\n  ", foot="\n}\n", when_empty="{}\n")

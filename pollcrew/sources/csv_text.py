@@ -1,40 +1,36 @@
-"""Cutting CSV text into numbered records, and records into cells.
+"""Cutting CSV files into numbered records, and records into cells.
 
 Spark's CSV reader takes one header for a whole folder, cannot number records and gives a file with
 quoted line breaks to a single task. Exports need all three done differently.
+
+Every file is read in blocks, and a block owns the records that start on its lines. A block cannot
+know whether it starts inside a quoted cell, so all but a file's last are first surveyed for both
+cases. One summary row per block then settles which is true.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollcrew.session import checkpointed
-from pollcrew.sources import storage
+from pollcrew.sources.files import FILE_COLUMNS, read_each
+
+BLOCK_BYTES = 16 << 20
+# A longer record comes of a stray quote. It is reported and not held in memory.
+MAX_RECORD_BYTES = 16 << 20
 
 # A quote counts as one only at the start of a cell, so the inch mark in 5" nails is plain text.
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_CELL = rf'(?:{_OPEN_QUOTE}"?)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
-_RECORD = rf"(?!\r?(?:\n|\z)){_CELL}(?:,{_CELL})*+"
-_ENDS_IN_QUOTES = rf"^(?:{_CELL},)*+{_OPEN_QUOTE}\z"
-
-# Whether a stretch of lines ends inside a quoted cell, had it begun outside or inside one.
-_ENDINGS = ("open_from_outside", "open_from_inside")
-
-
-def without_byte_order_mark(text: Column) -> Column:
-    """The text without the mark that some programs put at the start of a UTF-8 file."""
-    return F.ltrim(text, F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
-
-
-def records(text: Column | str) -> Column:
-    """The records of a file, header first, without the empty lines."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
-
+_CELL = rf'(?:{_OPEN_QUOTE}"?)?+[^,\n]*+'
+_RECORD = re.compile(rf"(?!\r*+(?:\n|\Z)){_CELL}(?:,{_CELL})*+".encode())
+_ENDS_IN_QUOTES = re.compile(rf"(?:{_CELL},)*+{_OPEN_QUOTE}".encode())
 
-def first_record(text: Column | str) -> Column:
-    """The first of `records`, found without going through the rest."""
-    return F.regexp_extract(text, _RECORD, 0)
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}".encode()
+_STEP_BYTES = 4096
+_RECORDS_PER_ROW = 5000
 
 
 def cells(record: Column | str) -> Column:
@@ -44,70 +40,110 @@ def cells(record: Column | str) -> Column:
         inner = F.replace(F.regexp_replace(cell, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
         return F.when(cell.startswith('"'), inner).otherwise(cell)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1), unquoted)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1), unquoted)
+    return F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, ","))
 
 
-def records_of_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The same records as `records`, as rows of `uri`, `record_no` and `record`, read block by block.
+def records_of_files(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Runs of consecutive `records` from the listed files, each with its file's `header` and the `first_no`.
 
-    A block cannot know whether it starts inside a quoted cell, so it works out where its records
-    end for both cases. One summary row per block then settles which case is true.
+    The header is record 0, and empty lines are no records. A record whose quote is never closed
+    is a `problem` instead. A file without any record gives one row of nulls.
     """
-    block, line = ["uri", "block"], F.col("value")
-    lines = spark.read.text([storage.literally(path) for path in paths], lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        line,
-        line.rlike(_ENDS_IN_QUOTES).alias("open_from_outside"),
-        F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES).alias("open_from_inside"),
-    )
-    closes = {ending: ~F.col(ending) & ~line.isin("", "\r") for ending in _ENDINGS}
-    so_far = Window.partitionBy(*block).orderBy("line_id")
-    lines = checkpointed(
-        _carried_through(lines, so_far).withColumns(
-            {
-                "closed_from_outside": F.count_if(closes["open_from_outside"]).over(so_far),
-                "closed_from_inside": F.count_if(closes["open_from_inside"]).over(so_far),
-            }
-        )
-    )
+    files = files.select(*FILE_COLUMNS, "path", "length")
+    size = F.lit(block_bytes).cast("long")
+    ends = F.when(F.col("length") > size, F.sequence(size, F.col("length") - 1, size))
+    leading = files.withColumn("end", F.explode(ends)).withColumn("start", F.col("end") - size)
+    blocks = _opening(files).unionByName(_following(leading).withColumnRenamed("end", "start"))
+    return _records_of_blocks(blocks.withColumn("end", F.col("start") + size))
 
-    def in_fact(name: str) -> Column:
-        return F.when(F.col("starts_inside"), F.col(f"{name}_from_inside")).otherwise(F.col(f"{name}_from_outside"))
 
-    in_file = Window.partitionBy("uri").orderBy("block")
-    last_lines = lines.groupBy(*block).agg(
-        *(F.max_by(name, "line_id").alias(name) for name in (*_ENDINGS, "closed_from_outside", "closed_from_inside"))
-    )
-    starts = (
-        _carried_through(last_lines, in_file)
-        .withColumn("starts_inside", F.lag("open_from_outside", default=False).over(in_file))
-        .select(*block, "starts_inside", (F.sum(in_fact("closed")).over(in_file) - in_fact("closed")).alias("earlier"))
-    )
-    record_no = F.col("earlier") + in_fact("closed") - F.when(in_fact("open"), 0).otherwise(1)
-    return (
-        lines.join(starts, block)
-        .where(in_fact("open") | ~line.isin("", "\r"))
-        .groupBy("uri", record_no.alias("record_no"))
-        .agg(F.sort_array(F.collect_list(F.struct("block", "line_id", "value"))).alias("lines"))
-        .select("uri", "record_no", F.array_join("lines.value", "\n").alias("record"))
-    )
+def records_of_texts(texts: DataFrame) -> DataFrame:
+    """Like `records_of_files`, for files that are given as `csv_text`."""
+    files = texts.select(*FILE_COLUMNS, F.coalesce("csv_text", F.lit("")).cast("binary").alias("content"))
+    return _records_of_blocks(_opening(files).withColumn("end", F.length("content")))
+
 
+def _opening(files: DataFrame) -> DataFrame:
+    return files.withColumns({"start": F.lit(0), "inside": F.lit(False), "earlier": F.lit(0)})
 
-def _carried_through(stretches: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Turn each stretch's own `_ENDINGS` into those of all stretches up to it.
 
-    A stretch keeps the state, flips it, or ends the same way whatever came before. The state after
-    many is that of the last such settling stretch, flipped as often as has happened since.
+def _following(blocks: DataFrame) -> DataFrame:
+    """For the `end` of each block, whether it lies `inside` a quoted cell, and how many records start `earlier`.
+
+    A block keeps the state, flips it, or ends the same way whatever came before. The state after
+    many is that of the last such settling block, flipped as often as has happened since.
     """
-    from_outside, from_inside = map(F.col, _ENDINGS)
-    flipped, settled = F.col("flipped"), F.col("settled")
+    whole, flag = pa.int64(), pa.bool_()
+    kept = {"path": pa.string(), "length": whole, "end": whole}
+    found = {"open_from_outside": flag, "open_from_inside": flag, "records_from_outside": whole, "records_from_inside": whole}
+    from_outside, from_inside, flipped = F.col("open_from_outside"), F.col("open_from_inside"), F.col("flipped")
+    so_far = Window.partitionBy("path").orderBy("end")
+    started_inside = F.lag("inside", default=False).over(so_far)
     return (
-        stretches.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1)
+        read_each(blocks, _survey, kept | found)
+        .where(F.col("problem").isNull())
+        .withColumn("flipped", F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1)
         .withColumn("settled", F.last(F.when(from_outside == from_inside, from_outside != flipped), True).over(so_far))
-        .withColumns(
-            {name: F.coalesce(settled, F.lit(start)) != flipped for name, start in zip(_ENDINGS, (False, True))}
-        )
-        .drop("flipped", "settled")
+        .withColumn("inside", F.coalesce("settled", F.lit(False)) != flipped)
+        .withColumn("own", F.when(started_inside, F.col("records_from_inside")).otherwise(F.col("records_from_outside")))
+        .select(*FILE_COLUMNS, *kept, "inside", F.sum("own").over(so_far).alias("earlier"))
     )
+
+
+def _survey(file: BinaryIO, block: dict) -> Iterator[dict]:
+    lines, summary = _lines(file, block["start"], block["end"]), {}
+    for case, inside in (("outside", False), ("inside", True)):
+        records = _RECORD.findall(b'"' * inside + lines)
+        summary[f"open_from_{case}"] = bool(records and _ENDS_IN_QUOTES.fullmatch(records[-1]))
+        summary[f"records_from_{case}"] = len(records) - inside
+    yield summary
+
+
+def _lines(file: BinaryIO, start: int, end: int) -> bytes:
+    """The lines that start in the range. The file is left at the next one."""
+    file.seek(max(start - 1, 0))
+    if start:
+        file.readline(end - start + 1)
+    lines = file.read(end - file.tell())
+    if lines and not lines.endswith(b"\n"):
+        lines += file.readline(2 * MAX_RECORD_BYTES)
+    return lines if start else lines.removeprefix(_BYTE_ORDER_MARK)
+
+
+def _records(file: BinaryIO, start: int, end: int, inside: bool) -> list[str | None]:
+    """The records that start in the range, the last one read to its end; None for one that has no end in reach."""
+    records = _RECORD.findall(b'"' * inside + _lines(file, start, end))[inside:]
+    while records and _ENDS_IN_QUOTES.fullmatch(last := records[-1]):
+        more = len(last) <= MAX_RECORD_BYTES and _lines(file, file.tell(), file.tell() + len(last) + _STEP_BYTES)
+        if not more:
+            return [*map(_text, records[:-1]), None]
+        records[-1] = _RECORD.match(last + more)[0]
+    return list(map(_text, records))
+
+
+def _text(record: bytes) -> str | None:
+    return record.rstrip(b"\r").decode(errors="replace") if len(record) <= MAX_RECORD_BYTES else None
+
+
+def _header(file: BinaryIO, before: int) -> str | None:
+    steps = (_records(file, start, start + _STEP_BYTES, False) for start in range(0, before, _STEP_BYTES))
+    return next(filter(None, steps), [None])[0]
+
+
+def _read_block(file: BinaryIO, block: dict) -> Iterator[dict]:
+    end = min(block["end"], block.get("length", block["end"]))
+    records, earlier = _records(file, block["start"], end, block["inside"]), block["earlier"]
+    if not records:
+        if not earlier and end == block.get("length", end):
+            yield {}
+        return
+    for place in (place for place, record in enumerate(records) if record is None):
+        yield {"problem": f"record {earlier + place} has a quote that is not closed, or is too long"}
+    if (header := _header(file, block["start"]) if earlier else records[0]) is not None:
+        for first in range(0, len(records), _RECORDS_PER_ROW):
+            yield {"header": header, "first_no": earlier + first, "records": records[first : first + _RECORDS_PER_ROW]}
+
+
+def _records_of_blocks(blocks: DataFrame) -> DataFrame:
+    return read_each(blocks, _read_block, {"header": pa.string(), "first_no": pa.int64(), "records": pa.list_(pa.string())})

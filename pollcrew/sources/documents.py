@@ -1,9 +1,11 @@
 """Writing tables for people to read. Each task writes a part, and the parts by name keep the rows' order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollcrew.functions.text import or_blank, single_spaced
+from pollcrew.sources import storage
+from pollcrew.sources.files import write_parts
 
 # RFC 4180 in UTF-8, with values written as they are.
 _CSV_OPTIONS = {
@@ -19,12 +21,39 @@ _CSV_OPTIONS = {
 # The characters that would be taken for markup in an HTML or Markdown table.
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "|": "&#124;"}
 
+# The headings of a spreadsheet that are not simply a column's name in title case.
+_HEADINGS = {"maps_url": "Maps_URL", "role_name": "Role"}
+
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """CSV files that each have the header."""
     frame.write.options(**_CSV_OPTIONS).csv(path)
 
 
+def spreadsheet_header(frame: DataFrame) -> str:
+    """The first line of a spreadsheet. Its byte order mark tells spreadsheet programs that the file is UTF-8."""
+    return "\N{ZERO WIDTH NO-BREAK SPACE}" + ",".join(_HEADINGS.get(name, name.title()) for name in frame.columns)
+
+
+def spreadsheet_record(frame: DataFrame) -> Column:
+    """A row as a line of CSV in which only fields with a comma, quote or line break are quoted."""
+
+    def field(name: str, kind: str) -> Column:
+        text = or_blank(F.col(name).cast("string"))
+        if kind == "timestamp":
+            text = F.to_csv(F.struct(name), {option: str(value) for option, value in _CSV_OPTIONS.items()})
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
+
+    return F.concat_ws(",", *(field(*column) for column in frame.dtypes))
+
+
+def write_spreadsheet(frame: DataFrame, path: str) -> None:
+    """CSV files for spreadsheet programs, each starting with the `spreadsheet_header`."""
+    header = spreadsheet_header(frame) + "\n"
+    write_parts(frame.select(spreadsheet_record(frame)), path, ".csv", header, separator="\n", foot="\n", when_empty=header)
+
+
 def write_markdown(frame: DataFrame, path: str) -> None:
     """Text files that, joined up, are a Markdown table."""
     head = f"| {' | '.join(frame.columns)} |\n|{'---|' * len(frame.columns)}"
@@ -38,7 +67,14 @@ def write_html(frame: DataFrame, path: str) -> None:
     _write_lines(frame, path, head, row, foot="</table>")
 
 
-WRITERS = {"csv": write_csv, "markdown": write_markdown, "html": write_html}
+WRITERS = {"csv": write_csv, "spreadsheet": write_spreadsheet, "markdown": write_markdown, "html": write_html}
+
+
+def read_document(spark: SparkSession, document_format: str, path: str) -> DataFrame:
+    """What a written document says, as rows of text that don't depend on how it was cut into parts."""
+    if document_format in ("csv", "spreadsheet"):
+        return spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(storage.literally(path))
+    return spark.read.text(storage.literally(path))
 
 
 def _cells(frame: DataFrame, separator: str) -> Column:

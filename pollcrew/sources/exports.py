@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pollcrew.errors import MissingColumnsError, MissingInputError
 from pollcrew.model import REQUIRED_SIGNUP_FIELDS, SIGNUP_FIELDS
 from pollcrew.sources import sheets
+from pollcrew.sources.csv_text import BLOCK_BYTES
 from pollcrew.sources.files import has_suffix
 
 # The headers under which exports deliver each sign-up field.
@@ -34,13 +35,11 @@ def is_csv_export() -> Column:
     return has_suffix("file_name", "csv") & (F.col("file_name") != ROSTER_COPY_NAME)
 
 
-def read_exports(files: DataFrame, whole_file_bytes: int = sheets.WHOLE_FILE_BYTES) -> DataFrame:
+def read_exports(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The sheet rows of the exports among the listed files."""
-    csv_files = files.where(has_suffix("uri", "csv") & is_csv_export())
-    workbooks = files.where(has_suffix("uri", "xlsx", "xls"))
-    return sheets.read_csv_files(csv_files, EXPORT_HEADERS, whole_file_bytes).unionByName(
-        sheets.read_workbooks(workbooks, EXPORT_HEADERS)
-    )
+    rows = sheets.read_csv_files(files.where(is_csv_export()), EXPORT_HEADERS, block_bytes)
+    workbooks = files.where(has_suffix("file_name", "xlsx", "xls"))
+    return rows if workbooks.isEmpty() else rows.unionByName(sheets.read_workbooks(workbooks, EXPORT_HEADERS))
 
 
 def read_export_texts(texts: DataFrame) -> DataFrame:
@@ -79,16 +78,18 @@ def require_usable(rows: DataFrame, folder: str) -> None:
 
 
 def check_files(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Say of each file whether it is 'ok', 'incomplete', 'empty' or 'skipped', given the exports' rows."""
+    """Say of each file whether it is 'skipped', 'unreadable', 'empty', 'incomplete' or 'ok', given the exports' rows."""
     has_header = F.max("record_no").isNotNull()
     found = rows.groupBy("file_id").agg(
         has_header.alias("has_header"),
+        F.count("problem").alias("problems"),
         F.when(has_header, _required_but_absent()).alias("missing_columns"),
         F.max("record_no").alias("records"),
         F.when(has_header, F.count("overlong_cells")).alias("overlong_records"),
     )
     status = (
         F.when(F.col("has_header").isNull(), "skipped")
+        .when(F.col("problems") > 0, "unreadable")
         .when(~F.col("has_header"), "empty")
         .when(F.size("missing_columns") > 0, "incomplete")
         .otherwise("ok")

@@ -1,50 +1,114 @@
-"""A folder as a table of files."""
+"""A folder as a table of files. Only their descriptions are joined and shuffled; tasks open them last."""
 
-from collections.abc import Sequence
+import io
+from collections.abc import Callable, Iterable
+from itertools import chain
+from typing import BinaryIO
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from pollcrew.relational.numbering import with_position
-from pollcrew.sources import storage
+from pollcrew.relational.lookup import spread
+from pollcrew.session import checkpointed
+from pollcrew.sources.storage import files_at, new_folder, open_file, qualified, whole_file
+
+FILE_COLUMNS = ("file_id", "file_name")
 
 BY_ARRIVAL = ("modified_at", "path")
 BY_NAME = ("path",)
 
+_BATCH_BYTES = 4 << 20
+
+
+class UnreadableFileError(ValueError):
+    """A file's content is not what its name promises. The message tells its sender why."""
+
 
 def list_files(
-    spark: SparkSession,
-    paths: Sequence[str],
-    deliveries: DataFrame | None = None,
-    order: Sequence[str] = BY_ARRIVAL,
-    first_id: int = 1,
+    spark: SparkSession, path: str, deliveries: DataFrame | None = None, order: tuple[str, ...] = BY_ARRIVAL
 ) -> DataFrame:
-    """One row per file at or in `paths`: `file_id`, `file_name`, `path`, `uri`, `length`, `content`.
+    """The file at `path`, or each one directly in it: `file_id`, `file_name`, `path` and `length`.
+
+    Files are numbered in `order` from 1, unless a log of `deliveries` is given; see `as_delivered`.
+    """
+    listing = files_at(qualified(spark, path)).sort_by([(column, "ascending") for column in order])
+    described = {"file_id": np.arange(1, len(listing) + 1), "file_name": listing["name"]}
+    files = spark.createDataFrame(pa.table(described | {name: listing[name] for name in ("path", "length")}))
+    return files if deliveries is None else as_delivered(files, deliveries)
 
-    Files are numbered in `order` from `first_id`. Where an upload service stores them under names
-    of its own, its log of `deliveries` (`stored_name`, `file_id`, `file_name`) gives the number
-    and the original name instead. `content` is read only if a later step uses it.
+
+def as_delivered(files: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Files that an upload service stored under names of its own, with the number and name from its log.
+
+    The log has `stored_name`, `file_id` and `file_name`. A file that it lacks stops the job.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .load([storage.literally(path) for path in paths])
-        .select(
-            "path",
-            F.col("_metadata.file_path").alias("uri"),
-            F.substring_index("path", "/", -1).alias("stored_name"),
-            F.col("modificationTime").alias("modified_at"),
-            "length",
-            "content",
-        )
-    )
-    if deliveries is None:
-        numbers = with_position(files.select("path", "modified_at"), order, "file_id", first_id)
-        return files.join(numbers.drop("modified_at"), "path", "left").withColumnRenamed("stored_name", "file_name")
-    logged = files.join(deliveries.select("stored_name", "file_id", "file_name"), "stored_name", "left")
+    stored = files.select(F.col("file_name").alias("stored_name"), "path", "length")
+    logged = stored.join(deliveries.select("stored_name", *FILE_COLUMNS), "stored_name", "left")
     unlogged = F.raise_error(F.concat(F.lit("the delivery log lacks "), "path"))
-    return logged.withColumns({name: F.coalesce(name, unlogged) for name in ("file_id", "file_name")})
+    named = (F.coalesce(name, unlogged).alias(name) for name in FILE_COLUMNS)
+    return checkpointed(logged.select(*named, "path", "length"))
 
 
 def has_suffix(name: Column | str, *suffixes: str) -> Column:
-    """Whether a file name ends in one of the suffixes, in any case. On `uri` it prunes the scan."""
+    """Whether a file name ends in one of the suffixes, in any case."""
     return F.rlike(name, F.lit(rf"(?i)\.(?:{'|'.join(suffixes)})\z"))
+
+
+def read_each(
+    files: DataFrame, read: Callable[[BinaryIO, dict], Iterable[dict]], columns: dict[str, pa.DataType]
+) -> DataFrame:
+    """The rows that `read` makes of each open file and its row: `file_id`, `file_name`, `columns` and `problem`.
+
+    A file is given by its `path` or by its `content`. One that cannot be read gives a row with only
+    the `problem`. Other failures of the storage are left to Spark, which tries the task again.
+    """
+    schema = pa.schema({"file_id": pa.int64(), "file_name": pa.string(), **columns, "problem": pa.string()})
+
+    def rows_of(file: dict):
+        try:
+            with io.BytesIO(file["content"]) if "content" in file else io.BufferedReader(open_file(file["path"])) as stream:
+                yield from read(stream, file)
+        except (FileNotFoundError, PermissionError):
+            yield {"problem": "it cannot be opened"}
+        except UnreadableFileError as error:
+            yield {"problem": str(error)}
+
+    def read_all(batches):
+        pending, size = [], 0
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for row in rows_of(file):
+                pending.append(pa.RecordBatch.from_pylist([file | row], schema))
+                if (size := size + pending[-1].get_total_buffer_size()) >= _BATCH_BYTES:
+                    yield pa.concat_batches(pending)
+                    pending, size = [], 0
+        if pending:
+            yield pa.concat_batches(pending)
+
+    dealt = files if "content" in files.columns else spread(files, *files.columns)
+    return dealt.mapInArrow(read_all, from_arrow_schema(schema))
+
+
+def write_parts(texts: DataFrame, folder: str, suffix: str, head: str, separator: str, foot: str, when_empty: str) -> None:
+    """Write a one-column table into a new folder, each task's texts as a complete file from `head` to `foot`.
+
+    The parts by name keep the rows' order. A table without rows gives one file that reads `when_empty`.
+    """
+    folder = new_folder(texts.sparkSession, folder)
+
+    def write(number: int, pieces: Iterable[str]) -> None:
+        with whole_file(f"{folder}/part-{number:07d}{suffix}") as part:
+            for piece in pieces:
+                part.write(piece.encode())
+
+    def write_part(batches):
+        runs = (separator.join(batch["text"].to_pylist()) for batch in batches if len(batch))
+        if (first := next(runs, None)) is not None:
+            write(number := TaskContext.get().partitionId(), chain([head, first], (separator + run for run in runs), [foot]))
+            yield pa.record_batch({"part": [number]})
+
+    if not texts.toDF("text").mapInArrow(write_part, "part long").collect():
+        write(0, [when_empty])

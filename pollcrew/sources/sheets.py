@@ -1,68 +1,43 @@
 """Reading files that each bring their own header into one table with fixed columns.
 
 The readers return sheet rows: `file_id`, `file_name`, `record_no`, one text column per wanted
-field, and `overlong_cells`, which is null unless a record has more cells than its header. The
-header itself is record 0, so a field is non-null there exactly if the file has that column. A file
-without a header gives one row with a null `record_no`.
+field, `overlong_cells`, which is null unless a record has more cells than its header, and
+`problem`. The header itself is record 0, so a field is non-null there exactly if the file has that
+column. A row without a `record_no` stands for what could not be read: its `problem` says why, and
+is null for a file that is merely empty.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollcrew.functions.text import trimmed
-from pollcrew.relational.lookup import lookup_join, spread
-from pollcrew.session import checkpointed, stored
-from pollcrew.sources import csv_text
-from pollcrew.sources.workbooks import first_sheet
+from pollcrew.sources import csv_text, workbooks
+from pollcrew.sources.files import FILE_COLUMNS
 
 # For each wanted field, the headers that may stand for it.
 Headers = Mapping[str, Sequence[str]]
 
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
-
-FILE_COLUMNS = ("file_id", "file_name")
-
 
 def read_csv_texts(texts: DataFrame, headers: Headers) -> DataFrame:
     """The sheet rows of files that are given as `file_id`, `file_name` and `csv_text`."""
-    text = csv_text.without_byte_order_mark(F.col("csv_text"))
-    rows = _with_layout(texts, csv_text.cells(csv_text.first_record(text)), headers).select(
-        *FILE_COLUMNS, "layout", F.posexplode_outer(csv_text.records(text)).alias("record_no", "record")
-    )
-    return _sheet_rows(rows.withColumn("cells", csv_text.cells("record")), headers)
+    return _sheet_rows(csv_text.records_of_texts(texts), csv_text.cells, headers)
 
 
-def read_csv_files(files: DataFrame, headers: Headers, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The sheet rows of listed CSV files. Small ones are read whole, larger ones by many tasks."""
-    is_small = F.col("length") <= whole_file_bytes
-    rows = read_csv_texts(files.where(is_small).withColumn("csv_text", F.col("content").cast("string")), headers)
-    large = files.where(~is_small).select("path", "uri", *FILE_COLUMNS)
-    # Only paths are collected, which Spark holds anyway from listing the folder.
-    large_paths = [file.path for file in large.select("path").collect()]
-    if not large_paths:
-        return rows
-    records = checkpointed(csv_text.records_of_large_files(files.sparkSession, large_paths))
-    records = records.withColumn("cells", csv_text.cells("record"))
-    layouts = _with_layout(records.where(F.col("record_no") == 0), F.col("cells"), headers).select("uri", "layout")
-    described = stored(layouts.join(large, "uri"))
-    return rows.unionByName(_sheet_rows(lookup_join(records, described, ["uri"]), headers))
+def read_csv_files(files: DataFrame, headers: Headers, block_bytes: int = csv_text.BLOCK_BYTES) -> DataFrame:
+    """The sheet rows of listed CSV files. `block_bytes` decides how many tasks share a file, never a value."""
+    return _sheet_rows(csv_text.records_of_files(files, block_bytes), csv_text.cells, headers)
 
 
 def read_workbooks(files: DataFrame, headers: Headers) -> DataFrame:
-    """The sheet rows of listed Excel workbooks. One that cannot be read counts as having no header."""
-    contents = spread(files.select(*FILE_COLUMNS, "content"), "file_id")
-    sheets = contents.select(*FILE_COLUMNS, first_sheet(F.col("content")).alias("sheet"))
-    rows = _with_layout(sheets, F.get("sheet", 0), headers).select(
-        *FILE_COLUMNS, "layout", F.posexplode_outer("sheet").alias("record_no", "cells")
-    )
-    return _sheet_rows(rows, headers)
+    """The sheet rows of the first sheet of each listed Excel workbook."""
+    return _sheet_rows(workbooks.records_of_files(files), workbooks.cells, headers)
 
 
 def data_records(rows: DataFrame) -> DataFrame:
     """The sheet rows that are sound records."""
-    return rows.where((F.col("record_no") > 0) & F.col("overlong_cells").isNull()).drop("overlong_cells")
+    return rows.where((F.col("record_no") > 0) & F.col("overlong_cells").isNull()).drop("overlong_cells", "problem")
 
 
 def overlong_records(rows: DataFrame) -> DataFrame:
@@ -72,31 +47,40 @@ def overlong_records(rows: DataFrame) -> DataFrame:
     )
 
 
-def headerless_files(rows: DataFrame) -> DataFrame:
-    """The files that gave no rows at all: blank ones, and workbooks that could not be read."""
-    return rows.where(F.col("record_no").isNull()).select(*FILE_COLUMNS)
+def unreadable_files(rows: DataFrame) -> DataFrame:
+    """The files of which nothing, or not everything, could be read, each with the `reason`."""
+    reason = F.coalesce("problem", F.lit("it is empty"))
+    return rows.where(F.col("record_no").isNull()).select(*FILE_COLUMNS, reason.alias("reason"))
 
 
-def _with_layout(files: DataFrame, header: Column, headers: Headers) -> DataFrame:
-    """Add `layout`: the width of a file's header and, for each field, the places that fill it."""
+def _layout(titles: str, headers: Headers) -> Column:
+    """The width of a file's header and, for each field, the places that fill it."""
 
     def places(spellings: Sequence[str]) -> Column:
         accepted = [spelling.lower() for spelling in spellings]
-        return F.array_compact(F.transform("titles", lambda title, place: F.when(title.isin(accepted), place)))
+        return F.array_compact(F.transform(titles, lambda title, place: F.when(title.isin(accepted), place)))
+
+    return F.struct(F.size(titles).alias("width"), *(places(headers[field]).alias(field) for field in headers))
 
-    layout = F.struct(F.size("titles").alias("width"), *(places(headers[field]).alias(field) for field in headers))
-    titled = files.withColumn("titles", F.transform(header, lambda title: F.lower(trimmed(title))))
-    return titled.withColumn("layout", layout)
 
+def _sheet_rows(runs: DataFrame, cells: Callable[[str], Column], headers: Headers) -> DataFrame:
+    """Sheet rows from runs of `records`, where `cells` gives the texts of one record."""
 
-def _sheet_rows(rows: DataFrame, headers: Headers) -> DataFrame:
     def leftmost_value(field: str) -> Column:
         values = F.transform(f"layout.{field}", lambda place: F.get("cells", place))
         return F.get(F.array_compact(F.array_remove(values, "")), 0)
 
-    return rows.select(
-        *FILE_COLUMNS,
-        F.col("record_no").cast("long"),
-        *(leftmost_value(field).alias(field) for field in headers),
-        F.when(F.size("cells") > F.col("layout.width"), F.col("cells")).alias("overlong_cells"),
+    return (
+        runs.withColumn("titles", F.transform(cells("header"), lambda title: F.lower(trimmed(title))))
+        .withColumn("layout", _layout("titles", headers))
+        .select(*FILE_COLUMNS, "layout", "first_no", "problem", F.posexplode_outer("records").alias("place", "record"))
+        .where(F.col("record").isNotNull() | F.col("place").isNull())
+        .withColumn("cells", cells("record"))
+        .select(
+            *FILE_COLUMNS,
+            (F.col("first_no") + F.col("place")).alias("record_no"),
+            *(leftmost_value(field).alias(field) for field in headers),
+            F.when(F.size("cells") > F.col("layout.width"), F.col("cells")).alias("overlong_cells"),
+            "problem",
+        )
     )

@@ -7,11 +7,13 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollcrew.errors import MissingInputError
+from pollcrew.errors import MissingInputError, StampReusedError
 from pollcrew.relational.grouping import union_all
+from pollcrew.session import scratch_folder
 from pollcrew.sources import storage
 
 _COMPLETE_MARK = "_SUCCESS"
+_WITHDRAWN_MARK = "_WITHDRAWN"
 _RETRY = ".retry"
 
 
@@ -32,8 +34,11 @@ class Snapshots:
         names = storage.subfolders_holding(self.spark, self.folder, _COMPLETE_MARK)
         return dict(sorted((name.partition(_RETRY)[0], f"{self.folder}/{name}") for name in names))
 
-    def publish(self, stamp: str, write: Callable[[str], None]) -> str:
-        """Have `write` fill a new folder, unless the stamp is already complete; return the folder."""
+    def publish(self, stamp: str, write: Callable[[str], None], read: Callable[[str], DataFrame] | None = None) -> str:
+        """Have `write` fill a new folder, unless the stamp is already complete; return the folder.
+
+        Given a way to `read` a folder, a complete stamp must hold the rows that `write` would give.
+        """
         for attempt in count():
             path = f"{self.folder}/{stamp}" + (f"{_RETRY}{attempt}" if attempt else "")
             if not storage.exists(self.spark, path):
@@ -41,16 +46,34 @@ class Snapshots:
                 storage.touch(self.spark, f"{path}/{_COMPLETE_MARK}")
                 return path
             if storage.exists(self.spark, f"{path}/{_COMPLETE_MARK}"):
+                if read is not None:
+                    write(again := scratch_folder(self.spark, "replay"))
+                    if self._is_withdrawn(path) or _digest(read(again)) != _digest(read(path)):
+                        raise _reused(path)
                 return path
 
+    def withdraw(self, stamp: str) -> None:
+        """Record that as of this stamp there is no such result, so that no older one stays current."""
+        if self.newest_path(stamp) is not None:
+            path = self.publish(stamp, lambda folder: storage.touch(self.spark, f"{folder}/{_WITHDRAWN_MARK}"))
+            if not self._is_withdrawn(path):
+                raise _reused(path)
+
+    def _is_withdrawn(self, path: str) -> bool:
+        return storage.exists(self.spark, f"{path}/{_WITHDRAWN_MARK}")
+
     def publish_table(self, stamp: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store the frame as Parquet, and return what is stored under the stamp."""
-        path = self.publish(stamp, frame.write.partitionBy(*partition_by).parquet)
-        return self.spark.read.schema(frame.schema).parquet(storage.literally(path)).select(frame.columns)
+
+        def read(path: str) -> DataFrame:
+            return self.spark.read.schema(frame.schema).parquet(storage.literally(path)).select(frame.columns)
+
+        return read(self.publish(stamp, frame.write.partitionBy(*partition_by).parquet, read))
 
     def newest_path(self, as_of: str | None = None) -> str | None:
         """The folder of the snapshot that is current, or was as of a stamp; None without any."""
-        return next((path for stamp, path in reversed(self.paths().items()) if as_of is None or stamp <= as_of), None)
+        path = next((path for stamp, path in reversed(self.paths().items()) if as_of is None or stamp <= as_of), None)
+        return None if path is None or self._is_withdrawn(path) else path
 
     def newest_table(self, as_of: str | None = None) -> DataFrame | None:
         """The table at `newest_path`."""
@@ -68,3 +91,12 @@ class Snapshots:
             )
             for stamp, path in paths.items()
         )
+
+
+def _digest(rows: DataFrame):
+    """A sum of hashes that depends on every row, and not on their order."""
+    return rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first()[0]
+
+
+def _reused(path: str) -> StampReusedError:
+    return StampReusedError(f"{path} holds the result of other inputs or options; start a run with a new stamp")

@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer. None of them deletes.
 
-Those that take a session go through Hadoop's file systems. The others run in tasks, go through
-Arrow's, and need `qualified` paths.
+Those that take a session go through Hadoop's file systems. The others also work in tasks, go
+through Arrow's, and need `qualified` paths.
 """
 
 import re
@@ -10,12 +10,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import SparkSession
 
 # Hadoop's schemes that Arrow knows by another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_LISTING = pa.schema({"path": pa.string(), "name": pa.string(), "length": pa.int64(), "modified_at": pa.int64()})
+
 
 def _located(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -55,31 +57,55 @@ def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list
     return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ()]
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in the folder."""
+    file_system, hadoop_path = _located(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+
+
 def literally(path: str) -> str:
     """The path in a form that readers won't take for a pattern, as they would 'export [1].csv'."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _located_in_task(path: str) -> tuple[FileSystem, str]:
+def _located_by_arrow(path: str) -> tuple[FileSystem, str]:
     scheme, authority, rest = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups("")
     file_system, root = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
     return file_system, root.rstrip("/") + rest
 
 
+def files_at(path: str) -> pa.Table:
+    """The file at `path`, or every file directly in that folder: `path`, `name`, `length` and `modified_at`.
+
+    Unlike Spark's listing, this leaves out no file for its name or size and looks into no subfolder.
+    Only the checksums that Hadoop keeps beside local files don't count.
+    """
+    file_system, inner = _located_by_arrow(path)
+    found = {path: file_system.get_file_info(inner)}
+    if not found[path].is_file:
+        children = file_system.get_file_info(FileSelector(inner, allow_not_found=True))
+        checksums = {f".{child.base_name}.crc" for child in children}
+        files = (child for child in children if child.type != FileType.Directory and child.base_name not in checksums)
+        found = {f"{path}/{file.base_name}": file for file in files}
+    rows = [(where, file.base_name, file.size or 0, file.mtime_ns or 0) for where, file in found.items()]
+    return pa.Table.from_pylist([dict(zip(_LISTING.names, row)) for row in rows], _LISTING)
+
+
 def open_file(path: str) -> pa.NativeFile:
     """The file, for reading at any offset."""
-    file_system, inner = _located_in_task(path)
+    file_system, inner = _located_by_arrow(path)
     return file_system.open_input_file(inner)
 
 
 @contextmanager
-def whole_file(path: str) -> Iterator[pa.NativeFile]:
+def whole_file(path: str, drafts: str | None = None) -> Iterator[pa.NativeFile]:
     """A stream whose bytes appear at `path` only once all are written.
 
-    A task that is lost leaves a draft whose name starts with '_draft', and never half a file.
+    A task that is lost leaves a file whose name starts with '_draft', beside `path` or in the folder `drafts`.
     """
-    file_system, inner = _located_in_task(path)
-    draft = f"{inner.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    file_system, inner = _located_by_arrow(path)
+    folder = _located_by_arrow(drafts)[1] if drafts else inner.rpartition("/")[0]
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     file_system.move(draft, inner)

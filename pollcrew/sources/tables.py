@@ -9,7 +9,7 @@ from pollcrew.errors import MalformedInputError, MissingColumnsError, MissingInp
 from pollcrew.model import MASTER_IDENTITY, ROSTER_COLUMNS
 from pollcrew.session import checkpointed
 from pollcrew.sources import alias_json, sheets, storage
-from pollcrew.sources.files import BY_NAME, list_files
+from pollcrew.sources.files import BY_NAME, has_suffix, list_files
 
 SIGNUPS = "signups"
 SIGNUP_FILES = "signup_files"
@@ -90,15 +90,22 @@ def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A table kept as one CSV file or a folder of them, with its lines numbered in order."""
+    if not storage.exists(spark, path):
+        raise MissingInputError(f"there is nothing at {path}")
     fields = [column for column in COLUMNS[name] if column not in _ORDER_COLUMNS]
     headers = {field: [field, field.replace("_", " "), _OTHER_HEADERS.get(field, field)] for field in fields}
-    rows = checkpointed(sheets.read_csv_files(list_files(spark, [path], order=BY_NAME), headers))
+    files = list_files(spark, path, order=BY_NAME)
+    files = files.where(has_suffix("file_name", "csv") | (F.col("path") == storage.qualified(spark, path)))
+    rows = checkpointed(sheets.read_csv_files(files, headers))
 
     is_header = F.col("record_no") == 0
     lacking = rows.agg(
         F.min(F.when(F.col("overlong_cells").isNotNull(), F.col("record_no"))).alias("first_overlong"),
+        F.min("problem").alias("problem"),
         *(F.some(is_header & F.col(field).isNull()).alias(field) for field in fields),
     ).first()
+    if lacking.problem:
+        raise MalformedInputError(f"{path} cannot be read: {lacking.problem}")
     if missing := [field for field in fields if lacking[field]]:
         raise MissingColumnsError(path, missing)
     if lacking.first_overlong:
@@ -111,7 +118,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def read_json_aliases(spark: SparkSession, path: str, name: str = ALIASES) -> DataFrame:
     """An alias list kept as one JSON file or a folder of them, in which later files override earlier ones."""
-    parsed = checkpointed(alias_json.parse_alias_files(list_files(spark, [path], order=BY_NAME)))
+    parsed = checkpointed(alias_json.parse_alias_files(list_files(spark, path, order=BY_NAME)))
     if broken := alias_json.unreadable_files(parsed).first():
-        raise MalformedInputError(f"{broken.file_name} in {path} is not a JSON object")
+        raise MalformedInputError(f"{broken.file_name} in {path} cannot be read: {broken.reason}")
     return alias_json.alias_rows(parsed).withColumn("line_no", _line_number()).select(*COLUMNS[name])

@@ -1,126 +1,128 @@
-"""The cells of an Excel workbook as text. The format caps a sheet's size, so one task can take one."""
+"""The first sheet of .xlsx workbooks. Tasks only unpack the stored cells; Spark turns them into text."""
 
-import io
 import re
-import string
-import zipfile
 import zlib
-from datetime import datetime, timedelta
+from collections.abc import Iterator
+from itertools import chain, count, islice
+from typing import BinaryIO
 from xml.etree import ElementTree
+from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# From the file formats: how a legacy .xls file starts, the built-in date formats, and day zero.
-_LEGACY_SIGNATURE = b"\xd0\xcf\x11\xe0"
+from pollcrew.sources.files import UnreadableFileError, read_each
+
+# From the file formats: how legacy and locked workbooks start, the built-in date formats, the kinds
+# of cell, and the days from each date system's day zero to 1970.
+_COMPOUND_FILE_SIGNATURE = b"\xd0\xcf\x11\xe0"
 _DATE_FORMAT_IDS = {*range(14, 23), *range(45, 48)}
-_DAY_ZERO, _DAY_ZERO_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
+_NUMBER, _SHARED_TEXT, _ISO_DATE, _TRUTH, _ERROR = "n", "s", "d", "b", "e"
+_DAYS_TO_1970 = {"days_from_1900": 25_569, "days_from_1904": 24_107}
 
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|\\.')
 _CHARACTER_ESCAPE = re.compile("_x(00[0-9A-Fa-f]{2})_")
+_DAMAGE = (BadZipFile, zlib.error, EOFError, ElementTree.ParseError, LookupError, ValueError, RuntimeError)
+
+_LAST_DAY = 2_950_000
+_RECORDS_PER_ROW = 1000
+_RECORD = pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()}))
+
 
+def records_of_files(files: DataFrame) -> DataFrame:
+    """Runs of consecutive `records` from the listed workbooks, each with its sheet's `header` and the `first_no`.
 
-def first_sheet(content: Column) -> Column:
-    """`sheet_rows` of a binary column."""
+    The first row with a value is the header and record 0. Empty rows and cells under no header are
+    left out. A workbook that is damaged, locked or in the legacy .xls format is a `problem`.
+    """
+    return read_each(files, _read_workbook, {"header": _RECORD, "first_no": pa.int64(), "records": pa.list_(_RECORD)})
 
-    @F.arrow_udf("array<array<string>>")
-    def read_sheets(contents: pa.Array) -> pa.Array:
-        return pa.array((sheet_rows(content.as_py()) for content in contents), pa.list_(pa.list_(pa.string())))
 
-    return read_sheets(content)
+def cells(record: Column | str) -> Column:
+    """The texts of a record: dates in the exports' own form, whole numbers as plain digits, errors as null."""
 
+    def text(cell: Column) -> Column:
+        kind, value = cell["kind"], cell["value"]
+        number = value.try_cast("double")
+        day_zero = F.create_map(*map(F.lit, chain(*_DAYS_TO_1970.items())))[kind]
+        seconds = F.round((number - day_zero) * 86_400).cast("long")
+        moment = F.lit("1970-01-01").cast("timestamp_ntz") + seconds.cast("interval second")
+        return (
+            F.when(kind == _ERROR, None)
+            .when(kind == _TRUTH, F.when(value == "0", "FALSE").otherwise("TRUE"))
+            .when(kind == _ISO_DATE, F.coalesce(value.try_cast("timestamp_ntz").cast("string").substr(1, 19), value))
+            .when(day_zero.isNotNull() & number.between(0, _LAST_DAY), moment.cast("string"))
+            .when((kind == _NUMBER) & (number == number.try_cast("long")), number.try_cast("long").cast("string"))
+            .otherwise(value)
+        )
 
-def sheet_rows(content: bytes) -> list[list[str]] | None:
-    """The non-empty rows of the first sheet, all equally wide; None if the content is no workbook."""
-    if content.startswith(_LEGACY_SIGNATURE):
-        rows = _legacy_rows(content)
-    else:
-        try:
-            rows = _xlsx_rows(zipfile.ZipFile(io.BytesIO(content)))
-        except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError):
-            return None
-    rows = [row for row in rows if any(row.values())]
-    width = max((max(row) + 1 for row in rows), default=0)
-    return [[row.get(place, "") for place in range(width)] for row in rows]
+    return F.transform(record, text)
 
 
-def _legacy_rows(content: bytes) -> list[dict[int, str]]:
+def _read_workbook(file: BinaryIO, described: dict) -> Iterator[dict]:
+    if file.read(len(_COMPOUND_FILE_SIGNATURE)) == _COMPOUND_FILE_SIGNATURE:
+        raise UnreadableFileError("it is locked or in the legacy .xls format; save it as .xlsx without a password")
     try:
-        import xlrd
-    except ImportError as error:
-        raise ImportError("reading .xls workbooks needs the xlrd package on the executors") from error
-    book = xlrd.open_workbook(file_contents=content)
-    day_zero = _DAY_ZERO_1904 if book.datemode else _DAY_ZERO
-
-    def text(cell) -> str:
-        if cell.ctype in (xlrd.XL_CELL_NUMBER, xlrd.XL_CELL_DATE):
-            return _number_text(cell.value, day_zero if cell.ctype == xlrd.XL_CELL_DATE else None)
-        return str(cell.value)
-
-    return [dict(enumerate(map(text, row))) for row in book.sheet_by_index(0).get_rows()]
-
-
-def _xlsx_rows(book: zipfile.ZipFile) -> list[dict[int, str]]:
-    workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
-    namespace = workbook.tag.removesuffix("workbook")
-    link = next(value for key, value in workbook.findall("{*}sheets/*")[0].items() if key.endswith("}id"))
-    target = {entry.get("Id"): entry.get("Target") for entry in _find(book, "xl/_rels/workbook.xml.rels", "*")}[link]
-    shared = [_rich_text(item, namespace) for item in _find(book, "xl/sharedStrings.xml", "{*}si")]
-    uses_1904 = any(entry.get("date1904") in ("1", "true") for entry in workbook.findall("{*}workbookPr"))
-    day_zero_by_style = dict.fromkeys(_date_styles(book), _DAY_ZERO_1904 if uses_1904 else _DAY_ZERO)
-
-    def text(cell: ElementTree.Element) -> str:
-        kind, value = cell.get("t", "n"), cell.findtext(f"{namespace}v")
-        if not value:
-            return "".join(_rich_text(inline, namespace) for inline in cell.findall(f"{namespace}is"))
-        if kind == "n":
-            return _number_text(float(value), day_zero_by_style.get(cell.get("s")))
-        return shared[int(value)] if kind == "s" else value
-
-    rows = []
+        rows = filter(None, _stored_rows(ZipFile(file))) if described["length"] else iter(())
+        if (header := next(rows, None)) is None:
+            yield {}
+            return
+        records = ([row.get(place) for place in header] for row in chain([header], rows))
+        for first in count(0, _RECORDS_PER_ROW):
+            if not (run := list(islice(records, _RECORDS_PER_ROW))):
+                return
+            yield {"header": list(header.values()), "first_no": first, "records": run}
+    except _DAMAGE as error:
+        raise UnreadableFileError("it is damaged or no workbook") from error
+
+
+def _stored_rows(book: ZipFile) -> Iterator[dict[int, tuple[str, str]]]:
+    """The kind and value of the first sheet's non-empty cells, row by row and by column."""
+    link = [value for key, value in _find(book, "workbook.xml", "{*}sheets/*")[0].items() if key.endswith("}id")][0]
+    target = {entry.get("Id"): entry.get("Target", "") for entry in _find(book, "_rels/workbook.xml.rels", "*")}[link]
+    shared = list(map(_rich_text, _find(book, "sharedStrings.xml", "{*}si")))
+    uses_1904 = any(entry.get("date1904") in ("1", "true") for entry in _find(book, "workbook.xml", "{*}workbookPr"))
+    number_kinds = dict.fromkeys(_date_styles(book), list(_DAYS_TO_1970)[uses_1904])
+
     with book.open(target[1:] if target.startswith("/") else f"xl/{target}") as sheet:
         for _, element in ElementTree.iterparse(sheet):
             if element.tag.endswith("}row"):
-                # Empty cells are left out of a row, so the others carry an address such as 'AB7'.
-                cells = enumerate(element.findall(f"{namespace}c"))
-                rows.append({_place(cell.get("r", "").rstrip(string.digits), n): text(cell) for n, cell in cells})
+                row, place, namespace = {}, 0, element.tag.removesuffix("row")
+                for cell in element.findall(f"{namespace}c"):
+                    place = _column(cell.get("r", "")) or place + 1
+                    kind, value = cell.get("t", _NUMBER), cell.findtext(f"{namespace}v")
+                    if not value:
+                        value = "".join(map(_rich_text, cell.findall(f"{namespace}is")))
+                    elif kind == _SHARED_TEXT:
+                        value = shared[int(value)]
+                    if value:
+                        row[place] = number_kinds.get(cell.get("s"), kind) if kind == _NUMBER else kind, value
                 element.clear()
-    return rows
+                yield row
 
 
-def _find(book: zipfile.ZipFile, part: str, path: str) -> list[ElementTree.Element]:
-    return ElementTree.fromstring(book.read(part)).findall(path) if part in book.namelist() else []
+def _find(book: ZipFile, part: str, path: str) -> list[ElementTree.Element]:
+    return ElementTree.fromstring(book.read(f"xl/{part}")).findall(path) if f"xl/{part}" in book.namelist() else []
 
 
-def _date_styles(book: zipfile.ZipFile) -> list[str]:
+def _date_styles(book: ZipFile) -> list[str]:
     """The numbers of the cell styles that show a number as a date or time."""
     date_formats = _DATE_FORMAT_IDS | {
-        int(custom.get("numFmtId"))
-        for custom in _find(book, "xl/styles.xml", "{*}numFmts/*")
+        int(custom.get("numFmtId", ""))
+        for custom in _find(book, "styles.xml", "{*}numFmts/*")
         if re.search("[dmyh]", _FORMAT_LITERALS.sub("", custom.get("formatCode", "")), re.IGNORECASE)
     }
-    styles = _find(book, "xl/styles.xml", "{*}cellXfs/*")
+    styles = _find(book, "styles.xml", "{*}cellXfs/*")
     return [str(number) for number, style in enumerate(styles) if int(style.get("numFmtId", 0)) in date_formats]
 
 
-def _place(letters: str, default: int) -> int:
-    """The place of a column from 0: 'A' is 0 and 'AB' is 27."""
-    number = 0
-    for letter in letters:
-        number = number * 26 + string.ascii_uppercase.index(letter) + 1
-    return number - 1 if letters else default
+def _column(address: str) -> int:
+    """The column of an address: 1 for 'A7' and 28 for 'AB7'; 0 without one."""
+    return sum((ord(letter) - ord("@")) * 26**power for power, letter in enumerate(address.rstrip("0123456789")[::-1]))
 
 
-def _rich_text(item: ElementTree.Element, namespace: str) -> str:
-    text = item.findtext(f"{namespace}t")
-    if text is None:
-        text = "".join(run.findtext(f"{namespace}t", "") for run in item.findall(f"{namespace}r"))
+def _rich_text(item: ElementTree.Element) -> str:
+    runs = [item, *(run for run in item if run.tag.endswith("}r"))]
+    text = "".join(part.text or "" for run in runs for part in run if part.tag.endswith("}t"))
     return _CHARACTER_ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
-
-
-def _number_text(number: float, day_zero: datetime | None) -> str:
-    """A date in the exports' own form, and a phone number without a decimal point."""
-    if day_zero is not None and 0 <= number < (datetime.max - day_zero).days:
-        return (day_zero + timedelta(seconds=round(number * 86400))).isoformat(" ")
-    return str(int(number)) if number.is_integer() else repr(number)

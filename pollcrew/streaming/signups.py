@@ -1,63 +1,16 @@
-"""Streams of exports and sign-ups.
+"""Streams of sign-ups.
 
 Sign-ups can arrive years after they were made, so no job here has a watermark and no state expires.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from pollcrew.model import MASTER_IDENTITY, SIGNUP_FIELDS
 from pollcrew.operators import recruitment
 from pollcrew.operators.master import MASTER_COLUMNS, merge_entries, signup_entries, with_parsed_dates
 from pollcrew.operators.signups import LATEST_SIGNUP_COLUMNS, clean_signups, latest_per_volunteer, with_all_fields
-from pollcrew.session import checkpointed
-from pollcrew.sources import exports, sheets
-from pollcrew.sources.files import list_files
 from pollcrew.streaming.job import StreamingJob, Target, for_each_batch, keep_aggregate, keep_appending, without_repeats
-from pollcrew.streaming.tables import INITIAL_BATCH, AppendTable, UpsertTable
-
-FILES_PER_BATCH = 10_000
-
-# Files that no delivery log numbers get ids from a range that is reserved for their batch.
-_FILE_IDS_PER_BATCH = 2**31
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_RECORD_SCHEMA = "file_id long, record_no long, " + ", ".join(f"{n} string" for n in ("source_file", *SIGNUP_FIELDS))
-_OVERLONG_SCHEMA = "file_id long, file_name string, record_no long, cells array<string>"
-
-
-def overlong_table(spark: SparkSession, target: Target) -> AppendTable:
-    """Where `watch_drop_folder` sets aside records that have more cells than their header."""
-    return AppendTable(spark, target.path("overlong_records"), StructType.fromDDL(_OVERLONG_SCHEMA))
-
-
-def watch_drop_folder(
-    spark: SparkSession,
-    folder: str,
-    target: Target,
-    deliveries: DataFrame | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> StreamingJob:
-    """Append the records of each export to a table, once, when it appears in the folder.
-
-    The stream only tracks which files are new. They are read like any batch of exports, so a very
-    large one is still split over many tasks.
-    """
-    records = AppendTable(spark, target.path("records"), StructType.fromDDL(_RECORD_SCHEMA))
-    overlong = overlong_table(spark, target)
-
-    def load(arrivals: DataFrame, batch_id: int) -> None:
-        # Spark repeats a batch's files for every name among them that looks like a pattern, as 'a [1].csv' does.
-        paths = [arrival.path for arrival in arrivals.distinct().collect()]
-        files = list_files(spark, paths, deliveries, first_id=batch_id * _FILE_IDS_PER_BATCH + 1)
-        rows = checkpointed(exports.read_exports(files))
-        overlong.append(sheets.overlong_records(rows), batch_id)
-        records.append(exports.export_records(rows), batch_id)
-
-    # A file that is moved in keeps its old modification time, and must not be taken for handled.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    arrivals = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(folder)
-    return StreamingJob(for_each_batch(arrivals.select("path"), target, load), records.read)
+from pollcrew.streaming.tables import INITIAL_BATCH, UpsertTable
 
 
 def keep_distinct_signups(signups: DataFrame, target: Target) -> StreamingJob:

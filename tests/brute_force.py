@@ -53,6 +53,19 @@ def item_range(item: str) -> tuple:
     return tuple(int(h) % 12 * 60 + int(m or 0) + (720 if half == "pm" else 0) for h, m, half in tokens)
 
 
+def normalized(location: str) -> str:
+    return re.sub(r"\s+", " ", re.sub("[*,]", "", location.lower().strip()))
+
+
+def print_key(seat: dict) -> list:
+    """Sorts a roster's rows as they are printed; unknown types and times, and nulls, come last."""
+    labels = [f"{(half // 2 - 1) % 12 + 1}:{half % 2 * 30:02d} {'AP'[half >= 24]}M" for half in range(11, 39)]
+    kind, slot = seat["assignment_type"], seat["slot_time"]
+    ranks = {"Proposed": 0, "Backup": 1}.get(kind), labels.index(slot) if slot in labels else None
+    keys = ranks[0], seat["district"], seat["precinct"], ranks[1], seat["role_name"], kind, slot, seat["volunteer_key"]
+    return [(key is None, key) for key in keys]
+
+
 def clusters(nodes, linked) -> set[frozenset]:
     cluster = {node: frozenset([node]) for node in nodes}
     for a, b in combinations(cluster, 2):

@@ -1,5 +1,8 @@
 """The jobs from end to end: what they write, how they fail and how they resume."""
 
+import csv
+import io
+import json
 from dataclasses import replace
 from datetime import datetime, timezone
 from pathlib import Path
@@ -7,14 +10,28 @@ from pathlib import Path
 import pytest
 
 from pollcrew import cli
-from pollcrew.errors import MissingColumnsError
+from pollcrew.errors import MissingColumnsError, StampReusedError
 from pollcrew.model import ROSTER_COLUMNS
 from pollcrew.plans import process, reports, upkeep
 from pollcrew.plans.run import Run
+from pollcrew.queries import coverage, locations, staffing
 from pollcrew.sources.tables import Tables
-from tests.support import EXPORT_HEADER, TWO_PRECINCTS, bag, csv_rows, defined_rows, seat, signup, table, write_tables
+from tests import brute_force
+from tests.support import (
+    EXPORT_HEADER,
+    TWO_PRECINCTS,
+    bag,
+    csv_rows,
+    defined_rows,
+    precinct,
+    read_table,
+    seat,
+    signup,
+    table,
+    write_tables,
+)
 
-STAMP = "20250101_000000"
+STAMP, LATER = "20250101_000000", "20250601_000000"
 NEXT_YEAR = datetime(2026, 1, 1, tzinfo=timezone.utc)
 ADA, BO = "ADA_QUILL_5550100", "BO_STONE_5550199"
 
@@ -38,8 +55,8 @@ class Project:
         write_tables(self.inputs, **tables)
         return self
 
-    def command(self, *arguments: str) -> int:
-        folders = ["--inputs", str(self.inputs), "--outputs", str(self.outputs), "--stamp", STAMP]
+    def command(self, *arguments: str, stamp: str = STAMP) -> int:
+        folders = ["--inputs", str(self.inputs), "--outputs", str(self.outputs), "--stamp", stamp]
         return cli.main([*arguments, *folders], self.run.spark)
 
     def exported(self, name: str) -> list[dict]:
@@ -60,7 +77,7 @@ def project(spark, tmp_path) -> Project:
 @pytest.fixture(scope="module")
 def processed(spark, tmp_path_factory) -> Project:
     """After the default command on a drop folder, with no aliases, role list or earlier master."""
-    project = Project(spark, tmp_path_factory.mktemp("processed")).has(precincts=TWO_PRECINCTS)
+    project = Project(spark, tmp_path_factory.mktemp("processed")).has(precincts=[*TWO_PRECINCTS, precinct("No number")])
     drop_folder = tmp_path_factory.mktemp("drop")
     lines = [EXPORT_HEADER, *(",".join(list(row.values())[:-1]) for row in [*SIGNUPS, LOST])]
     (drop_folder / "elmwood.csv").write_text("\n".join(lines))
@@ -116,7 +133,7 @@ def test_a_stopped_run_resumes_to_the_outputs_of_a_clean_one(processed, project,
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
         patched.setattr(process, "staffed_roster", stop)
         project.command()
-    assert project.written() == {"volunteer_master"}
+    assert project.written() == {"volunteer_master", "rejected_precincts"}
     (project.outputs / "roster" / STAMP).mkdir(parents=True)
 
     assert project.command() == 0
@@ -165,24 +182,111 @@ def test_validation_fails_until_an_alias_resolves_the_last_location(project):
     assert not project.written() & {"volunteer_master", "roster"}
 
     assert project.command("apply-aliases") == 0
-    assert project.command("validate") == 0
+    assert project.command("validate", stamp=LATER) == 0
 
 
 def test_applying_corrections_again_changes_no_alias(spark, project):
     project.has(location_aliases=[{"alias_key": "old", "precinct": "1 - Elm"}])
     edits = table(spark, "alias_edits", [{"location_text": "New", "precinct": "2 - Oak"}])
     first = upkeep.update_aliases(project.run, edits)
-    assert bag(first) == bag([("old", "1 - Elm", "kept"), ("new", "2 - Oak", "added")])
+    assert bag(first.drop("entry_no")) == bag([("old", "1 - Elm", "kept"), ("new", "2 - Oak", "added")])
     again = upkeep.update_aliases(replace(project.run, started_at=NEXT_YEAR), edits)
-    assert bag(again) == bag([("old", "1 - Elm", "kept"), ("new", "2 - Oak", "replaced")])
-
-
-def test_dealt_roles_can_serve_as_the_role_list_of_a_run(project):
-    project.has(precincts=TWO_PRECINCTS, signups=[], volunteer_master=[{"volunteer_key": key} for key in (ADA, BO)])
-    assert project.command("deal-roles") == 0
-    (project.inputs / "role_assignments.csv").symlink_to(project.outputs / "dealt_roles" / STAMP)
-    assert project.command() == 0
-    assert [row["health_score"] for row in project.exported("needs_report")] == ["30", "30"]
+    assert bag(again.drop("entry_no")) == bag([("old", "1 - Elm", "kept"), ("new", "2 - Oak", "replaced")])
+
+
+def test_a_reused_stamp_replays_the_same_work_but_refuses_other_work(spark, project):
+    project.has(saved_roster=ROSTER)
+    first = bag(upkeep.add_alias(project.run, "New", "2 - Oak"))
+    assert bag(upkeep.add_alias(project.run, "New", "2 - Oak")) == first
+    with pytest.raises(StampReusedError):
+        upkeep.add_alias(project.run, "Newer", "2 - Oak")
+
+    assert [project.command("report"), project.command("report"), project.command("report", "--format", "html")] == [0, 0, 1]
+    assert project.has(saved_roster=ROSTER[:1]).command("report") == 1
+    assert len(project.exported("needs_report")) == 2
+
+
+def test_an_empty_list_after_a_full_one_leaves_none_current(project):
+    project.has(saved_roster=ROSTER[:1] * 5, volunteer_master=[])
+    assert project.command("report") == 0 and len(project.exported("suggestions")) == 1
+    assert project.has(saved_roster=ROSTER).command("report", stamp=LATER) == 0
+    assert project.run.snapshots("suggestions").newest_path() is None
+    assert len(project.exported("review_needed")) == len(csv_rows(project.run.snapshots("suggestions").newest_path(STAMP))) == 1
+
+
+def test_a_missing_master_skips_only_the_lists(project, caplog):
+    assert project.has(saved_roster=ROSTER).command("report") == 0
+    assert project.written() == {"needs_report"} and "no volunteer master" in caplog.text
+
+
+def test_the_main_run_lists_the_precincts_it_cannot_use(processed):
+    assert [row["number_name"] for row in processed.exported("rejected_precincts")] == ["No number"]
+
+
+def test_aliases_are_saved_as_json_whose_hand_edits_the_next_run_reads(project):
+    assert project.command("add-alias", "--location", ' Café "Elm"', "--precinct", "1 - Elm") == 0
+    (saved,) = (project.outputs / "location_aliases" / STAMP).glob("*.json")
+    assert saved.read_text() == json.dumps({'café "elm"': "1 - Elm"}, indent=2) + "\n"
+
+    saved.write_text(saved.read_text().replace("1 - Elm", "3 - Ash"))
+    assert project.command("add-alias", "--location", "Barn", "--precinct", "2 - Oak", stamp=LATER) == 0
+    current = replace(project.run, started_at=NEXT_YEAR).carried_over("location_aliases")
+    assert current.orderBy("line_no").drop("line_no").collect() == [('café "elm"', "3 - Ash"), ("barn", "2 - Oak")]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def test_the_saved_aliases_are_those_of_a_dictionary_updated_in_order(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    lines = sorted(read_table(folder, "location_aliases"), key=lambda line: line["line_no"])
+    expected = {line["alias_key"]: line["precinct"] for line in lines if line["precinct"] is not None}
+    for edit in sorted(read_table(folder, "alias_edits"), key=lambda edit: edit["edit_id"]):
+        if None not in edit.values():
+            expected[brute_force.normalized(edit["location_text"])] = edit["precinct"]
+    entries = [(*pair, n, json.dumps(dict([pair]))[1:-1]) for n, pair in enumerate(expected.items(), start=1)]
+    assert bag(locations.export_alias_json(spark, folder)) == bag(entries)
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_spreadsheets_hold_what_a_csv_writer_would_write_with_a_mark_in_every_part(request, spark, tables, tmp_path):
+    def line(row: dict) -> str:
+        csv.writer(text := io.StringIO()).writerow(row.values())
+        return text.getvalue().removesuffix("\r\n")
+
+    folder, session = request.getfixturevalue(tables), spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    run = Run(Tables(session, folder), str(tmp_path))
+    returned = sorted(reports.export_spreadsheets(run, reports.current_roster(run)).collect())
+    assert sorted(coverage.export_spreadsheet_csv(spark, folder).collect()) == returned
+    needs = sorted(defined_rows(folder, "needs_report"), key=lambda row: (-row["need_score"], *row.values()))
+    seats = sorted(defined_rows(folder, "blank_signup_template"), key=lambda row: (brute_force.print_key(row), line(row)))
+    for name, rows, opening in (("needs_report", needs, "District,"), ("blank_signup_template", seats, "Election_Date,")):
+        header, *records = (row.csv_record for row in returned if row.document == name)
+        assert header.startswith(f"\N{ZERO WIDTH NO-BREAK SPACE}{opening}") and records == list(map(line, rows))
+        parts = [part.read_bytes().decode().split("\n", 1) for part in sorted(tmp_path.glob(f"{name}/*/*.csv"))]
+        assert {first for first, _ in parts} == {header}
+        assert "".join(rest for _, rest in parts) == "".join(f"{record}\n" for record in records)
+    assert ",Maps_URL,Slot_Time,Role," in header
+
+
+def test_the_next_run_seats_the_dealt_roles_unless_the_role_list_overrides_them(project):
+    vacated = {"district": "Elmwood", "precinct": "808 - Old Mill", "role_name": "Captain", "volunteer_key": "__"}
+    master = [{"volunteer_key": key} for key in (ADA, BO)]
+    project.has(precincts=TWO_PRECINCTS, signups=[], volunteer_master=master, role_assignments=[vacated])
+    assert [project.command("deal-roles"), project.command(stamp=LATER)] == [0, 0]
+    assert [row["health_score"] for row in project.exported("needs_report")] == ["20", "30"]
+
+
+def test_dealing_between_two_runs_gives_the_roster_of_the_dealt_role_list(spark, odd_dir, tmp_path):
+    keys = [entry[0] for entry in sorted(tuple(row.values())[:5] for row in defined_rows(odd_dir, "merged_master"))]
+    lines = sorted(read_table(odd_dir, "precincts"), key=lambda line: line["line_no"])
+    seats = [(line, role) for line in lines for role in ("Captain", "Equipment_Drop", "Equipment_Pickup", "Opener", "Closer")]
+    dealt = [
+        {"district": line["district"], "precinct": line["number_name"], "role_name": role, "volunteer_key": keys[n % len(keys)]}
+        for n, (line, role) in enumerate(seats)
+    ]
+    same = {name: read_table(odd_dir, name) for name in ("signups", "precincts", "location_aliases", "volunteer_master")}
+    expected = defined_rows(write_tables(tmp_path, role_assignments=dealt, **same), "staffed_roster")
+    assert bag(staffing.deal_roles_into_roster(spark, odd_dir)) == bag(row.values() for row in expected)
 
 
 def test_unplaced_signups_are_stored_with_their_reason(project):

@@ -3,20 +3,23 @@
 import io
 import os
 import random
-import sys
 import zipfile
 
 import pytest
 
-from pollcrew.errors import MalformedInputError, MissingColumnsError, MissingInputError
+from pollcrew.errors import MalformedInputError, MissingColumnsError, MissingInputError, StampReusedError
 from pollcrew.plans import ingest
 from pollcrew.plans.run import Run
 from pollcrew.sources import csv_text, exports, sheets, workbooks
 from pollcrew.sources.files import list_files
 from pollcrew.sources.snapshots import Snapshots
 from pollcrew.sources.tables import Tables
+from pollcrew.streaming.drop_folder import LoadedExports, watch_drop_folder
+from pollcrew.streaming.job import Target
 from tests import brute_force
-from tests.support import EXPORT_HEADER, bag, csv_rows, frame, read_table
+from tests.support import EXPORT_HEADER, bag, csv_rows, frame, plan_of, read_table, table
+
+AWKWARD_NAMES = ("a", "_a", ".b", "x 18:00", "[1] 100% {sure}")
 
 
 @pytest.fixture
@@ -34,29 +37,90 @@ def drop(folder, files: dict[str, str | bytes]) -> str:
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-@pytest.mark.parametrize("whole_file_bytes", [sheets.WHOLE_FILE_BYTES, 0], ids=["whole", "in blocks"])
-def test_exports_are_read_like_a_csv_parser_would(request, spark, tmp_path, tables, whole_file_bytes):
+@pytest.mark.parametrize("block_bytes", [csv_text.BLOCK_BYTES, 61], ids=["whole", "in blocks"])
+def test_exports_are_read_like_a_csv_parser_would(request, spark, tmp_path, tables, block_bytes):
     files = read_table(request.getfixturevalue(tables), "signup_files")
     stored = {f"{file['file_id']} {file['file_name']}": file for file in files}
     folder = drop(tmp_path, {name: file["csv_text"] for name, file in stored.items()})
     log = {column: [file[column] for file in files] for column in ("file_id", "file_name")}
-    listed = list_files(spark, [folder], frame(spark, stored_name=list(stored), **log))
-    rows = exports.read_exports(listed, whole_file_bytes)
-    sound, overlong, _ = brute_force.load_exports(files)
+    listed = list_files(spark, folder, frame(spark, stored_name=list(stored), **log))
+    rows = exports.read_exports(listed, block_bytes)
+    sound, overlong, checks = brute_force.load_exports(files)
+    assert bag(exports.check_files(listed, rows)) == bag(checks)
     assert bag(exports.export_records(rows)) == bag(sound)
     assert bag(sheets.overlong_records(rows)) == bag(overlong)
 
 
-def test_block_borders_may_fall_anywhere_in_a_large_file(spark, tmp_path):
+def test_block_borders_change_no_value_and_no_status(spark, tmp_path):
     draw = random.Random(1)
     values = ["plain", "", '5" nail', '"a,b"', '"say ""hi"""', '"two\nlines"', '"\n\n,\n"', '"x\r\n""\r\n"', "é🏫"]
-    values.append('"' + "a long, long note\n" * 20 + '"')
-    text = "".join(",".join(draw.choices(values, k=3)) + draw.choice(["\n", "\r\n", "\n\n"]) for _ in range(60))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "97")
-    records = csv_text.records_of_large_files(session, [drop(tmp_path, {"large.csv": text})])
-    found = records.select("record_no", csv_text.cells("record"))
-    assert bag(found) == bag(enumerate(brute_force.csv_records(text)))
+    values.append('"' + "a long, long note\n" * 300 + '"')
+    ends = ["\n", "\r\n", "\n\n", "\r\r\n"]
+    body = "".join(",".join(draw.choices(values, [9] * 9 + [1], k=3)) + draw.choice(ends) for _ in range(60))
+    sound = [f"\N{ZERO WIDTH NO-BREAK SPACE}\n\nItem,Location,Email\n{body}", "", "\n\r\n" * 50, "Item\r\r\nB\r\r\n"]
+    mangled = ["Item,Location\n" * draw.randint(0, 1) + "".join(draw.choices('a,,"""\r\n\né', k=n)) for n in range(80)]
+    files = [{"file_id": n, "file_name": f"{n}.csv", "csv_text": text} for n, text in enumerate(sound + mangled, 1)]
+    listed = list_files(spark, drop(tmp_path, {file["file_name"]: file["csv_text"] for file in files}))
+
+    def read(rows):
+        return bag(rows), bag(exports.check_files(listed, rows))
+
+    whole = exports.read_exports(listed)
+    expected = read(whole)
+    assert read(exports.read_export_texts(table(spark, "signup_files", files))) == expected
+    for block_bytes in (1, 7, 97):
+        assert read(exports.read_exports(listed, block_bytes)) == expected
+    records, _, checks = brute_force.load_exports(files[: len(sound)])
+    assert bag(exports.export_records(whole).where(f"file_id <= {len(sound)}")) == bag(records)
+    assert bag(checks) < expected[1]
+
+
+def test_an_unclosed_quote_is_reported_and_what_follows_it_is_not_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_text, "MAX_RECORD_BYTES", 20_000)
+    swallowed = 'Location\nElm\n"Oak\n' + "Ash\n" * 50_000
+    listed = list_files(spark, drop(tmp_path, {"open.csv": swallowed, "closed late.csv": swallowed + '"\nFir'}))
+    for block_bytes in (csv_text.BLOCK_BYTES, 9000):
+        rows = exports.read_exports(listed, block_bytes)
+        found = exports.export_records(rows).select("file_id", "record_no", "location_text")
+        assert bag(found) == bag([(1, 1, "Elm"), (2, 1, "Elm"), (2, 3, "Fir")])
+        reason = "record 2 has a quote that is not closed, or is too long"
+        assert bag(sheets.unreadable_files(rows)) == bag([(1, "open.csv", reason), (2, "closed late.csv", reason)])
+
+
+@pytest.fixture
+def awkward_folder(tmp_path):
+    """Fills a folder with files of awkward names, an empty one, and a subfolder that looks like a partition."""
+
+    def fill(suffix: str, text: str) -> str:
+        folder = drop(tmp_path / "drop", {f"{name}.{suffix}": text for name in AWKWARD_NAMES} | {f"zero.{suffix}": ""})
+        drop(tmp_path / "drop" / "year=2023", {f"old.{suffix}": text})
+        return folder
+
+    return fill
+
+
+def test_every_export_is_loaded_checked_and_watched_whatever_its_name_or_size(run, awkward_folder, tmp_path):
+    folder, names = awkward_folder("csv", f"{EXPORT_HEADER}\nNorth 2024"), [f"{name}.csv" for name in AWKWARD_NAMES]
+    assert bag(ingest.load_drop_folder(run, folder).select("source_file")) == bag(zip(names))
+    (empty,) = csv_rows(run.snapshots(ingest.UNREADABLE_EXPORTS).newest_path())
+    assert (empty["file_name"], empty["reason"]) == ("zero.csv", "it is empty")
+    statuses = dict(ingest.check_drop_folder(run, folder).select("file_name", "status").collect())
+    assert statuses == dict.fromkeys(names, "ok") | {"zero.csv": "empty"}
+
+    target = Target(str(tmp_path / "job"))
+    assert bag(watch_drop_folder(run.spark, folder, target).result().select("source_file")) == bag(zip(names))
+    drop(tmp_path / "drop", {"zero.csv": "Location\nFilled at last"})
+    assert bag(watch_drop_folder(run.spark, folder, target).result().select("source_file")) == bag(zip([*names, "zero.csv"]))
+
+
+def test_every_alias_file_is_read_whatever_its_name_or_size(run, awkward_folder):
+    assert ingest.load_alias_folder(run, awkward_folder("json", '{"a": "b"}')).count() == len(AWKWARD_NAMES)
+    assert [row["file_name"] for row in csv_rows(run.snapshots(ingest.UNREADABLE_ALIAS_FILES).newest_path())] == ["zero.json"]
+
+
+def test_nothing_is_shuffled_once_a_file_is_open(spark, tmp_path):
+    plan = plan_of(exports.read_exports(list_files(spark, drop(tmp_path, {"a.csv": EXPORT_HEADER}))))
+    assert "content" not in plan and "Exchange" not in plan.partition("MapInArrow")[0]
 
 
 def test_a_drop_folder_is_loaded_in_order_of_arrival(run, tmp_path):
@@ -75,7 +139,7 @@ def test_a_drop_folder_is_loaded_in_order_of_arrival(run, tmp_path):
     ]
     assert run.snapshots(ingest.OVERLONG_RECORDS).newest_table().collect() == [(1, "z [first] 100%.csv", 2, [""] * 12)]
     unreadable = csv_rows(run.snapshots(ingest.UNREADABLE_EXPORTS).newest_path())
-    assert unreadable == [{"file_id": "3", "file_name": "broken.xlsx"}]
+    assert unreadable == [{"file_id": "3", "file_name": "broken.xlsx", "reason": "it is damaged or no workbook"}]
 
 
 def test_a_drop_folder_needs_an_export_and_every_required_column_somewhere(run, tmp_path):
@@ -134,15 +198,42 @@ def test_workbooks_are_loaded_into_the_same_table_as_csv_exports(run, tmp_path):
     )
 
 
-def test_a_workbook_may_count_its_days_from_1904():
-    content = workbook('<row><c s="3"><v>1.5</v></c><c><v>2.5</v></c></row>', '<workbookPr date1904="1"/>')
-    assert workbooks.sheet_rows(content) == [["1904-01-02 12:00:00", "2.5"]]
+def first_sheet(spark, folder, content: bytes):
+    return workbooks.records_of_files(list_files(spark, drop(folder, {"book.xlsx": content})))
+
+
+@pytest.mark.parametrize(("properties", "noon"), [("", "1900-03-01"), ('<workbookPr date1904="1"/>', "1904-03-02")])
+def test_typed_cells_become_the_text_of_an_export(spark, tmp_path, properties, noon):
+    texts = {
+        '<c s="3"><v>61.5</v></c>': f"{noon} 12:00:00",
+        '<c s="3"><v>1E300</v></c>': "1E300",
+        "<c><v>2.5</v></c>": "2.5",
+        "<c><f>A1</f><v>7.0355501E9</v></c>": "7035550100",
+        '<c t="d"><v>2024-03-05T06:00:00.000Z</v></c>': "2024-03-05 06:00:00",
+        '<c t="b"><v>1</v></c>': "TRUE",
+        '<c t="e"><v>#N/A</v></c>': None,
+        '<c t="str"><v>0042</v></c>': "0042",
+    }
+    sheet = first_sheet(spark, tmp_path, workbook(f"<row>{''.join(texts)}</row>", properties))
+    assert sheet.select(workbooks.cells("header")).first()[0] == list(texts.values())
+
+
+def test_a_styled_blank_in_the_last_column_does_not_widen_a_sheet(spark, tmp_path):
+    rows = '<row><c r="A1" t="s"><v>0</v></c><c r="XFD1" s="1"/></row>' + '<row><c t="s"><v>3</v></c></row>' * 2500
+    runs = first_sheet(spark, tmp_path, workbook(rows)).collect()
+    assert [(run.first_no, sum(map(len, run.records))) for run in runs] == [(0, 1000), (1000, 1000), (2000, 501)]
+
 
+def test_no_workbook_stops_a_load_or_a_stream(run, tmp_path):
+    compound, sound = b"\xd0\xcf\x11\xe0 and more", workbook('<row><c t="s"><v>0</v></c></row>')
+    faulty = {"old.xls": compound, "locked.xlsx": compound, "cut.xlsx": sound[:-40], "tail.xlsx": sound[99:], "~$a.xlsx": ""}
+    folder = drop(tmp_path / "drop", faulty | {"a.csv": f"{EXPORT_HEADER}\nNorth 2024"})
+    target = Target(str(tmp_path / "job"))
+    assert ingest.load_drop_folder(run, folder).count() == watch_drop_folder(run.spark, folder, target).result().count() == 1
 
-def test_a_legacy_workbook_names_the_package_it_needs(monkeypatch):
-    monkeypatch.setitem(sys.modules, "xlrd", None)
-    with pytest.raises(ImportError, match="xlrd package"):
-        workbooks.sheet_rows(b"\xd0\xcf\x11\xe0")
+    in_batch = {row["file_name"]: row["reason"] for row in csv_rows(run.snapshots(ingest.UNREADABLE_EXPORTS).newest_path())}
+    assert in_batch == dict(LoadedExports(run.spark, target).unreadable.read().drop("file_id").collect())
+    assert [in_batch[name].split()[2] for name in faulty] == ["locked", "locked", "damaged", "damaged", "empty"]
 
 
 def test_alias_files(run, tmp_path):
@@ -209,6 +300,8 @@ def test_a_half_written_snapshot_is_never_current_and_its_stamp_can_be_retried(s
     assert snapshots.newest_table().collect() == [(0,)]
 
     snapshots.publish_table("2", spark.range(5, 6))
-    assert snapshots.publish_table("2", spark.range(100)).collect() == [(5,)]
+    assert snapshots.publish_table("2", spark.range(5, 6)).collect() == [(5,)]
+    with pytest.raises(StampReusedError):
+        snapshots.publish_table("2", spark.range(100))
     assert bag(snapshots.history()) == bag([("1", 0, False), ("2", 5, True)])
     assert snapshots.newest_table(as_of="1").collect() == [(0,)]
