@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pollcrew.errors import ConfigurationError
 from pollcrew.llm.frames import let, restored, set_aside, settled
 from pollcrew.relational.lookup import spread
+from pollcrew.relational.numbering import evenly_sorted
 
 # The most copies of one document that a single task writes out.
 COPIES_PER_TASK = 256
@@ -48,7 +49,7 @@ def mix_sources(
         runs = spread(runs, "draw", "first")
     run = F.sequence("first", F.least(F.col("first") + COPIES_PER_TASK - 1, last_copy))
     copies = runs.withColumn("copy", F.explode(run))
-    return restored(copies.orderBy(F.xxhash64("draw", "copy")), copy=F.col("copy"))
+    return restored(evenly_sorted(copies, [F.xxhash64("draw", "copy")]), copy=F.col("copy"))
 
 
 def repetition_rates(
