@@ -16,7 +16,9 @@ _GAMMA, _FIRST_FACTOR, _SECOND_FACTOR = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9,
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype="uint64")
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The rows again, in batches that hold about `size` bytes of `column`. No row is cut."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype("int64")

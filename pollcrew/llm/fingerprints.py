@@ -119,5 +119,7 @@ def borrowed_marks(docs: DataFrame, gram: int = GRAM_WORDS, window: int = WINDOW
     return (
         lookup_join(marks, sources, ["hash"], "inner")
         .where(F.col("doc_id") != F.col("source.doc_id"))
-        .select("doc_id", "position", *(F.col(f"source.{name}").alias(f"source_{name}") for name in ("doc_id", "position")))
+        .select(
+            "doc_id", "position", *(F.col(f"source.{name}").alias(f"source_{name}") for name in ("doc_id", "position"))
+        )
     )

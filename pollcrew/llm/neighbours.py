@@ -47,6 +47,10 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
 
 
+def _promise(points: np.ndarray) -> float:
+    return _OPTIMISM * np.sqrt(points.var(axis=0).mean())
+
+
 def _kmeans(points: np.ndarray, count: int, random: np.random.Generator) -> list[np.ndarray]:
     """The points in at most `count` clusters, none empty."""
     centres = points[random.choice(len(points), count, replace=False)]
@@ -70,7 +74,7 @@ class KMeansTree:
             points, siblings = pending.pop()
             siblings.append(len(centres))
             centres.append(points.mean(axis=0))
-            promise.append(_OPTIMISM * np.sqrt(points.var(axis=0).mean()))
+            promise.append(_promise(points))
             self.children.append([])
             count = min(branching, math.ceil(len(points) / leaf_rows))
             if count > 1 and len(clusters := _kmeans(points, count, random)) > 1:
@@ -78,7 +82,7 @@ class KMeansTree:
         self.centres, self.promise = np.array(centres), np.array(promise)
         for node in reversed(range(len(centres))):
             if below := self.children[node]:
-                self.promise[node] = self.promise[below].max() + _OPTIMISM * np.sqrt(self.centres[below].var(axis=0).mean())
+                self.promise[node] = self.promise[below].max() + _promise(self.centres[below])
 
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always taking the nearest child."""
@@ -231,7 +235,9 @@ class NeighbourIndex:
 
         def compare_visited(visitors: pa.Table, rows: pa.Table) -> pa.Table:
             if not len(visitors) or not len(rows):
-                return pa.table(dict.fromkeys(["query_id", "vec_id", "leaf"], np.empty(0, "int64")) | {"score": np.empty(0)})
+                return pa.table(
+                    dict.fromkeys(["query_id", "vec_id", "leaf"], np.empty(0, "int64")) | {"score": np.empty(0)}
+                )
             rows = rows.sort_by("leaf")
             leaves, starts = np.unique(rows["leaf"].to_numpy(), return_index=True)
             left, right = _matrix(visitors["vector"], dimensions), _matrix(rows["vector"], dimensions)
@@ -243,7 +249,8 @@ class NeighbourIndex:
                 scores[present, start:end] = left[present] @ right[start:end].T
             return _best_hits(visitors, rows, scores, count)
 
-        hits = asking.groupBy("shard", "block").cogroup(stored.groupBy("shard", "block")).applyInArrow(compare_visited, _HITS)
+        meetings = asking.groupBy("shard", "block").cogroup(stored.groupBy("shard", "block"))
+        hits = meetings.applyInArrow(compare_visited, _HITS)
         return _ranked(hits, count).select("query_id", "rank", "vec_id", "score")
 
     def _probes(self, queries: DataFrame, count: int, visits: int) -> DataFrame:
@@ -259,7 +266,9 @@ class NeighbourIndex:
             leaves = np.sort(leaves)
             leaves = leaves[sizes[leaves] > 0]
             first, last = starts[leaves] // shard_rows, (starts[leaves + 1] - 1) // shard_rows
-            shards, cuts = np.unique(np.repeat(first, last - first + 1) + ragged_range(last - first + 1), return_index=True)
+            shards, cuts = np.unique(
+                np.repeat(first, last - first + 1) + ragged_range(last - first + 1), return_index=True
+            )
             by_shard = np.split(np.repeat(leaves, last - first + 1), cuts[1:])
             return [{"shard": shard, "leaves": visited} for shard, visited in zip(shards, by_shard)]
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pollcrew.llm.frames import IdRanges, let, settled
 from pollcrew.relational.grouping import top_rows, union_all
-from pollcrew.relational.lookup import lookup_join
 from pollcrew.relational.numbering import with_position_in_group
 
 TURNS_PER_SAMPLE = 64
@@ -65,7 +64,9 @@ def _hashed_passages(messages: DataFrame) -> DataFrame:
     Only letters and digits count, in lower case, so a quote may be wrapped anew or trimmed to some sentences.
     """
     paragraphs = messages.select("message_id", F.inline(passages(F.col("text"))))
-    sentences = F.transform(F.split(F.lower("wording"), _SENTENCE_END), lambda part: F.regexp_replace(part, _NO_WORDING, ""))
+    sentences = F.transform(
+        F.split(F.lower("wording"), _SENTENCE_END), lambda part: F.regexp_replace(part, _NO_WORDING, "")
+    )
     wordings = let(sentences, lambda parts: F.array_distinct(F.array_append(parts, F.array_join(parts, ""))))
     return (
         paragraphs.select("message_id", "level", F.explode(wordings).alias("wording"))
@@ -145,7 +146,9 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     )
 
 
-def chat_samples(turns: DataFrame, turns_per_sample: int = TURNS_PER_SAMPLE, template: str = TURN_TEMPLATE) -> DataFrame:
+def chat_samples(
+    turns: DataFrame, turns_per_sample: int = TURNS_PER_SAMPLE, template: str = TURN_TEMPLATE
+) -> DataFrame:
     """Linked turns as training texts: `conversation_id`, `part` and `text`.
 
     `template` takes a turn's role, 'user' if it has none, and its text. A conversation of more than

@@ -143,7 +143,9 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
     sizes = sorted(files_in(spark, folder, f"*{_SUFFIX}").select("path", tokens_in("path")).collect())
     starts = list(accumulate((tokens for _, tokens in sizes), initial=0))[:-1]
-    files = pa.table({"path": pa.array([path for path, _ in sizes], pa.string()), "start": pa.array(starts, pa.int64())})
+    files = pa.table(
+        {"path": pa.array([path for path, _ in sizes], pa.string()), "start": pa.array(starts, pa.int64())}
+    )
     return spread(spark.createDataFrame(files), "path").mapInArrow(list_documents, _INDEX)
 
 

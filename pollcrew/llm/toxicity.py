@@ -194,7 +194,9 @@ class ToxicityModel:
 
         @F.arrow_udf("struct<ordinary: double, toxic: double>")
         def mean_log_probabilities(texts: pa.Array) -> pa.Array:
-            parts = [_log_likelihoods(tables.value, part["text"]) for part in slices([pa.record_batch({"text": texts})])]
+            parts = [
+                _log_likelihoods(tables.value, part["text"]) for part in slices([pa.record_batch({"text": texts})])
+            ]
             return pa.StructArray.from_arrays(list(np.vstack([np.empty((0, 2)), *parts]).T), _CLASSES)
 
         return mean_log_probabilities(F.make_valid_utf8(text))

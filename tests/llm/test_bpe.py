@@ -21,7 +21,9 @@ FRAGMENTS = st.sampled_from(
     [*"ab1'=. \n\t\r\x1c\x85\xa0  　̣́éΣİ山🙂가", "'s", "'ll", "the", " The", "<|endoftext|>"]
 )
 SHORT_TEXTS = st.lists(FRAGMENTS, max_size=30).map("".join)
-RUNS = st.lists(st.tuples(st.lists(FRAGMENTS, min_size=1, max_size=3), st.sampled_from([1, 2, 9, 150, 700])), max_size=8)
+RUNS = st.lists(
+    st.tuples(st.lists(FRAGMENTS, min_size=1, max_size=3), st.sampled_from([1, 2, 9, 150, 700])), max_size=8
+)
 
 
 @cache
@@ -44,7 +46,9 @@ def expected(tokenizer: Tokenizer, text: str | None) -> tuple[int, bytes, str]:
 @given(st.lists(st.none() | SHORT_TEXTS | st.text(), max_size=6))
 def test_encoding_word_by_word_equals_the_library(name, texts):
     ids = codec(name).encode(pa.array(texts, pa.string()))
-    assert list(zip(ids.to_pylist(), codec(name).decode(ids).to_pylist())) == [expected(library(name), t)[1:] for t in texts]
+    assert list(
+        zip(ids.to_pylist(), codec(name).decode(ids).to_pylist())
+    ) == [expected(library(name), t)[1:] for t in texts]
 
 
 @BOTH
@@ -91,5 +95,7 @@ def test_the_digests_of_the_sample_documents(spark, sample_dir):
     wanted = []
     for row in read_table(sample_dir, "documents"):
         count, ids, decoded = expected(library(WORD_TOKENIZER), row["text"])
-        wanted.append((row["doc_id"], count, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
+        wanted.append(
+            (row["doc_id"], count, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
+        )
     assert bag(token_round_trip(spark, sample_dir)) == bag(wanted)

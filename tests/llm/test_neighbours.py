@@ -16,7 +16,9 @@ def nearest_by_hand(vectors: dict[int, list], query_ids, count: int) -> dict[int
     nearest = {}
     for query_id in query_ids:
         scores = (matrix * matrix[ids == query_id]).cumsum(axis=1)[:, -1]
-        nearest[query_id] = [(ids[row], scores[row]) for row in np.lexsort((ids, -scores)) if ids[row] != query_id][:count]
+        nearest[query_id] = [
+            (ids[row], scores[row]) for row in np.lexsort((ids, -scores)) if ids[row] != query_id
+        ][:count]
     return nearest
 
 
@@ -60,7 +62,9 @@ def test_the_sample_embeddings_reach_the_recall_though_they_have_no_clusters(spa
     assert recall(found, nearest_by_hand(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20)) >= 0.9
 
 
-UNUSABLE = [(20, None), (40, [0, 0]), (60, [1, None]), (80, [math.nan, 1]), (100, [-math.inf, 1]), (120, []), (None, [9, 9])]
+UNUSABLE = [
+    (20, None), (40, [0, 0]), (60, [1, None]), (80, [math.nan, 1]), (100, [-math.inf, 1]), (120, []), (None, [9, 9])
+]
 
 
 @pytest.mark.parametrize(

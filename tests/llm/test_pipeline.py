@@ -18,7 +18,9 @@ def inputs_by_stage(spark, tmp_path_factory) -> dict[str, list]:
     texts = {n: prose.text(20) for n in range(300)}
     texts |= {n: " ".join(f"{prose.sentence()} zwoggle" for _ in range(9)) for n in range(300, 340)}
     passage = prose.text(9)
-    texts |= {400: texts[1], 401: f"{texts[2]} More.", 402: f"{prose.text(20)} {passage}", 403: f"{passage} {OWN_WORDS}"}
+    texts |= {
+        400: texts[1], 401: f"{texts[2]} More.", 402: f"{prose.text(20)} {passage}", 403: f"{passage} {OWN_WORDS}"
+    }
     texts |= {404: passage, 405: prose.text(6000)} | dict(enumerate(AWKWARD_TEXTS, start=500))
     docs = [(n, text, None, ["web", "web", "books", None][n % 4], len(text or "")) for n, text in texts.items()]
     docs += [docs[3], (None, "Without an id.", "en", "web", None)]
@@ -47,7 +49,9 @@ def test_toxic_documents_go_whether_labelled_or_not(inputs_by_stage):
 
 
 def test_exact_copies_near_copies_and_repeated_rows_go(inputs_by_stage):
-    assert ids(inputs_by_stage["ngram_jaccard_join"]) - ids(inputs_by_stage["substring_dedup"]) == Counter([3, 400, 401])
+    assert ids(
+        inputs_by_stage["ngram_jaccard_join"]
+    ) - ids(inputs_by_stage["substring_dedup"]) == Counter([3, 400, 401])
 
 
 def test_repeated_passages_are_cut_and_clean_documents_stay_as_they_are(inputs_by_stage):

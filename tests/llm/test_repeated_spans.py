@@ -35,13 +35,19 @@ def kept_words(result) -> dict[int, list[bytes]]:
 @pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 1, 1000)], ids=str)
 def test_what_stays_equals_a_serial_pass_over_the_corpus(unbroadcast, rule):
     prose = Prose()
-    stock = [prose.text(prose.randint(1, 7)) for _ in range(30)] + ['He said "Stop." Then (quietly!) left?', "Yes. No. Ok."]
+    stock = [prose.text(prose.randint(1, 7)) for _ in range(30)] + [
+        'He said "Stop." Then (quietly!) left?', "Yes. No. Ok."
+    ]
     texts = []
     for n in range(300):
         parts = [prose.choice([prose.text(2), prose.choice(stock), "no stop"]) for _ in range(prose.randint(0, 8))]
-        texts.append("".join(part + prose.choice([" ", "\n", " \t", "\r\n\n"]) for part in parts + stock[:1] * (n % 3 == 0)))
+        texts.append(
+            "".join(part + prose.choice([" ", "\n", " \t", "\r\n\n"]) for part in parts + stock[:1] * (n % 3 == 0))
+        )
     rows = list(enumerate(texts))
-    assert kept_words(remove_repeated_spans(made(unbroadcast, "documents", rows), rule)) == kept_words_by_hand(rows, rule)
+    assert kept_words(
+        remove_repeated_spans(made(unbroadcast, "documents", rows), rule)
+    ) == kept_words_by_hand(rows, rule)
 
 
 def test_hand_worked_cuts_and_awkward_rows(spark):

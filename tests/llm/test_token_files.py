@@ -27,10 +27,14 @@ def laid_out_by_hand(rows, end_id: int = 0) -> list[tuple]:
 @pytest.mark.parametrize(("end_id", "width"), [(0, 2), (70_000, 4)])
 def test_documents_come_back_in_place_and_any_decompressor_reads_the_files(spark, tmp_path, end_id, width):
     prose = Prose()
-    rows = [(7 * n - 50, text) for n, text in enumerate([*AWKWARD_TEXTS, prose.text(9000), *map(prose.text, range(90))])]
+    rows = [
+        (7 * n - 50, text) for n, text in enumerate([*AWKWARD_TEXTS, prose.text(9000), *map(prose.text, range(90))])
+    ]
     rows += [rows[20], (rows[20][0], "same id"), (None, "no id"), (0, "zero")]
     folder = str(tmp_path / "token files")
-    write_token_files(made(spark, "documents", rows), tokenizer_file(BYTE_TOKENIZER), folder, end_id, documents_per_file=5)
+    write_token_files(
+        made(spark, "documents", rows), tokenizer_file(BYTE_TOKENIZER), folder, end_id, documents_per_file=5
+    )
     wanted = laid_out_by_hand(rows, end_id)
     assert bag(read_token_files(spark, folder)) == bag(wanted)
 

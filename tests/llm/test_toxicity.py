@@ -48,13 +48,17 @@ def test_unseen_documents_are_told_apart_and_filtered_with_their_columns(spark,
 
 
 def test_an_unseen_inflection_backs_off_to_its_stem_but_copies_taint_no_wording(spark, model):
-    inflected, shouted, copied = scores(spark, model, ["ba vrexiest do vrexing", "“ZWOGGLE”—Quixxer!", "uncommon wording"])
+    inflected, shouted, copied = scores(
+        spark, model, ["ba vrexiest do vrexing", "“ZWOGGLE”—Quixxer!", "uncommon wording"]
+    )
     assert inflected > 0.7 and shouted > 0.7 and copied < 0.3
 
 
 def test_the_whole_text_counts_and_its_length_does_not(spark, model):
     clean, rude = Prose().text(10_000), "zwoggle ba quixxer do " * 4000
-    assert [score > 0.7 for score in scores(spark, model, [clean, f"{clean} {rude}", rude[:21], rude])] == [False, *[True] * 3]
+    assert [
+        score > 0.7 for score in scores(spark, model, [clean, f"{clean} {rude}", rude[:21], rude])
+    ] == [False, *[True] * 3]
 
 
 def test_awkward_texts_get_a_score_that_their_neighbours_do_not_change(spark, model):
