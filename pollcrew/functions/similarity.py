@@ -50,6 +50,7 @@ def partial_ratio(first: Column, second: Column) -> Column:
 
     @F.arrow_udf("double")
     def window_score(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        return pa.array(map(best_window_score, firsts.to_pylist(), seconds.to_pylist()), pa.float64())
+        pairs = zip(firsts.to_pylist(), seconds.to_pylist())
+        return pa.array((None if None in pair else best_window_score(*pair) for pair in pairs), pa.float64())
 
     return window_score(first, second)

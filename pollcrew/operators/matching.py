@@ -2,10 +2,11 @@
 
 Six tiers are tried, and the first that fits wins; within a tier the order of the precinct list
 decides. Matching runs once per distinct location, and every tier is an equi-join, so neither the
-locations nor the precinct list need fit on one machine.
+locations nor the precinct list need fit on one machine. The two fuzzy tiers, which cost the most,
+see only the locations that the other four leave open.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -22,7 +23,7 @@ from pollcrew.relational.containment import SubstringIndex
 from pollcrew.relational.grouping import first_row, union_all
 from pollcrew.relational.lookup import lookup_join
 from pollcrew.relational.word_sets import WordSetIndex
-from pollcrew.session import checkpointed, concurrently, stored
+from pollcrew.session import checkpointed, concurrently, lasting_results, stored
 
 ALIAS = "alias"
 EXACT = "exact"
@@ -122,6 +123,7 @@ class LocationMatcher:
         return precinct_master(self.precincts)
 
     @cached_property
+    @lasting_results()
     def index(self) -> PrecinctIndex:
         """The precinct list as the tiers search it, built on first use."""
         names = name_lookup(self.master).withColumnRenamed("first_line", "line_no")
@@ -145,10 +147,14 @@ class LocationMatcher:
         spark = locations.sparkSession
         locations, _ = concurrently(spark, partial(checkpointed, with_match_forms(locations)), lambda: self.index)
         texts = locations.withColumnRenamed("first_row_id", "text_id")
-        hits = union_all(concurrently(spark, *(partial(search, texts) for search in self._searches())))
+        hits = self._hits(texts, fuzzy=False)
+        if hits and self._uses(*FUZZY_TIERS):
+            hits = [stored(union_all(hits).hint("rebalance"))]
+            texts = texts.join(hits[0].select(F.col("first_row_id").alias("text_id")), "text_id", "left_anti")
+        hits += self._hits(texts, fuzzy=True)
         score = F.col("match_score")
         tier_rank = F.array_position(F.lit(list(TIERS)), F.col("match_type"))
-        best = first_row(hits, ["first_row_id"], [tier_rank, -score, "line_no"])
+        best = first_row(union_all(hits), ["first_row_id"], [tier_rank, -score, "line_no"])
         # No later tier outscores an earlier one, so if the best hit falls short, they all do.
         accepted = best.where(score.isNull() | (score > self.threshold))
         return locations.join(accepted, "first_row_id", "left").fillna(NO_MATCH, ["match_type"])
@@ -179,16 +185,23 @@ class LocationMatcher:
     def _uses(self, *tiers: str) -> bool:
         return any(tier in self.tiers for tier in tiers)
 
-    def _searches(self) -> list[Callable[[DataFrame], DataFrame]]:
-        """The searches that the tiers in use need. Each finds list entries that locations could resolve to."""
-        needed = {
-            self._aliases_equal: self._uses(ALIAS) and self.aliases is not None,
-            self._names_equal: self._uses(EXACT),
-            self._words_among: self._uses(WORDS),
-            self._terms_inside: self._uses(*_SUBSTRING_TIERS),
-            self._terms_around: self._uses(*FUZZY_TIERS),
-        }
-        return [search for search, is_needed in needed.items() if is_needed]
+    def _hits(self, locations: DataFrame, fuzzy: bool) -> list[DataFrame]:
+        """What the fuzzy tiers in use find, or else the others: list entries that locations could resolve to."""
+        if fuzzy:
+            needed = {
+                self._polling_places_inside: self._uses(POLLING_PLACE),
+                self._addresses_inside: self._uses(ADDRESS),
+                self._buildings_around: self._uses(*FUZZY_TIERS),
+            }
+        else:
+            needed = {
+                self._aliases_equal: self._uses(ALIAS) and self.aliases is not None,
+                self._names_equal: self._uses(EXACT),
+                self._names_inside: self._uses(SUBSTRING),
+                self._words_among: self._uses(WORDS),
+            }
+        searches = (partial(search, locations) for search, is_needed in needed.items() if is_needed)
+        return concurrently(locations.sparkSession, *searches)
 
     def _aliases_equal(self, locations: DataFrame) -> DataFrame:
         """Aliases whose key is a location's normalised form."""
@@ -205,18 +218,25 @@ class LocationMatcher:
         texts = locations.select("text_id", F.col("location_upper").alias("text"))
         return _as_hits(self.index.word_sets.occurrences(texts))
 
-    def _terms_inside(self, locations: DataFrame) -> DataFrame:
-        """Names, polling places and addresses that occur within a location."""
-        norm, tail = F.col("location_norm"), F.col("address_tail")
-        forms = {SUBSTRING: F.col("location_upper"), POLLING_PLACE: norm, ADDRESS: F.when(tail.isNotNull(), norm)}
-        texts = of_tiers(texts_by_tier(locations, forms, "text_id", tail), *self.tiers)
-        found = self.index.substrings.occurrences(texts)
-        if not self._uses(ADDRESS):
-            return _as_hits(found)
-        is_address = F.col("field") == ADDRESS
-        return _as_hits(found, partial_ratio(F.when(is_address, tail), F.when(is_address, F.col("text"))))
-
-    def _terms_around(self, locations: DataFrame) -> DataFrame:
+    def _names_inside(self, locations: DataFrame) -> DataFrame:
+        """Names that occur within a location."""
+        texts = texts_by_tier(locations, {SUBSTRING: F.col("location_upper")}, "text_id")
+        return _as_hits(self.index.substrings.occurrences(texts))
+
+    def _polling_places_inside(self, locations: DataFrame) -> DataFrame:
+        """Polling places that occur within a location."""
+        texts = texts_by_tier(locations, {POLLING_PLACE: F.col("location_norm")}, "text_id")
+        return _as_hits(self.index.substrings.occurrences(texts))
+
+    def _addresses_inside(self, locations: DataFrame) -> DataFrame:
+        """Addresses that occur within a location with a tail. Only these hits are scored in Python."""
+        tail, text = F.col("address_tail"), F.col("text")
+        texts = texts_by_tier(locations.where(tail.isNotNull()), {ADDRESS: F.col("location_norm")}, "text_id", tail)
+        in_part = ~tail.contains(text) & ~text.contains(tail)
+        score = F.coalesce(partial_ratio(F.when(in_part, tail), text), F.lit(FULL_SCORE))
+        return _as_hits(self.index.substrings.occurrences(texts), score)
+
+    def _buildings_around(self, locations: DataFrame) -> DataFrame:
         """Polling places that contain a whole location, and addresses that contain its tail.
 
         'Library' lies within a large share of all polling places, so each fragment is reduced to
@@ -238,5 +258,5 @@ def _as_hits(found: DataFrame, measured_score: Column | None = None) -> DataFram
         F.col("field").alias("match_type"),
         "line_no",
         "precinct",
-        (score if measured_score is None else F.coalesce(measured_score, score)).alias("match_score"),
+        (score if measured_score is None else measured_score).alias("match_score"),
     )

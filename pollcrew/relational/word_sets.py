@@ -27,10 +27,9 @@ class WordSetIndex:
 
     def __init__(self, needles: DataFrame, sets_per_key: int = SETS_PER_KEY):
         self._needles = needles
-        postings = needles.select(F.sort_array(words("text")).alias("word_set")).distinct()
-        postings = postings.withColumn("word", F.explode("word_set"))
+        postings = needles.select(F.sort_array(words("text")).alias("word_set"), F.explode(words("text")).alias("word"))
         sharing = postings.groupBy("word").agg(F.count("*").alias("sharing"))
-        by_rarity = F.sort_array(F.collect_list(F.struct("sharing", -F.length("word"), "word")))
+        by_rarity = F.sort_array(F.collect_set(F.struct("sharing", -F.length("word"), "word")))
         level = (
             lookup_join(postings, sharing, ["word"])
             .groupBy("word_set")

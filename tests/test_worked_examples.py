@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from pollcrew.errors import MissingColumnsError
+from pollcrew.functions import similarity
 from pollcrew.model import REQUIRED_SIGNUP_FIELDS
 from pollcrew.operators import affinity, coverage, schedules
 from pollcrew.operators.master import merge_master
@@ -36,7 +37,7 @@ def test_each_tier_of_the_cascade(spark):
         "High School": ("polling_place_fuzzy", MILL, 100.0),
         "the gym at 431 Hay Loft Rd": ("address_fuzzy", MILL, 100.0),
         "431 Hay Loft Rd": ("no_match", None, None),
-        "Unknown Location XYZ": ("no_match", None, None),
+        "Somewhere past the orchard": ("no_match", None, None),
     }
     aliases = [{"alias_key": "old mill barn", "precinct": "116 - Quiet Brook "}]
     assert matched(spark, expected, aliases=aliases) == expected
@@ -49,6 +50,18 @@ def test_a_fuzzy_score_must_lie_above_the_threshold(spark, threshold, fuzzy_matc
     assert sum(tier != "no_match" for tier, _, _ in matches.values()) == fuzzy_matches
 
 
+def test_only_addresses_of_locations_that_no_name_settles_are_scored_in_python(spark, monkeypatch):
+    def only_the_side_door(tail: str, address: str) -> float:
+        assert (tail, address) == ("hay loft rd side door", "431 hay loft rd")
+        return 99.0
+
+    monkeypatch.setattr(similarity, "best_window_score", only_the_side_door)
+    texts = ["Old Mill, 431 Hay Loft Rd by the back door", "Brookside Elementary gym", "the gym at 431 Hay Loft Rd"]
+    assert matched(
+        spark, [*texts, "431 Hay Loft Rd side door"]
+    )["431 Hay Loft Rd side door"] == ("address_fuzzy", MILL, 99)
+
+
 def test_a_repeated_name_keeps_its_first_place_and_takes_its_last_number(spark):
     precincts = [precinct("1 - Elm"), precinct("2 - Elmville"), precinct("3 - elm")]
     assert matched(spark, ["Elmville Plaza"], precincts) == {"Elmville Plaza": ("substring", "3 - ELM", None)}
