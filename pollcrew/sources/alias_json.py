@@ -64,4 +64,6 @@ def json_entry() -> Column:
 
 def write_alias_files(aliases: DataFrame, folder: str) -> None:
     """Write the aliases in their order into a new folder. Each task's part is a JSON object of its own."""
-    write_parts(aliases.select(json_entry()), folder, ".json", "{\n  ", separator=",\n  ", foot="\n}\n", when_empty="{}\n")
+    write_parts(
+        aliases.select(json_entry()), folder, ".json", "{\n  ", separator=",\n  ", foot="\n}\n", when_empty="{}\n"
+    )

@@ -76,7 +76,9 @@ def _following(blocks: DataFrame) -> DataFrame:
     """
     whole, flag = pa.int64(), pa.bool_()
     kept = {"path": pa.string(), "length": whole, "end": whole}
-    found = {"open_from_outside": flag, "open_from_inside": flag, "records_from_outside": whole, "records_from_inside": whole}
+    found = {
+        "open_from_outside": flag, "open_from_inside": flag, "records_from_outside": whole, "records_from_inside": whole
+    }
     from_outside, from_inside, flipped = F.col("open_from_outside"), F.col("open_from_inside"), F.col("flipped")
     so_far = Window.partitionBy("path").orderBy("end")
     started_inside = F.lag("inside", default=False).over(so_far)
@@ -86,7 +88,9 @@ def _following(blocks: DataFrame) -> DataFrame:
         .withColumn("flipped", F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1)
         .withColumn("settled", F.last(F.when(from_outside == from_inside, from_outside != flipped), True).over(so_far))
         .withColumn("inside", F.coalesce("settled", F.lit(False)) != flipped)
-        .withColumn("own", F.when(started_inside, F.col("records_from_inside")).otherwise(F.col("records_from_outside")))
+        .withColumn(
+            "own", F.when(started_inside, F.col("records_from_inside")).otherwise(F.col("records_from_outside"))
+        )
         .select(*FILE_COLUMNS, *kept, "inside", F.sum("own").over(so_far).alias("earlier"))
     )
 
@@ -146,4 +150,6 @@ def _read_block(file: BinaryIO, block: dict) -> Iterator[dict]:
 
 
 def _records_of_blocks(blocks: DataFrame) -> DataFrame:
-    return read_each(blocks, _read_block, {"header": pa.string(), "first_no": pa.int64(), "records": pa.list_(pa.string())})
+    return read_each(
+        blocks, _read_block, {"header": pa.string(), "first_no": pa.int64(), "records": pa.list_(pa.string())}
+    )

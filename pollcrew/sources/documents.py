@@ -51,7 +51,9 @@ def spreadsheet_record(frame: DataFrame) -> Column:
 def write_spreadsheet(frame: DataFrame, path: str) -> None:
     """CSV files for spreadsheet programs, each starting with the `spreadsheet_header`."""
     header = spreadsheet_header(frame) + "\n"
-    write_parts(frame.select(spreadsheet_record(frame)), path, ".csv", header, separator="\n", foot="\n", when_empty=header)
+    write_parts(
+        frame.select(spreadsheet_record(frame)), path, ".csv", header, separator="\n", foot="\n", when_empty=header
+    )
 
 
 def write_markdown(frame: DataFrame, path: str) -> None:

@@ -78,7 +78,7 @@ def require_usable(rows: DataFrame, folder: str) -> None:
 
 
 def check_files(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Say of each file whether it is 'skipped', 'unreadable', 'empty', 'incomplete' or 'ok', given the exports' rows."""
+    """Each file's status, given the exports' rows: 'skipped', 'unreadable', 'empty', 'incomplete' or 'ok'."""
     has_header = F.max("record_no").isNotNull()
     found = rows.groupBy("file_id").agg(
         has_header.alias("has_header"),

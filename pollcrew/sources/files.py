@@ -70,7 +70,8 @@ def read_each(
 
     def rows_of(file: dict):
         try:
-            with io.BytesIO(file["content"]) if "content" in file else io.BufferedReader(open_file(file["path"])) as stream:
+            source = io.BytesIO(file["content"]) if "content" in file else open_file(file["path"])
+            with io.BufferedReader(source) as stream:
                 yield from read(stream, file)
         except (FileNotFoundError, PermissionError):
             yield {"problem": "it cannot be opened"}
@@ -92,7 +93,9 @@ def read_each(
     return dealt.mapInArrow(read_all, from_arrow_schema(schema))
 
 
-def write_parts(texts: DataFrame, folder: str, suffix: str, head: str, separator: str, foot: str, when_empty: str) -> None:
+def write_parts(
+    texts: DataFrame, folder: str, suffix: str, head: str, separator: str, foot: str, when_empty: str
+) -> None:
     """Write a one-column table into a new folder, each task's texts as a complete file from `head` to `foot`.
 
     The parts by name keep the rows' order. A table without rows gives one file that reads `when_empty`.
@@ -107,7 +110,8 @@ def write_parts(texts: DataFrame, folder: str, suffix: str, head: str, separator
     def write_part(batches):
         runs = (separator.join(batch["text"].to_pylist()) for batch in batches if len(batch))
         if (first := next(runs, None)) is not None:
-            write(number := TaskContext.get().partitionId(), chain([head, first], (separator + run for run in runs), [foot]))
+            number = TaskContext.get().partitionId()
+            write(number, chain([head, first], (separator + run for run in runs), [foot]))
             yield pa.record_batch({"part": [number]})
 
     if not texts.toDF("text").mapInArrow(write_part, "part long").collect():

@@ -56,7 +56,9 @@ def watch_drop_folder(
 
     def enter(batch_id: int) -> bool:
         """Enter the earliest new files in the ledger; False if there are none."""
-        new = identified(list_files(spark, folder)).join(identified(loaded.ledger.read()), ["path", "has_content"], "left_anti")
+        new = identified(list_files(spark, folder)).join(
+            identified(loaded.ledger.read()), ["path", "has_content"], "left_anti"
+        )
         new = checkpointed(new.orderBy("file_id").limit(files_per_batch))
         if found := not new.isEmpty():
             loaded.ledger.append(new.withColumn("file_id", F.col("file_id") + batch_id * _FILE_IDS_PER_BATCH), batch_id)

@@ -42,7 +42,9 @@ class AppendTable:
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of one."""
         paths = self._batches.paths()
-        return _read(self._batches.spark, self._schema, paths.values() if batch_id is None else [paths[_stamp(batch_id)]])
+        return _read(
+            self._batches.spark, self._schema, paths.values() if batch_id is None else [paths[_stamp(batch_id)]]
+        )
 
 
 class UpsertTable:
@@ -72,7 +74,8 @@ class UpsertTable:
         self._stored_schema = StructType([*schema, StructField(_BATCH, LongType())])
         self._merge = merge or (lambda rows: last_row(rows, keys, [_BATCH]))
         self._compact_every = compact_every
-        self._lookup_keys, self._buckets, self._bucket_column = list(lookup_keys or keys), buckets, f"bucket_of_{buckets}"
+        self._lookup_keys = list(lookup_keys or keys)
+        self._buckets, self._bucket_column = buckets, f"bucket_of_{buckets}"
         self._buckets_by_snapshot: dict[str, list[int]] = {}
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:

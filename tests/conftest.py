@@ -27,7 +27,6 @@ def spark(tmp_path_factory):
             "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=1g "
             "-XX:TieredStopAtLevel=1"
         ),
-        "spark.sql.ui.explainMode": "simple",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

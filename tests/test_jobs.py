@@ -77,7 +77,9 @@ def project(spark, tmp_path) -> Project:
 @pytest.fixture(scope="module")
 def processed(spark, tmp_path_factory) -> Project:
     """After the default command on a drop folder, with no aliases, role list or earlier master."""
-    project = Project(spark, tmp_path_factory.mktemp("processed")).has(precincts=[*TWO_PRECINCTS, precinct("No number")])
+    project = Project(spark, tmp_path_factory.mktemp("processed")).has(
+        precincts=[*TWO_PRECINCTS, precinct("No number")]
+    )
     drop_folder = tmp_path_factory.mktemp("drop")
     lines = [EXPORT_HEADER, *(",".join(list(row.values())[:-1]) for row in [*SIGNUPS, LOST])]
     (drop_folder / "elmwood.csv").write_text("\n".join(lines))
@@ -201,7 +203,9 @@ def test_a_reused_stamp_replays_the_same_work_but_refuses_other_work(spark, proj
     with pytest.raises(StampReusedError):
         upkeep.add_alias(project.run, "Newer", "2 - Oak")
 
-    assert [project.command("report"), project.command("report"), project.command("report", "--format", "html")] == [0, 0, 1]
+    assert [
+        project.command("report"), project.command("report"), project.command("report", "--format", "html")
+    ] == [0, 0, 1]
     assert project.has(saved_roster=ROSTER[:1]).command("report") == 1
     assert len(project.exported("needs_report")) == 2
 
@@ -211,7 +215,8 @@ def test_an_empty_list_after_a_full_one_leaves_none_current(project):
     assert project.command("report") == 0 and len(project.exported("suggestions")) == 1
     assert project.has(saved_roster=ROSTER).command("report", stamp=LATER) == 0
     assert project.run.snapshots("suggestions").newest_path() is None
-    assert len(project.exported("review_needed")) == len(csv_rows(project.run.snapshots("suggestions").newest_path(STAMP))) == 1
+    assert len(project.exported("review_needed")) == 1
+    assert len(csv_rows(project.run.snapshots("suggestions").newest_path(STAMP))) == 1
 
 
 def test_a_missing_master_skips_only_the_lists(project, caplog):
@@ -258,8 +263,12 @@ def test_spreadsheets_hold_what_a_csv_writer_would_write_with_a_mark_in_every_pa
     returned = sorted(reports.export_spreadsheets(run, reports.current_roster(run)).collect())
     assert sorted(coverage.export_spreadsheet_csv(spark, folder).collect()) == returned
     needs = sorted(defined_rows(folder, "needs_report"), key=lambda row: (-row["need_score"], *row.values()))
-    seats = sorted(defined_rows(folder, "blank_signup_template"), key=lambda row: (brute_force.print_key(row), line(row)))
-    for name, rows, opening in (("needs_report", needs, "District,"), ("blank_signup_template", seats, "Election_Date,")):
+    seats = sorted(
+        defined_rows(folder, "blank_signup_template"), key=lambda row: (brute_force.print_key(row), line(row))
+    )
+    for name, rows, opening in (
+        ("needs_report", needs, "District,"), ("blank_signup_template", seats, "Election_Date,")
+    ):
         header, *records = (row.csv_record for row in returned if row.document == name)
         assert header.startswith(f"\N{ZERO WIDTH NO-BREAK SPACE}{opening}") and records == list(map(line, rows))
         parts = [part.read_bytes().decode().split("\n", 1) for part in sorted(tmp_path.glob(f"{name}/*/*.csv"))]
@@ -279,12 +288,21 @@ def test_the_next_run_seats_the_dealt_roles_unless_the_role_list_overrides_them(
 def test_dealing_between_two_runs_gives_the_roster_of_the_dealt_role_list(spark, odd_dir, tmp_path):
     keys = [entry[0] for entry in sorted(tuple(row.values())[:5] for row in defined_rows(odd_dir, "merged_master"))]
     lines = sorted(read_table(odd_dir, "precincts"), key=lambda line: line["line_no"])
-    seats = [(line, role) for line in lines for role in ("Captain", "Equipment_Drop", "Equipment_Pickup", "Opener", "Closer")]
+    seats = [
+        (line, role) for line in lines for role in ("Captain", "Equipment_Drop", "Equipment_Pickup", "Opener", "Closer")
+    ]
     dealt = [
-        {"district": line["district"], "precinct": line["number_name"], "role_name": role, "volunteer_key": keys[n % len(keys)]}
+        {
+            "district": line["district"],
+            "precinct": line["number_name"],
+            "role_name": role,
+            "volunteer_key": keys[n % len(keys)],
+        }
         for n, (line, role) in enumerate(seats)
     ]
-    same = {name: read_table(odd_dir, name) for name in ("signups", "precincts", "location_aliases", "volunteer_master")}
+    same = {
+        name: read_table(odd_dir, name) for name in ("signups", "precincts", "location_aliases", "volunteer_master")
+    }
     expected = defined_rows(write_tables(tmp_path, role_assignments=dealt, **same), "staffed_roster")
     assert bag(staffing.deal_roles_into_roster(spark, odd_dir)) == bag(row.values() for row in expected)
 

@@ -66,7 +66,9 @@ def test_needles_that_share_an_opening_cost_no_more_than_one(spark):
 @pytest.mark.parametrize(("vocabulary", "rows"), [(300, 2000), (300, 20_000), (40, 20_000)])
 def test_word_candidates_grow_with_input_and_hits_on_a_fixed_vocabulary(spark, vocabulary, rows):
     draw = random.Random(rows)
-    names, texts = ([" ".join(sorted(map("W{}".format, draw.sample(range(vocabulary), 3)))) for _ in range(rows)] for _ in "12")
+    names, texts = (
+        [" ".join(sorted(map("W{}".format, draw.sample(range(vocabulary), 3)))) for _ in range(rows)] for _ in "12"
+    )
     index, searched = WordSetIndex(frame(spark, text=sorted(set(names)))), frame(spark, text_id=range(rows), text=texts)
     hits = sum(map(set(names).__contains__, texts))
     assert index.occurrences(searched).count() == hits

@@ -110,12 +110,16 @@ def test_every_export_is_loaded_checked_and_watched_whatever_its_name_or_size(ru
     target = Target(str(tmp_path / "job"))
     assert bag(watch_drop_folder(run.spark, folder, target).result().select("source_file")) == bag(zip(names))
     drop(tmp_path / "drop", {"zero.csv": "Location\nFilled at last"})
-    assert bag(watch_drop_folder(run.spark, folder, target).result().select("source_file")) == bag(zip([*names, "zero.csv"]))
+    assert bag(
+        watch_drop_folder(run.spark, folder, target).result().select("source_file")
+    ) == bag(zip([*names, "zero.csv"]))
 
 
 def test_every_alias_file_is_read_whatever_its_name_or_size(run, awkward_folder):
     assert ingest.load_alias_folder(run, awkward_folder("json", '{"a": "b"}')).count() == len(AWKWARD_NAMES)
-    assert [row["file_name"] for row in csv_rows(run.snapshots(ingest.UNREADABLE_ALIAS_FILES).newest_path())] == ["zero.json"]
+    assert [
+        row["file_name"] for row in csv_rows(run.snapshots(ingest.UNREADABLE_ALIAS_FILES).newest_path())
+    ] == ["zero.json"]
 
 
 def test_nothing_is_shuffled_once_a_file_is_open(spark, tmp_path):
@@ -226,12 +230,17 @@ def test_a_styled_blank_in_the_last_column_does_not_widen_a_sheet(spark, tmp_pat
 
 def test_no_workbook_stops_a_load_or_a_stream(run, tmp_path):
     compound, sound = b"\xd0\xcf\x11\xe0 and more", workbook('<row><c t="s"><v>0</v></c></row>')
-    faulty = {"old.xls": compound, "locked.xlsx": compound, "cut.xlsx": sound[:-40], "tail.xlsx": sound[99:], "~$a.xlsx": ""}
+    faulty = {
+        "old.xls": compound, "locked.xlsx": compound, "cut.xlsx": sound[:-40], "tail.xlsx": sound[99:], "~$a.xlsx": ""
+    }
     folder = drop(tmp_path / "drop", faulty | {"a.csv": f"{EXPORT_HEADER}\nNorth 2024"})
     target = Target(str(tmp_path / "job"))
-    assert ingest.load_drop_folder(run, folder).count() == watch_drop_folder(run.spark, folder, target).result().count() == 1
+    assert ingest.load_drop_folder(run, folder).count() == 1
+    assert watch_drop_folder(run.spark, folder, target).result().count() == 1
 
-    in_batch = {row["file_name"]: row["reason"] for row in csv_rows(run.snapshots(ingest.UNREADABLE_EXPORTS).newest_path())}
+    in_batch = {
+        row["file_name"]: row["reason"] for row in csv_rows(run.snapshots(ingest.UNREADABLE_EXPORTS).newest_path())
+    }
     assert in_batch == dict(LoadedExports(run.spark, target).unreadable.read().drop("file_id").collect())
     assert [in_batch[name].split()[2] for name in faulty] == ["locked", "locked", "damaged", "damaged", "empty"]
 

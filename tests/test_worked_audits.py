@@ -38,13 +38,18 @@ def test_every_status_of_an_alias(answer):
     ]
     typed = at("Barn", "Barn", "*barn", "Shed", "Loft", "Old Mill Gym", "Quiet Brook Hall", "Qui*et Brook Hall")
     audit = answer(
-        locations.alias_audit, signups=typed, precincts=TWO_PRECINCTS, location_aliases=rows("alias_key precinct", *lines)
+        locations.alias_audit,
+        signups=typed,
+        precincts=TWO_PRECINCTS,
+        location_aliases=rows("alias_key precinct", *lines),
     )
     assert bag(audit) == bag((n, key, status, count) for n, (key, _, status, count) in enumerate(lines, start=1))
 
 
 def test_only_corrections_that_change_a_precinct_have_an_impact(answer):
-    edits = [("Barn", MILL), ("BARN ", "116 - Quiet Brook"), ("Barn", None), ("Old Mill", MILL), ("Old Mill Gym", BROOK)]
+    edits = [
+        ("Barn", MILL), ("BARN ", "116 - Quiet Brook"), ("Barn", None), ("Old Mill", MILL), ("Old Mill Gym", BROOK)
+    ]
     impact = answer(
         locations.alias_edit_impact,
         signups=at("Barn", "Barn", "Old Mill", "Old Mill Gym", "Shed", "Loft", None),
@@ -53,13 +58,19 @@ def test_only_corrections_that_change_a_precinct_have_an_impact(answer):
         alias_edits=rows("location_text precinct", *edits, ("shed", MILL), (None, MILL)),
     )
     assert bag(impact) == bag(
-        [("Barn", "no_match", None, BROOK, 2), ("Old Mill Gym", "substring", MILL, BROOK, 1), ("Shed", "alias", BROOK, MILL, 1)]
+        [
+            ("Barn", "no_match", None, BROOK, 2),
+            ("Old Mill Gym", "substring", MILL, BROOK, 1),
+            ("Shed", "alias", BROOK, MILL, 1),
+        ]
     )
 
 
 def test_a_location_is_ambiguous_only_within_its_own_tier(answer):
     names = ["1 - Elm", "2 - Elm", "3 - Oak", "3 - Oak", "4 - Red Hill", "5 - Hill Red", "6 - Oakville"]
-    listed = [*map(precinct, names), precinct("7 - Fir", "X", "Town Library"), precinct("8 - Yew", "X", "Library Annex")]
+    listed = [
+        *map(precinct, names), precinct("7 - Fir", "X", "Town Library"), precinct("8 - Yew", "X", "Library Annex")
+    ]
     typed = at("Elm", "Elm", "Oak", "Oakville", "Oak or Elm", "Hill of Red", "Library", "Annex", "Elm Hall")
     found = answer(
         locations.ambiguous_locations,
@@ -142,10 +153,16 @@ def test_supply_counts_claims_beyond_the_seats_and_precincts_without_any(answer)
     early = {"item_text": "6am-6:30am", "location_text": "Elm"}
     typed = [signup(f"P{n} Quill", **early) for n in range(5)] + [signup(item_text="6am-7am", location_text="Oak")]
     typed += [signup("Bo Stone", sign_up="South 2024", **early), signup(" ", phone=None, **early)]
-    listed = [*map(precinct, ["1 - Elm", "1 - Elm", "2 - Oak", "3 - Ash"]), precinct("4 - Fir", "South"), precinct("5 - Yew", None)]
+    listed = [
+        *map(precinct, ["1 - Elm", "1 - Elm", "2 - Oak", "3 - Ash"]),
+        precinct("4 - Fir", "South"),
+        precinct("5 - Yew", None),
+    ]
     supply = {row[:2]: row[2:] for row in answer(staffing.slot_supply, signups=typed, precincts=listed).collect()}
     assert [supply.pop(("ELMWOOD", slot)) for slot in ("6:00 AM", "6:30 AM")] == [(12, 6, 5, 1), (12, 1, 1, 2)]
-    assert bag((key[0], *counts) for key, counts in supply.items()) == {("ELMWOOD", 12, 0, 0, 3): 24, ("SOUTH", 4, 0, 0, 1): 26}
+    assert bag((key[0], *counts) for key, counts in supply.items()) == {
+        ("ELMWOOD", 12, 0, 0, 3): 24, ("SOUTH", 4, 0, 0, 1): 26
+    }
 
 
 def test_only_different_proposed_seats_at_one_time_are_a_double_booking(answer):
@@ -193,17 +210,27 @@ def test_the_call_list_has_three_free_volunteers_by_signups_and_then_by_key(answ
 
 
 def test_contacts_link_in_chains_unless_more_than_twenty_share_them(answer):
-    people = [("C C", " Home@x.org", "1"), ("B B", "home@X.org", "2"), ("A A", None, "(2)"), ("D D", "1", ""), ("E E", "", None)]
+    people = [
+        ("C C", " Home@x.org", "1"),
+        ("B B", "home@X.org", "2"),
+        ("A A", None, "(2)"),
+        ("D D", "1", ""),
+        ("E E", "", None),
+    ]
     people += [(f"{club} {n:02d}", f"{club}@x.org", None) for club, size in (("F", 20), ("G", 21)) for n in range(size)]
     typed = [signup(name, email=email, phone=phone) for name, email, phone in [*people, (" ", "F@x.org", None)]]
-    expected = [(key, "A_A_2", 3) for key in ("C_C_1", "B_B_2", "A_A_2")] + [(f"F_{n:02d}_", "F_00_", 20) for n in range(20)]
+    expected = [
+        (key, "A_A_2", 3) for key in ("C_C_1", "B_B_2", "A_A_2")
+    ] + [(f"F_{n:02d}_", "F_00_", 20) for n in range(20)]
     expected += [(key, key, 1) for key in ("D_D_", "E_E_", *(f"G_{n:02d}_" for n in range(21)))]
     assert bag(answer(volunteers.volunteer_contact_clusters, signups=typed)) == bag(expected)
 
 
 def test_fill_rates_with_subtotals_where_a_null_key_counts_as_filled(answer):
     south = {"district": "SOUTH"}
-    roster = [seat("Opener", "", ADA), seat("Opener", "", None), seat("Closer"), seat("Opener") | south, seat(None, "", ADA)]
+    roster = [
+        seat("Opener", "", ADA), seat("Opener", "", None), seat("Closer"), seat("Opener") | south, seat(None, "", ADA)
+    ]
     assert bag(answer(coverage.fill_rate_by_district_and_role, saved_roster=roster)) == bag(
         [
             ("both", "ELMWOOD", "Opener", 2, 2, 100.0),
