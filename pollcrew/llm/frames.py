@@ -28,8 +28,8 @@ def settled(frame: DataFrame) -> DataFrame:
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, with a null text as an empty one."""
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    """Only `doc_id` and `text`, with a null text as an empty one and broken UTF-8 mended."""
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
 
 
 def set_aside(frame: DataFrame, **working: Column) -> DataFrame:

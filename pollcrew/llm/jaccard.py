@@ -2,11 +2,11 @@
 
 1. Equal texts become one set. Each set lists its shingles from rare to common, and only a prefix of
    that list is indexed: two sets that link must share shingles there.
-2. Sets that crowd the same inverted list are packed into blocks of bounded size, so that a large
-   group of near copies makes a few pairs of blocks and not all pairs of documents.
-3. Small sets meet through every pair of their prefix shingles, and large sets by scanning the
-   inverted lists of single shingles. The boundary is the size at which the two cost least together.
-4. Blocks that meet are compared on their whole sets, in tiles of bounded size.
+2. Sets that crowd the same inverted list are packed into blocks of bounded size. In a crowd of many
+   blocks, those that link up with its pivot are one family, whose members need not meet each other.
+3. Small sets meet through every pair of their prefix shingles. Large sets scan the inverted lists
+   of single shingles and count their meetings. The boundary is where the two cost least together.
+4. Blocks that have met are compared on their whole sets, in tiles of bounded size.
 
 Shingles are compared by 58-bit hashes. No step drops a link.
 """
@@ -19,11 +19,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from pollcrew.errors import ConfigurationError
-from pollcrew.llm.batches import Words, is_space, offsets_of, ragged_range, raw_bytes, slices
+from pollcrew.llm.batches import Words, is_space, raw_bytes, slices
 from pollcrew.llm.frames import id_and_text, restored, set_aside, settled
 from pollcrew.relational.components import connected_components
 from pollcrew.relational.grouping import top_rows
@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
 # The shingles in a block, on average. Each set counts `_SET_WEIGHT` more, which bounds their number too.
-BLOCK_WEIGHT = 400_000
+BLOCK_WEIGHT = 200_000
 _SET_WEIGHT = 400
 
 _HASH_BITS = 58
@@ -41,11 +41,13 @@ _HASH_BITS = 58
 _SLOTS = 1 << 22
 # A prefix grows by one shingle for this many in the set, and must then share one more.
 _SHINGLES_PER_WITNESS = 40
+# An inverted list of fewer sets is too short to look for stragglers on.
+_CROWDED_LIST = 32
 _TILE_COLUMNS = 2048
 
 
 def _text_key() -> Column:
-    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+    return F.unhex(F.md5(F.coalesce(F.make_valid_utf8("text"), F.lit(""))))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -54,13 +56,9 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     Words are parted by ASCII white space, and A-Z count as lower case.
     """
     data, offsets = raw_bytes(pc.ascii_lower(texts))
-    words = Words(data, offsets, ~is_space(data))
-    lengths = np.diff(words.bounds)
-    counts = np.maximum(lengths - width + 1, np.minimum(lengths, 1))
-    first = np.repeat(words.bounds[:-1], counts) + ragged_range(counts)
-    hashes = words.run_hashes(first, first + np.repeat(np.minimum(lengths, width), counts))
+    hashes, bounds = Words(data, offsets, ~is_space(data)).shingle_hashes(width)
     hashes = (hashes >> (64 - _HASH_BITS)).view("int64")
-    for start, end in pairwise(offsets_of(counts)):
+    for start, end in pairwise(bounds):
         ordered = np.sort(hashes[start:end])
         yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
@@ -77,14 +75,31 @@ class _Similarity:
         """The fewest shingles that a set shares with any partner, and so the size of its smallest partner."""
         return F.ceil(size * self.shared / self.of)
 
-    def largest_partner(self, size: Column, position: Column) -> Column:
-        """How large a partner can be if it has none of the set's shingles before `position`."""
-        return F.floor((size - position) * (self.shared + self.of) / self.shared) - size
-
     def prefix_length(self, size: int) -> int:
         """Long enough to hold the first `2 + size // _SHINGLES_PER_WITNESS` shingles shared with any partner."""
         return size * (self.of - self.shared) // self.of + 2 + size // _SHINGLES_PER_WITNESS
 
+    def witnesses(self, size: Column) -> Column:
+        """The fewest shingles that a set's prefix shares with that of any partner."""
+        overlap = self.least_overlap(size)
+        return F.least(overlap, 2 + F.floor(overlap / _SHINGLES_PER_WITNESS))
+
+    def largest_partner(self, size: Column, position: Column) -> Column:
+        """How large a partner can be if the set's shingle at `position` is to be one of their witnesses."""
+        unshared = F.greatest(position - 1 - F.floor(size / _SHINGLES_PER_WITNESS), F.lit(0))
+        return F.floor((size - unshared) * (self.shared + self.of) / self.shared) - size
+
+    def forest_of(self, tile: pa.Table) -> pa.Table:
+        """For each of a tile's sets, the first that its links there lead to. Guests count as ahead of hosts."""
+        tile = tile.sort_by("is_host")
+        ends, root = np.stack(self.links_in(tile)[:2]), np.arange(len(tile))
+        while ((roots := root[ends])[0] != roots[1]).any():
+            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        ids = tile["set_id"]
+        return pa.table({"set_id": ids, "root": ids.take(root)}).filter(root != np.arange(len(tile)))
+
     def links_in(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Every link between a tile's hosts and guests, once: the two rows, the intersection and the union."""
         sets = list(shingle_sets(tile["text"].combine_chunks(), self.width))
@@ -132,17 +147,17 @@ class JaccardJoin:
     ):
         if width < 1 or not 0 < threshold <= 1:
             raise ConfigurationError("a shingle has at least one word, and the threshold lies above 0 and up to 1")
-        self._docs, self._block_weight = docs, block_weight
+        self._docs, self._boundary, self._block_weight = docs, boundary, block_weight
         self._similarity = _Similarity(width, *Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
         self._sets = settled(self._distinct_sets())
-        blocked = settled(self._in_blocks(settled(self._sets_with_shared_prefix())))
-        self.boundary = self._cheapest_boundary(blocked) if boundary is None else boundary
-        self._tiles = self._tile_rows(blocked, settled(self._block_pairs(blocked))).groupBy("host", "tile")
+        self._suspects = _with_stragglers_gathered(settled(self._sets_with_shared_prefix()))
+        self._texts = settled(self._texts_of_suspects()).dropDuplicates(["set_id"])
 
     def pairs(self) -> DataFrame:
         """Each link between different texts: `doc_id`, `other_id`, and the sizes `intersection` and `union`.
 
-        A text stands under the smallest id that has it, and the smaller id comes first.
+        A text stands under the smallest id that has it, and the smaller id comes first. Unlike
+        `groups`, this has to compare all members of a family of near copies with each other.
         """
         similarity = self._similarity
 
@@ -151,28 +166,45 @@ class JaccardJoin:
             ids = tile["doc_id"]
             return pa.table({"one": ids.take(host), "two": ids.take(guest), "intersection": common, "union": union})
 
-        links = self._tiles.applyInArrow(list_links, "one long, two long, intersection long, union long")
+        links = self._tiles().applyInArrow(list_links, "one long, two long, intersection long, union long")
         ends = F.least("one", "two").alias("doc_id"), F.greatest("one", "two").alias("other_id")
         return links.select(*ends, "intersection", "union")
 
+    def link_counts(self) -> DataFrame:
+        """Each `doc_id` with the number of documents it links with, `n_links`. It costs as much as `pairs`."""
+        similarity = self._similarity
+
+        def count_links(tile: pa.Table) -> pa.Table:
+            ends, links = np.stack(similarity.links_in(tile)[:2]), np.zeros(len(tile), dtype="int64")
+            np.add.at(links, ends.ravel(), tile["copies"].to_numpy()[ends[::-1].ravel()])
+            return pa.table({"set_id": tile["set_id"], "links": links})
+
+        counts = self._tiles().applyInArrow(count_links, "set_id long, links long").groupBy("set_id").sum("links")
+        own_copies = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
+        texts = self._sets.join(counts.toDF("set_id", "links"), "set_id", "left")
+        return self._by_document(texts, (F.coalesce("links", F.lit(0)) + own_copies).alias("n_links"))
+
     def groups(self) -> DataFrame:
-        """For each document: `doc_id`, `n_shingles`, `component_id`, and its number of linked documents `n_links`.
+        """For each document: `doc_id`, `n_shingles`, `component_id` and the number of documents in it, `group_size`.
 
         The component is the smallest id that links lead to, its own included; null if none has an id.
         """
-        members = self._docs.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"))
-        texts = self._grouped_texts().select("text_key", F.col("size").alias("n_shingles"), "component_id", "n_links")
+        docs = self._by_document(self._grouped_texts(), F.col("size").alias("n_shingles"), "component_id", "group_size")
         component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-        return lookup_join(members, texts, ["text_key"]).withColumn("component_id", component).drop("text_key")
+        return docs.withColumn("component_id", component)
 
     def without_near_duplicates(self) -> DataFrame:
         """The documents with all their columns, but of each group only one row: that with the smallest id."""
-        crowded = self._grouped_texts().where(F.col("n_links") > 0).select("text_key", "component_id", "leads")
+        crowded = self._grouped_texts().where(F.col("group_size") > 1).select("text_key", "component_id", "leads")
         rows = set_aside(self._docs, text_key=_text_key(), doc_id=F.col("doc_id"))
         rows = rows.join(settled(crowded), "text_key", "left")
         leaders = rows.where(F.col("leads") & F.col("doc_id").eqNullSafe(F.col("component_id")))
         leaders = top_rows(leaders, ["text_key"], [F.xxhash64(F.struct("*").cast("string"))], 1, "place")
-        return restored(rows.where(F.col("leads").isNull())).union(restored(leaders))
+        return restored(rows.where(F.col("leads").isNull())).union(restored(settled(leaders)))
+
+    def _by_document(self, texts: DataFrame, *columns: Column | str) -> DataFrame:
+        members = self._docs.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"))
+        return lookup_join(members, texts.select("text_key", *columns), ["text_key"]).drop("text_key")
 
     def _commonness(self) -> np.ndarray:
         """For each slot of the hash range, the logarithm of how often its shingles recur in the corpus.
@@ -209,7 +241,8 @@ class JaccardJoin:
                     ranked = np.sort(levels.value[shingles % _SLOTS].astype("int64") << _HASH_BITS | shingles)
                     sizes.append(len(ranked))
                     prefixes.append(ranked[: similarity.prefix_length(len(ranked))])
-                yield batch.drop_columns("text").append_column("size", sizes).append_column("prefix", pa.array(prefixes))
+                described = batch.drop_columns("text").append_column("size", sizes)
+                yield described.append_column("prefix", pa.array(prefixes))
 
         return (
             id_and_text(self._docs)
@@ -227,8 +260,6 @@ class JaccardJoin:
         """
         postings = self._sets.select("set_id", "size", F.posexplode("prefix").alias("position", "shingle"))
         lists = settled(postings.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
-        overlap = self._similarity.least_overlap(F.col("size"))
-        witnesses = F.least(overlap, 2 + F.floor(overlap / _SHINGLES_PER_WITNESS))
         return (
             postings.join(lists, "shingle")
             .groupBy("set_id", "size")
@@ -236,28 +267,73 @@ class JaccardJoin:
                 F.sort_array(F.collect_list(F.struct("position", "shingle", "holders"))).alias("shared"),
                 F.max(F.struct("holders", "shingle"))["shingle"].alias("crowd"),
             )
-            .where(F.size("shared") >= witnesses)
+            .where(F.size("shared") >= self._similarity.witnesses(F.col("size")))
         )
 
+    def _texts_of_suspects(self) -> DataFrame:
+        """Their `text`, `doc_id` and `copies`. Joining on the id as well leaves a text's other copies behind."""
+        id_key = F.xxhash64("doc_id").alias("id_key")
+        wanted = self._sets.select("set_id", "doc_id", "copies", "text_key", id_key)
+        wanted = wanted.join(self._suspects, "set_id", "left_semi")
+        docs = id_and_text(self._docs).select("text", _text_key().alias("text_key"), id_key)
+        return docs.join(wanted, ["text_key", "id_key"]).drop("text_key", "id_key")
+
     def _in_blocks(self, sets: DataFrame) -> DataFrame:
-        """Deal each crowd into blocks. A set gains its `block`, and that block's mean `members` and `weight`."""
+        """Deal each crowd into `blocks`. A set gains its `block`, and that block's mean `members` and `weight`."""
         crowds = sets.groupBy("crowd").agg(
             F.count("*").alias("members"), F.sum(F.col("size") + _SET_WEIGHT).alias("weight")
         )
         blocks = F.ceil(F.col("weight") / self._block_weight)
-        return lookup_join(sets, crowds, ["crowd"]).select(
-            "set_id",
-            "size",
-            "shared",
-            F.xxhash64("crowd", F.pmod(F.xxhash64("set_id"), blocks)).alias("block"),
-            F.ceil(F.col("members") / blocks).alias("members"),
-            F.ceil(F.col("weight") / blocks).alias("weight"),
-        )
+        shares = {name: F.ceil(F.col(name) / blocks) for name in ("members", "weight")}
+        block = F.xxhash64("crowd", F.pmod(F.xxhash64("set_id"), blocks))
+        return settled(lookup_join(sets, crowds, ["crowd"]).withColumns({"block": block, "blocks": blocks, **shares}))
+
+    def _families(self) -> DataFrame:
+        """The sets of large crowds that links within their own block lead to the crowd's pivot, their `root`.
 
-    def _scanned(self) -> Column:
-        """The shared shingles that can be the first which a set has in common with a partner."""
-        spare = F.col("size") - self._similarity.least_overlap(F.col("size"))
-        return F.filter("shared", lambda posting: posting["position"] <= spare)
+        The pivot is the set that has most in common with the others. Each block is compared once,
+        with itself and the pivot, so a family of near copies costs in proportion to its size.
+        """
+        crowded = self._in_blocks(self._suspects).where(F.col("blocks") > 1)
+        in_common = F.aggregate("shared.holders", F.lit(0.0), lambda total, holders: total + holders) / F.col("size")
+        pivots = crowded.groupBy("crowd").agg(F.max_by("set_id", F.struct(in_common, "set_id")).alias("set_id"))
+        visits = lookup_join(crowded.select("crowd", "block").distinct(), pivots, ["crowd"])
+        seats = crowded.select("set_id", "block", F.lit(True).alias("is_host"))
+        seats = seats.union(visits.select("set_id", "block", F.lit(False))).withColumn("is_guest", F.lit(True))
+        return settled(self._forest(lookup_join(seats, self._texts, ["set_id"], "inner").groupBy("block")))
+
+    def _forest(self, tiles: GroupedData) -> DataFrame:
+        similarity = self._similarity
+        return tiles.applyInArrow(lambda tile: similarity.forest_of(tile), "set_id long, root long")
+
+    def _tiles(self, families: DataFrame | None = None) -> GroupedData:
+        """The texts of each tile, which is a host block with about one block's weight of its guests.
+
+        Every link lies in exactly one tile, except for those within one of the `families`. A party
+        is a whole family or else a single block, and all blocks of two parties that meet are paired.
+        """
+        sets = self._suspects.withColumn("root", F.lit(None).cast("long"))
+        if families is not None:
+            sets = self._suspects.join(families, "set_id", "left")
+        blocked = self._in_blocks(sets.withColumn("crowd", F.xxhash64("crowd", "root")))
+        blocked = blocked.withColumn("party", F.nvl2(F.col("root"), F.col("crowd"), F.col("block")))
+
+        blocks = blocked.select("party", "block", "weight").distinct()
+        pairs = settled(
+            self._meetings(blocked)
+            .join(blocks.drop("weight").toDF("host_party", "host"), "host_party")
+            .join(blocks.toDF("guest_party", "guest", "weight"), "guest_party")
+        )
+        hosts = pairs.groupBy("host").agg(F.ceil(F.sum("weight") / self._block_weight).alias("tiles"))
+        seats = (
+            lookup_join(pairs, hosts, ["host"])
+            .withColumn("tile", F.pmod(F.xxhash64("guest"), F.col("tiles")))
+            .select("host", "tile", F.posexplode(F.array("host", "guest")).alias("side", "block"))
+            .groupBy("host", "tile", "block")
+            .agg((F.min("side") == 0).alias("is_host"), (F.max("side") == 1).alias("is_guest"))
+        )
+        seated = blocked.select("set_id", "block").join(seats, "block")
+        return seated.join(self._texts, "set_id").groupBy("host", "tile")
 
     def _cheapest_boundary(self, blocked: DataFrame) -> int:
         """The size below which enumerating subsets makes fewer rows than scanning lists would.
@@ -265,7 +341,7 @@ class JaccardJoin:
         Costs are summed by size class, of which there are four to each doubling.
         """
         scan = F.aggregate(
-            self._scanned(), F.lit(0.0), lambda cost, posting: cost + 1 + posting["holders"] / F.col("members") ** 2
+            "shared.holders", F.lit(0.0), lambda cost, holders: cost + 1 + holders / F.col("members") ** 2
         )
         shared = F.size("shared").cast("double")
         classes = blocked.groupBy(F.floor(4 * F.log2("size"))).agg(
@@ -273,108 +349,87 @@ class JaccardJoin:
         )
         return cheapest_boundary(classes.collect(), self._similarity.shared / self._similarity.of)
 
-    def _signatures(self) -> Column:
-        """What a set is filed under, each `signature` with the `position` of its first shingle.
+    def _signatures(self, boundary: int) -> Column:
+        """What a set is filed under: each `signature`, its `position`, and how many a partner must have, `needed`.
 
         A set is on the inverted lists if it is large, if a large one can be its partner, or if a
         single common shingle can link it.
         """
+        size, similarity = F.col("size"), self._similarity
 
-        def signature(first: Column, *others: Column) -> Column:
-            key = F.xxhash64(*(posting["shingle"] for posting in (first, *others)))
-            return F.struct(key.alias("signature"), first["position"].alias("position"))
+        def signature(needed: Column, *postings: Column) -> Column:
+            key = F.xxhash64(*(posting["shingle"] for posting in postings)).alias("signature")
+            return F.struct(key, postings[-1]["position"].alias("position"), needed.cast("long").alias("needed"))
 
-        def subsets_from(first: Column, index: Column) -> Column:
-            later = F.slice("shared", index + 2, F.size("shared"))
-            return F.transform(later, lambda second: signature(first, second))
+        def subsets_up_to(second: Column, index: Column) -> Column:
+            return F.transform(F.slice("shared", 1, index), lambda first: signature(F.lit(1), first, second))
 
-        size, least_overlap = F.col("size"), self._similarity.least_overlap
-        listed = (size >= least_overlap(F.lit(self.boundary).cast("long"))) | (least_overlap(size) < 2)
-        singles = F.when(listed, F.transform(self._scanned(), lambda posting: signature(posting)))
-        subsets = F.when(size < self.boundary, F.flatten(F.transform(self._scanned(), subsets_from)))
+        listed = (size >= similarity.least_overlap(F.lit(boundary).cast("long"))) | (similarity.least_overlap(size) < 2)
+        singles = F.when(listed, F.transform("shared", lambda posting: signature(similarity.witnesses(size), posting)))
+        subsets = F.when(size < boundary, F.flatten(F.transform("shared", subsets_up_to)))
         return F.flatten(F.array_compact(F.array(singles, subsets)))
 
-    def _block_pairs(self, blocked: DataFrame) -> DataFrame:
-        """The blocks that have a signature in common between sets of fitting sizes: `host`, `guest` and its `weight`.
+    def _meetings(self, blocked: DataFrame) -> DataFrame:
+        """The parties that have enough signatures in common, between sets of fitting sizes.
 
-        The heavier block is the host. A block is its own guest if two of its sets meet.
+        The one with the heavier blocks is the `host_party`. A single block can be its own `guest_party`.
         """
+        boundary = self._cheapest_boundary(blocked) if self._boundary is None else self._boundary
         reach = self._similarity.largest_partner(F.col("size"), F.col("position"))
         filed = settled(
-            blocked.select("block", "weight", "size", F.inline(self._signatures()))
-            .groupBy("signature", F.struct("weight", "block").alias("rank"))
-            .agg(F.min("size").alias("smallest"), F.max(reach).alias("reach"), F.count("*").alias("sets"))
-        )
-        in_order = (F.col("host.rank") > F.col("guest.rank")) | (
-            (F.col("host.rank") == F.col("guest.rank")) & (F.col("host.sets") > 1)
+            blocked.select("party", "root", "weight", "size", F.inline(self._signatures(boundary)))
+            .groupBy("signature", "party", "weight")
+            .agg(
+                F.min("size").alias("smallest"),
+                F.max(reach).alias("reach"),
+                F.min("needed").alias("needed"),
+                (F.count_if(F.col("root").isNull()) > 1).alias("meets_itself"),
+            )
         )
+        host, guest = (F.struct(f"{side}.weight", f"{side}.party") for side in ("host", "guest"))
         fitting = (F.col("host.smallest") <= F.col("guest.reach")) & (F.col("guest.smallest") <= F.col("host.reach"))
         return (
             filed.alias("host")
             .join(filed.alias("guest"), "signature")
-            .where(in_order & fitting)
-            .select(F.col("host.rank.block").alias("host"), F.col("guest.rank.block").alias("guest"), "guest.rank.weight")
-            .distinct()
+            .where(fitting & ((host > guest) | ((host == guest) & F.col("host.meets_itself"))))
+            .groupBy(F.col("host.party").alias("host_party"), F.col("guest.party").alias("guest_party"))
+            .agg((F.count("*") >= F.min(F.greatest("host.needed", "guest.needed"))).alias("enough"))
+            .where("enough")
         )
 
-    def _tile_rows(self, blocked: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The texts of each tile, which is a host block with about one block's weight of its guests."""
-        hosts = pairs.groupBy("host").agg(F.ceil(F.sum("weight") / self._block_weight).alias("tiles"))
-        seated = lookup_join(pairs, hosts, ["host"]).withColumn("tile", F.pmod(F.xxhash64("guest"), F.col("tiles")))
-        seats = settled(
-            seated.select("host", "tile", F.posexplode(F.array("host", "guest")).alias("side", "block"))
-            .groupBy("host", "tile", "block")
-            .agg((F.min("side") == 0).alias("is_host"), (F.max("side") == 1).alias("is_guest"))
-        )
-        wanted = settled(
-            blocked.select("set_id", "block")
-            .join(seats, "block", "left_semi")
-            .join(self._sets.select("set_id", "text_key", "doc_id", "copies"), "set_id")
-            .withColumn("id_key", F.xxhash64("doc_id"))
-        )
-        docs = id_and_text(self._docs).select("text", _text_key().alias("text_key"), F.xxhash64("doc_id").alias("id_key"))
-        texts = settled(docs.join(wanted, ["text_key", "id_key"]).drop("text_key", "id_key"))
-        return texts.dropDuplicates(["set_id"]).join(seats, "block")
-
     def _grouped_texts(self) -> DataFrame:
-        """Each distinct text with its `component_id`, its `n_links`, and whether it `leads` its group.
+        """Each distinct text with its `component_id`, its `group_size`, and whether it `leads` the group.
 
-        A tile reports a spanning forest and link counts, so its output grows with its sets, not its pairs.
+        A tile reports only a spanning forest, so its output grows with its sets and not with its pairs.
         """
-        similarity = self._similarity
-
-        def span_links(tile: pa.Table) -> pa.Table:
-            ends = np.stack(similarity.links_in(tile)[:2])
-            links = np.zeros(len(tile), dtype="int64")
-            np.add.at(links, ends.ravel(), tile["copies"].to_numpy()[ends[::-1].ravel()])
-            root = np.arange(len(tile))
-            while ((roots := root[ends])[0] != roots[1]).any():
-                np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-            ids = tile["set_id"]
-            return pa.table({"set_id": ids, "root": ids.take(root), "links": links}).filter(links > 0)
-
-        forest = settled(self._tiles.applyInArrow(span_links, "set_id long, root long, links long"))
-        components = connected_components(forest.select("set_id", "root")).toDF("set_id", "component")
-        own_copies = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
+        families = self._families()
+        components = connected_components(families.union(self._forest(self._tiles(families))))
+        rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key").alias("rank")
+        texts = self._sets.join(components.toDF("set_id", "component"), "set_id", "left")
         texts = settled(
-            self._sets.join(components, "set_id", "left")
-            .join(forest.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
-            .select(
-                "text_key",
-                "size",
-                F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key").alias("rank"),
-                F.coalesce("component", "set_id").alias("component"),
-                (F.coalesce("links", F.lit(0)) + own_copies).alias("n_links"),
-            )
+            texts.select("text_key", "size", "copies", rank, F.coalesce("component", "set_id").alias("component"))
         )
-        leaders = texts.groupBy("component").agg(F.min("rank").alias("leader"))
-        return lookup_join(texts, leaders, ["component"]).withColumns(
+        groups = texts.groupBy("component").agg(
+            F.min("rank").alias("leader"),
+            F.sum(F.when(F.col("size") > 0, F.col("copies")).otherwise(1)).alias("group_size"),
+        )
+        return lookup_join(texts, groups, ["component"]).withColumns(
             {"component_id": F.col("leader.doc_id"), "leads": F.col("leader.text_key") == F.col("text_key")}
         )
 
 
+def _with_stragglers_gathered(sets: DataFrame) -> DataFrame:
+    """Move each crowd to the one that most holders of its shingle belong to.
+
+    A near copy whose edit happened to hit its family's shingle thus rejoins the family.
+    """
+    postings = sets.select("crowd", F.inline("shared")).where(F.col("holders") >= _CROWDED_LIST)
+    votes = postings.groupBy("shingle", "crowd").count()
+    majorities = votes.groupBy("shingle").agg(F.max(F.struct("count", "crowd"))["crowd"]).toDF("crowd", "majority")
+    moved = lookup_join(sets, majorities, ["crowd"]).withColumn("crowd", F.coalesce("majority", "crowd"))
+    return settled(moved.drop("majority"))
+
+
 def cheapest_boundary(classes: list[Row], threshold: float) -> int:
     """The boundary of least total cost, from each size class's largest `size` and its `subsets` and `scan` costs.
 

@@ -32,7 +32,7 @@ def links_by_hand(rows, width: int, threshold: float) -> dict[tuple[int, int], t
 
 
 def groups_by_hand(rows, width: int, threshold: float) -> list[tuple]:
-    """For each row: its id, set size, component id, number of links, and the first row of its group."""
+    """For each row: its id, set size, component id, group size, number of links, and the first row of its group."""
     partners = defaultdict(set)
     for one, two in links_by_hand(rows, width, threshold):
         partners[one].add(two)
@@ -42,7 +42,7 @@ def groups_by_hand(rows, width: int, threshold: float) -> list[tuple]:
         while edge := set().union(*(partners[member] for member in edge)) - group:
             group |= edge
         least = min((rows[member][0] for member in group if rows[member][0] is not None), default=None)
-        result.append((doc_id, len(shingles(text, width)), least, len(partners[index]), min(group)))
+        result.append((doc_id, len(shingles(text, width)), least, len(group), len(partners[index]), min(group)))
     return result
 
 
@@ -61,7 +61,15 @@ def families() -> list[tuple]:
     texts = [*map(" ".join, texts), *AWKWARD_TEXTS, *AWKWARD_TEXTS, "ÄB CD", "äb cd", "Äb\tcd"]
     prose.shuffle(texts)
     rows = list(enumerate(texts))
-    return [*rows, rows[0], rows[0], (1, rows[2][1]), (None, rows[3][1]), (None, "nobody has this"), (None, "nobody has this")]
+    return [
+        *rows,
+        rows[0],
+        rows[0],
+        (1, rows[2][1]),
+        (None, rows[3][1]),
+        (None, "nobody has this"),
+        (None, "nobody has this"),
+    ]
 
 
 FAMILIES = families()
@@ -79,10 +87,25 @@ def joins(unbroadcast):
 
 
 @pytest.mark.parametrize("settings", SETTINGS, ids=str)
-def test_groups_and_link_counts_equal_brute_force_for_any_boundary_and_block_size(joins, settings):
+def test_groups_equal_brute_force_for_any_boundary_and_block_size(joins, settings):
     assert bag(joins[settings].result()[1]) == bag(row[:4] for row in groups_by_hand(FAMILIES, *settings[:2]))
 
 
+@pytest.mark.parametrize("settings", [SETTINGS[0], SETTINGS[3]], ids=str)
+def test_link_counts_equal_brute_force(joins, settings):
+    expected = [(row[0], row[4]) for row in groups_by_hand(FAMILIES, *settings[:2])]
+    assert bag(joins[settings].result()[0].link_counts()) == bag(expected)
+
+
+def test_the_members_of_a_large_family_are_not_all_compared_with_each_other(spark):
+    prose = Prose()
+    base = prose.words(300)
+    rows = [(n, " ".join(prose.edited(base, 2))) for n in range(3000)]
+    join = JaccardJoin(made(spark, "documents", rows), block_weight=20_000)
+    seated = join._tiles(join._families()).count().collect()
+    assert sum(tile["count"] for tile in seated) < 3 * len(rows)
+
+
 def test_pairs_list_every_link_between_different_texts_once(joins):
     least_id = {}
     for doc_id, text in FAMILIES:
@@ -96,7 +119,7 @@ def test_pairs_list_every_link_between_different_texts_once(joins):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, joins):
     kept = joins[SETTINGS[0]].result()[0].without_near_duplicates()
-    leaders = {group: least for _, _, least, _, group in groups_by_hand(FAMILIES, *SETTINGS[0][:2])}
+    leaders = {group: least for _, _, least, *_, group in groups_by_hand(FAMILIES, *SETTINGS[0][:2])}
     assert Counter(row.doc_id for row in kept.collect()) == Counter(leaders.values())
     assert kept.columns == made(spark, "documents", []).columns
 
