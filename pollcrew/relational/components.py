@@ -17,10 +17,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     chain takes only logarithmically many.
     """
     links = stored(links.toDF("node", "other").where(F.col("node") != F.col("other")))
-    passes = []
+    # The graph only shrinks, so no later table needs more files than the first.
+    passes, parts = [], max(len(links.inputFiles()), 1)
     while not passes or not links.isEmpty():
-        passes.append(stored(_merge_targets(links, seed=len(passes))))
-        links = stored(_contract(links, passes[-1]))
+        passes.append(stored(_merge_targets(links, seed=len(passes)).coalesce(parts)))
+        links = stored(_contract(links, passes[-1]).coalesce(parts))
 
     labels = passes.pop()
     for earlier in reversed(passes):
