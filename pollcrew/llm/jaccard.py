@@ -43,6 +43,7 @@ _SLOTS = 1 << 22
 _SHINGLES_PER_WITNESS = 40
 # An inverted list of fewer sets is too short to look for stragglers on.
 _CROWDED_LIST = 32
+_SUSPECTS_PER_PART = 2000
 _TILE_COLUMNS = 2048
 
 
@@ -150,7 +151,9 @@ class JaccardJoin:
         self._docs, self._boundary, self._block_weight = docs, boundary, block_weight
         self._similarity = _Similarity(width, *Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
         self._sets = settled(self._distinct_sets())
-        self._suspects = _with_stragglers_gathered(settled(self._sets_with_shared_prefix()))
+        suspects = settled(self._sets_with_shared_prefix())
+        self._parts = max(docs.sparkSession.sparkContext.defaultParallelism, suspects.count() // _SUSPECTS_PER_PART)
+        self._suspects = self._settled(_with_stragglers_gathered(suspects))
         self._texts = settled(self._texts_of_suspects()).dropDuplicates(["set_id"])
 
     def pairs(self) -> DataFrame:
@@ -202,6 +205,10 @@ class JaccardJoin:
         leaders = top_rows(leaders, ["text_key"], [F.xxhash64(F.struct("*").cast("string"))], 1, "place")
         return restored(rows.where(F.col("leads").isNull())).union(restored(settled(leaders)))
 
+    def _settled(self, frame: DataFrame) -> DataFrame:
+        """Store a table about the suspects in as many files as they call for, not as the whole corpus does."""
+        return settled(frame.coalesce(self._parts))
+
     def _by_document(self, texts: DataFrame, *columns: Column | str) -> DataFrame:
         members = self._docs.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"))
         return lookup_join(members, texts.select("text_key", *columns), ["text_key"]).drop("text_key")
@@ -286,7 +293,8 @@ class JaccardJoin:
         blocks = F.ceil(F.col("weight") / self._block_weight)
         shares = {name: F.ceil(F.col(name) / blocks) for name in ("members", "weight")}
         block = F.xxhash64("crowd", F.pmod(F.xxhash64("set_id"), blocks))
-        return settled(lookup_join(sets, crowds, ["crowd"]).withColumns({"block": block, "blocks": blocks, **shares}))
+        blocked = lookup_join(sets, crowds, ["crowd"]).withColumns({"block": block, "blocks": blocks, **shares})
+        return self._settled(blocked)
 
     def _families(self) -> DataFrame:
         """The sets of large crowds that links within their own block lead to the crowd's pivot, their `root`.
@@ -300,7 +308,7 @@ class JaccardJoin:
         visits = lookup_join(crowded.select("crowd", "block").distinct(), pivots, ["crowd"])
         seats = crowded.select("set_id", "block", F.lit(True).alias("is_host"))
         seats = seats.union(visits.select("set_id", "block", F.lit(False))).withColumn("is_guest", F.lit(True))
-        return settled(self._forest(lookup_join(seats, self._texts, ["set_id"], "inner").groupBy("block")))
+        return self._settled(self._forest(lookup_join(seats, self._texts, ["set_id"], "inner").groupBy("block")))
 
     def _forest(self, tiles: GroupedData) -> DataFrame:
         similarity = self._similarity
@@ -319,7 +327,7 @@ class JaccardJoin:
         blocked = blocked.withColumn("party", F.nvl2(F.col("root"), F.col("crowd"), F.col("block")))
 
         blocks = blocked.select("party", "block", "weight").distinct()
-        pairs = settled(
+        pairs = self._settled(
             self._meetings(blocked)
             .join(blocks.drop("weight").toDF("host_party", "host"), "host_party")
             .join(blocks.toDF("guest_party", "guest", "weight"), "guest_party")
@@ -376,7 +384,7 @@ class JaccardJoin:
         """
         boundary = self._cheapest_boundary(blocked) if self._boundary is None else self._boundary
         reach = self._similarity.largest_partner(F.col("size"), F.col("position"))
-        filed = settled(
+        filed = self._settled(
             blocked.select("party", "root", "weight", "size", F.inline(self._signatures(boundary)))
             .groupBy("signature", "party", "weight")
             .agg(
@@ -403,7 +411,7 @@ class JaccardJoin:
         A tile reports only a spanning forest, so its output grows with its sets and not with its pairs.
         """
         families = self._families()
-        components = connected_components(families.union(self._forest(self._tiles(families))))
+        components = connected_components(families.union(self._forest(self._tiles(families)).coalesce(self._parts)))
         rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key").alias("rank")
         texts = self._sets.join(components.toDF("set_id", "component"), "set_id", "left")
         texts = settled(
@@ -427,7 +435,7 @@ def _with_stragglers_gathered(sets: DataFrame) -> DataFrame:
     votes = postings.groupBy("shingle", "crowd").count()
     majorities = votes.groupBy("shingle").agg(F.max(F.struct("count", "crowd"))["crowd"]).toDF("crowd", "majority")
     moved = lookup_join(sets, majorities, ["crowd"]).withColumn("crowd", F.coalesce("majority", "crowd"))
-    return settled(moved.drop("majority"))
+    return moved.drop("majority")
 
 
 def cheapest_boundary(classes: list[Row], threshold: float) -> int:
