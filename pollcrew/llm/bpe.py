@@ -7,8 +7,10 @@ value per document, four little-endian bytes each.
 
 import json
 import os
+import re
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pollcrew.errors import ConfigurationError
 from pollcrew.llm.batches import cut_bytes, offsets_of, raw_bytes, slices
@@ -49,14 +52,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Codec:
     """A tokenizer applied to Arrow arrays, without added special tokens, truncation or padding.
 
-    Where no token can reach across the space behind a word, each distinct word is encoded only once.
+    Where no token can reach across the end of a word, each distinct word is encoded only once.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _stops_at_spaces(json.loads(definition))
+        steps = json.loads(definition)
+        self._by_word = _stops_at_word_ends(steps)
+        self._token_bytes = _token_bytes(steps) if self._by_word else None
         self._words = pa.array([], pa.binary())
         self._word_ids = pa.array([], pa.binary())
 
@@ -71,7 +76,7 @@ class Codec:
         cuts = np.zeros(len(data) + 1, dtype=bool)
         cuts[offsets] = True
         if self._by_word:
-            cuts[_spaces_behind_words(data)] = True
+            cuts[_word_ends(data)] = True
         cuts = np.flatnonzero(cuts)
         words = cut_bytes(data, cuts).dictionary_encode()
         ids, word_offsets = raw_bytes(self._encode_distinct(words.dictionary).take(words.indices))
@@ -101,9 +106,9 @@ class Codec:
         recalled = found_at.drop_null().to_numpy()
         is_new = np.ones(len(words), dtype=bool)
         is_new[recalled] = False
-        new = words.filter(is_new)
+        new, encode = words.filter(is_new), self._encode_apart if self._token_bytes is None else self._encode_together
         encoded = [self._word_ids.filter(found_at.is_valid())]
-        encoded += (self._encode_new(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL))
+        encoded += (encode(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL))
         order = np.empty(len(words), dtype="int64")
         order[np.concatenate([recalled, np.flatnonzero(is_new)])] = np.arange(len(words))
         ids = pa.concat_arrays(encoded).take(order)
@@ -115,22 +120,33 @@ class Codec:
         )
         return ids
 
-    def _encode_new(self, words: pa.Array) -> pa.Array:
-        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """Encode words as running text, which is twice as fast, and part the ids by the bytes that they stand for."""
+        data, offsets = raw_bytes(words)
+        texts = cut_bytes(data, np.setdiff1d(offsets, _word_ends(data), assume_unique=True)).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        return cut_bytes(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _encode_apart(self, words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, dtype="int64"), minlength=len(words))
         return cut_bytes(np.array(encoding.ids, dtype=ID_TYPE), offsets_of(counts))
 
 
-def _spaces_behind_words(data: np.ndarray) -> np.ndarray:
-    """The offsets of the blanks and line feeds that follow a character which is surely no white space."""
-    at = np.flatnonzero((data[3:] == ord(" ")) | (data[3:] == ord("\n"))) + 3
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """The offsets of full stops and commas behind a-z, and of blanks and line feeds behind what is no white space."""
+    here, before = data[3:], data[2:-1]
     # All white space beyond ASCII starts with the byte C2, E1, E2 or E3.
-    return at[(data[at - 1] > ord(" ")) & (data[at - 2] != 0xC2) & (data[at - 3] - np.uint8(0xE1) > 2)]
+    is_visible = (before > ord(" ")) & (data[1:-2] != 0xC2) & (data[:-3] - np.uint8(0xE1) > 2)
+    spaces = ((here == ord(" ")) | (here == ord("\n"))) & is_visible
+    stops = ((here == ord(".")) | (here == ord(","))) & (before - np.uint8(ord("a")) < 26)
+    return np.flatnonzero(spaces | stops) + 3
 
 
-def _stops_at_spaces(definition: dict) -> bool:
-    """Whether every step of the tokenizer is one that is known not to look across `_spaces_behind_words`."""
+def _stops_at_word_ends(definition: dict) -> bool:
+    """Whether every step of the tokenizer is one that is known not to look across `_word_ends`."""
 
     def steps(stage: str, parts: str) -> list[dict]:
         step = definition.get(stage)
@@ -138,14 +154,16 @@ def _stops_at_spaces(definition: dict) -> bool:
 
     def splits(step: dict) -> bool:
         words = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-        return step == words or (step["type"] == "ByteLevel" and step.get("use_regex", True) and not step["add_prefix_space"])
+        return step == words or (
+            step["type"] == "ByteLevel" and step.get("use_regex", True) and not step["add_prefix_space"]
+        )
 
     def is_local(step: dict) -> bool:
         one_space = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
         return step == one_space or step["type"] in ("NFC", "NFD", "Lowercase")
 
     def is_plain(token: dict) -> bool:
-        return not token["rstrip"] and token["content"].split() == [token["content"]]
+        return not token["rstrip"] and not re.search(r"[\s.,]", token["content"])
 
     splitters = steps("pre_tokenizer", "pretokenizers")
     return (
@@ -157,6 +175,20 @@ def _stops_at_spaces(definition: dict) -> bool:
     )
 
 
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes of text each id stands for; None unless the tokenizer keeps every byte as it is."""
+    model, added = definition["model"], definition.get("added_tokens", [])
+    marks_words = model["type"] != "BPE" or model.get("end_of_word_suffix") or model.get("continuing_subword_prefix")
+    changes_text = definition.get("normalizer") or any(token["lstrip"] for token in added)
+    if marks_words or changes_text or definition["pre_tokenizer"]["type"] != "ByteLevel":
+        return None
+    if not model["vocab"].keys() >= set(ByteLevel.alphabet()):
+        return None
+    lengths = {token_id: len(token) for token, token_id in model["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([lengths.get(token_id, 0) for token_id in range(max(lengths) + 1)])
+
+
 def shared_codec(spark: SparkSession, tokenizer_path: str) -> Callable[[], Codec]:
     """A function that gives a task its `Codec`. The file is broadcast, and each worker builds the codec once."""
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
@@ -227,7 +259,9 @@ def encode_documents(
     schema = "doc_id long, ids binary" + ", decoded string" * with_decoded
 
     def result(doc_ids: pa.Array, ids: pa.Array) -> pa.RecordBatch:
-        return pa.record_batch({"doc_id": doc_ids, "ids": ids} | ({"decoded": codec().decode(ids)} if with_decoded else {}))
+        return pa.record_batch(
+            {"doc_id": doc_ids, "ids": ids} | ({"decoded": codec().decode(ids)} if with_decoded else {})
+        )
 
     def encode_whole(batches):
         for batch in slices(batches, size=_SLICE_BYTES):
@@ -245,7 +279,9 @@ def encode_documents(
     def join_pieces(batches):
         for row in (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch))):
             pieces = [(piece["text"], np.frombuffer(piece["ids"], ID_TYPE)) for piece in row["pieces"]]
-            joined = result(pa.array([row["doc_id"]], pa.int64()), pa.array([concatenate(codec(), pieces)[1].tobytes()]))
+            joined = result(
+                pa.array([row["doc_id"]], pa.int64()), pa.array([concatenate(codec(), pieces)[1].tobytes()])
+            )
             for _ in range(row["copies"]):
                 yield joined
 
@@ -253,7 +289,7 @@ def encode_documents(
     is_long = F.length("text") > piece_chars
     pieces = (
         docs.where(is_long)
-        .select("doc_id", F.md5("text").alias("version"), F.make_valid_utf8("text").alias("text"))
+        .select("doc_id", F.md5("text").alias("version"), "text")
         .mapInArrow(halve, "doc_id long, version string, pieces array<string>")
         .select("doc_id", "version", F.posexplode("pieces").alias("place", "text"))
         .groupBy("doc_id", "version", "place", "text")
