@@ -23,8 +23,9 @@ from pollcrew.llm.frames import settled
 from pollcrew.relational.grouping import top_rows
 from pollcrew.relational.lookup import spread
 
-# The most vectors that the tree is fitted on, and the most queries that its recall is measured with.
+# The most vectors, and components in all, that the tree is fitted on, and the most queries that measure its recall.
 SAMPLE_ROWS = 50_000
+SAMPLE_COMPONENTS = 4_000_000
 CALIBRATION_QUERIES = 400
 TARGET_RECALL = 0.95
 
@@ -173,7 +174,8 @@ class NeighbourIndex:
         vectors = settled(_usable(vectors))
         dimensions = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
         vectors = vectors.withColumn("vector", _sized(dimensions))
-        chosen = vectors.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(sample_rows)
+        chosen = vectors.select("vec_id").orderBy(F.xxhash64("vec_id"))
+        chosen = chosen.limit(min(sample_rows, SAMPLE_COMPONENTS // dimensions))
         sample = vectors.join(F.broadcast(chosen), "vec_id").toArrow().sort_by("vec_id")
         self.tree = tree = KMeansTree(_matrix(sample["vector"], dimensions), branching, leaf_rows)
 
@@ -277,5 +279,6 @@ class NeighbourIndex:
             stop = pa.struct({"shard": pa.int64(), "leaves": pa.list_(pa.int64())})
             return pa.array(map(itinerary, _matrix(batch, tree.dimensions)), pa.list_(stop))
 
+        # An inner explode would have Spark test for empty lists first, by planning every query twice.
         planned = spread(self._queries(queries), "vec_id").withColumn("stops", itineraries("vector"))
-        return planned.select("vec_id", "vector", F.inline("stops"))
+        return planned.select("vec_id", "vector", F.inline_outer("stops"))
