@@ -19,12 +19,16 @@ LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype="uint64
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The rows again, in batches that hold about `size` bytes of `column`. No row is cut."""
+    """The rows again, in batches that hold about `size` bytes of `column`. No row is cut.
+
+    At the end Arrow's spare memory goes back to the system, since the worker may sit idle for long.
+    """
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype("int64")
         starts = np.flatnonzero(np.diff((lengths.cumsum() - lengths) // size, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -121,7 +121,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     text = F.col(aside("text"))
     rows = set_aside(docs, **_document_key()).join(settled(cuts), ["order", "version"], "left")
-    rows = rows.withColumn("kept", F.coalesce(without(F.when(F.col("cuts").isNotNull(), text), "cuts"), text))
+    # Otherwise a later filter on the result would run the function again, in a second Python worker per task.
+    cut_text = without.asNondeterministic()(F.when(F.col("cuts").isNotNull(), text), "cuts")
+    rows = rows.withColumn("kept", F.coalesce(cut_text, text))
     removed = F.coalesce(F.length(text) - F.length("kept"), F.lit(0)).cast("long")
     return restored(rows, text=F.col("kept"), removed_chars=removed)
 
