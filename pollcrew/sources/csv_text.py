@@ -4,7 +4,7 @@ Spark's CSV reader takes one header for a whole folder, cannot number records an
 quoted line breaks to a single task. Exports need all three done differently.
 
 Every file is read in blocks, and a block owns the records that start on its lines. A block cannot
-know whether it starts inside a quoted cell, so all but a file's last are first surveyed for both
+know whether it starts inside a quoted cell, so all but a file's last are first scanned for both
 cases. One summary row per block then settles which is true.
 """
 
@@ -83,7 +83,7 @@ def _following(blocks: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("path").orderBy("end")
     started_inside = F.lag("inside", default=False).over(so_far)
     return (
-        read_each(blocks, _survey, kept | found)
+        read_each(blocks, _summarize, kept | found)
         .where(F.col("problem").isNull())
         .withColumn("flipped", F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1)
         .withColumn("settled", F.last(F.when(from_outside == from_inside, from_outside != flipped), True).over(so_far))
@@ -95,7 +95,7 @@ def _following(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _survey(file: BinaryIO, block: dict) -> Iterator[dict]:
+def _summarize(file: BinaryIO, block: dict) -> Iterator[dict]:
     lines, summary = _lines(file, block["start"], block["end"]), {}
     for case, inside in (("outside", False), ("inside", True)):
         records = _RECORD.findall(b'"' * inside + lines)
