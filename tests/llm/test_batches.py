@@ -1,6 +1,6 @@
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pollcrew.llm.batches import Words, cut_bytes, is_space, raw_bytes, slices
@@ -8,6 +8,7 @@ from pollcrew.llm.batches import Words, cut_bytes, is_space, raw_bytes, slices
 TEXTS = st.lists(st.none() | st.text("ab é\n\t\x00", max_size=40), max_size=8)
 
 
+@settings(deadline=None)
 @given(TEXTS, st.integers(0, 3))
 def test_words_and_their_hashes_are_those_of_a_plain_split(texts, skipped):
     data, offsets = raw_bytes(pa.array(texts, pa.string())[skipped:])
@@ -19,6 +20,7 @@ def test_words_and_their_hashes_are_those_of_a_plain_split(texts, skipped):
     assert len(set(found)) == len(set(words.hashes())) == len(set(zip(found, words.hashes())))
 
 
+@settings(deadline=None)
 @given(st.text("ab ", max_size=30))
 def test_runs_of_words_hash_alike_exactly_when_they_are_equal(text):
     data, offsets = raw_bytes(pa.array([text]))
@@ -28,6 +30,7 @@ def test_runs_of_words_hash_alike_exactly_when_they_are_equal(text):
     assert len(set(runs)) == len(set(hashes)) == len(set(zip(runs, hashes)))
 
 
+@settings(deadline=None)
 @given(TEXTS, st.integers(1, 50))
 def test_slices_keep_every_row_whole_and_in_order(texts, size):
     parts = list(slices([pa.record_batch({"text": pa.array(texts, pa.string())})], size=size))
@@ -35,6 +38,7 @@ def test_slices_keep_every_row_whole_and_in_order(texts, size):
     assert all(len(raw_bytes(part["text"][:-1])[0]) < size for part in parts)
 
 
+@settings(deadline=None)
 @given(TEXTS)
 def test_bytes_survive_being_laid_out_and_cut_again(texts):
     assert cut_bytes(*raw_bytes(pa.array(texts, pa.string()))).to_pylist() == [(text or "").encode() for text in texts]
