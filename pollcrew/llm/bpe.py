@@ -23,7 +23,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from pollcrew.errors import ConfigurationError
 from pollcrew.llm.batches import cut_bytes, offsets_of, raw_bytes, slices
-from pollcrew.llm.frames import id_and_text
+from pollcrew.llm.frames import id_and_text, limit_batches
 from pollcrew.relational.lookup import spread
 
 ID_TYPE = np.dtype("<u4")
@@ -254,6 +254,7 @@ def encode_documents(
     """
     if piece_chars < 1:
         raise ConfigurationError("a piece has at least one character")
+    limit_batches(docs.sparkSession)
     codec = shared_codec(docs.sparkSession, tokenizer_path)
     schema = "doc_id long, ids binary" + ", decoded string" * with_decoded
 

@@ -6,9 +6,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollcrew.llm.batches import SLICE_BYTES
 from pollcrew.session import stored
 from pollcrew.sources import storage
 
+BATCH_BYTES = 4 * SLICE_BYTES
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ASIDE = "own_"
 
@@ -27,6 +31,16 @@ def settled(frame: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand Python about `BATCH_BYTES` at a time, unless it has a limit of its own. No row is cut.
+
+    A task holds several copies of a batch outside the heap. With long texts and Spark's default of
+    64 MB, that is more than the overhead memory of a small executor.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, with a null text as an empty one and broken UTF-8 mended."""
     return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))

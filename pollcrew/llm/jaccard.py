@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pollcrew.errors import ConfigurationError
 from pollcrew.llm.batches import Words, is_space, raw_bytes, slices
-from pollcrew.llm.frames import id_and_text, restored, set_aside, settled
+from pollcrew.llm.frames import id_and_text, limit_batches, restored, set_aside, settled
 from pollcrew.relational.components import connected_components
 from pollcrew.relational.grouping import top_rows
 from pollcrew.relational.lookup import lookup_join
@@ -148,6 +148,7 @@ class JaccardJoin:
     ):
         if width < 1 or not 0 < threshold <= 1:
             raise ConfigurationError("a shingle has at least one word, and the threshold lies above 0 and up to 1")
+        limit_batches(docs.sparkSession)
         self._docs, self._boundary, self._block_weight = docs, boundary, block_weight
         self._similarity = _Similarity(width, *Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
         self._sets = settled(self._distinct_sets())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pollcrew.errors import ConfigurationError
 from pollcrew.llm.batches import Words, is_space, offsets_of, raw_bytes, slices
-from pollcrew.llm.frames import aside, restored, set_aside, settled
+from pollcrew.llm.frames import aside, limit_batches, restored, set_aside, settled
 from pollcrew.relational.lookup import lookup_join
 
 # What ends a sentence, what may follow it there, and what ends one in scripts without spaces.
@@ -90,6 +90,7 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
             row = spans.pop("row")
             yield pa.record_batch({name: batch[name].take(row) for name in ("order", "version")} | spans)
 
+    limit_batches(docs.sparkSession)
     keyed = docs.select("text", *(column.alias(name) for name, column in _document_key().items()))
     spans = settled(keyed.mapInArrow(find_spans, "order long, version long, hash long, start int, end int"))
     recurring = settled(spans.groupBy("hash").count().where(F.col("count") > 1).select("hash"))

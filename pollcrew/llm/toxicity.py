@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollcrew.llm.batches import LOW_BYTES, Words, mixed, raw_bytes, slices
-from pollcrew.llm.frames import id_and_text, settled
+from pollcrew.llm.frames import id_and_text, limit_batches, settled
 from pollcrew.relational.grouping import top_rows
 
 THRESHOLD = 0.7
@@ -224,6 +224,7 @@ def fit_toxicity(
     Without examples every text scores 0.5. The model's size is bounded by `max_entries`, so it
     can be broadcast.
     """
+    limit_batches(docs.sparkSession)
     chosen = (
         labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
         .dropna()
