@@ -12,6 +12,7 @@ from pollcrew.llm.mixing import mix_sources
 from pollcrew.llm.queries import WORD_TOKENIZER, documents
 from pollcrew.llm.repeated_spans import remove_repeated_spans
 from pollcrew.llm.toxicity import fit_toxicity
+from pollcrew.session import lasting_results, short_lived_results
 from pollcrew.sources.tables import Tables
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -50,8 +51,14 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
-    """Apply named stages to the folder's documents. Each result is written as Parquet and read again by the next."""
+    """Apply named stages to the folder's documents. Each result is written as Parquet and read again by the next.
+
+    A stage's working tables are removed once its result is written, so they don't add up over the stages.
+    """
     docs = documents(spark, data_dir)
     for _, stage in stages:
-        docs = settled(stage(spark, docs, data_dir))
+        with short_lived_results(spark):
+            result = stage(spark, docs, data_dir)
+            with lasting_results():
+                docs = settled(result)
     return docs

@@ -5,7 +5,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from pollcrew.llm.frames import settled
 from pollcrew.llm.stages import DOCUMENT_COLUMNS, run_stages
+from pollcrew.sources import storage
 from tests.llm.corpus import AWKWARD_TEXTS, Prose, write_corpus
 
 OWN_WORDS = Prose(1).text(9)
@@ -49,9 +51,8 @@ def test_toxic_documents_go_whether_labelled_or_not(inputs_by_stage):
 
 
 def test_exact_copies_near_copies_and_repeated_rows_go(inputs_by_stage):
-    assert ids(
-        inputs_by_stage["ngram_jaccard_join"]
-    ) - ids(inputs_by_stage["substring_dedup"]) == Counter([3, 400, 401])
+    gone = ids(inputs_by_stage["ngram_jaccard_join"]) - ids(inputs_by_stage["substring_dedup"])
+    assert gone == Counter([3, 400, 401])
 
 
 def test_repeated_passages_are_cut_and_clean_documents_stay_as_they_are(inputs_by_stage):
@@ -66,5 +67,20 @@ def test_every_copy_of_the_mix_is_encoded(inputs_by_stage):
     assert ids(inputs_by_stage["end"]) == ids(mixed)
 
 
+def test_a_stage_leaves_its_result_but_no_working_tables(spark, tmp_path):
+    working_files = []
+
+    def stage(spark, docs, data_dir):
+        working = settled(docs)
+        working_files.extend(working.inputFiles())
+        return working
+
+    folder = write_corpus(tmp_path, documents=[(1, "Some text.")])
+    result = run_stages(spark, folder, [("first", stage), ("second", stage)])
+    assert [row.text for row in result.collect()] == ["Some text."]
+    assert working_files and not any(storage.exists(spark, path) for path in working_files)
+    assert (tmp_path / "documents.parquet").exists()
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents=[], labels=[])).collect() == []
