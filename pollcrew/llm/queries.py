@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pollcrew.llm import bpe, token_files, toxicity, warc
 from pollcrew.llm.jaccard import JaccardJoin
+from pollcrew.llm.minhash import near_duplicate_groups
 from pollcrew.llm.mixing import mix_sources
 from pollcrew.llm.neighbours import NeighbourIndex
 from pollcrew.llm.repeated_spans import remove_repeated_spans
@@ -37,6 +38,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(documents(spark, data_dir), width=4, threshold=0.85).groups()
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and whether it is the one to keep, where two link if they share 80% of their word pairs."""
+    return near_duplicate_groups(documents(spark, data_dir), width=2, threshold=0.8)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors for each one whose id is divisible by 20, with the recall measured beforehand."""
     vectors = Tables(spark, data_dir).required("embeddings")
