@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 def _signups(run: Run, args: argparse.Namespace) -> DataFrame:
-    return ingest.load_signups(run, args.drop_folder)
+    return ingest.load_signups(run, _drop_folder(args) if args.sync else args.drop_folder, sync=args.sync)
 
 
 def _drop_folder(args: argparse.Namespace) -> str:
@@ -37,7 +37,12 @@ def _roster(run: Run, args: argparse.Namespace) -> DataFrame:
 def _process(run: Run, args: argparse.Namespace) -> None:
     """update the master, build the roster and report on it (the default)"""
     options = process.Options(
-        not args.no_backups, args.fuzzy_threshold, args.suggestion_threshold, args.format, not args.no_role_list
+        include_backups=not args.no_backups,
+        fuzzy_threshold=args.fuzzy_threshold,
+        suggestion_threshold=args.suggestion_threshold,
+        document_format=args.format,
+        use_role_list=not args.no_role_list,
+        reuse_matches=args.reuse_matches,
     )
     process.process_and_report(run, _signups(run, args), options)
 
@@ -61,6 +66,11 @@ def _watch(run: Run, args: argparse.Namespace) -> None:
     watch_drop_folder(run.spark, _drop_folder(args), target).result()
 
 
+def _sync(run: Run, args: argparse.Namespace) -> None:
+    """bring the stored sign-ups in step with the drop folder, withdrawing replaced and removed exports"""
+    ingest.sync_drop_folder(run, _drop_folder(args))
+
+
 def _explain(run: Run, args: argparse.Namespace) -> None:
     """store the sign-ups that win no seat, with the reason"""
     validate.explain_signups(run, _signups(run, args), args.fuzzy_threshold)
@@ -77,8 +87,10 @@ def _report(run: Run, args: argparse.Namespace) -> None:
 
 
 def _dashboard(run: Run, args: argparse.Namespace) -> None:
-    """write the dashboard panels of the stored roster"""
-    reports.dashboard(run, _roster(run, args), args.format)
+    """write the dashboard of the stored roster as one page, and the data of its panels"""
+    roster = _roster(run, args)
+    reports.dashboard(run, roster, args.format)
+    reports.export_dashboard_page(run, roster)
 
 
 def _blank_template(run: Run, args: argparse.Namespace) -> None:
@@ -119,6 +131,7 @@ COMMANDS = {
     "validate": _validate,
     "check-files": _check_files,
     "watch": _watch,
+    "sync": _sync,
     "explain": _explain,
     "seat-days": _seat_days,
     "report": _report,
@@ -149,6 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--inputs", required=True, help="the folder of input tables")
     add("--outputs", required=True, help="the folder that keeps the stamped results of all runs")
     add("--drop-folder", help="read the sign-ups from the exports in this folder instead of the input table")
+    add("--sync", action="store_true", help="read only the exports that have changed since the last sync")
+    add("--reuse-matches", action="store_true", help="match only the locations that no earlier run has resolved")
     add("--roster", help="a roster as CSV, such as a hand-edited one, to use instead of the stored roster")
     add("--volunteer", help="the volunteer key that history is limited to")
     add("--location", help="the location, as people type it, that add-alias is for")

@@ -31,5 +31,9 @@ class StampReusedError(PollcrewError):
     """A stamp already holds a result that differs from the one that this run would store under it."""
 
 
+class ConcurrentWriteError(PollcrewError):
+    """Another job changed a table while this one was writing to it. Nothing of the losing write is kept."""
+
+
 class ValidationFailedError(PollcrewError):
     """The inputs could be read, but did not pass the check that was asked for."""

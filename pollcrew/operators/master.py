@@ -35,6 +35,11 @@ def signup_entries(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def stored_entries(master: DataFrame) -> DataFrame:
+    """The rows of a kept or merged master, shaped like `signup_entries`."""
+    return with_parsed_dates(master).select(*MASTER_COLUMNS)
+
+
 def merge_entries(entries: DataFrame) -> DataFrame:
     """Collapse entries of equal identity. The greatest count wins, so merging twice is harmless."""
     return _collapse(entries, F.max)
@@ -44,7 +49,7 @@ def merge_master(stored_master: DataFrame | None, cleaned: DataFrame) -> DataFra
     """The stored master, if there is one, with the people of these sign-ups merged in."""
     entries = signup_entries(cleaned)
     if stored_master is not None:
-        entries = entries.unionByName(with_parsed_dates(stored_master).select(*MASTER_COLUMNS))
+        entries = entries.unionByName(stored_entries(stored_master))
     return merge_entries(entries)
 
 
@@ -71,6 +76,11 @@ def first_entries(master: DataFrame) -> DataFrame:
     return first_row(master.drop("first_signup_date"), ["volunteer_key"], entry_order(master))
 
 
+def entries_of(master: DataFrame, people: DataFrame) -> DataFrame:
+    """The entries whose volunteer key is among `people`. A master that is bucketed by key is not shuffled."""
+    return master.join(people.select("volunteer_key").distinct(), "volunteer_key", "left_semi")
+
+
 def roster_details(master: DataFrame) -> DataFrame:
     """What a roster shows beside a volunteer key: the name, the count and the last sign-up's date."""
     return with_parsed_dates(first_entries(master)).select(

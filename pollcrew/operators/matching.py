@@ -37,6 +37,8 @@ TIERS = (ALIAS, EXACT, SUBSTRING, WORDS, POLLING_PLACE, ADDRESS)
 FUZZY_TIERS = (POLLING_PLACE, ADDRESS)
 _SUBSTRING_TIERS = (SUBSTRING, *FUZZY_TIERS)
 
+RESOLUTION_COLUMNS = ("location_text", "signups", "first_row_id", "match_type", "precinct")
+
 DEFAULT_THRESHOLD = 85
 FULL_SCORE = 100.0
 SHORTEST_SIGNIFICANT_WORD = 3
@@ -169,8 +171,7 @@ class LocationMatcher:
 
     def resolutions(self, signups: DataFrame) -> DataFrame:
         """The matches of these sign-ups' locations, computed once and cut down for joining back."""
-        matches = self.match(distinct_locations(signups))
-        return stored(matches.select("location_text", "signups", "first_row_id", "match_type", "precinct"))
+        return stored(self.match(distinct_locations(signups)).select(*RESOLUTION_COLUMNS))
 
     def locate(self, signups: DataFrame, resolutions: DataFrame | None = None) -> DataFrame:
         """Tag sign-ups that have a `district` with `match_type`, `precinct` and `precinct_line`.

@@ -1,5 +1,7 @@
 """Cleaning sign-ups, and telling which of them come from the same person."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +58,11 @@ def is_named() -> Column:
     return ~F.col("volunteer_key").isin(NOBODY, "")
 
 
+def may_precede(moment: datetime) -> Column:
+    """Whether a cleaned sign-up was made before this time, or at an unknown one."""
+    return F.coalesce(F.col("signed_up_at") < F.lit(moment), F.lit(True))
+
+
 def staleness() -> Column:
     """A sort key that puts recent sign-ups first and those without a time last."""
     return F.coalesce(-F.unix_seconds("signed_up_at"), F.lit(_AFTER_ANY_TIME))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pollcrew.errors import MissingInputError
 from pollcrew.plans.run import Run
+from pollcrew.plans.sync import SyncedExports
 from pollcrew.session import checkpointed, concurrently
 from pollcrew.sources import alias_json, exports, sheets, storage
 from pollcrew.sources.files import list_files
@@ -16,6 +17,8 @@ log = logging.getLogger(__name__)
 
 FILE_CHECKS = "file_checks"
 SIGNUP_RECORDS = "signup_records"
+SYNCED_EXPORTS = "synced_exports"
+SYNC_SUMMARY = "sync_summary"
 OVERLONG_RECORDS = "overlong_records"
 UNREADABLE_EXPORTS = "unreadable_exports"
 UNREADABLE_ALIAS_FILES = "unreadable_alias_files"
@@ -57,11 +60,28 @@ def load_drop_folder(run: Run, folder: str, deliveries: DataFrame | None = None)
     return records
 
 
-def load_signups(run: Run, drop_folder: str | None = None, deliveries: DataFrame | None = None) -> DataFrame:
-    """The sign-ups of a run: the exports in the drop folder if one is given, else the input table."""
+def sync_drop_folder(run: Run, folder: str, deliveries: DataFrame | None = None) -> SyncedExports:
+    """Bring the outputs' mirror of a drop folder up to date, and list the files in it that cannot be read."""
+    synced = SyncedExports(run.spark, run.folder(SYNCED_EXPORTS))
+    run.record(SYNC_SUMMARY, synced.sync(folder, deliveries=deliveries))
+    _report_unreadable(run, UNREADABLE_EXPORTS, checkpointed(synced.unreadable_files()))
+    return synced
+
+
+def load_signups(
+    run: Run, drop_folder: str | None = None, deliveries: DataFrame | None = None, sync: bool = False
+) -> DataFrame:
+    """The sign-ups of a run: the exports in the drop folder if one is given, else the input table.
+
+    With `sync`, only the exports that have changed since the last such run are read.
+    """
     if drop_folder is None:
         return run.tables.required(SIGNUPS)
-    return exports.as_signups(load_drop_folder(run, drop_folder, deliveries))
+    if not sync:
+        return exports.as_signups(load_drop_folder(run, drop_folder, deliveries))
+    rows = sync_drop_folder(run, drop_folder, deliveries).sheet_rows()
+    exports.require_usable(rows, drop_folder)
+    return exports.as_signups(exports.export_records(rows))
 
 
 def load_alias_folder(run: Run, folder: str, deliveries: DataFrame | None = None) -> DataFrame:

@@ -2,17 +2,20 @@
 
 import logging
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pollcrew.relational.tally import Tally
 from pollcrew.session import concurrently, scratch_folder
 from pollcrew.sources.documents import WRITERS, read_document
+from pollcrew.sources.layouts import Layout, read_table
 from pollcrew.sources.snapshots import Snapshots
-from pollcrew.sources.storage import child_names, literally
+from pollcrew.sources.storage import child_names
 from pollcrew.sources.tables import Tables, read_json_aliases
 
 log = logging.getLogger(__name__)
@@ -51,16 +54,30 @@ class Run:
         """The run as of just before its stamp, which sees none of its own outputs."""
         return replace(self, started_at=self.started_at - timedelta(seconds=1))
 
+    def folder(self, name: str) -> str:
+        """Where the output with this name is kept, by this run and all others."""
+        return posixpath.join(self.output_folder, name)
+
     def snapshots(self, name: str) -> Snapshots:
         """All versions of the output with this name."""
-        return Snapshots(self.spark, posixpath.join(self.output_folder, name))
+        return Snapshots(self.spark, self.folder(name))
 
-    def publish(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(self, name: str, frame: DataFrame, layout: Layout = Layout(), tally: Tally | None = None) -> DataFrame:
         """Store a table for later jobs, and return it as stored."""
-        table = self.snapshots(name).publish_table(self.stamp, frame, partition_by)
+        table = self.snapshots(name).publish_table(self.stamp, frame, layout, tally)
         log.info("stored %s under stamp %s", name, self.stamp)
         return table
 
+    def figures(self, counts: Mapping[str, int]) -> DataFrame:
+        """Named counts as a table of one row."""
+        row = (F.lit(count).cast("long").alias(name) for name, count in counts.items())
+        return self.spark.range(1, numPartitions=1).select(*row)
+
+    def record(self, name: str, counts: Mapping[str, int]) -> None:
+        """Store counts of the work that the run did. A repeat does less, so the first record stands."""
+        log.info("%s: %s", name, dict(counts))
+        self.snapshots(name).publish(self.stamp, self.figures(counts).write.parquet)
+
     def export(self, name: str, frame: DataFrame, document_format: str = "csv") -> str:
         """Write a table for people to read, and return its folder."""
         write, read = partial(WRITERS[document_format], frame), partial(read_document, self.spark, document_format)
@@ -78,7 +95,7 @@ class Run:
             return self.tables.optional(name)
         if any(part.endswith(".json") for part in child_names(self.spark, path)):
             return read_json_aliases(self.spark, path)
-        return self.spark.read.parquet(literally(path))
+        return read_table(self.spark, path)
 
     def carried_over(self, name: str, required: bool = False) -> DataFrame:
         """The `current` table. If there is none it is empty, unless it is `required`."""

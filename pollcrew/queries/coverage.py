@@ -20,6 +20,12 @@ def dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dashboard(run, reports.current_roster(run))["tiles"]
 
 
+def dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tiles, bars and table lines of the dashboard, written as one static page."""
+    run = Run.one_off(spark, data_dir)
+    return reports.export_dashboard_page(run, reports.current_roster(run))
+
+
 def dashboard_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's detail panel: the first page of the needs report, by district and precinct."""
     return coverage.detail_panel(coverage.needs_report(inputs.saved_roster(spark, data_dir)))

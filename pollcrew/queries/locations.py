@@ -1,15 +1,24 @@
 """Questions about how free-text locations resolve to precincts."""
 
+from dataclasses import replace
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollcrew.operators import match_audit, matching, spelling
+from pollcrew.operators.aliases import apply_edits
+from pollcrew.operators.signups import may_precede
 from pollcrew.plans import upkeep, validate
+from pollcrew.plans.process import resolve_through_store
 from pollcrew.plans.run import Run
 from pollcrew.queries import inputs
+from pollcrew.relational.grouping import union_all
 from pollcrew.sources.alias_json import json_entry
 from pollcrew.sources.tables import ALIAS_EDITS, ALIASES
 
+FIRST_RUN = datetime(2025, 1, 1, tzinfo=timezone.utc)
+
 
 def normalize_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct location with the forms that matching compares."""
@@ -63,6 +72,23 @@ def match_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reuse_location_matches(spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN) -> DataFrame:
+    """How three runs that share a store of matches resolve their locations, and which answers they reuse.
+
+    The first sees the sign-ups up to its time and the second all. Before the third, the pending
+    corrections are applied to the aliases, which empties the store if they change any.
+    """
+    run, signups = Run.one_off(spark, data_dir), inputs.signups(spark, data_dir)
+    matcher = inputs.matcher(spark, data_dir)
+    corrected = replace(matcher, aliases=apply_edits(matcher.aliases, inputs.table(spark, data_dir, ALIAS_EDITS)))
+    early = inputs.cleaned(spark, data_dir).where(may_precede(first_run))
+    answers = []
+    for run_no, (lists, seen) in enumerate([(matcher, early), (matcher, signups), (corrected, signups)], start=1):
+        matches = resolve_through_store(replace(run, started_at=first_run + timedelta(days=run_no - 1)), lists, seen)
+        answers.append(matches.withColumn("run_no", F.lit(run_no)))
+    return union_all(answers).select("run_no", "location_text", "match_type", "precinct", "match_score", "reused")
+
+
 def signup_precincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sign-up's district and precinct, and whether the two belong together."""
     located = inputs.matcher(spark, data_dir).locate(inputs.cleaned(spark, data_dir))

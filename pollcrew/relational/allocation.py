@@ -1,14 +1,15 @@
-"""First come, first served, for people who each get one place at sites with limited room."""
+"""Giving people one place each at sites with limited room: first come, first served, or in any fair way."""
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollcrew.functions.numbers import or_zero
 from pollcrew.relational.components import connected_components
-from pollcrew.relational.grouping import MAX_GROUP_LIMIT, top_rows, union_all
+from pollcrew.relational.grouping import MAX_GROUP_LIMIT, first_row, top_rows, union_all
 from pollcrew.relational.lookup import lookup_join
 from pollcrew.relational.numbering import with_position_in_group
 from pollcrew.session import stored
@@ -52,6 +53,40 @@ def allocation_passes(
         pending = stored(_still_open(queued.where(~has_turn).select(pending.columns), served, person, site))
 
 
+def allocate_maximally(
+    claims: DataFrame, person: Sequence[str], site: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Accept claims until every one that is left is of a person with a place or on a full site.
+
+    The claims are as for `allocate_in_order`. Here ascending `order` is only a preference and may have
+    ties, which lets all people and sites decide at once, however their claims are entangled.
+    """
+    return union_all([claims.limit(0), *allocation_rounds(claims, person, site, order)]).drop("room")
+
+
+def allocation_rounds(
+    claims: DataFrame, person: Sequence[str], site: Sequence[str], order: Sequence[str]
+) -> Iterator[DataFrame]:
+    """The claims that `allocate_maximally` accepts, by parallel iterative matching (Anderson et al., 1993).
+
+    In a round, every waiting person applies to one site that has room, and every site takes those it
+    prefers. People try their favourite first and from then on draw lots, anew each time. A site that
+    many can apply to is then likely to fill, so each round settles a fixed share of the open claims.
+    """
+    pending = stored(claims)
+    for number in count():
+        if not (most_room := pending.agg(F.max("room")).first()[0]):
+            return
+        lot = [F.xxhash64(F.lit(number), *person, *site), *person, *site]
+        applications = first_row(pending, person, lot if number else [*order, *lot])
+        if most_room <= MAX_GROUP_LIMIT:
+            ranked = top_rows(applications, site, [*order, *lot], most_room, "place")
+        else:
+            ranked = with_position_in_group(applications, site, [*order, *lot], "place")
+        yield (accepted := stored(ranked.where(F.col("place") <= F.col("room")).select(pending.columns)))
+        pending = stored(_still_open(pending, accepted, person, site))
+
+
 def _safe_claims(
     pending: DataFrame, person: Sequence[str], site: Sequence[str], order: Sequence[str], most_room: int
 ) -> DataFrame:

@@ -105,8 +105,41 @@ def short_lived_results(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _short_lived.reset(outer)
-        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        for folder in made:
+            _remove(spark, folder)
+
+
+class OwnFolders:
+    """Hands out new folders under `parent`, and removes nothing but those again.
+
+    What an earlier run or anybody else put there is out of its reach, whatever name it is given.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark, self._parent, self._made = spark, parent, set()
+
+    def new(self, label: str) -> str:
+        """The name of a folder that doesn't exist yet."""
+        self._made.add(name := f"{label}-{uuid.uuid4().hex[:12]}")
+        return name
+
+    def path(self, name: str) -> str:
+        """Where the folder of this name lies, whoever made it."""
+        return f"{self._parent}/{name}"
+
+    def release(self, name: str, subfolder: str | None = None) -> bool:
+        """Remove the folder, or one subfolder of it, if it came from `new`. Tells whether it did."""
+        if name not in self._made:
+            return False
+        _remove(self._spark, self.path(name if subfolder is None else f"{name}/{subfolder}"))
+        if subfolder is None:
+            self._made.remove(name)
+        return True
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextmanager

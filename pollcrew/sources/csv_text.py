@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from pollcrew.sources.files import FILE_COLUMNS, read_each
 
 BLOCK_BYTES = 16 << 20
-# A longer record comes of a stray quote. It is reported and not held in memory.
-MAX_RECORD_BYTES = 16 << 20
 
 # A quote counts as one only at the start of a cell, so the inch mark in 5" nails is plain text.
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
@@ -30,6 +28,7 @@ _ENDS_IN_QUOTES = re.compile(rf"(?:{_CELL},)*+{_OPEN_QUOTE}".encode())
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}".encode()
 _STEP_BYTES = 4096
+_SEARCH_BYTES = 1 << 16
 _RECORDS_PER_ROW = 5000
 
 
@@ -111,23 +110,35 @@ def _lines(file: BinaryIO, start: int, end: int) -> bytes:
         file.readline(end - start + 1)
     lines = file.read(end - file.tell())
     if lines and not lines.endswith(b"\n"):
-        lines += file.readline(2 * MAX_RECORD_BYTES)
+        lines += file.readline()
     return lines if start else lines.removeprefix(_BYTE_ORDER_MARK)
 
 
 def _records(file: BinaryIO, start: int, end: int, inside: bool) -> list[str | None]:
-    """The records that start in the range, the last one read to its end; None for one that has no end in reach."""
+    """The records that start in the range, the last one read to its end; None for one whose quote is never closed."""
     records = _RECORD.findall(b'"' * inside + _lines(file, start, end))[inside:]
-    while records and _ENDS_IN_QUOTES.fullmatch(last := records[-1]):
-        more = len(last) <= MAX_RECORD_BYTES and _lines(file, file.tell(), file.tell() + len(last) + _STEP_BYTES)
-        if not more:
+    if records and _ENDS_IN_QUOTES.fullmatch(records[-1]):
+        resume = file.tell()
+        if (stop := _end_of_open_record(file)) is None:
             return [*map(_text, records[:-1]), None]
-        records[-1] = _RECORD.match(last + more)[0]
+        file.seek(resume)
+        records[-1] += file.read(stop - resume)
     return list(map(_text, records))
 
 
-def _text(record: bytes) -> str | None:
-    return record.rstrip(b"\r").decode(errors="replace") if len(record) <= MAX_RECORD_BYTES else None
+def _end_of_open_record(file: BinaryIO) -> int | None:
+    """Where the record ends within whose quoted cell the file stands; None if the quote is never closed.
+
+    Nothing is kept on the way, so a stray quote doesn't bring the rest of a large file into memory.
+    """
+    while piece := file.read(_SEARCH_BYTES) + file.readline():
+        if not _ENDS_IN_QUOTES.fullmatch(rest := _RECORD.match(b'"' + piece)[0]):
+            return file.tell() - len(piece) + len(rest) - 1
+    return None
+
+
+def _text(record: bytes) -> str:
+    return record.rstrip(b"\r").decode(errors="replace")
 
 
 def _header(file: BinaryIO, before: int) -> str | None:
@@ -143,7 +154,7 @@ def _read_block(file: BinaryIO, block: dict) -> Iterator[dict]:
             yield {}
         return
     for place in (place for place, record in enumerate(records) if record is None):
-        yield {"problem": f"record {earlier + place} has a quote that is not closed, or is too long"}
+        yield {"problem": f"record {earlier + place} has a quote that is never closed"}
     if (header := _header(file, block["start"]) if earlier else records[0]) is not None:
         for first in range(0, len(records), _RECORDS_PER_ROW):
             yield {"header": header, "first_no": earlier + first, "records": records[first : first + _RECORDS_PER_ROW]}

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from pollcrew.functions.text import or_blank, single_spaced
 from pollcrew.sources import storage
 from pollcrew.sources.files import write_parts
+from pollcrew.sources.storage import whole_file
+
+PAGE_FILE = "index.html"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # RFC 4180 in UTF-8, with values written as they are.
 _CSV_OPTIONS = {
@@ -32,7 +36,7 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 def spreadsheet_header(frame: DataFrame) -> str:
     """The first line of a spreadsheet. Its byte order mark tells spreadsheet programs that the file is UTF-8."""
-    return "\N{ZERO WIDTH NO-BREAK SPACE}" + ",".join(_HEADINGS.get(name, name.title()) for name in frame.columns)
+    return _BYTE_ORDER_MARK + ",".join(_HEADINGS.get(name, name.title()) for name in frame.columns)
 
 
 def spreadsheet_record(frame: DataFrame) -> Column:
@@ -50,10 +54,17 @@ def spreadsheet_record(frame: DataFrame) -> Column:
 
 def write_spreadsheet(frame: DataFrame, path: str) -> None:
     """CSV files for spreadsheet programs, each starting with the `spreadsheet_header`."""
-    header = spreadsheet_header(frame) + "\n"
-    write_parts(
-        frame.select(spreadsheet_record(frame)), path, ".csv", header, separator="\n", foot="\n", when_empty=header
-    )
+    _write_records(frame, path, spreadsheet_header(frame))
+
+
+def write_marked_csv(frame: DataFrame, path: str) -> None:
+    """Like `write_spreadsheet`, under the columns' own names."""
+    _write_records(frame, path, _BYTE_ORDER_MARK + ",".join(frame.columns))
+
+
+def _write_records(frame: DataFrame, path: str, header: str) -> None:
+    records = frame.select(spreadsheet_record(frame))
+    write_parts(records, path, ".csv", f"{header}\n", separator="\n", foot="\n", when_empty=f"{header}\n")
 
 
 def write_markdown(frame: DataFrame, path: str) -> None:
@@ -69,12 +80,31 @@ def write_html(frame: DataFrame, path: str) -> None:
     _write_lines(frame, path, head, row, foot="</table>")
 
 
-WRITERS = {"csv": write_csv, "spreadsheet": write_spreadsheet, "markdown": write_markdown, "html": write_html}
+def write_page(lines: DataFrame, path: str) -> None:
+    """A one-column table of sorted lines as the single file `PAGE_FILE`, which one task streams them into."""
+    page = f"{storage.new_folder(lines.sparkSession, path)}/{PAGE_FILE}"
+
+    def write(batches):
+        with whole_file(page) as file:
+            for batch in batches:
+                file.write("".join(f"{line}\n" for line in batch[0].to_pylist()).encode())
+        yield from ()
+
+    lines.coalesce(1).mapInArrow(write, "nothing long").collect()
+
+
+WRITERS = {
+    "csv": write_csv,
+    "csv-bom": write_marked_csv,
+    "spreadsheet": write_spreadsheet,
+    "markdown": write_markdown,
+    "html": write_html,
+}
 
 
 def read_document(spark: SparkSession, document_format: str, path: str) -> DataFrame:
     """What a written document says, as rows of text that don't depend on how it was cut into parts."""
-    if document_format in ("csv", "spreadsheet"):
+    if document_format in ("csv", "csv-bom", "spreadsheet"):
         return spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(storage.literally(path))
     return spark.read.text(storage.literally(path))
 

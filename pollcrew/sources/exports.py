@@ -27,6 +27,11 @@ EXPORT_HEADERS = {
 # Copies of the roster turn up among the exports under this name.
 ROSTER_COPY_NAME = "upcoming_Assignments.csv"
 
+SHEET_ROW_SCHEMA = (
+    f"file_id long, file_name string, record_no long, {', '.join(f'{field} string' for field in EXPORT_HEADERS)}, "
+    "overlong_cells array<string>, problem string"
+)
+
 _RECORDS_PER_FILE = 10**15
 
 
@@ -35,10 +40,20 @@ def is_csv_export() -> Column:
     return has_suffix("file_name", "csv") & (F.col("file_name") != ROSTER_COPY_NAME)
 
 
+def is_workbook() -> Column:
+    """Whether `file_name` is that of an Excel workbook."""
+    return has_suffix("file_name", "xlsx", "xls")
+
+
+def is_export() -> Column:
+    """Whether `file_name` is that of an export of either kind."""
+    return is_csv_export() | is_workbook()
+
+
 def read_exports(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The sheet rows of the exports among the listed files."""
     rows = sheets.read_csv_files(files.where(is_csv_export()), EXPORT_HEADERS, block_bytes)
-    workbooks = files.where(has_suffix("file_name", "xlsx", "xls"))
+    workbooks = files.where(is_workbook())
     return rows if workbooks.isEmpty() else rows.unionByName(sheets.read_workbooks(workbooks, EXPORT_HEADERS))
 
 

@@ -2,10 +2,9 @@
 
 import io
 from collections.abc import Callable, Iterable
-from itertools import chain
+from itertools import chain, islice
 from typing import BinaryIO
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,21 +12,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pollcrew.relational.lookup import spread
+from pollcrew.relational.numbering import with_position
 from pollcrew.session import checkpointed
-from pollcrew.sources.storage import files_at, new_folder, open_file, qualified, whole_file
+from pollcrew.sources.storage import FileState, files_at, new_folder, open_file, qualified, whole_file
 
 FILE_COLUMNS = ("file_id", "file_name")
 
 BY_ARRIVAL = ("modified_at", "path")
 BY_NAME = ("path",)
 
+STATE_SCHEMA = pa.schema(zip(FileState._fields, [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]))
+
 _BATCH_BYTES = 4 << 20
+_STATES_PER_BATCH = 10_000
 
 
 class UnreadableFileError(ValueError):
     """A file's content is not what its name promises. The message tells its sender why."""
 
 
+def file_states(spark: SparkSession, path: str) -> DataFrame:
+    """The `FileState` of the file at `path`, or of each one directly in it, with its `name` also as `file_name`.
+
+    A task streams the listing whenever the result is computed, so the driver holds no row per file.
+    """
+    path = qualified(spark, path)
+
+    def list_in_task(_):
+        states = files_at(path)
+        while some := list(islice(states, _STATES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist([state._asdict() for state in some], STATE_SCHEMA)
+
+    listing = spark.range(1, numPartitions=1).mapInArrow(list_in_task, from_arrow_schema(STATE_SCHEMA))
+    return listing.withColumn("file_name", F.col("name"))
+
+
 def list_files(
     spark: SparkSession, path: str, deliveries: DataFrame | None = None, order: tuple[str, ...] = BY_ARRIVAL
 ) -> DataFrame:
@@ -35,22 +54,23 @@ def list_files(
 
     Files are numbered in `order` from 1, unless a log of `deliveries` is given; see `as_delivered`.
     """
-    listing = files_at(qualified(spark, path)).sort_by([(column, "ascending") for column in order])
-    described = {"file_id": np.arange(1, len(listing) + 1), "file_name": listing["name"]}
-    files = spark.createDataFrame(pa.table(described | {name: listing[name] for name in ("path", "length")}))
-    return files if deliveries is None else as_delivered(files, deliveries)
+    states = file_states(spark, path)
+    if deliveries is None:
+        files = with_position(checkpointed(spread(states, "name")), order, "file_id")
+    else:
+        files = checkpointed(as_delivered(states, deliveries))
+    return files.select(*FILE_COLUMNS, "path", "length")
 
 
-def as_delivered(files: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Files that an upload service stored under names of its own, with the number and name from its log.
+def as_delivered(states: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Files that an upload service stored under a `name` of its own, with the number and name from its log.
 
     The log has `stored_name`, `file_id` and `file_name`. A file that it lacks stops the job.
     """
-    stored = files.select(F.col("file_name").alias("stored_name"), "path", "length")
-    logged = stored.join(deliveries.select("stored_name", *FILE_COLUMNS), "stored_name", "left")
+    log = deliveries.select(F.col("stored_name").alias("name"), *FILE_COLUMNS)
     unlogged = F.raise_error(F.concat(F.lit("the delivery log lacks "), "path"))
-    named = (F.coalesce(name, unlogged).alias(name) for name in FILE_COLUMNS)
-    return checkpointed(logged.select(*named, "path", "length"))
+    logged = states.drop(*FILE_COLUMNS).join(log, "name", "left")
+    return logged.withColumns({column: F.coalesce(column, unlogged) for column in FILE_COLUMNS})
 
 
 def has_suffix(name: Column | str, *suffixes: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollcrew.functions.text import trimmed
-from pollcrew.sources import csv_text, workbooks
+from pollcrew.sources import csv_text, workbook_cells, workbooks
 from pollcrew.sources.files import FILE_COLUMNS
 
 # For each wanted field, the headers that may stand for it.
@@ -32,7 +32,7 @@ def read_csv_files(files: DataFrame, headers: Headers, block_bytes: int = csv_te
 
 def read_workbooks(files: DataFrame, headers: Headers) -> DataFrame:
     """The sheet rows of the first sheet of each listed Excel workbook."""
-    return _sheet_rows(workbooks.records_of_files(files), workbooks.cells, headers)
+    return _sheet_rows(workbooks.records_of_files(files), workbook_cells.cells, headers)
 
 
 def data_records(rows: DataFrame) -> DataFrame:

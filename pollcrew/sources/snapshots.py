@@ -1,84 +1,100 @@
 """Results kept as stamped, write-once snapshots."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollcrew.errors import MissingInputError, StampReusedError
 from pollcrew.relational.grouping import union_all
+from pollcrew.relational.tally import Tally
 from pollcrew.session import scratch_folder
 from pollcrew.sources import storage
+from pollcrew.sources.commits import CommitLog
+from pollcrew.sources.layouts import Layout, read_table
 
 _COMPLETE_MARK = "_SUCCESS"
 _WITHDRAWN_MARK = "_WITHDRAWN"
+_CLAIMS = "_claims"
 _RETRY = ".retry"
 
 
-@dataclass(frozen=True)
+class _Commit(NamedTuple):
+    """A stamp and the subfolder that holds its result, which is None if the result was withdrawn."""
+
+    stamp: str
+    subfolder: str | None
+
+
 class Snapshots:
     """The versions of one result, each in a subfolder named by its stamp.
 
-    The newest complete snapshot is the current one, and the older ones are the archive. Nothing is
-    ever overwritten or moved, so a job that stops midway leaves the current version readable. Its
-    unfinished folder lacks the mark of completion and is passed over.
+    A writer claims a subfolder for itself, fills it, and then enters it in the commit log. Only what
+    the log names counts, so a job that stops midway leaves the current version as it was, and of
+    several writers with one stamp exactly one wins. The newest stamp is current and the older ones are
+    the archive. Every entry also names the newest so far, so finding it takes a single read.
     """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._log = CommitLog(spark, folder)
 
     def paths(self) -> dict[str, str]:
-        """The folder of each complete snapshot by its stamp, oldest first."""
-        names = storage.subfolders_holding(self.spark, self.folder, _COMPLETE_MARK)
-        return dict(sorted((name.partition(_RETRY)[0], f"{self.folder}/{name}") for name in names))
+        """The folder of each snapshot by its stamp, oldest first."""
+        commits = (_Commit(*entry["commit"]) for entry in self._log.backwards(self._last()))
+        return dict(sorted((commit.stamp, self._path(commit)) for commit in commits if commit.subfolder))
 
     def publish(self, stamp: str, write: Callable[[str], None], read: Callable[[str], DataFrame] | None = None) -> str:
-        """Have `write` fill a new folder, unless the stamp is already complete; return the folder.
+        """Have `write` fill a new folder, unless the stamp is taken; return the stamp's folder.
 
-        Given a way to `read` a folder, a complete stamp must hold the rows that `write` would give.
+        Given a way to `read` a folder, a stamp that is taken must hold the rows that `write` would give.
         """
-        for attempt in count():
-            path = f"{self.folder}/{stamp}" + (f"{_RETRY}{attempt}" if attempt else "")
-            if not storage.exists(self.spark, path):
-                write(path)
-                storage.touch(self.spark, f"{path}/{_COMPLETE_MARK}")
-                return path
-            if storage.exists(self.spark, f"{path}/{_COMPLETE_MARK}"):
-                if read is not None:
-                    write(again := scratch_folder(self.spark, "replay"))
-                    if self._is_withdrawn(path) or _digest(read(again)) != _digest(read(path)):
-                        raise _reused(path)
-                return path
+        own = None
+        if (commit := self._newest(self._last(), stamp)) is None or commit.stamp != stamp:
+            proposal = _Commit(stamp, self._claim_subfolder(stamp))
+            write(own := self._path(proposal))
+            storage.touch(self.spark, f"{own}/{_COMPLETE_MARK}")
+            commit = self._commit(proposal)
+        if (path := self._path(commit)) is None:
+            raise _reused(f"{self.folder}/{stamp}")
+        if read is not None and path != own:
+            if own is None:
+                write(own := scratch_folder(self.spark, "replay"))
+            if _digest(read(own)) != _digest(read(path)):
+                raise _reused(path)
+        return path
 
     def withdraw(self, stamp: str) -> None:
         """Record that as of this stamp there is no such result, so that no older one stays current."""
-        if self.newest_path(stamp) is not None:
-            path = self.publish(stamp, lambda folder: storage.touch(self.spark, f"{folder}/{_WITHDRAWN_MARK}"))
-            if not self._is_withdrawn(path):
-                raise _reused(path)
+        if self.newest_path(stamp) is not None and (path := self._path(self._commit(_Commit(stamp, None)))):
+            raise _reused(path)
 
-    def _is_withdrawn(self, path: str) -> bool:
-        return storage.exists(self.spark, f"{path}/{_WITHDRAWN_MARK}")
-
-    def publish_table(self, stamp: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store the frame as Parquet, and return what is stored under the stamp."""
+    def publish_table(
+        self, stamp: str, frame: DataFrame, layout: Layout = Layout(), tally: Tally | None = None
+    ) -> DataFrame:
+        """Store the frame as Parquet, and return what is stored under the stamp. A `tally` counts during the write."""
+        rows = layout.arranged(frame)
+        rows = rows if tally is None else tally.counting(rows)
 
         def read(path: str) -> DataFrame:
-            return self.spark.read.schema(frame.schema).parquet(storage.literally(path)).select(frame.columns)
+            return layout.read(self.spark, path, frame.schema)
+
+        return read(self.publish(stamp, lambda path: layout.write(rows, path), read))
 
-        return read(self.publish(stamp, frame.write.partitionBy(*partition_by).parquet, read))
+    def newest_stamp(self) -> str | None:
+        """The stamp of the current snapshot; None without any."""
+        return (commit := self._newest(self._last())) and commit.stamp
 
     def newest_path(self, as_of: str | None = None) -> str | None:
         """The folder of the snapshot that is current, or was as of a stamp; None without any."""
-        path = next((path for stamp, path in reversed(self.paths().items()) if as_of is None or stamp <= as_of), None)
-        return None if path is None or self._is_withdrawn(path) else path
+        return (commit := self._newest(self._last(), as_of)) and self._path(commit)
 
     def newest_table(self, as_of: str | None = None) -> DataFrame | None:
         """The table at `newest_path`."""
         path = self.newest_path(as_of)
-        return None if path is None else self.spark.read.parquet(storage.literally(path))
+        return None if path is None else read_table(self.spark, path)
 
     def history(self) -> DataFrame:
         """The rows of all snapshots, with their `run_stamp` and whether it `is_current`."""
@@ -92,6 +108,51 @@ class Snapshots:
             for stamp, path in paths.items()
         )
 
+    def _path(self, commit: _Commit) -> str | None:
+        return commit.subfolder and f"{self.folder}/{commit.subfolder}"
+
+    def _claim_subfolder(self, stamp: str) -> str:
+        """A subfolder that no stopped or running writer uses."""
+        for attempt in count():
+            name = stamp + (f"{_RETRY}{attempt}" if attempt else "")
+            is_free = not storage.exists(self.spark, f"{self.folder}/{name}")
+            if is_free and storage.create_once(self.spark, f"{self.folder}/{_CLAIMS}/_{name}"):
+                return name
+
+    def _commit(self, proposal: _Commit) -> _Commit:
+        """Enter the proposal in the log, unless its stamp is there; return what the log has for the stamp."""
+        while True:
+            last = self._log.last()
+            if (earlier := self._newest(last, proposal.stamp)) and earlier.stamp == proposal.stamp:
+                return earlier
+            newest = max(proposal, self._newest(last) or proposal, key=lambda commit: commit.stamp)
+            if self._log.claim(last + 1, {"commit": proposal, "newest": newest}):
+                return proposal
+
+    def _newest(self, last: int, as_of: str | None = None) -> _Commit | None:
+        """The newest commit up to a stamp. The log is read backwards only while it has later stamps."""
+        found = []
+        for entry in self._log.backwards(last):
+            commit, newest = _Commit(*entry["commit"]), _Commit(*entry["newest"])
+            if as_of is None or newest.stamp <= as_of:
+                found.append(newest)
+                break
+            if commit.stamp <= as_of:
+                found.append(commit)
+        return max(found, key=lambda commit: commit.stamp, default=None)
+
+    def _last(self) -> int:
+        """The log's last number. Snapshots from before a folder had a log are entered in it first."""
+        claims = f"{self.folder}/{_CLAIMS}"
+        if not storage.exists(self.spark, claims):
+            names = storage.subfolders_holding(self.spark, self.folder, _COMPLETE_MARK)
+            if names and not storage.exists(self.spark, claims):
+                for name in sorted(names):
+                    is_withdrawn = storage.exists(self.spark, f"{self.folder}/{name}/{_WITHDRAWN_MARK}")
+                    self._commit(_Commit(name.partition(_RETRY)[0], None if is_withdrawn else name))
+                storage.create_once(self.spark, f"{claims}/_{max(names)}")
+        return self._log.last()
+
 
 def _digest(rows: DataFrame):
     """A sum of hashes that depends on every row, and not on their order."""

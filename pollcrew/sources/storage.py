@@ -1,22 +1,37 @@
-"""The few file operations that Spark's readers and writers don't offer. None of them deletes.
+"""The few file operations that Spark's readers and writers don't offer. None deletes what it didn't make.
 
 Those that take a session go through Hadoop's file systems. The others also work in tasks, go
 through Arrow's, and need `qualified` paths.
 """
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
+from stat import S_ISDIR
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
 # Hadoop's schemes that Arrow knows by another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-_LISTING = pa.schema({"path": pa.string(), "name": pa.string(), "length": pa.int64(), "modified_at": pa.int64()})
+
+class FileState(NamedTuple):
+    """What can be known of a file without opening it. Times are nanoseconds since 1970.
+
+    A copy may bring its `modified_at` along, whereas `changed_at` is when the storage last saw any change.
+    """
+
+    path: str
+    name: str
+    length: int
+    modified_at: int
+    changed_at: int
 
 
 def _located(spark: SparkSession, path: str):
@@ -51,6 +66,49 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def create_once(spark: SparkSession, path: str, content: bytes = b"") -> bool:
+    """Create the file, whole, unless the path is taken. Of any number of rivals exactly one gets True.
+
+    This rests on a link or a rename that refuses to replace a file, as local disks, NFS and HDFS have.
+    """
+    file_system, target = _located(spark, path)
+    draft_name = f"_draft-{uuid.uuid4().hex}"
+    if file_system.getScheme() == "file":
+        final = Path(file_system.makeQualified(target).toUri().getPath())
+        final.parent.mkdir(parents=True, exist_ok=True)
+        with open(draft := final.with_name(draft_name), "xb", buffering=0) as stream:
+            stream.write(content)
+            os.fsync(stream.fileno())
+        try:
+            os.link(draft, final)
+        except FileExistsError:
+            return False
+        finally:
+            draft.unlink()
+        return True
+
+    draft = spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), draft_name)
+    stream = file_system.create(draft, False)
+    stream.write(bytearray(content))
+    stream.close()
+    if not file_system.exists(target) and file_system.rename(draft, target):
+        return True
+    file_system.delete(draft, False)
+    if not file_system.exists(target):
+        raise OSError(f"{path} could not be created")
+    return False
+
+
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """The whole content of a file."""
+    file_system, hadoop_path = _located(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The names of the folder's direct subfolders that contain a file of this name."""
     file_system, pattern = _located(spark, f"{literally(folder)}/*/{file_name}")
@@ -58,9 +116,10 @@ def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of what lies directly in the folder."""
+    """The names of what lies directly in the folder, if there is one."""
     file_system, hadoop_path = _located(spark, folder)
-    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+    children = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else ()
+    return [status.getPath().getName() for status in children]
 
 
 def literally(path: str) -> str:
@@ -74,21 +133,42 @@ def _located_by_arrow(path: str) -> tuple[FileSystem, str]:
     return file_system, root.rstrip("/") + rest
 
 
-def files_at(path: str) -> pa.Table:
-    """The file at `path`, or every file directly in that folder: `path`, `name`, `length` and `modified_at`.
+def state_of(path: str) -> FileState | None:
+    """The state of the file at `path`; None if there is none."""
+    file_system, inner = _located_by_arrow(path)
+    if file_system.type_name == "local":
+        return _local_state(path, inner)
+    return _remote_state(path, file_system.get_file_info(inner))
+
+
+def _local_state(path: str, inner: str) -> FileState | None:
+    with suppress(FileNotFoundError, NotADirectoryError):
+        if not S_ISDIR((status := os.stat(inner)).st_mode):
+            return FileState(path, os.path.basename(inner), status.st_size, status.st_mtime_ns, status.st_ctime_ns)
+    return None
+
+
+def _remote_state(path: str, info: FileInfo) -> FileState | None:
+    return FileState(path, info.base_name, info.size, info.mtime_ns or 0, info.mtime_ns or 0) if info.is_file else None
+
+
+def files_at(path: str) -> Iterator[FileState]:
+    """The file at `path`, or every file directly in that folder.
 
     Unlike Spark's listing, this leaves out no file for its name or size and looks into no subfolder.
     Only the checksums that Hadoop keeps beside local files don't count.
     """
     file_system, inner = _located_by_arrow(path)
-    found = {path: file_system.get_file_info(inner)}
-    if not found[path].is_file:
+    if (file := state_of(path)) is not None:
+        yield file
+    elif file_system.type_name != "local":
         children = file_system.get_file_info(FileSelector(inner, allow_not_found=True))
-        checksums = {f".{child.base_name}.crc" for child in children}
-        files = (child for child in children if child.type != FileType.Directory and child.base_name not in checksums)
-        found = {f"{path}/{file.base_name}": file for file in files}
-    rows = [(where, file.base_name, file.size or 0, file.mtime_ns or 0) for where, file in found.items()]
-    return pa.Table.from_pylist([dict(zip(_LISTING.names, row)) for row in rows], _LISTING)
+        yield from filter(None, (_remote_state(f"{path}/{child.base_name}", child) for child in children))
+    elif os.path.isdir(inner):
+        for child in os.scandir(inner):
+            summed = re.fullmatch(r"\.(.+)\.crc", child.name, re.DOTALL)
+            if not (summed and os.path.exists(f"{inner}/{summed[1]}")):
+                yield from filter(None, [_local_state(f"{path}/{child.name}", child.path)])
 
 
 def open_file(path: str) -> pa.NativeFile:

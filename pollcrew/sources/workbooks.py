@@ -1,31 +1,31 @@
-"""The first sheet of .xlsx workbooks. Tasks only unpack the stored cells; Spark turns them into text."""
+"""The first sheet of Excel workbooks, zipped or legacy. The content tells which, not the suffix."""
 
 import re
+import struct
 import zlib
+from collections import deque
 from collections.abc import Iterator
-from itertools import chain, count, islice
+from itertools import count, islice
 from typing import BinaryIO
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from pollcrew.sources.compound_files import SIGNATURE
 from pollcrew.sources.files import UnreadableFileError, read_each
+from pollcrew.sources.legacy_workbooks import legacy_rows
+from pollcrew.sources.workbook_cells import ISO_DATE, TEXT, Cell, number_cell, number_kind, truth_cell
 
-# From the file formats: how legacy and locked workbooks start, the built-in date formats, the kinds
-# of cell, and the days from each date system's day zero to 1970.
-_COMPOUND_FILE_SIGNATURE = b"\xd0\xcf\x11\xe0"
-_DATE_FORMAT_IDS = {*range(14, 23), *range(45, 48)}
+# The types of cell in a zipped workbook, other than those that hold their text.
 _NUMBER, _SHARED_TEXT, _ISO_DATE, _TRUTH, _ERROR = "n", "s", "d", "b", "e"
-_DAYS_TO_1970 = {"days_from_1900": 25_569, "days_from_1904": 24_107}
 
-_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|\\.')
-_CHARACTER_ESCAPE = re.compile("_x(00[0-9A-Fa-f]{2})_")
-_DAMAGE = (BadZipFile, zlib.error, EOFError, ElementTree.ParseError, LookupError, ValueError, RuntimeError)
+_CHARACTER_ESCAPES = re.compile("(?:_x[0-9A-Fa-f]{4}_)+")
+_DAMAGE = (
+    BadZipFile, zlib.error, struct.error, EOFError, ElementTree.ParseError, LookupError, ValueError, RuntimeError
+)
 
-_LAST_DAY = 2_950_000
 _RECORDS_PER_ROW = 1000
 _RECORD = pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()}))
 
@@ -34,56 +34,57 @@ def records_of_files(files: DataFrame) -> DataFrame:
     """Runs of consecutive `records` from the listed workbooks, each with its sheet's `header` and the `first_no`.
 
     The first row with a value is the header and record 0. Empty rows and cells under no header are
-    left out. A workbook that is damaged, locked or in the legacy .xls format is a `problem`.
+    left out. A workbook that is damaged or locked is a `problem`, and gives no record at all.
     """
     return read_each(files, _read_workbook, {"header": _RECORD, "first_no": pa.int64(), "records": pa.list_(_RECORD)})
 
 
-def cells(record: Column | str) -> Column:
-    """The texts of a record: dates in the exports' own form, whole numbers as plain digits, errors as null."""
-
-    def text(cell: Column) -> Column:
-        kind, value = cell["kind"], cell["value"]
-        number = value.try_cast("double")
-        day_zero = F.create_map(*map(F.lit, chain(*_DAYS_TO_1970.items())))[kind]
-        seconds = F.round((number - day_zero) * 86_400).cast("long")
-        moment = F.lit("1970-01-01").cast("timestamp_ntz") + seconds.cast("interval second")
-        return (
-            F.when(kind == _ERROR, None)
-            .when(kind == _TRUTH, F.when(value == "0", "FALSE").otherwise("TRUE"))
-            .when(kind == _ISO_DATE, F.coalesce(value.try_cast("timestamp_ntz").cast("string").substr(1, 19), value))
-            .when(day_zero.isNotNull() & number.between(0, _LAST_DAY), moment.cast("string"))
-            .when((kind == _NUMBER) & (number == number.try_cast("long")), number.try_cast("long").cast("string"))
-            .otherwise(value)
-        )
-
-    return F.transform(record, text)
-
-
 def _read_workbook(file: BinaryIO, described: dict) -> Iterator[dict]:
-    if file.read(len(_COMPOUND_FILE_SIGNATURE)) == _COMPOUND_FILE_SIGNATURE:
-        raise UnreadableFileError("it is locked or in the legacy .xls format; save it as .xlsx without a password")
     try:
-        rows = filter(None, _stored_rows(ZipFile(file))) if described["length"] else iter(())
-        if (header := next(rows, None)) is None:
-            yield {}
-            return
-        records = ([row.get(place) for place in header] for row in chain([header], rows))
-        for first in count(0, _RECORDS_PER_ROW):
-            if not (run := list(islice(records, _RECORDS_PER_ROW))):
-                return
-            yield {"header": list(header.values()), "first_no": first, "records": run}
+        rows = _stored_rows(file) if described["length"] else iter(())
+        run = list(islice(rows, _RECORDS_PER_ROW))
+        # A longer sheet is gone through to its end before any of it counts, and then read again.
+        if deque(rows, maxlen=1):
+            rows = islice(_stored_rows(file), _RECORDS_PER_ROW, None)
+    except UnreadableFileError:
+        raise
     except _DAMAGE as error:
         raise UnreadableFileError("it is damaged or no workbook") from error
+    if not run:
+        yield {}
+        return
+    header = run[0]
+    for first in count(0, _RECORDS_PER_ROW):
+        records = [[row.get(place) for place in header] for row in run]
+        yield {"header": list(header.values()), "first_no": first, "records": records}
+        if not (run := list(islice(rows, _RECORDS_PER_ROW))):
+            return
 
 
-def _stored_rows(book: ZipFile) -> Iterator[dict[int, tuple[str, str]]]:
-    """The kind and value of the first sheet's non-empty cells, row by row and by column."""
+def _stored_rows(file: BinaryIO) -> Iterator[dict[int, Cell]]:
+    """The first sheet's rows that have a value, each with those cells by column."""
+    file.seek(0)
+    if file.read(len(SIGNATURE)) == SIGNATURE:
+        return legacy_rows(file)
+    return filter(None, _zipped_rows(ZipFile(file)))
+
+
+def _zipped_rows(book: ZipFile) -> Iterator[dict[int, Cell]]:
     link = [value for key, value in _find(book, "workbook.xml", "{*}sheets/*")[0].items() if key.endswith("}id")][0]
     target = {entry.get("Id"): entry.get("Target", "") for entry in _find(book, "_rels/workbook.xml.rels", "*")}[link]
-    shared = list(map(_rich_text, _find(book, "sharedStrings.xml", "{*}si")))
-    uses_1904 = any(entry.get("date1904") in ("1", "true") for entry in _find(book, "workbook.xml", "{*}workbookPr"))
-    number_kinds = dict.fromkeys(_date_styles(book), list(_DAYS_TO_1970)[uses_1904])
+    shared, number_kinds = list(map(_rich_text, _find(book, "sharedStrings.xml", "{*}si"))), _number_kinds(book)
+
+    def content(cell: ElementTree.Element, namespace: str) -> Cell:
+        kind, value = cell.get("t", _NUMBER), cell.findtext(f"{namespace}v")
+        if not value or kind == _ERROR:
+            return TEXT, "".join(map(_rich_text, cell.findall(f"{namespace}is")))
+        if kind == _SHARED_TEXT:
+            return TEXT, shared[int(value)]
+        if kind == _NUMBER:
+            return number_cell(number_kinds.get(int(cell.get("s", 0)), TEXT), float(value))
+        if kind == _TRUTH:
+            return truth_cell(value not in ("0", "false"))
+        return (ISO_DATE, value) if kind == _ISO_DATE else (TEXT, _unescaped(value))
 
     with book.open(target[1:] if target.startswith("/") else f"xl/{target}") as sheet:
         for _, element in ElementTree.iterparse(sheet):
@@ -91,13 +92,8 @@ def _stored_rows(book: ZipFile) -> Iterator[dict[int, tuple[str, str]]]:
                 row, place, namespace = {}, 0, element.tag.removesuffix("row")
                 for cell in element.findall(f"{namespace}c"):
                     place = _column(cell.get("r", "")) or place + 1
-                    kind, value = cell.get("t", _NUMBER), cell.findtext(f"{namespace}v")
-                    if not value:
-                        value = "".join(map(_rich_text, cell.findall(f"{namespace}is")))
-                    elif kind == _SHARED_TEXT:
-                        value = shared[int(value)]
-                    if value:
-                        row[place] = number_kinds.get(cell.get("s"), kind) if kind == _NUMBER else kind, value
+                    if (found := content(cell, namespace))[1]:
+                        row[place] = found
                 element.clear()
                 yield row
 
@@ -106,15 +102,15 @@ def _find(book: ZipFile, part: str, path: str) -> list[ElementTree.Element]:
     return ElementTree.fromstring(book.read(f"xl/{part}")).findall(path) if f"xl/{part}" in book.namelist() else []
 
 
-def _date_styles(book: ZipFile) -> list[str]:
-    """The numbers of the cell styles that show a number as a date or time."""
-    date_formats = _DATE_FORMAT_IDS | {
-        int(custom.get("numFmtId", ""))
+def _number_kinds(book: ZipFile) -> dict[int, str]:
+    """What a number stands for in each cell style."""
+    uses_1904 = any(entry.get("date1904") in ("1", "true") for entry in _find(book, "workbook.xml", "{*}workbookPr"))
+    formats = {
+        int(custom.get("numFmtId", "")): custom.get("formatCode", "")
         for custom in _find(book, "styles.xml", "{*}numFmts/*")
-        if re.search("[dmyh]", _FORMAT_LITERALS.sub("", custom.get("formatCode", "")), re.IGNORECASE)
     }
-    styles = _find(book, "styles.xml", "{*}cellXfs/*")
-    return [str(number) for number, style in enumerate(styles) if int(style.get("numFmtId", 0)) in date_formats]
+    styles = enumerate(_find(book, "styles.xml", "{*}cellXfs/*"))
+    return {number: number_kind(int(style.get("numFmtId", 0)), formats, uses_1904) for number, style in styles}
 
 
 def _column(address: str) -> int:
@@ -124,5 +120,11 @@ def _column(address: str) -> int:
 
 def _rich_text(item: ElementTree.Element) -> str:
     runs = [item, *(run for run in item if run.tag.endswith("}r"))]
-    text = "".join(part.text or "" for run in runs for part in run if part.tag.endswith("}t"))
-    return _CHARACTER_ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
+    return _unescaped("".join(part.text or "" for run in runs for part in run if part.tag.endswith("}t")))
+
+
+def _unescaped(text: str) -> str:
+    """The text with the characters back that XML cannot hold, which are stored like '_x000D_'."""
+    return _CHARACTER_ESCAPES.sub(
+        lambda escapes: bytes.fromhex(re.sub("[_x]", "", escapes[0])).decode("utf-16-be", "replace"), text
+    )

@@ -1,40 +1,43 @@
 """Loading exports as they appear in a drop folder.
 
-Spark's file stream overlooks files for their names, so this job keeps a ledger of its own. A batch
-is first entered there and then loaded, so after a stop it is loaded again from the very same files.
+Spark's file stream overlooks files for their names and never looks at a name twice, so this job
+follows the folder by the files' contents instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pollcrew.errors import MissingInputError
+from pollcrew.errors import ConfigurationError
 from pollcrew.model import SIGNUP_FIELDS
-from pollcrew.session import checkpointed, concurrently, short_lived_results
+from pollcrew.session import concurrently
 from pollcrew.sources import exports, sheets, storage
-from pollcrew.sources.files import as_delivered, list_files
+from pollcrew.sources.folder_changes import FILES_PER_BATCH, Changes, FolderFollower
 from pollcrew.streaming.job import StreamingJob, Target, at_each_trigger
 from pollcrew.streaming.tables import AppendTable
 
-FILES_PER_BATCH = 10_000
-
-# Files that no delivery log numbers get ids from a range that is reserved for their batch.
-_FILE_IDS_PER_BATCH = 2**31
-
 
 class LoadedExports:
-    """The tables of `watch_drop_folder`: the `records`, what was set aside, and the `ledger` of files seen."""
+    """The tables of `watch_drop_folder`: the `records`, and what was set aside."""
 
     def __init__(self, spark: SparkSession, target: Target):
         def table(name: str, columns: str) -> AppendTable:
             return AppendTable(spark, target.path(name), StructType.fromDDL(f"file_id long, {columns}"))
 
         fields = ", ".join(f"{name} string" for name in SIGNUP_FIELDS)
-        self.ledger = table("ledger", "file_name string, path string, length long")
         self.records = table("records", f"record_no long, source_file string, {fields}")
         self.overlong = table("overlong_records", "file_name string, record_no long, cells array<string>")
         self.unreadable = table("unreadable_exports", "file_name string, reason string")
 
+    def append(self, changes: Changes) -> None:
+        """Add a batch to each table that doesn't have it yet."""
+        batch_id, _, rows = changes
+        concurrently(
+            rows.sparkSession,
+            lambda: self.records.append(exports.export_records(rows), batch_id),
+            lambda: self.overlong.append(sheets.overlong_records(rows), batch_id),
+            lambda: self.unreadable.append(sheets.unreadable_files(rows), batch_id),
+        )
+
 
 def watch_drop_folder(
     spark: SparkSession,
@@ -45,41 +48,11 @@ def watch_drop_folder(
 ) -> StreamingJob:
     """Append the records of each export to a table, once, when it appears in the folder.
 
-    Files must arrive whole. Only one that was seen empty is looked at again, once it has content.
+    An export is a name with a content, so one that is saved over another is appended too, under a
+    `file_id` of its own. Nothing is ever withdrawn. Files must arrive whole.
     """
-    if not storage.exists(spark, folder):
-        raise MissingInputError(f"there is no drop folder {folder}")
+    if storage.exists(spark, target.path("ledger")):
+        raise ConfigurationError(f"{target.folder} knows its files by name only; start in a new folder")
+    follower = FolderFollower(spark, folder, target.path("progress"), False, deliveries, files_per_batch)
     loaded = LoadedExports(spark, target)
-
-    def identified(files: DataFrame) -> DataFrame:
-        return files.withColumn("has_content", F.col("length") > 0)
-
-    def enter(batch_id: int) -> bool:
-        """Enter the earliest new files in the ledger; False if there are none."""
-        new = identified(list_files(spark, folder)).join(
-            identified(loaded.ledger.read()), ["path", "has_content"], "left_anti"
-        )
-        new = checkpointed(new.orderBy("file_id").limit(files_per_batch))
-        if found := not new.isEmpty():
-            loaded.ledger.append(new.withColumn("file_id", F.col("file_id") + batch_id * _FILE_IDS_PER_BATCH), batch_id)
-        return found
-
-    def load(batch_id: int) -> None:
-        files = loaded.ledger.read(batch_id)
-        rows = checkpointed(exports.read_exports(files if deliveries is None else as_delivered(files, deliveries)))
-        concurrently(
-            spark,
-            lambda: loaded.overlong.append(sheets.overlong_records(rows), batch_id),
-            lambda: loaded.unreadable.append(sheets.unreadable_files(rows), batch_id),
-        )
-        loaded.records.append(exports.export_records(rows), batch_id)
-
-    def catch_up() -> None:
-        while True:
-            with short_lived_results(spark):
-                batch_id = loaded.records.next_batch()
-                if loaded.ledger.next_batch() <= batch_id and not enter(batch_id):
-                    return
-                load(batch_id)
-
-    return StreamingJob(at_each_trigger(spark, target, catch_up), loaded.records.read)
+    return StreamingJob(at_each_trigger(spark, target, lambda: follower.catch_up(loaded.append)), loaded.records.read)

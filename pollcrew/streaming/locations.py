@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from pollcrew.operators.aliases import as_unedited, edits_as_aliases, newest_edits
 from pollcrew.operators.matching import LocationMatcher, distinct_locations, unmatched
+from pollcrew.sources.upserts import INITIAL_BATCH, UpsertTable
 from pollcrew.streaming.job import StreamingJob, Target, for_each_batch
-from pollcrew.streaming.tables import INITIAL_BATCH, UpsertTable
 
 
 def keep_unmatched_locations(signups: DataFrame, matcher: LocationMatcher, target: Target) -> StreamingJob:
@@ -24,5 +24,4 @@ def keep_aliases(edits: DataFrame, initial_aliases: DataFrame, target: Target) -
     entries = edits_as_aliases(edits)
     table = UpsertTable(edits.sparkSession, target.path("aliases"), entries.schema, ["alias_key"], newest_edits)
     table.upsert(as_unedited(initial_aliases), INITIAL_BATCH)
-    query = for_each_batch(entries, target, lambda batch, batch_id: table.upsert(newest_edits(batch), batch_id))
-    return StreamingJob(query, table.read)
+    return StreamingJob(for_each_batch(entries, target, table.upsert), table.read)

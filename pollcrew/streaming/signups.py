@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from pollcrew.model import MASTER_IDENTITY, SIGNUP_FIELDS
 from pollcrew.operators import recruitment
-from pollcrew.operators.master import MASTER_COLUMNS, merge_entries, signup_entries, with_parsed_dates
+from pollcrew.operators.master import merge_entries, signup_entries, stored_entries
 from pollcrew.operators.signups import LATEST_SIGNUP_COLUMNS, clean_signups, latest_per_volunteer, with_all_fields
+from pollcrew.sources.upserts import BUCKET_ROWS, INITIAL_BATCH, UpsertTable
 from pollcrew.streaming.job import StreamingJob, Target, for_each_batch, keep_aggregate, keep_appending, without_repeats
-from pollcrew.streaming.tables import INITIAL_BATCH, UpsertTable
 
 
 def keep_distinct_signups(signups: DataFrame, target: Target) -> StreamingJob:
@@ -18,19 +18,26 @@ def keep_distinct_signups(signups: DataFrame, target: Target) -> StreamingJob:
     return keep_appending(without_repeats(with_all_fields(signups).select(*SIGNUP_FIELDS)), target)
 
 
-def keep_latest_signups(signups: DataFrame, target: Target) -> StreamingJob:
-    """Keep each volunteer's most recent sign-up, by when it was made and not by when it arrived."""
-    latest = latest_per_volunteer(clean_signups(signups).select(*LATEST_SIGNUP_COLUMNS))
-    return keep_aggregate(latest, ["volunteer_key"], target)
+def keep_latest_signups(signups: DataFrame, target: Target, bucket_rows: int = BUCKET_ROWS) -> StreamingJob:
+    """Keep each volunteer's most recent sign-up, by when it was made and not by when it arrived.
 
+    The table itself is the only state, so it grows by splitting buckets and not within a fixed set of partitions.
+    """
+    rows = clean_signups(signups).select(*LATEST_SIGNUP_COLUMNS)
+    spark, keys = signups.sparkSession, ["volunteer_key"]
+    table = UpsertTable(spark, target.path("table"), rows.schema, keys, latest_per_volunteer, bucket_rows=bucket_rows)
+    return StreamingJob(for_each_batch(rows, target, table.upsert), table.read)
 
-def keep_master(signups: DataFrame, initial_master: DataFrame, target: Target) -> StreamingJob:
+
+def keep_master(
+    signups: DataFrame, initial_master: DataFrame, target: Target, bucket_rows: int = BUCKET_ROWS
+) -> StreamingJob:
     """Merge every arriving sign-up into the volunteer master. The table itself is the only state."""
     entries = signup_entries(clean_signups(signups))
-    table = UpsertTable(signups.sparkSession, target.path("master"), entries.schema, MASTER_IDENTITY, merge_entries)
-    table.upsert(with_parsed_dates(initial_master).select(*MASTER_COLUMNS), INITIAL_BATCH)
-    query = for_each_batch(entries, target, lambda batch, batch_id: table.upsert(merge_entries(batch), batch_id))
-    return StreamingJob(query, table.read)
+    spark, path = signups.sparkSession, target.path("master")
+    table = UpsertTable(spark, path, entries.schema, MASTER_IDENTITY, merge_entries, bucket_rows=bucket_rows)
+    table.upsert(stored_entries(initial_master), INITIAL_BATCH)
+    return StreamingJob(for_each_batch(entries, target, table.upsert), table.read)
 
 
 def keep_daily_counts(signups: DataFrame, target: Target) -> StreamingJob:

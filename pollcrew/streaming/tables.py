@@ -1,28 +1,11 @@
-"""Parquet tables that micro-batches add to. Each batch is a snapshot, so a replayed one changes nothing."""
+"""A Parquet table that micro-batches add to. Each batch is a snapshot, so a replayed one changes nothing."""
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from pollcrew.errors import ConfigurationError
-from pollcrew.relational.grouping import last_row
-from pollcrew.relational.lookup import lookup_join
 from pollcrew.sources import storage
 from pollcrew.sources.snapshots import Snapshots
 
-# The batch number of the rows that a table starts with.
-INITIAL_BATCH = -1
-COMPACT_EVERY = 16
-
-_BATCH = "_batch"
-
-
-def _stamp(batch_id: int) -> str:
-    return f"{batch_id - INITIAL_BATCH:012d}"
-
 
 class AppendTable:
     """All the rows that its batches have brought."""
@@ -33,101 +16,9 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless that batch is already there."""
-        self._batches.publish(_stamp(batch_id), rows.select(self._schema.names).write.parquet)
-
-    def next_batch(self) -> int:
-        """The number that follows the last complete batch's."""
-        return max(map(int, self._batches.paths()), default=0) + INITIAL_BATCH + 1
-
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of one."""
-        paths = self._batches.paths()
-        return _read(
-            self._batches.spark, self._schema, paths.values() if batch_id is None else [paths[_stamp(batch_id)]]
-        )
-
-
-class UpsertTable:
-    """One row per key. A batch writes only the rows it changes, and reading merges them.
-
-    By default a key's latest batch wins; `merge` can reduce a key's rows in another way. Rows are
-    stored in `buckets` folders by the hash of `lookup_keys`, some or all of the keys, so that a
-    lookup reads only the folders it concerns. A bucket is written out merged once `compact_every`
-    batches have changed it, so reading never goes further back.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        keys: Sequence[str],
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        compact_every: int = COMPACT_EVERY,
-        lookup_keys: Sequence[str] | None = None,
-        buckets: int = 1,
-    ):
-        self._spark = spark
-        self._changes = Snapshots(spark, f"{folder}/changes")
-        self._compacted = Snapshots(spark, f"{folder}/compacted")
-        self._columns = schema.names
-        self._stored_schema = StructType([*schema, StructField(_BATCH, LongType())])
-        self._merge = merge or (lambda rows: last_row(rows, keys, [_BATCH]))
-        self._compact_every = compact_every
-        self._lookup_keys = list(lookup_keys or keys)
-        self._buckets, self._bucket_column = buckets, f"bucket_of_{buckets}"
-        self._buckets_by_snapshot: dict[str, list[int]] = {}
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Record a batch's rows, unless that batch is already there."""
-        self._write(self._changes, rows, batch_id)
-        crowded = [path for paths in self._versions().values() if len(paths) > self._compact_every for path in paths]
-        if crowded:
-            self._write(self._compacted, self._merge(_read(self._spark, self._stored_schema, crowded)), batch_id)
+        self._batches.publish(f"{batch_id:012d}", rows.select(self._schema.names).write.parquet)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        paths = [path for paths in self._versions().values() for path in paths]
-        return self._merge(_read(self._spark, self._stored_schema, paths)).select(self._columns)
-
-    def matching(self, wanted: DataFrame, before_batch: int | None = None) -> DataFrame:
-        """The rows whose lookup keys are among `wanted`, now or just before a batch."""
-        wanted = wanted.select(self._lookup_keys)
-        versions = self._versions(before_batch)
-        paths = [path for (bucket,) in wanted.select(self._bucket()).distinct().collect() for path in versions[bucket]]
-        found = lookup_join(_read(self._spark, self._stored_schema, paths), wanted, self._lookup_keys, "left_semi")
-        return self._merge(found).select(self._columns)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self._lookup_keys), F.lit(self._buckets)).alias(self._bucket_column)
-
-    def _write(self, snapshots: Snapshots, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.select(*self._columns, F.lit(batch_id).cast("long").alias(_BATCH), self._bucket())
-        if self._buckets > 1:
-            rows = rows.hint("rebalance", self._bucket_column)
-        snapshots.publish(_stamp(batch_id), rows.write.partitionBy(self._bucket_column).parquet)
-
-    def _buckets_in(self, snapshot: str) -> list[int]:
-        if snapshot not in self._buckets_by_snapshot:
-            folders = [name.split("=") for name in storage.child_names(self._spark, snapshot) if name[0] not in "._"]
-            if any(folder[0] != self._bucket_column for folder in folders):
-                raise ConfigurationError(f"{snapshot} was not written with {self._buckets} buckets")
-            self._buckets_by_snapshot[snapshot] = [int(bucket) for _, bucket in folders]
-        return self._buckets_by_snapshot[snapshot]
-
-    def _versions(self, before_batch: int | None = None) -> dict[int, list[str]]:
-        """For each bucket, the folders that make it up: its last compaction and the changes since."""
-        versions, compacted_at = defaultdict(list), {}
-        for snapshots in (self._compacted, self._changes):
-            for stamp, snapshot in reversed(snapshots.paths().items()):
-                visible = before_batch is None or stamp < _stamp(before_batch)
-                for bucket in self._buckets_in(snapshot) if visible else ():
-                    if stamp > compacted_at.get(bucket, ""):
-                        versions[bucket].append(f"{snapshot}/{self._bucket_column}={bucket}")
-                        if snapshots is self._compacted:
-                            compacted_at[bucket] = stamp
-        return versions
-
-
-def _read(spark: SparkSession, schema: StructType, paths: Iterable[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*map(storage.literally, paths))
+        """The rows of all complete batches."""
+        paths = map(storage.literally, self._batches.paths().values())
+        return self._batches.spark.read.schema(self._schema).parquet(*paths)

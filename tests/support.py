@@ -122,7 +122,7 @@ def csv_rows(folder) -> list[dict]:
     """The rows of an exported folder of CSV files, in order."""
     rows = []
     for part in sorted(Path(folder).glob("part-*")):
-        with part.open(encoding="utf-8", newline="") as text:
+        with part.open(encoding="utf-8-sig", newline="") as text:
             rows += csv.DictReader(text)
     return rows
 
