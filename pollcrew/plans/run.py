@@ -93,7 +93,7 @@ class Run:
         """A table that runs keep up to date: its newest snapshot, or else the input it starts from, if any."""
         if (path := self.snapshots(name).newest_path(self.stamp)) is None:
             return self.tables.optional(name)
-        if any(part.endswith(".json") for part in child_names(self.spark, path)):
+        if any(part.endswith(".json") and not part.startswith("_") for part in child_names(self.spark, path)):
             return read_json_aliases(self.spark, path)
         return read_table(self.spark, path)
 

@@ -62,3 +62,12 @@ def unbroadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
+
+
+@pytest.fixture(scope="session")
+def nimble(spark):
+    """A session for long series of tiny jobs. Its plans are also final before they run."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session

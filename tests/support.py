@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
 import csv
+import os
+import struct
 from collections import Counter
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -51,6 +53,39 @@ def read_table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def drop(folder, files: dict[str, str | bytes]) -> str:
+    """Write the files as if they had arrived in this order."""
+    folder.mkdir(exist_ok=True)
+    for arrival, (name, content) in enumerate(files.items(), start=1):
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+        os.utime(folder / name, (arrival, arrival))
+    return str(folder)
+
+
+def compound_file(name: str, content: bytes) -> bytes:
+    """The container of a legacy Office document, with one stream. Under 4096 bytes, that lies in small sectors."""
+    end, unused, is_small = 0xFFFFFFFE, 0xFFFFFFFF, len(content) < 4096
+
+    def allocation(marks: list[int]) -> bytes:
+        return struct.pack(f"<{len(marks)}I", *marks).ljust(512, b"\xff")
+
+    def entry(title: str, child: int, first_sector: int) -> bytes:
+        title = f"{title}\0".encode("utf-16-le")
+        return struct.pack("<64sH2x3I36x2I4x", title, len(title), unused, unused, child, first_sector, len(content))
+
+    sectors, small_sectors = (-(-len(content) // size) for size in (512, 64))
+    opening = bytes.fromhex("d0cf11e0a1b11ae1")
+    return b"".join(
+        [
+            struct.pack("<8s22xH12x2I4x5I109I", opening, 9, 1, 1, 4096, 2, 1, end, 0, 0, *[unused] * 108),
+            allocation([0xFFFFFFFD, end, end, *range(4, 3 + sectors), end]),
+            (entry("Root Entry", 1, 3) + entry(name, unused, 0 if is_small else 3)).ljust(512, b"\0"),
+            allocation([*range(1, small_sectors), end] if is_small else []),
+            content.ljust(512 * sectors, b"\0"),
+        ]
+    )
+
+
 def signup(name: str = "Ada Quill", **fields) -> dict:
     """A sign-up for the morning at Old Mill in Elmwood, unless `fields` say otherwise."""
     first_name, _, last_name = name.partition(" ")
@@ -132,6 +167,18 @@ def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def stop(*_) -> None:
+    """Stands in for a step at which a job is stopped, or which it must not reach."""
+    raise RuntimeError("stopped")
+
+
+def calls_of(monkeypatch, owner, name: str) -> list[tuple]:
+    """A list that gathers the arguments of each call of `owner.name` from now on."""
+    calls, function = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *arguments: calls.append(arguments) or function(*arguments))
+    return calls
+
+
 def side_by_side(work, cases) -> dict[object, Future]:
     """The outcome of `work` for each case. One small Spark job cannot fill the machine, so several run at once."""
     with ThreadPoolExecutor(max_workers=6) as pool:
