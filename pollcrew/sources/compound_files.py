@@ -8,8 +8,8 @@ from typing import BinaryIO, NamedTuple
 # From the specification: how such a file starts, the marks in its allocation tables, and its fixed sizes.
 SIGNATURE = b"\xd0\xcf\x11\xe0"
 _END_OF_CHAIN, _UNUSED = 0xFFFFFFFE, 0xFFFFFFFF
-_HEADER = struct.Struct("<30xH12xII4xII4xII109I")
-_DIRECTORY_ENTRY = struct.Struct("<64sH2xIII36xII4x")
+_HEADER = "<30xH12xII4xII4xII109I"
+_DIRECTORY_ENTRY = "<64sH2xIII36xII4x"
 _SECTOR_SHIFTS = (9, 12)
 _MINI_SECTOR_BYTES = 64
 
@@ -31,8 +31,8 @@ class CompoundFile:
         self._file = file
         length = self._length = file.seek(0, io.SEEK_END)
         file.seek(0)
-        shift, tables, directory, self._cutoff, self._mini_table, index, index_sectors, *places = _HEADER.unpack(
-            file.read(_HEADER.size)
+        shift, tables, directory, self._cutoff, self._mini_table, index, index_sectors, *places = struct.unpack(
+            _HEADER, file.read(struct.calcsize(_HEADER))
         )
         if shift not in _SECTOR_SHIFTS or max(tables, index_sectors) << shift > length:
             raise ValueError("the header is not that of a compound file")
@@ -43,7 +43,7 @@ class CompoundFile:
         self._table = _numbers(b"".join(map(self._sector, places[:tables])))
         if any(mark != _UNUSED for mark in self._table[(length - 1) >> shift :]):
             raise ValueError("sectors in use lie beyond the end of the file")
-        self._entries = [_Entry(*entry) for entry in _DIRECTORY_ENTRY.iter_unpack(self._whole(directory))]
+        self._entries = [_Entry(*entry) for entry in struct.iter_unpack(_DIRECTORY_ENTRY, self._whole(directory))]
 
     def stream(self, name: str) -> bytes | None:
         """The content of the top-level stream with this name, in any case; None if there is none."""

@@ -1,7 +1,6 @@
 """Reading files. The broken and mangled ones here are made up for the tests."""
 
 import io
-import os
 import random
 import zipfile
 
@@ -10,14 +9,14 @@ import pytest
 from pollcrew.errors import MalformedInputError, MissingColumnsError, MissingInputError, StampReusedError
 from pollcrew.plans import ingest
 from pollcrew.plans.run import Run
-from pollcrew.sources import csv_text, exports, sheets, workbooks
+from pollcrew.sources import csv_text, exports, sheets, workbook_cells, workbooks
 from pollcrew.sources.files import list_files
 from pollcrew.sources.snapshots import Snapshots
 from pollcrew.sources.tables import Tables
 from pollcrew.streaming.drop_folder import LoadedExports, watch_drop_folder
 from pollcrew.streaming.job import Target
 from tests import brute_force
-from tests.support import EXPORT_HEADER, bag, csv_rows, frame, plan_of, read_table, table
+from tests.support import EXPORT_HEADER, bag, compound_file, csv_rows, drop, frame, plan_of, read_table, table
 
 AWKWARD_NAMES = ("a", "_a", ".b", "x 18:00", "[1] 100% {sure}")
 
@@ -27,15 +26,6 @@ def run(spark, tmp_path) -> Run:
     return Run(Tables(spark, str(tmp_path / "in")), str(tmp_path / "out"))
 
 
-def drop(folder, files: dict[str, str | bytes]) -> str:
-    """Write the files as if they had arrived in this order."""
-    folder.mkdir(exist_ok=True)
-    for arrival, (name, content) in enumerate(files.items(), start=1):
-        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
-        os.utime(folder / name, (arrival, arrival))
-    return str(folder)
-
-
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("block_bytes", [csv_text.BLOCK_BYTES, 61], ids=["whole", "in blocks"])
 def test_exports_are_read_like_a_csv_parser_would(request, spark, tmp_path, tables, block_bytes):
@@ -75,16 +65,22 @@ def test_block_borders_change_no_value_and_no_status(spark, tmp_path):
     assert bag(checks) < expected[1]
 
 
-def test_an_unclosed_quote_is_reported_and_what_follows_it_is_not_gathered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_text, "MAX_RECORD_BYTES", 20_000)
-    swallowed = 'Location\nElm\n"Oak\n' + "Ash\n" * 50_000
+def test_a_quote_that_is_never_closed_is_reported_and_one_closed_late_is_read(spark, tmp_path):
+    quoted = "Oak\n" + "Ash\n" * 50_000
+    swallowed = f'Location\nElm\n"{quoted}'
     listed = list_files(spark, drop(tmp_path, {"open.csv": swallowed, "closed late.csv": swallowed + '"\nFir'}))
     for block_bytes in (csv_text.BLOCK_BYTES, 9000):
         rows = exports.read_exports(listed, block_bytes)
         found = exports.export_records(rows).select("file_id", "record_no", "location_text")
-        assert bag(found) == bag([(1, 1, "Elm"), (2, 1, "Elm"), (2, 3, "Fir")])
-        reason = "record 2 has a quote that is not closed, or is too long"
-        assert bag(sheets.unreadable_files(rows)) == bag([(1, "open.csv", reason), (2, "closed late.csv", reason)])
+        assert bag(found) == bag([(1, 1, "Elm"), (2, 1, "Elm"), (2, 2, quoted), (2, 3, "Fir")])
+        assert bag(sheets.unreadable_files(rows)) == bag([(1, "open.csv", "record 2 has a quote that is never closed")])
+
+
+def test_a_sound_record_that_is_longer_than_a_block_is_loaded(spark, tmp_path):
+    length = csv_text.BLOCK_BYTES + (1 << 20)
+    rows = exports.read_exports(list_files(spark, drop(tmp_path, {"long.csv": f"Location\n{'x' * length}\nFir"})))
+    lengths = exports.export_records(rows).selectExpr("record_no", "length(location_text)")
+    assert bag(lengths) == bag([(1, length), (2, 3)])
 
 
 @pytest.fixture
@@ -210,16 +206,16 @@ def first_sheet(spark, folder, content: bytes):
 def test_typed_cells_become_the_text_of_an_export(spark, tmp_path, properties, noon):
     texts = {
         '<c s="3"><v>61.5</v></c>': f"{noon} 12:00:00",
-        '<c s="3"><v>1E300</v></c>': "1E300",
+        '<c s="3"><v>1E300</v></c>': "1" + "0" * 300,
         "<c><v>2.5</v></c>": "2.5",
         "<c><f>A1</f><v>7.0355501E9</v></c>": "7035550100",
         '<c t="d"><v>2024-03-05T06:00:00.000Z</v></c>': "2024-03-05 06:00:00",
-        '<c t="b"><v>1</v></c>': "TRUE",
+        '<c t="b"><v>1</v></c>': "True",
         '<c t="e"><v>#N/A</v></c>': None,
         '<c t="str"><v>0042</v></c>': "0042",
     }
     sheet = first_sheet(spark, tmp_path, workbook(f"<row>{''.join(texts)}</row>", properties))
-    assert sheet.select(workbooks.cells("header")).first()[0] == list(texts.values())
+    assert sheet.select(workbook_cells.cells("header")).first()[0] == list(texts.values())
 
 
 def test_a_styled_blank_in_the_last_column_does_not_widen_a_sheet(spark, tmp_path):
@@ -229,7 +225,7 @@ def test_a_styled_blank_in_the_last_column_does_not_widen_a_sheet(spark, tmp_pat
 
 
 def test_no_workbook_stops_a_load_or_a_stream(run, tmp_path):
-    compound, sound = b"\xd0\xcf\x11\xe0 and more", workbook('<row><c t="s"><v>0</v></c></row>')
+    compound, sound = compound_file("EncryptionInfo", b"key"), workbook('<row><c t="s"><v>0</v></c></row>')
     faulty = {
         "old.xls": compound, "locked.xlsx": compound, "cut.xlsx": sound[:-40], "tail.xlsx": sound[99:], "~$a.xlsx": ""
     }
