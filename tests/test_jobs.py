@@ -1,8 +1,10 @@
 """The jobs from end to end: what they write, how they fail and how they resume."""
 
 import csv
+import html
 import io
 import json
+import re
 from dataclasses import replace
 from datetime import datetime, timezone
 from pathlib import Path
@@ -23,10 +25,12 @@ from tests.support import (
     bag,
     csv_rows,
     defined_rows,
+    drop,
     precinct,
     read_table,
     seat,
     signup,
+    stop,
     table,
     write_tables,
 )
@@ -44,6 +48,10 @@ LOST = signup("Cy Marsh", location_text="The Barn")
 ROSTER = [seat("Precinct Captain", volunteer_key=ADA), seat("Opener", "5:30 AM", precinct="9 - R&D | <LAB>")]
 
 
+def as_export(signups: list[dict]) -> str:
+    return "\n".join([EXPORT_HEADER, *(",".join(list(row.values())[:-1]) for row in signups)])
+
+
 class Project:
     """An input and an output folder, with the command line and the library pointed at them."""
 
@@ -81,9 +89,11 @@ def processed(spark, tmp_path_factory) -> Project:
         precincts=[*TWO_PRECINCTS, precinct("No number")]
     )
     drop_folder = tmp_path_factory.mktemp("drop")
-    lines = [EXPORT_HEADER, *(",".join(list(row.values())[:-1]) for row in [*SIGNUPS, LOST])]
-    (drop_folder / "elmwood.csv").write_text("\n".join(lines))
-    assert project.command("--drop-folder", str(drop_folder)) == 0
+    (drop_folder / "elmwood.csv").write_text(as_export([*SIGNUPS, LOST]))
+    with pytest.MonkeyPatch.context() as patched:
+        # The run's counts must come from its writes, not from reading the tables again.
+        patched.setattr(process.Processed, "summary", stop)
+        assert project.command("--drop-folder", str(drop_folder)) == 0
     return project
 
 
@@ -112,6 +122,22 @@ def test_the_needs_report_has_the_highest_need_first(processed):
     assert report == [("116 - QUIET BROOK", "0", "100.0"), ("808 - OLD MILL", "24", "77.8")]
 
 
+def test_the_needs_report_opens_in_a_spreadsheet_program_by_default(processed):
+    parts = Path(processed.run.snapshots("needs_report").newest_path()).glob("part-*")
+    assert {part.read_bytes()[:11] for part in parts} == {b"\xef\xbb\xbfdistrict"}
+
+
+def test_runs_that_sync_the_folder_and_reuse_matches_end_as_a_fresh_one(processed, project, tmp_path):
+    project.has(precincts=TWO_PRECINCTS)
+    for stamp, signups in ((STAMP, SIGNUPS[1:2]), (LATER, [*SIGNUPS, LOST])):
+        folder = drop(tmp_path / "drop", {"elmwood.csv": as_export(signups)})
+        assert project.command("--drop-folder", folder, "--sync", "--reuse-matches", stamp=stamp) == 0
+    for name in ("volunteer_master", "roster", "run_summary"):
+        assert bag(project.stored(name)) == bag(processed.stored(name))
+    assert project.stored("sync_summary").first().asDict() == {"run_no": 2, "added": 0, "replaced": 1, "removed": 0}
+    assert project.stored("match_reuse").first().asDict() == {"hits": 1, "misses": 1, "store_size": 2}
+
+
 def test_an_empty_suggestion_list_is_not_written(processed):
     assert [(row["volunteer_key"], row["signup_count"]) for row in processed.exported("suggestions")] == [
         (ADA, "12"),
@@ -128,9 +154,6 @@ def test_an_exported_roster_can_be_reported_on_again(processed, project):
 
 
 def test_a_stopped_run_resumes_to_the_outputs_of_a_clean_one(processed, project, monkeypatch):
-    def stop(*_):
-        raise RuntimeError("stopped")
-
     project.has(precincts=TWO_PRECINCTS, signups=[*SIGNUPS, LOST])
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
         patched.setattr(process, "staffed_roster", stop)
@@ -351,6 +374,25 @@ def test_the_commands_on_a_saved_roster_leave_it_unchanged(project):
     assert (project.inputs / "saved_roster.parquet").read_bytes() == before
 
 
+def test_the_dashboard_is_one_dated_page_that_shows_its_items_as_text(project):
+    hostile = seat("Closer", precinct='1 - <script src="x.js">100%s</script>')
+    project.has(saved_roster=[*ROSTER, hostile])
+    items = reports.export_dashboard_page(project.run, reports.current_roster(project.run)).collect()
+    (file,) = Path(project.run.snapshots("dashboard_page").newest_path()).glob("[!._]*")
+    page = file.read_text(encoding="utf-8")
+    assert file.suffix == ".html" and "Generated 2025-01-01 00:00 UTC" in page
+    assert not {"script", "link", "img", "LAB"} & set(re.findall(r"<(\w+)", page))
+
+    def shown(pattern: str) -> list[str]:
+        return list(map(html.unescape, re.findall(pattern, page)))
+
+    panels = shown(r'<section id="(\w+)">')
+    assert panels == ["tiles", "health", "neediest", "districts", "detail"]
+    items.sort(key=lambda item: (panels.index(item.panel), item.item_no))
+    assert shown('<span class="label">(.*?)</span>') == [item.label for item in items if item.cells is None]
+    assert shown("<td>(.*?)</td>") == [cell for item in items for cell in item.cells or ()]
+
+
 @pytest.mark.parametrize(
     "document_format, first_line, last_line",
     [("markdown", "| district | precinct |", "| ELMWOOD | 808 - OLD MILL | 10 |"), ("html", "<!DOCTYPE", "</table>")],

@@ -1,13 +1,14 @@
 """The general joins and rankings, against brute force."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from pollcrew.relational.allocation import allocate_in_order, allocation_passes
+from pollcrew.relational import allocation
+from pollcrew.relational.allocation import allocate_in_order, allocate_maximally, allocation_passes, allocation_rounds
 from pollcrew.relational.components import connected_components
 from pollcrew.relational.containment import SubstringIndex
 from pollcrew.relational.edit_distance import close_pairs, close_pairs_among, longest_short_text
@@ -15,7 +16,10 @@ from pollcrew.relational.numbering import with_position, with_position_in_group
 from pollcrew.relational.trigrams import similar_pairs
 from pollcrew.relational.word_sets import WordSetIndex
 from tests import brute_force
-from tests.support import bag, frame
+from tests.support import bag, calls_of, frame, plan_of
+
+# The columns that say who claims, where, and in which order.
+ROLES = ["person"], ["site"], ["turn"]
 
 
 def random_texts(draw: random.Random, count: int, alphabet: str, shortest: int, longest: int) -> list[str]:
@@ -118,12 +122,38 @@ def test_a_chain_of_200_refusals_beside_a_very_large_pool_takes_one_pass(spark):
     chain = [(-link - step - 1, -link - 1, 1) for link in range(200) for step in (0, 1)]
     pool = {(draw.randrange(40_000), 0 if n % 3 == 0 else draw.randrange(8000), 4) for n in range(150_000)}
     claims = [(*claim, turn) for turn, claim in enumerate([*chain, *draw.sample(sorted(pool), len(pool))])]
-    given = frame(spark, **dict(zip(("person", "site", "room", "turn"), map(list, zip(*claims)))))
-    (accepted,) = allocation_passes(given, ["person"], ["site"], ["turn"])
+    (accepted,) = allocation_passes(claims_frame(spark, claims), *ROLES)
     expected = brute_force.serve_in_order(claims, lambda c: c[0], lambda c: c[1], lambda c: c[2])
     assert bag(accepted.select("turn")) == bag(claim[3:] for claim in expected)
 
 
+def claims_frame(spark, claims):
+    return frame(spark, **dict(zip(("person", "site", "room", "turn"), map(list, zip(*claims)))))
+
+
+@pytest.mark.parametrize("people", [256, 65_536])
+def test_one_giant_tangle_is_allocated_maximally_in_few_rounds_without_python(spark, monkeypatch, people):
+    draw = random.Random(8)
+    chain = {(person, person // 2 + step) for person in range(people) for step in (0, 1)}
+    others = {(person, site) for person in range(people) for site in (0, draw.randrange(people // 2))}
+    claims = [(person, site, site % 3 + 1, turn) for turn, (person, site) in enumerate(sorted(chain | others))]
+    steps = calls_of(monkeypatch, allocation, "stored")
+    rounds = [accepted.collect() for accepted in allocation_rounds(claims_frame(spark, claims), *ROLES)]
+
+    accepted = [tuple(claim) for some in rounds for claim in some]
+    placed, taken = {claim[0] for claim in accepted}, Counter(claim[1] for claim in accepted)
+    assert set(accepted) <= set(claims) and len(placed) == len(accepted)
+    assert all(taken[site] == room or (taken[site] < room and person in placed) for person, site, room, _ in claims)
+    assert len(rounds) <= people.bit_length() / 2 + 1
+    assert not any("MapIn" in plan_of(step) for (step,) in steps)
+
+
+def test_people_get_their_favourite_and_sites_those_they_prefer(spark):
+    claims = claims_frame(spark, [(1, 10, 1, 1), (2, 10, 1, 2), (2, 20, 1, 9), (3, 30, 1, 3), (3, 40, 1, 4)])
+    assert bag(allocate_maximally(claims, *ROLES).drop("turn")) == bag([(1, 10), (2, 20), (3, 30)])
+    assert allocate_maximally(claims.limit(0), *ROLES).collect() == []
+
+
 def test_positions_run_on_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
