@@ -31,15 +31,15 @@ class UnreadableFileError(ValueError):
     """A file's content is not what its name promises. The message tells its sender why."""
 
 
-def file_states(spark: SparkSession, path: str) -> DataFrame:
-    """The `FileState` of the file at `path`, or of each one directly in it, with its `name` also as `file_name`.
+def file_states(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """The `FileState` of each of the `files_at` the path, with its `name` also as `file_name`.
 
     A task streams the listing whenever the result is computed, so the driver holds no row per file.
     """
     path = qualified(spark, path)
 
     def list_in_task(_):
-        states = files_at(path)
+        states = files_at(path, recursive)
         while some := list(islice(states, _STATES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist([state._asdict() for state in some], STATE_SCHEMA)
 

@@ -152,22 +152,24 @@ def _remote_state(path: str, info: FileInfo) -> FileState | None:
     return FileState(path, info.base_name, info.size, info.mtime_ns or 0, info.mtime_ns or 0) if info.is_file else None
 
 
-def files_at(path: str) -> Iterator[FileState]:
-    """The file at `path`, or every file directly in that folder.
+def files_at(path: str, recursive: bool = False) -> Iterator[FileState]:
+    """The file at `path`, or every file in that folder; those of subfolders only if `recursive`.
 
-    Unlike Spark's listing, this leaves out no file for its name or size and looks into no subfolder.
+    Unlike Spark's listing, this leaves out no file for its name or size.
     Only the checksums that Hadoop keeps beside local files don't count.
     """
     file_system, inner = _located_by_arrow(path)
     if (file := state_of(path)) is not None:
         yield file
     elif file_system.type_name != "local":
-        children = file_system.get_file_info(FileSelector(inner, allow_not_found=True))
-        yield from filter(None, (_remote_state(f"{path}/{child.base_name}", child) for child in children))
+        children = file_system.get_file_info(FileSelector(inner, allow_not_found=True, recursive=recursive))
+        yield from filter(None, (_remote_state(path + child.path.removeprefix(inner), child) for child in children))
     elif os.path.isdir(inner):
         for child in os.scandir(inner):
             summed = re.fullmatch(r"\.(.+)\.crc", child.name, re.DOTALL)
-            if not (summed and os.path.exists(f"{inner}/{summed[1]}")):
+            if recursive and child.is_dir():
+                yield from files_at(f"{path}/{child.name}", recursive)
+            elif not (summed and os.path.exists(f"{inner}/{summed[1]}")):
                 yield from filter(None, [_local_state(f"{path}/{child.name}", child.path)])
 
 
