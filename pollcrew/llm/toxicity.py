@@ -1,13 +1,17 @@
-"""Toxicity from two Kneser-Ney language models, one of toxic and one of ordinary text.
+"""Toxicity from two interpolated Kneser-Ney language models, one of toxic and one of ordinary text.
 
-Each model backs off from a word pair to the word, and on to ever shorter beginnings of the word, so
-that an unseen inflection is judged by its stem. The two share their counts: a class takes a part of
-each pooled count. An expression gets a split of its own only as far as the documents that have it
-bear that out, and otherwise the split of the expression it backs off to. Rare and neutral wording
-therefore cancels out, though one class has far less text than the other.
+Each class has its own counts: of word pairs, and below them the continuation counts of words and of
+ever shorter beginnings of words, so that an unseen inflection is judged by its stem. What a level
+discounts goes to the next, and at last to a backoff that both classes share: the continuation counts
+of all examples together, over an even distribution of spellings.
+
+With one discount for all, chance differences between the classes would drown the few toxic words of
+a text. So a count is discounted by as much as chance could explain; see `Discounting`. Rare and
+neutral wording then rests on the shared counts alone, and cancels out when the models are compared.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,31 +24,50 @@ from pyspark.sql import functions as F
 from pollcrew.llm.batches import LOW_BYTES, Words, mixed, raw_bytes, slices
 from pollcrew.llm.frames import id_and_text, limit_batches, settled
 from pollcrew.relational.grouping import top_rows
+from pollcrew.session import short_lived_results
 
 THRESHOLD = 0.7
-# The most labelled documents that a model is fitted on.
+# The most labelled documents that a model is fitted on. Nothing else limits it.
 MAX_EXAMPLES = 20_000
-# The most words, and the most word pairs, that a model lists. The mass of rarer ones goes to the backoff.
-MAX_ENTRIES = 300_000
-
-DISCOUNT = 0.75
-_STEM_BYTES = (3, 4, 5, 6, 7)
-# Topic and language alone move an expression's odds by up to this factor.
-_NEUTRAL_ODDS = 2.0
-# The log-likelihood gain, beyond neutral odds, at which an expression gets half of its own split.
-_EVIDENCE = 6.0
-# Words come in bursts, so a document counts as no more than this many observations of one.
-_WITNESSES_PER_DOCUMENT = 1.5
+
+CLASSES = ("ordinary", "toxic")
+SHARED_DISCOUNT = 0.75
+STEM_BYTES = (3, 4, 5, 6, 7)
+# A spelling goes on with one of the values of a byte, or ends.
+SPELLING_CHOICES = 257.0
+
 _SLOPE_PENALTY = 5e-5
 _WRONG_LABELS = 0.02
 # Examples that agree in their least or their greatest run of so many words are taken for copies.
 _COPY_WORDS = 8
 
-_CLASSES = ("ordinary", "toxic")
-_TEXT_EDGE = 0
 _IN_WORD = np.array([code >= 0x80 or chr(code).isalnum() for code in range(256)])
 
 
+@dataclass(frozen=True)
+class Discounting:
+    """How many of an expression's witnesses, the documents that have it, may fall to a class by chance.
+
+    Topic and language alone move a class's odds by up to `neutral_odds`. To that come so many binomial
+    standard `deviations`, and a few `spare` witnesses.
+    """
+
+    neutral_odds: float = 3.0
+    deviations: float = 2.0
+    spare: float = 1.0
+
+    def allowance(self, witnesses, share):
+        """The limit for a class with this `share` of the examples, given the `witnesses` in both classes."""
+        odds = self.neutral_odds * share / (1 - share)
+        expected = witnesses * (odds / (1 + odds))
+        return expected + self.deviations * (expected / (1 + odds)) ** 0.5 + self.spare
+
+    def kept(self, counts: np.ndarray, witnesses: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """The discounted counts, a column per class: the part that witnesses beyond the allowance stand for."""
+        allowed = self.allowance(witnesses.sum(axis=1, keepdims=True), shares)
+        return counts * np.maximum(witnesses - allowed, 0) / np.maximum(witnesses, 1)
+
+
 def _words(texts: pa.Array) -> Words:
     data, offsets = raw_bytes(pc.utf8_lower(texts))
     inside = _IN_WORD[data]
@@ -55,16 +78,28 @@ def _words(texts: pa.Array) -> Words:
     return Words(data, offsets, inside)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and the leading bytes of each lower-case word, with an edge mark behind each text, and the offsets."""
-    words = _words(texts)
-    hashes, heads = (np.insert(values, words.bounds[1:], _TEXT_EDGE) for values in (words.hashes(), words.heads()))
-    return hashes, heads, words.bounds + np.arange(len(texts) + 1)
+class _Tokens(NamedTuple):
+    """The lower-case words of many texts, each text closed by an empty word. `head` holds the leading bytes."""
+
+    word: np.ndarray
+    head: np.ndarray
+    length: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Tokens":
+        words = _words(texts)
+        described = words.hashes(), words.heads(), words.ends - words.starts
+        closed = (np.insert(values, words.bounds[1:], 0) for values in described)
+        return cls(*closed, words.bounds + np.arange(len(texts) + 1))
 
+    @property
+    def previous(self) -> np.ndarray:
+        return np.roll(self.word, 1)
 
-def _stems(heads: np.ndarray, length: int) -> np.ndarray:
-    """The first `length` bytes of each word, and in the top bit whether it goes on."""
-    return heads & LOW_BYTES[length] | (heads > LOW_BYTES[length]).astype("uint64") << 63
+    @property
+    def pair(self) -> np.ndarray:
+        return _pair_keys(self.previous, self.word)
 
 
 def _pair_keys(previous: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -79,102 +114,77 @@ def _logit(shares: np.ndarray) -> np.ndarray:
     return np.log(shares) - np.log1p(-shares)
 
 
-def _toxic_share(documents: np.ndarray, settings: np.ndarray, inherited: np.ndarray) -> np.ndarray:
-    """The toxic class's part of each expression's count.
-
-    It is `inherited`, moved toward the toxic part of the `documents` (ordinary, toxic) that have the
-    expression. They are evidence for no more than the different `settings` in which it was seen, so
-    a passage that many toxic documents quote does not taint each of its words.
-    """
-    total = documents.sum(axis=1)
-    observed, evidence = documents[:, 1] / np.maximum(total, 1), np.minimum(_WITNESSES_PER_DOCUMENT * total, settings)
-    own = (observed * evidence + inherited / 2) / (evidence + 0.5)
-    own = own.clip(1e-6, 1 - 1e-6)
-    low, high = (_logistic(_logit(inherited) + sign * np.log(_NEUTRAL_ODDS)) for sign in (-1, 1))
-    neutral = own.clip(low, high)
-    gain = evidence * (observed * np.log(own / neutral) + (1 - observed) * np.log((1 - own) / (1 - neutral)))
-    return inherited + _logistic(2 * (gain - _EVIDENCE)) * (own - inherited)
+def _by_class(table: pa.Table, name: str) -> np.ndarray:
+    return np.stack([table[f"{kind}_{name}"].to_numpy() for kind in CLASSES], axis=1)
 
 
-def _by_class(share: np.ndarray) -> np.ndarray:
-    return np.stack([1 - share, share], axis=-1)
+def _sums(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    return np.stack([np.bincount(groups, column, count) for column in values.T], axis=1)
 
 
-def _discounted(counts: np.ndarray, shares: np.ndarray, contexts: np.ndarray, unlisted: np.ndarray):
-    """One Kneser-Ney level for both classes: each entry's own probability, and each context's backoff weight.
-
-    `unlisted` holds each context's counts, by class, of the entries that the model has no room for.
-    """
-    shares = _by_class(shares)
-    kept = (counts - DISCOUNT)[:, None] * shares
-    freed, totals = unlisted + 1e-9, unlisted + 1e-9
-    np.add.at(freed, contexts, DISCOUNT * shares)
-    np.add.at(totals, contexts, counts[:, None] * shares)
-    return kept / totals[contexts], freed / totals
-
-
-def _table(keys: np.ndarray, values: np.ndarray, missing: float) -> tuple[pd.Index, np.ndarray]:
-    """Values by key. The last row is what a lookup of any other key finds."""
-    return pd.Index(keys), np.vstack([values, [missing, missing]]).astype("float32")
+def _table(keys: np.ndarray, values: np.ndarray, usual: float) -> tuple[pd.Index, np.ndarray]:
+    """A value per class for each key. The last row stands for all keys with the `usual` value, which need no room."""
+    unusual = (values != usual).any(axis=1)
+    return pd.Index(keys[unusual]), np.vstack([values[unusual], [usual, usual]])
 
 
 def _look_up(table: tuple[pd.Index, np.ndarray], keys: np.ndarray) -> np.ndarray:
     return table[1].take(table[0].get_indexer(keys), axis=0)
 
 
-def _estimate(words: pa.Table, pairs: pa.Table, types: int, prior: float) -> dict:
-    """Both models' tables, from the listed words and pairs, the number of all distinct pairs and the toxic `prior`."""
-
-    def documents(table: pa.Table, unit: str) -> np.ndarray:
-        return np.stack([table[f"{kind}_{unit}"].to_numpy() for kind in _CLASSES], axis=1)
-
+def _estimate(words: pa.Table, pairs: pa.Table, shares: np.ndarray, discounting: Discounting) -> dict:
+    """Both models' tables. A class's probability is kept as a multiple, its lift, of the word's shared one."""
     word, head = (words[name].to_numpy().view("uint64") for name in ("word", "head"))
-    contexts = words["contexts"].to_numpy()
-    levels, share = [], np.full(len(words), prior)
-    for length in _STEM_BYTES:
-        stems, example, stem_of, forms = np.unique_all(_stems(head, length))
-        holders = np.zeros((len(stems), 2))
-        np.add.at(holders, stem_of, documents(words, f"stem{length}"))
-        stem_share = _toxic_share(holders, np.bincount(stem_of, contexts), share[example])
-        own, backoff = _discounted(forms, stem_share, np.zeros_like(forms), np.zeros((1, 2)))
-        levels.append((_table(stems, own, 0), backoff))
-        share = stem_share[stem_of]
-
-    share = _toxic_share(documents(words, "word"), contexts, share)
-    unlisted = (types - contexts.sum()) * _by_class(np.array([prior]))
-    own, backoff = _discounted(contexts, share, np.zeros_like(contexts), unlisted)
-    levels.append((_table(word, own, 0), backoff))
-
-    first, second = (pd.Index(word).get_indexer(pairs[name].to_numpy().view("uint64")) for name in ("previous", "word"))
-    listed = (first >= 0) & (second >= 0)
-    first, second = first[listed], second[listed]
-    counts, settings = (pairs[name].to_numpy()[listed] for name in ("count", "settings"))
-    expected = _logistic(_logit(share[first]) + _logit(share[second]) - _logit(prior)).clip(1e-6, 1 - 1e-6)
-    unlisted = words["count"].to_numpy() - np.bincount(first, counts, len(words))
-    pair_share = _toxic_share(documents(pairs, "pair")[listed], settings, expected)
-    own, backoff = _discounted(counts, pair_share, first, unlisted[:, None] * _by_class(share))
-    followed = np.unique(first)
+    length, pooled = words["length"].to_numpy(), words["contexts"].to_numpy()
+    seen = (pooled - SHARED_DISCOUNT) / max(pooled.sum(), 1)
+    vocabulary, unseen = pd.Index(word), 1 - seen.sum()
+    shared = seen + unseen * SPELLING_CHOICES ** -(length + 1)
+
+    contexts = _by_class(words, "contexts")
+    totals = np.maximum(contexts.sum(axis=0), 1)
+    # Neither a burst within one document nor a passage that many quote makes a word typical of a class.
+    witnesses = np.minimum(_by_class(words, "documents"), contexts)
+
+    def level(keys: np.ndarray, spelled: np.ndarray) -> tuple:
+        names, example, group, _ = np.unique_all(keys)
+        kept = discounting.kept(*(_sums(group, values, len(names)) for values in (contexts, witnesses)), shares)
+        mass = np.bincount(group, seen) + unseen * SPELLING_CHOICES ** -spelled[example]
+        return _table(names, kept / totals / mass[:, None], 0), 1 - kept.sum(axis=0) / totals
+
+    stem_levels = [level(head & LOW_BYTES[stem], np.minimum(length + 1, stem)) for stem in STEM_BYTES]
+    first, second = (vocabulary.get_indexer(pairs[name].to_numpy().view("uint64")) for name in ("previous", "word"))
+    own = discounting.kept(_by_class(pairs, "count"), _by_class(pairs, "documents"), shares)
+    own /= np.maximum(_by_class(words, "count"), 1)[first]
     return {
-        "levels": levels,
-        "pairs": _table(_pair_keys(word[first], word[second]), own, 0),
-        "pair_backoff": _table(word[followed], backoff[followed], 1),
+        "vocabulary": vocabulary,
+        "shared_logs": np.append(np.log(shared), np.nan),
+        "unseen": unseen,
+        "levels": [*stem_levels, level(word, length + 1)],
+        "pair_lifts": _table(_pair_keys(word[first], word[second]), own / shared[second, None], 0),
+        "pair_backoffs": _table(word, 1 - _sums(first, own, len(word)), 1),
     }
 
 
+def _token_logs(tables: dict, tokens: _Tokens) -> np.ndarray:
+    """Each token's log-probability, given the one before it, under the ordinary and under the toxic model."""
+    word_of, words = pd.factorize(tokens.word)
+    example = np.empty(len(words), dtype="int64")
+    example[word_of] = np.arange(len(word_of))
+    known = tables["vocabulary"].get_indexer(words)
+    spelled = np.log(tables["unseen"]) - (tokens.length[example] + 1) * np.log(SPELLING_CHOICES)
+    shared = np.where(known >= 0, tables["shared_logs"][known], spelled)
+
+    lift, stems = np.ones((len(words), 2)), (tokens.head[example] & LOW_BYTES[stem] for stem in STEM_BYTES)
+    for keys, (own, backoff) in zip([*stems, words], tables["levels"]):
+        lift = _look_up(own, keys) + backoff * lift
+    backoff = _look_up(tables["pair_backoffs"], words).take(np.roll(word_of, 1), axis=0)
+    lift = _look_up(tables["pair_lifts"], tokens.pair) + backoff * lift.take(word_of, axis=0)
+    return shared[word_of, None] + np.log(lift)
+
+
 def _log_likelihoods(tables: dict, texts: pa.Array) -> np.ndarray:
-    """Each text's mean log-probability per token under the ordinary and under the toxic model."""
-    tokens, heads, offsets = _tokens(texts)
-    word_of, words = pd.factorize(tokens)
-    head = np.empty_like(words)
-    head[word_of] = heads
-    # Each step from a beginning to a longer one, or to the word, spreads its mass over a byte's values.
-    probability = np.full((len(words), 2), 256.0 ** (1 - _STEM_BYTES[0]))
-    for keys, (table, backoff) in zip([*(_stems(head, length) for length in _STEM_BYTES), words], tables["levels"]):
-        probability = _look_up(table, keys) + backoff * probability / 256
-    backoff = _look_up(tables["pair_backoff"], words).take(np.roll(word_of, 1), axis=0)
-    own = _look_up(tables["pairs"], _pair_keys(np.roll(tokens, 1), tokens))
-    sums = np.add.reduceat(np.log(own + backoff * probability.take(word_of, axis=0)), offsets[:-1])
-    return sums / np.diff(offsets)[:, None]
+    tokens = _Tokens.of(texts)
+    return np.add.reduceat(_token_logs(tables, tokens), tokens.offsets[:-1]) / np.diff(tokens.offsets)[:, None]
 
 
 @dataclass(frozen=True)
@@ -197,7 +207,7 @@ class ToxicityModel:
             parts = [
                 _log_likelihoods(tables.value, part["text"]) for part in slices([pa.record_batch({"text": texts})])
             ]
-            return pa.StructArray.from_arrays(list(np.vstack([np.empty((0, 2)), *parts]).T), _CLASSES)
+            return pa.StructArray.from_arrays(list(np.vstack([np.empty((0, 2)), *parts]).T), CLASSES)
 
         return mean_log_probabilities(F.make_valid_utf8(text))
 
@@ -216,15 +226,16 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_entries: int = MAX_ENTRIES
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, discounting: Discounting = Discounting()
 ) -> ToxicityModel:
     """Fit on the documents that `labels` (`doc_id`, `toxic` 0 or 1) covers, at most `max_examples` chosen by hash.
 
+    Every word and pair of those examples counts, and they alone bound the model that is broadcast.
     Null labels and ids are ignored, an id labelled both ways is toxic, and near copies count once.
-    Without examples every text scores 0.5. The model's size is bounded by `max_entries`, so it
-    can be broadcast.
+    Without examples, as with an empty table, every text scores 0.5.
     """
-    limit_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    limit_batches(spark)
     chosen = (
         labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
         .dropna()
@@ -234,23 +245,34 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    examples = settled(_without_copies(id_and_text(docs).join(F.broadcast(chosen), "doc_id")))
-    settings = F.bit_count(F.bit_or("setting")).alias("settings")
-    pairs = settled(_counted(examples, ["previous", "word"], ["pair"], settings))
-    words = _counted(examples, ["word", "head"], ["word", *(f"stem{length}" for length in _STEM_BYTES)])
-    contexts = pairs.groupBy("word").agg(F.count("*").alias("contexts"))
-    tables = _estimate(
-        words.join(contexts, "word").orderBy(F.desc("contexts"), "word").limit(max_entries).toArrow(),
-        pairs.where(F.col("settings") > 1).orderBy(F.desc("count"), "previous", "word").limit(max_entries).toArrow(),
-        pairs.count(),
-        examples.agg((F.count_if(F.col("toxic") == 1) + 0.5) / (F.count("*") + 1)).first()[0],
-    )
-    model = ToxicityModel(docs.sparkSession.sparkContext.broadcast(tables))
-    margins = examples.withColumn("margin", model.margin(F.col("text")))
-    margins = margins.groupBy("doc_id", "toxic").agg(F.max("margin").alias("margin")).toArrow().sort_by("doc_id")
+    with short_lived_results(spark):
+        examples = settled(_without_copies(id_and_text(docs).join(F.broadcast(chosen), "doc_id")))
+        model = ToxicityModel(spark.sparkContext.broadcast(_tables_of(examples, discounting)))
+        margins = examples.withColumn("margin", model.margin(F.col("text")))
+        margins = margins.groupBy("doc_id", "toxic").agg(F.max("margin").alias("margin")).toArrow().sort_by("doc_id")
     return ToxicityModel(model.tables, *_calibrate(margins["margin"].to_numpy(), margins["toxic"].to_numpy()))
 
 
+def _tables_of(examples: DataFrame, discounting: Discounting) -> dict:
+    """A pair that both classes discount in full acts through its words' counts, so it stays on the executors."""
+    toxic_share = examples.agg((F.count_if(F.col("toxic") == 1) + 0.5) / (F.count("*") + 1)).first()[0]
+    shares = dict(zip(CLASSES, (1 - toxic_share, toxic_share)))
+    pairs = settled(_counted(examples, "pair", ["previous", "word"]))
+    contexts = pairs.groupBy("word").agg(
+        F.count("*").alias("contexts"),
+        *(F.count_if(F.col(f"{kind}_count") > 0).alias(f"{kind}_contexts") for kind in CLASSES),
+    )
+    words = _counted(examples, "word", ["word", "head", "length"]).join(contexts, "word")
+    witnesses = {kind: F.col(f"{kind}_documents") for kind in CLASSES}
+    excess = (witnesses[kind] - discounting.allowance(sum(witnesses.values()), shares[kind]) for kind in CLASSES)
+    return _estimate(
+        words.toArrow().sort_by("word"),
+        pairs.where(F.greatest(*excess) > 0).toArrow().sort_by("word"),
+        np.array(list(shares.values())),
+        discounting,
+    )
+
+
 def _without_copies(examples: DataFrame) -> DataFrame:
     """One example of each family of near copies with the same label, found by two min-hashes."""
 
@@ -272,41 +294,24 @@ def _first_in_text(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return ~pd.Index(_pair_keys(text, keys)).duplicated()
 
 
-def _counted(examples: DataFrame, keys: list[str], units: list[str], *totals: Column) -> DataFrame:
-    """The `count` of the examples' tokens by `keys`, and for each unit the documents of each class that have it."""
-    numbers = [*keys, "setting"]
+def _counted(examples: DataFrame, unit: str, keys: list[str]) -> DataFrame:
+    """For each word or pair, described by `keys`: its `count` in each class, and the `documents` there that have it."""
 
     def list_tokens(batches):
         for batch in slices(batches):
-            tokens, heads, offsets = _tokens(batch["text"])
-            values = _describe(tokens, heads)
-            yield pa.record_batch(
-                {name: values[name].view("int64") for name in numbers}
-                | {f"new_{unit}": _first_in_text(values[unit], offsets) for unit in units}
-                | {"toxic": np.repeat(batch["toxic"].to_numpy(), np.diff(offsets))}
-            )
-
-    schema = [*(f"{name} long" for name in numbers), *(f"new_{unit} boolean" for unit in units), "toxic int"]
-    documents = (
-        F.count_if(F.col(f"new_{unit}") & (F.col("toxic") == label)).alias(f"{kind}_{unit}")
-        for unit in units
-        for label, kind in enumerate(_CLASSES)
+            tokens = _Tokens.of(batch["text"])
+            toxic = np.repeat(batch["toxic"].to_numpy(), np.diff(tokens.offsets))
+            described = {name: getattr(tokens, name).view("int64") for name in keys}
+            is_first = _first_in_text(getattr(tokens, unit), tokens.offsets)
+            yield pa.record_batch(described | {"is_first": is_first, "toxic": toxic})
+
+    totals = (
+        F.count_if((F.col("toxic") == label) & is_counted).alias(f"{kind}_{name}")
+        for label, kind in enumerate(CLASSES)
+        for name, is_counted in (("count", F.lit(True)), ("documents", F.col("is_first")))
     )
-    tokens = examples.mapInArrow(list_tokens, ", ".join(schema))
-    return tokens.groupBy(*keys).agg(F.count("*").alias("count"), *documents, *totals)
-
-
-def _describe(tokens: np.ndarray, heads: np.ndarray) -> dict[str, np.ndarray]:
-    """What is counted of each token. Its `setting` is one of 63 bits, chosen by the word ahead of its pair."""
-    previous = np.roll(tokens, 1)
-    return {
-        "previous": previous,
-        "word": tokens,
-        "head": heads,
-        "pair": _pair_keys(previous, tokens),
-        "setting": np.uint64(1) << np.where(previous == _TEXT_EDGE, 0, np.roll(tokens, 2) % 63),
-        **{f"stem{length}": _stems(heads, length) for length in _STEM_BYTES},
-    }
+    schema = ", ".join([*(f"{name} long" for name in keys), "is_first boolean", "toxic int"])
+    return examples.mapInArrow(list_tokens, schema).groupBy(*keys).agg(*totals)
 
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -1,12 +1,17 @@
 """The insults here are made-up words."""
 
 import math
+from collections import Counter
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pollcrew.llm import toxicity
 from pollcrew.llm.queries import toxicity_scores
-from pollcrew.llm.toxicity import fit_toxicity
+from pollcrew.llm.toxicity import STEM_BYTES, Discounting, fit_toxicity
 from tests.llm.corpus import AWKWARD_TEXTS, CLASHING, Prose, made, write_corpus
 from tests.support import bag, read_table
 
@@ -25,11 +30,77 @@ def corpus(prose: Prose, count: int) -> list[tuple]:
     return rows
 
 
+class KneserNeyByHand:
+    """One class's model in dictionaries, with every probability worked out from its definition."""
+
+    def __init__(self, examples: list[tuple[str, int]], label: int):
+        self.label, self.share = label, (sum(kind == label for _, kind in examples) + 0.5) / (len(examples) + 1)
+        counts, pair_documents, word_documents = Counter(), Counter(), Counter()
+        for text, kind in examples:
+            pairs = self.pairs(text)
+            counts.update((kind, pair) for pair in pairs)
+            pair_documents.update((kind, pair) for pair in set(pairs))
+            word_documents.update({(kind, word) for _, word in pairs})
+        contexts = Counter((kind, word) for kind, (_, word) in counts)
+        self.pooled = Counter(word for _, word in {pair for _, pair in counts})
+        self.types = self.pooled.total()
+        self.total = sum(count for (kind, _), count in contexts.items() if kind == label)
+
+        self.levels = []
+        for length in (*STEM_BYTES, None):
+            own, witnesses, shared = Counter(), Counter(), Counter()
+            for (kind, word), count in contexts.items():
+                own[kind, word[:length]] += count
+                witnesses[kind, word[:length]] += min(count, word_documents[kind, word])
+            for word, count in self.pooled.items():
+                shared[word[:length]] += count - 0.75
+            kept = self.discounted(own, witnesses)
+            self.levels.append((length, kept, kept.total(), shared))
+
+        self.kept_pairs, self.followers, self.kept_after = self.discounted(counts, pair_documents), Counter(), Counter()
+        for pair, kept in self.kept_pairs.items():
+            self.followers[pair[0]] += counts[label, pair]
+            self.kept_after[pair[0]] += kept
+
+    @staticmethod
+    def pairs(text: str) -> list[tuple[bytes, bytes]]:
+        return list(pairwise([b"", *text.encode().split(), b""]))
+
+    def discounted(self, counts: Counter, witnesses: Counter) -> Counter:
+        rule, kept = Discounting(), Counter()
+        chance = rule.neutral_odds * self.share / (rule.neutral_odds * self.share + 1 - self.share)
+        for (kind, key), count in counts.items():
+            if kind == self.label:
+                both = witnesses[0, key] + witnesses[1, key]
+                allowed = both * chance + rule.deviations * math.sqrt(both * chance * (1 - chance)) + rule.spare
+                kept[key] = count * max(1 - allowed / witnesses[kind, key], 0)
+        return kept
+
+    def shared(self, discounted_count: float, choices: int) -> float:
+        return (discounted_count + 0.75 * len(self.pooled) / 257**choices) / self.types
+
+    def probability(self, previous: bytes, word: bytes) -> float:
+        probability = shared = self.shared(max(self.pooled[word] - 0.75, 0), len(word) + 1)
+        for length, kept, all_kept, pooled in self.levels:
+            within_stem = shared / self.shared(pooled[word[:length]], len((word + b"$")[:length]))
+            probability = (kept[word[:length]] * within_stem + (self.total - all_kept) * probability) / self.total
+        if not (count := self.followers[previous]):
+            return probability
+        return (self.kept_pairs[previous, word] + (count - self.kept_after[previous]) * probability) / count
+
+    def mean_log_probability(self, text: str) -> float:
+        return np.mean([math.log(self.probability(*pair)) for pair in self.pairs(text)])
+
+
 @pytest.fixture(scope="module")
-def model(spark):
+def rows() -> list[tuple]:
     prose = Prose()
     copied = " ".join(["zwoggle", "uncommon", "wording", *prose.words(40)])
-    rows = corpus(prose, 1600) + [(2000 + 8 * n, copied) for n in range(100)]
+    return corpus(prose, 1600) + [(2000 + 8 * n, copied) for n in range(100)]
+
+
+@pytest.fixture(scope="module")
+def model(spark, rows):
     labels = [(n, int(n % 8 == 0)) for n, _ in rows] + [(None, 1), (1, None), (8, 0), (99_999, 1)]
     return fit_toxicity(made(spark, "documents", rows), made(spark, "labels", labels))
 
@@ -67,11 +138,25 @@ def test_awkward_texts_get_a_score_that_their_neighbours_do_not_change(spark, mo
     assert all(0 <= score < 0.7 for score in forward)
 
 
-def test_each_model_gives_the_known_words_less_than_all_the_mass(spark, model):
-    words = sorted(set(Prose().vocabulary + INSULTS))
-    found = made(spark, "documents", enumerate(words)).select(model.log_likelihoods(F.col("text"))).collect()
-    for kind in ("ordinary", "toxic"):
-        assert 0 < sum(math.exp(2 * row[0][kind]) for row in found) < 1
+def test_both_log_likelihoods_equal_those_of_a_model_in_dictionaries(spark, rows, model):
+    prose = Prose()
+    prose.seed(7)
+    texts = ["", "wet yak", "yak wet", "vrexiest vr unheardofbefore"]
+    texts += [text for _, text in rows[:17] + corpus(prose, 17)]
+    examples = list({(text, int(n % 8 == 0)) for n, text in rows})
+    found = made(spark, "documents", enumerate(texts)).select("doc_id", model.log_likelihoods(F.col("text"))).collect()
+    for label in (0, 1):
+        expected = list(map(KneserNeyByHand(examples, label).mean_log_probability, texts))
+        assert [both[label] for _, both in sorted(found)] == pytest.approx(expected, abs=1e-9)
+
+
+@pytest.mark.parametrize("context", ["wet", "zwoggle", "ba", "unheard"])
+def test_after_any_word_the_probabilities_of_all_spellings_sum_to_one(rows, model, context):
+    known = ["", *{word for _, text in rows for word in text.split()}]
+    tokens = toxicity._Tokens.of(pa.array(f"{context} {word}" for word in [*known, "0"]))
+    *of_known, of_one_unknown = np.exp(toxicity._token_logs(model.tables.value, tokens)[tokens.offsets[:-1] + 1])
+    other_spellings = 1 - sum(257.0 ** -(len(word.encode()) + 1) for word in known)
+    assert sum(of_known) + of_one_unknown * 257**2 * other_spellings == pytest.approx([1, 1], abs=1e-6)
 
 
 def test_held_out_accuracy_on_the_sample_whose_held_out_labels_play_no_part(spark, sample_dir, tmp_path):
