@@ -6,15 +6,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollcrew.errors import MissingInputError
 from pollcrew.llm.batches import SLICE_BYTES
 from pollcrew.session import stored
 from pollcrew.sources import storage
+from pollcrew.sources.files import file_states
 
 BATCH_BYTES = 4 * SLICE_BYTES
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ASIDE = "own_"
+# monotonically_increasing_id keeps a row's index within its partition in so many low bits.
+_INDEX_BITS = 33
 
 
 def settled(frame: DataFrame) -> DataFrame:
@@ -41,9 +45,10 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, with a null text as an empty one and broken UTF-8 mended."""
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
+def id_and_text(docs: DataFrame, *numbers: str) -> DataFrame:
+    """Only `doc_id`, any other integer columns named, and `text`, with null as empty and broken UTF-8 mended."""
+    text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
+    return docs.select(*(F.col(name).cast("long") for name in ("doc_id", *numbers)), text)
 
 
 def set_aside(frame: DataFrame, **working: Column) -> DataFrame:
@@ -68,6 +73,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def keeping_order(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of a `step` that reorders rows, in their former order. It must carry their `position` through.
+
+    Each row goes back to its old partition, so no sample has to be drawn as it would for a global sort.
+    """
+    last = rows.select(F.spark_partition_id().alias("partition")).agg(F.max("partition")).first()[0] or 0
+    done = step(rows.withColumn("position", F.monotonically_increasing_id()))
+    returned = done.repartitionById(last + 1, F.shiftright("position", _INDEX_BITS).cast("int"))
+    return returned.sortWithinPartitions("position").drop("position")
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -100,10 +116,8 @@ class IdRanges:
         )
 
 
-def files_in(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The qualified `path` and the `length` of each file under `folder` whose name fits the glob `pattern`.
-
-    Names that start with '_' or '.' are the markers and drafts of writers, and no data.
-    """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(storage.literally(folder)).select("path", "length")
+def files_in(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The qualified `path` and the `length` of each file under `folder` with the suffix, however its name starts."""
+    if not storage.exists(spark, folder):
+        raise MissingInputError(f"there is no folder {folder}")
+    return file_states(spark, folder, recursive=True).where(F.col("name").endswith(suffix)).select("path", "length")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pollcrew.errors import MissingInputError
 from pollcrew.llm.batches import SLICE_BYTES, cut_bytes, offsets_of, raw_bytes, slices
 from pollcrew.llm.bpe import ID_TYPE, shared_codec, token_count
-from pollcrew.llm.frames import files_in, id_and_text, settled, shuffle_partitions
+from pollcrew.llm.frames import files_in, id_and_text, limit_batches, settled, shuffle_partitions
 from pollcrew.relational.lookup import spread
 from pollcrew.sources import storage
 from pollcrew.sources.storage import open_file, whole_file
@@ -56,6 +56,7 @@ def write_token_files(
     writes the same files again, and readers accept the folder only once it is complete.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     codec = shared_codec(spark, tokenizer_path)
     folder = storage.new_folder(spark, folder)
 
@@ -141,7 +142,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
             }
             yield from pa.table(index).to_batches(10_000)
 
-    sizes = sorted(files_in(spark, folder, f"*{_SUFFIX}").select("path", tokens_in("path")).collect())
+    sizes = sorted(spread(files_in(spark, folder, _SUFFIX), "path").select("path", tokens_in("path")).collect())
     starts = list(accumulate((tokens for _, tokens in sizes), initial=0))[:-1]
     files = pa.table(
         {"path": pa.array([path for path, _ in sizes], pa.string()), "start": pa.array(starts, pa.int64())}

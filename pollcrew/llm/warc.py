@@ -1,5 +1,6 @@
 """Web archives (WARC 1.1, one gzip member per record): a deduplicating writer and a splittable reader."""
 
+import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pollcrew.llm.batches import SLICE_BYTES
-from pollcrew.llm.frames import files_in, settled
+from pollcrew.llm.frames import files_in, limit_batches, settled
 from pollcrew.relational.lookup import lookup_join, spread
 from pollcrew.sources import storage
 from pollcrew.sources.storage import open_file, whole_file
@@ -30,6 +31,8 @@ _STORED_BLOCK_BYTES = 65_535
 _READ_BYTES, _STEP_BYTES = 1 << 20, 1 << 13
 
 _BLANK_LINE = b"\r\n\r\n"
+_RECORD_START = b"WARC/"
+_BETWEEN_RECORDS = re.compile(rb"\s*")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
@@ -53,9 +56,11 @@ def write_pages(
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the smallest id is a
     response and the others revisit it. Null html is empty. A page without an id is never revisited,
-    and rows that repeat the smallest id are all responses. Other columns are ignored.
+    and rows that repeat the smallest id are all responses. Other columns are ignored, and no pages
+    give a folder without archives.
     """
     spark = pages.sparkSession
+    limit_batches(spark)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
     pages = pages.withColumn("digest", F.sha2("payload", 256))
@@ -116,10 +121,11 @@ def read_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTE
 
     A row has the member's `path`, `offset` and `length`, its `record_type`, its `headers` by
     lower-case name, and its block as `http_head` (if it has one) and `payload`. Bytes that are no
-    record give a row of the type 'damaged', and reading goes on behind them.
+    record give a row of the type 'damaged', and reading goes on behind them. A member that holds
+    several records gives a row for each, but is unpacked whole by one task.
     """
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes).cast("long"))
-    splits = files_in(spark, folder, "*.warc.gz").select("path", F.explode(starts).alias("start"))
+    splits = files_in(spark, folder, ".warc.gz").select("path", F.explode(starts).alias("start"))
 
     def read_splits(batches):
         rows, size = [], 0
@@ -141,10 +147,11 @@ def page_inventory(records: DataFrame) -> DataFrame:
 
     Size and SHA-256 are those of the stored bytes. A revisit takes them from its response, whose
     page id is `refers_to`; all three are null if that response is not among the records.
+    Each damaged stretch, which may have cost pages, stays as a row with nothing but its type.
     """
     headers = F.col("headers")
     pages = settled(
-        records.where(F.col("record_type").isin(RESPONSE, REVISIT)).select(
+        records.where(F.col("record_type").isin(RESPONSE, REVISIT, DAMAGED)).select(
             headers["page-id"].try_cast("long").alias("page_id"),
             F.length("payload").cast("long").alias("payload_bytes"),
             F.sha2("payload", 256).alias("payload_digest"),
@@ -180,12 +187,11 @@ class _Archive:
         """
         offset = start and next(filter(self._is_entry_point, self._candidates(start, end)), self._size)
         while offset < self._size and (offset < end or not self._is_entry_point(offset)):
-            record = self._record_at(offset)
-            if record is None:
-                resume = next(filter(self._record_at, self._candidates(offset + 1, self._size)), self._size)
-                record = {"offset": offset, "length": resume - offset, "record_type": DAMAGED}
-            yield record
-            offset += record["length"]
+            if not (records := self._records_at(offset)):
+                resume = next(filter(self._records_at, self._candidates(offset + 1, self._size)), self._size)
+                records = [{"offset": offset, "length": resume - offset, "record_type": DAMAGED}]
+            yield from records
+            offset += records[0]["length"]
 
     def _is_entry_point(self, start: int) -> bool:
         """Whether a record of this archive, and not of one that it holds as a payload, starts here.
@@ -195,9 +201,9 @@ class _Archive:
         """
         offset = start
         while offset < self._size and offset - start <= _STORED_BLOCK_BYTES:
-            if (record := self._record_at(offset)) is None:
+            if not (records := self._records_at(offset)):
                 return False
-            offset += record["length"]
+            offset += records[0]["length"]
         return True
 
     def _candidates(self, start: int, end: int) -> Iterator[int]:
@@ -209,8 +215,8 @@ class _Archive:
                 yield offset + found
                 found = window.find(_GZIP_MAGIC, found + 1)
 
-    def _record_at(self, offset: int) -> dict | None:
-        """The record whose member starts here, if its checksum and its headers hold."""
+    def _records_at(self, offset: int) -> list[dict]:
+        """The records of the member that starts here; none unless its checksum and its first headers hold."""
         member, content, end = zlib.decompressobj(_GZIP_FORMAT), bytearray(), offset
         while not member.eof:
             step = self._bytes(end, _STEP_BYTES)
@@ -218,11 +224,11 @@ class _Archive:
             try:
                 content += member.decompress(step)
             except zlib.error:
-                return None
-            if not step or not b"WARC/".startswith(content[:5]):
-                return None
-        fields = _parse(bytes(content))
-        return fields and fields | {"offset": offset, "length": end - len(member.unused_data) - offset}
+                return []
+            if not step or not _RECORD_START.startswith(content[: len(_RECORD_START)]):
+                return []
+        place = {"offset": offset, "length": end - len(member.unused_data) - offset}
+        return [fields | place for fields in _parse_all(bytes(content))]
 
     def _bytes(self, offset: int, count: int) -> bytes:
         if offset < self._buffer_start or min(offset + count, self._size) > self._buffer_start + len(self._buffer):
@@ -230,19 +236,34 @@ class _Archive:
         return self._buffer[offset - self._buffer_start : offset - self._buffer_start + count]
 
 
-def _parse(content: bytes) -> dict | None:
-    """The fields of a member that holds exactly one record. Of a repeated header the values are joined."""
-    head, _, rest = content.partition(_BLANK_LINE)
+def _parse_all(content: bytes) -> Iterator[dict]:
+    """The fields of a member's records. If anything else follows them, that is damaged."""
+    start = 0
+    while parsed := _parse(content, start):
+        fields, start = parsed
+        yield fields
+    if 0 < start < len(content):
+        yield {"record_type": DAMAGED}
+
+
+def _parse(content: bytes, start: int) -> tuple[dict, int] | None:
+    """The fields of the record at `start`, and where the next would be. Of a repeated header the values are joined."""
+    if not content.startswith(_RECORD_START, start) or (head_end := content.find(_BLANK_LINE, start)) < 0:
+        return None
+    head, block = content[start:head_end], head_end + len(_BLANK_LINE)
     headers = {}
     for line in head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")[1:]:
         name, _, value = line.partition(":")
         name, value = name.strip().lower(), value.strip()
         headers[name] = f"{headers[name]}, {value}" if name in headers else value
     length = headers.get("content-length", "")
-    if "warc-type" not in headers or not length.isdecimal() or len(rest) < int(length) or rest[int(length) :].strip():
+    if "warc-type" not in headers or not length.isdecimal() or (end := block + int(length)) > len(content):
+        return None
+    if (following := _BETWEEN_RECORDS.match(content, end).end()) == end < len(content):
         return None
-    http_head, payload = None, rest[: int(length)]
+    http_head, payload = None, content[block:end]
     if headers.get("content-type", "").lower().startswith("application/http"):
         http_head, _, payload = payload.partition(_BLANK_LINE)
         http_head = http_head.decode("latin-1")
-    return {"record_type": headers["warc-type"], "headers": headers, "http_head": http_head, "payload": payload}
+    fields = {"record_type": headers["warc-type"], "headers": headers, "http_head": http_head, "payload": payload}
+    return fields, following

@@ -81,6 +81,20 @@ def test_a_split_may_fall_on_any_byte_of_a_record(spark, tmp_path):
     assert {(row.headers["warc-concurrent-to"], row.headers["note"]) for row in found} == {("<a>, <b>", "folded line")}
 
 
+@pytest.mark.parametrize("split_bytes", [50, 1 << 30])
+def test_no_record_is_lost_to_its_files_name_or_to_a_shared_member_and_damage_is_listed(spark, tmp_path, split_bytes):
+    def together(*parts: bytes) -> bytes:
+        return gzip.compress(b"".join(map(gzip.decompress, parts)))
+
+    (tmp_path / "_segment").mkdir()
+    (tmp_path / "_b.warc.gz").write_bytes(member(b"one") + together(member(b"two"), member(b"three")) + member(b"four"))
+    (tmp_path / "_segment" / ".c.warc.gz").write_bytes(together(member(b"five"), gzip.compress(b"no record")))
+    (tmp_path / "_draft-1").write_bytes(member(b"unfinished"))
+    records = warc.read_records(spark, str(tmp_path), split_bytes)
+    assert bag(records.select("payload")) == bag(zip([b"one", b"two", b"three", b"four", b"five", None]))
+    assert warc.page_inventory(records).collect() == [(None, None, None, warc.DAMAGED, None)]
+
+
 def test_the_sample_pages_and_no_pages(spark, small_dir, tmp_path):
     pages = [tuple(page.values()) for page in read_table(small_dir, "pages")]
     assert bag(archived_pages(spark, small_dir)) == bag(inventory_by_hand(pages))
