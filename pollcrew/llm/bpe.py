@@ -245,27 +245,33 @@ def _common_start(first: np.ndarray, second: np.ndarray) -> int:
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_path: str, piece_chars: int = PIECE_CHARS, with_decoded: bool = False
+    docs: DataFrame,
+    tokenizer_path: str,
+    piece_chars: int = PIECE_CHARS,
+    with_decoded: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per document: `doc_id`, `n_tokens`, the packed `ids` and, if asked for, their `decoded` text.
 
-    A null text is empty and has no ids. Repeated rows and null ids stay as they are, and other
-    columns are left out. `piece_chars` decides how the work is spread, never the ids.
+    A null text is empty and has no ids. Repeated rows and null ids stay as they are, and no rows
+    give no rows. Other columns are left out, but for the integer ones that are `carried` beside the
+    id. Long texts come back out of order. `piece_chars` decides how the work is spread, never the ids.
     """
     if piece_chars < 1:
         raise ConfigurationError("a piece has at least one character")
     limit_batches(docs.sparkSession)
     codec = shared_codec(docs.sparkSession, tokenizer_path)
-    schema = "doc_id long, ids binary" + ", decoded string" * with_decoded
+    keys = ["doc_id", *carried]
+    key_fields = ", ".join(f"{name} long" for name in keys)
+    schema = f"{key_fields}, ids binary" + ", decoded string" * with_decoded
 
-    def result(doc_ids: pa.Array, ids: pa.Array) -> pa.RecordBatch:
-        return pa.record_batch(
-            {"doc_id": doc_ids, "ids": ids} | ({"decoded": codec().decode(ids)} if with_decoded else {})
-        )
+    def result(rows: pa.RecordBatch, ids: pa.Array) -> pa.RecordBatch:
+        encoded = rows.select(keys).append_column("ids", ids)
+        return encoded.append_column("decoded", codec().decode(ids)) if with_decoded else encoded
 
     def encode_whole(batches):
         for batch in slices(batches):
-            yield result(batch["doc_id"], codec().encode(batch["text"]))
+            yield result(batch, codec().encode(batch["text"]))
 
     def halve(batches):
         for batch in slices(batches):
@@ -277,33 +283,31 @@ def encode_documents(
             yield batch.append_column("ids", codec().encode(batch["text"]))
 
     def join_pieces(batches):
-        for row in (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch))):
-            pieces = [(piece["text"], np.frombuffer(piece["ids"], ID_TYPE)) for piece in row["pieces"]]
-            joined = result(
-                pa.array([row["doc_id"]], pa.int64()), pa.array([concatenate(codec(), pieces)[1].tobytes()])
-            )
-            for _ in range(row["copies"]):
+        for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+            pieces = [(piece["text"], np.frombuffer(piece["ids"], ID_TYPE)) for piece in row["pieces"][0].as_py()]
+            joined = result(row, pa.array([concatenate(codec(), pieces)[1].tobytes()]))
+            for _ in range(row["copies"][0].as_py()):
                 yield joined
 
-    docs = id_and_text(docs)
+    docs = id_and_text(docs, *carried)
     is_long = F.length("text") > piece_chars
     pieces = (
         docs.where(is_long)
-        .select("doc_id", F.md5("text").alias("version"), "text")
-        .mapInArrow(halve, "doc_id long, version string, pieces array<string>")
-        .select("doc_id", "version", F.posexplode("pieces").alias("place", "text"))
-        .groupBy("doc_id", "version", "place", "text")
+        .select(*keys, F.md5("text").alias("version"), "text")
+        .mapInArrow(halve, f"{key_fields}, version string, pieces array<string>")
+        .select(*keys, "version", F.posexplode("pieces").alias("place", "text"))
+        .groupBy(*keys, "version", "place", "text")
         .agg(F.count("*").alias("copies"))
     )
     joined = (
-        spread(pieces, "doc_id", "version", "place")
-        .mapInArrow(encode_pieces, "doc_id long, version string, place int, text string, copies long, ids binary")
-        .groupBy("doc_id", "version", "copies")
+        spread(pieces, *keys, "version", "place")
+        .mapInArrow(encode_pieces, f"{key_fields}, version string, place int, text string, copies long, ids binary")
+        .groupBy(*keys, "version", "copies")
         .agg(F.sort_array(F.collect_list(F.struct("place", "text", "ids"))).alias("pieces"))
         .mapInArrow(join_pieces, schema)
     )
     encoded = docs.where(~is_long).mapInArrow(encode_whole, schema).union(joined)
-    return encoded.select("doc_id", token_count(F.col("ids")).alias("n_tokens"), *encoded.columns[1:])
+    return encoded.select(*keys, token_count(F.col("ids")).alias("n_tokens"), *encoded.columns[len(keys) :])
 
 
 def token_count(ids: Column) -> Column:

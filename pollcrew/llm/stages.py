@@ -1,4 +1,8 @@
-"""The steps from raw documents to token ids. Each takes the session, the documents so far and the input folder."""
+"""The steps from raw documents to token ids. Each takes the session, the documents so far and the input folder.
+
+Every stage reads only the `DOCUMENT_COLUMNS` and leaves out all others, whatever their names.
+An empty table gives an empty one.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollcrew.llm import bpe
-from pollcrew.llm.frames import settled
+from pollcrew.llm.frames import keeping_order, settled
 from pollcrew.llm.jaccard import JaccardJoin
 from pollcrew.llm.mixing import mix_sources
 from pollcrew.llm.queries import WORD_TOKENIZER, documents
@@ -21,18 +25,27 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic. Null and empty texts are scored like any."""
+    """Drop what a model of the folder's labelled documents finds toxic.
+
+    Only the text counts, so repeated rows fare alike. Null and empty texts are scored like any.
+    """
     model = fit_toxicity(documents(spark, data_dir), Tables(spark, data_dir).required("labels"))
     return model.without_toxic(docs.select(*DOCUMENT_COLUMNS))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep one row with the smallest id. Texts without words all stay."""
+    """Of each group of exact and near copies, repeated rows included, keep one row with the smallest id.
+
+    Null, empty and blank texts are nobody's copies, and all stay.
+    """
     return JaccardJoin(docs.select(*DOCUMENT_COLUMNS)).without_near_duplicates()
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the passages that stand earlier in the corpus, and recount `n_chars`. A document cut to nothing goes."""
+    """Cut the passages that stand earlier in the corpus, and recount `n_chars`. A document cut to nothing goes.
+
+    Null and empty texts stay as they are. Repeated rows are one document, and don't cut each other.
+    """
     cut = remove_repeated_spans(docs.select(*DOCUMENT_COLUMNS))
     untouched = F.col("removed_chars") == 0
     recounted = cut.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
@@ -40,14 +53,25 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw one shuffled epoch that lifts the small sources. A document's copies keep its id."""
+    """Draw one shuffled epoch that lifts the small sources. A document's copies keep its id.
+
+    A null or empty text weighs one character, a null source is a source, and repeated rows get equally many copies.
+    """
     return mix_sources(docs.select(*DOCUMENT_COLUMNS)).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row per document and copy: `doc_id`, `n_tokens`, the packed `ids`, and a digest of their decoded text."""
-    encoded = bpe.encode_documents(docs, bpe.tokenizer_file(WORD_TOKENIZER), with_decoded=True)
-    return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    """One row per document and copy: `doc_id`, `n_tokens`, the packed `ids`, and a digest of their decoded text.
+
+    The rows keep their order, and so the shuffle of the mix. A null or empty text has no ids.
+    """
+
+    def encode(rows: DataFrame) -> DataFrame:
+        tokenizer = bpe.tokenizer_file(WORD_TOKENIZER)
+        encoded = bpe.encode_documents(rows, tokenizer, with_decoded=True, carried=["position"])
+        return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+    return keeping_order(docs.select("doc_id", "text"), encode)
 
 
 def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:

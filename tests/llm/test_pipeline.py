@@ -3,19 +3,21 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from pollcrew.llm import bpe, stages
 from pollcrew.llm.frames import settled
 from pollcrew.llm.stages import DOCUMENT_COLUMNS, run_stages
 from pollcrew.sources import storage
-from tests.llm.corpus import AWKWARD_TEXTS, Prose, write_corpus
+from tests.llm.corpus import AWKWARD_TEXTS, CLASHING, Prose, made, write_corpus
 
 OWN_WORDS = Prose(1).text(9)
 
 
 @pytest.fixture(scope="module")
 def inputs_by_stage(spark, tmp_path_factory) -> dict[str, list]:
-    """What each stage was given, and under 'end' what the last one returned."""
+    """What each stage was given, what the last one `encoded`, and that as stored at the `end`."""
     prose = Prose()
     texts = {n: prose.text(20) for n in range(300)}
     texts |= {n: " ".join(f"{prose.sentence()} zwoggle" for _ in range(9)) for n in range(300, 340)}
@@ -34,7 +36,10 @@ def inputs_by_stage(spark, tmp_path_factory) -> dict[str, list]:
         def run(spark, given, data_dir):
             assert tuple(given.columns) == DOCUMENT_COLUMNS
             seen[name] = given.collect()
-            return stage(spark, given, data_dir)
+            result = stage(spark, given.withColumns(dict.fromkeys(CLASHING, F.lit("clashing"))), data_dir)
+            if "ids" in result.columns:
+                seen["encoded"] = result.collect()
+            return result
 
         return name, run
 
@@ -61,12 +66,25 @@ def test_repeated_passages_are_cut_and_clean_documents_stay_as_they_are(inputs_b
     assert [(row.doc_id, row.text, row.n_chars) for row in after - before] == [(403, OWN_WORDS, len(OWN_WORDS))]
 
 
-def test_every_copy_of_the_mix_is_encoded(inputs_by_stage):
+def test_every_copy_of_the_mix_is_encoded_in_its_place(inputs_by_stage):
     mixed = inputs_by_stage["bpe_encoding"]
     assert set(mixed) <= set(inputs_by_stage["mix_sources"]) and max(ids(mixed).values()) > 1
+    assert [row.doc_id for row in inputs_by_stage["encoded"]] == [row.doc_id for row in mixed]
     assert ids(inputs_by_stage["end"]) == ids(mixed)
 
 
+def test_long_texts_and_their_copies_keep_their_places_among_short_ones(spark, tmp_path):
+    long = Prose().text(700)
+    assert len(long) > bpe.PIECE_CHARS
+    rows = [(n % 4, long) if n % 9 == 0 else (n, AWKWARD_TEXTS[n % 11]) for n in range(90)]
+    docs = settled(made(spark, "documents", rows).withColumn("position", F.lit("clashing")))
+    encoded = stages.tokenize(spark, docs, str(tmp_path))
+    assert encoded.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"]
+    assert [(row.doc_id, row.n_tokens > 1000) for row in encoded.collect()] == [
+        (row.doc_id, row.text == long) for row in docs.collect()
+    ]
+
+
 def test_a_stage_leaves_its_result_but_no_working_tables(spark, tmp_path):
     working_files = []
 
