@@ -17,6 +17,7 @@ from pollcrew.relational.lookup import lookup_join
 _STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
 _WIDE_STOPS = "。！？"
+_BLANKS = b" \t"
 
 # An unbroken stretch counts as one word for each so many bytes begun, so that unspaced scripts have a length.
 _BYTES_PER_WORD = 24
@@ -106,9 +107,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     First means in the document with the smallest `doc_id`, and earliest in it, so a document can
     also repeat itself. Rows with the same id and text are one document and fare alike.
 
-    All rows and columns stay. A text without repeats is unchanged, null included, and one that is
-    all repeats becomes empty. `removed_chars` says how much went, replacing a column of that name.
-    Spans are compared by 64-bit hashes.
+    All rows and columns stay, so no rows give no rows. A text without repeats is unchanged, null
+    included, and one that is all repeats becomes empty. Otherwise only one separator goes with a cut.
+    `removed_chars` says how much went, replacing a column of that name. Spans are compared by 64-bit hashes.
     """
     cuts = (
         repeated_spans(docs, rule)
@@ -130,14 +131,42 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def _cut_out(text: bytes | None, cuts: list[int] | None) -> str | None:
-    """The text without the sorted byte ranges in `cuts`. A line break that falls into a cut survives it."""
+    """The text without the sorted byte ranges in `cuts`, each with one separator.
+
+    Whole lines go with their indent and their line break. Any other cut takes the blanks behind it,
+    or at the end of a line those ahead of it, and a line break within it survives.
+    """
     if text is None:
         return None
-    kept, kept_to, position = [], 0, 0
-    for start, end in zip([*cuts[::2], len(text)], [*cuts[1::2], len(text)]):
-        if piece := text[position:start].strip():
-            begins = text.index(piece[:1], position)
-            kept += [b"\n" if text.find(b"\n", kept_to, begins) >= 0 else b" ", piece]
-            kept_to = begins + len(piece)
-        position = max(position, end)
-    return b"".join(kept[1:]).decode(errors="replace")
+    kept, position = [], 0
+    for start, end in _merged(text, cuts):
+        before, after = position + len(text[position:start].rstrip(_BLANKS)), end
+        while after < len(text) and text[after] in _BLANKS:
+            after += 1
+        line_break = next((mark for mark in (b"\n", b"\r\n") if text.startswith(mark, after)), b"")
+        starts_line, ends_line = text[before - 1 : before] in (b"", b"\n"), line_break or after == len(text)
+        if starts_line and line_break:
+            ahead, after = text[position:before], after + len(line_break)
+        elif starts_line and ends_line:
+            ahead = text[position:before].removesuffix(b"\n").removesuffix(b"\r")
+        elif ends_line:
+            ahead, after = text[position:before], end
+        elif not starts_line and text.find(b"\n", start, end) >= 0:
+            ahead = text[position:before] + b"\n"
+        else:
+            ahead = text[position:start]
+        kept.append(ahead)
+        position = after
+    rest = b"".join([*kept, text[position:]])
+    return "" if rest.isspace() else rest.decode(errors="replace")
+
+
+def _merged(text: bytes, cuts: list[int]) -> list[list[int]]:
+    """The ranges, as one where they overlap or only white space lies between them."""
+    merged = []
+    for start, end in zip(cuts[::2], cuts[1::2]):
+        if merged and not text[merged[-1][1] : start].strip():
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return merged

@@ -67,6 +67,11 @@ def test_hand_worked_cuts_and_awkward_rows(spark):
         (8, unspaced, unspaced),
         (9, f"前。{unspaced}", "前。"),
         (10, f"{long} {passage}", long),
+        (11, f"  if a:\n    {passage}\n    b()\n\n  c()\n", "  if a:\n    b()\n\n  c()\n"),
+        (12, f"\tFirst.\r\n{passage}\r\n\r\n\tLast. ", "\tFirst.\r\n\r\n\tLast. "),
+        (13, f"\n  {passage}  Indented.  Twice.\n", "\n  Indented.  Twice.\n"),
+        (14, "Left. " + passage.replace(". ", ".\n", 1) + " Right.", "Left.\nRight."),
+        (15, f" {passage}\n\n", ""),
         *((100 + n, text, text) for n, text in enumerate(AWKWARD_TEXTS * 2)),
     ]
     result = remove_repeated_spans(made(spark, "documents", [case[:2] for case in cases])).collect()
