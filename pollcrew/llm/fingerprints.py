@@ -101,6 +101,21 @@ def fingerprint(text: Column, gram: int = GRAM_WORDS, window: int = WINDOW_GRAMS
     return winnow(gram_hashes(word_hashes(text), gram), window)
 
 
+def written(marks: Column) -> Column:
+    """A fingerprint as text that can be stored and passed on: 'hash:position' for each mark, hashes in hexadecimal."""
+    return F.array_join(F.transform(marks, lambda mark: F.concat_ws(":", F.hex(mark["hash"]), mark["position"])), " ")
+
+
+def read_back(text: Column) -> Column:
+    """The marks of a `written` fingerprint."""
+
+    def mark(entry: Column) -> Column:
+        value, position = (F.substring_index(entry, ":", side) for side in (1, -1))
+        return F.struct(F.conv(value, 16, -10).cast("long").alias("hash"), position.cast("int").alias("position"))
+
+    return F.transform(F.array_remove(F.split(text, " "), ""), mark)
+
+
 def likeness(first: Column, second: Column) -> Column:
     """The Jaccard similarity of two fingerprints' hashes, from 0 to 1. Two without marks are alike."""
     union = F.size(F.array_union(first["hash"], second["hash"]))

@@ -1,7 +1,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pollcrew.llm.fingerprints import GRAM_WORDS, WINDOW_GRAMS, borrowed_marks, fingerprint, likeness, word_hashes
+from pollcrew.llm.fingerprints import (
+    GRAM_WORDS,
+    WINDOW_GRAMS,
+    borrowed_marks,
+    fingerprint,
+    likeness,
+    read_back,
+    word_hashes,
+    written,
+)
 from tests.llm.corpus import AWKWARD_TEXTS, Prose, made
 from tests.support import frame, plan_of
 
@@ -54,6 +63,13 @@ def test_every_shared_run_of_the_guaranteed_length_is_found_in_place_and_no_shor
     assert borrowed_marks(made(spark, "documents", [])).collect() == []
 
 
+def test_a_fingerprint_survives_being_written_as_text(spark):
+    marks = fingerprint(F.col("text"))
+    docs = made(spark, "documents", enumerate([*AWKWARD_TEXTS, Prose().text(50)]))
+    for original, text, again in docs.select(marks, written(marks), read_back(written(marks))).collect():
+        assert text == " ".join(f"{value & BITS:X}:{position}" for value, position in original) and again == original
+
+
 def test_likeness_falls_with_the_share_of_text_replaced(spark):
     prose = Prose()
     words = prose.words(2000)
