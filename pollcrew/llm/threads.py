@@ -1,7 +1,7 @@
 """Rebuilding conversations from messages that quote each other, as on mailing lists and forums.
 
 A message has a `message_id`, which ascends with time, a `role` and a `text`. Its quotes are the
-lines that start with '>', one mark for each level.
+lines that start with '>', one mark for each level, unless they are code.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from pollcrew.llm.frames import IdRanges, let, settled
 from pollcrew.relational.grouping import top_rows, union_all
+from pollcrew.relational.lookup import lookup_join
 from pollcrew.relational.numbering import with_position_in_group
+from pollcrew.session import lasting_results, short_lived_results
 
+# A quote that was clipped within a sentence is found by its runs of so many words.
+RUN_WORDS = 4
 TURNS_PER_SAMPLE = 64
 TURN_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 
@@ -19,17 +23,35 @@ _QUOTE_MARKS = r"^[ \t]*>[ \t>]*"
 _QUOTES = r"(?md)^(?:[^\n]*\b(?:wrote|writes):[ \t]*\n\s*+>|[ \t]*+>)[^\n]*\n?"
 _INTRODUCTION = r"(?md)^[^\n]*\b(?:wrote|writes):[ \t]*$(?=\s*>)"
 _SENTENCE_END = r"(?<=[.!?])\s+"
-_NO_WORDING = r"[^\p{L}\p{N}]+"
+_NO_WORDING = r"[^\p{L}\p{N}\p{So}]+"
 
+_FENCE = "\n```"
+_SHALLOW_QUOTE = r"(?md)^[ \t]*+(?:>[ \t]*+){1,2}+(?!>)"
+# A noncharacter, which Unicode reserves for such use, marks the lines of code while quotes are parsed.
+_CODE = "\ufdd0"
 
-def _lines_unified(text: Column) -> Column:
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"\r\n?", "\n")
+
+def _with_code_marked(text: Column) -> Column:
+    """The text with plain line feeds, and `_CODE` ahead of each line whose '>' is no quote mark.
+
+    That is so between code fences, in '>=', and in a prompt '>>> ' unless shallower quotes lead to a third level.
+    """
+
+    def marked(part: Column, opening: str) -> Column:
+        return F.regexp_replace(part, rf"(?md)^(?=[ \t]*+{opening})", _CODE)
+
+    def fenced(part: Column, index: Column) -> Column:
+        return F.when(index % 2 == 1, marked(part, ">")).otherwise(marked(part, ">="))
+
+    lines = F.concat(F.lit("\n"), F.regexp_replace(F.coalesce(text, F.lit("")), r"\r\n?", "\n"))
+    lines = F.substr(F.array_join(F.transform(F.split(lines, _FENCE), fenced), _FENCE), F.lit(2))
+    return let(lines, lambda whole: F.when(whole.rlike(_SHALLOW_QUOTE), whole).otherwise(marked(whole, ">>> ")))
 
 
 def without_quotes(text: Column) -> Column:
-    """What a message says itself: its text without quoted lines and their introductions. Null is empty."""
-    own = F.regexp_replace(F.regexp_replace(_lines_unified(text), _QUOTES, ""), r"\n{3,}", "\n\n")
-    return F.btrim(own, F.lit(" \t\n"))
+    """What a message says itself: its text, code included, without quotes and their introductions. Null is empty."""
+    own = F.regexp_replace(F.regexp_replace(_with_code_marked(text), _QUOTES, ""), r"\n{3,}", "\n\n")
+    return F.btrim(F.replace(own, F.lit(_CODE)), F.lit(" \t\n"))
 
 
 def passages(text: Column) -> Column:
@@ -53,17 +75,20 @@ def passages(text: Column) -> Column:
         level = F.substring_index(paragraph, " ", 1)
         return F.struct(level.try_cast("int").alias("level"), F.substr(paragraph, F.length(level) + 2).alias("wording"))
 
-    lines = F.transform(F.split(F.regexp_replace(_lines_unified(text), _INTRODUCTION, ""), "\n"), parse)
+    lines = F.transform(F.split(F.regexp_replace(_with_code_marked(text), _INTRODUCTION, ""), "\n"), parse)
     paragraphs = F.transform(F.split(let(lines, unwrap), "\n"), numbered)
     return F.filter(paragraphs, lambda paragraph: F.trim(paragraph["wording"]) != "")
 
 
-def _hashed_passages(messages: DataFrame) -> DataFrame:
+def _paragraphs(messages: DataFrame) -> DataFrame:
+    return messages.select("message_id", F.inline(passages(F.col("text"))))
+
+
+def _hashed_sentences(paragraphs: DataFrame) -> DataFrame:
     """Each paragraph and each of its sentences: `message_id`, `level`, and the `hash` and `length` of its wording.
 
-    Only letters and digits count, in lower case, so a quote may be wrapped anew or trimmed to some sentences.
+    Only letters, digits and symbols count, in lower case, so a quote may be wrapped anew or trimmed to some sentences.
     """
-    paragraphs = messages.select("message_id", F.inline(passages(F.col("text"))))
     sentences = F.transform(
         F.split(F.lower("wording"), _SENTENCE_END), lambda part: F.regexp_replace(part, _NO_WORDING, "")
     )
@@ -75,15 +100,49 @@ def _hashed_passages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _hashed_runs(paragraphs: DataFrame) -> DataFrame:
+    """Like `_hashed_sentences` for each run of `RUN_WORDS`, whose `length` is that of its first word."""
+
+    def runs(words: Column) -> Column:
+        def run(first: Column, start: Column) -> Column:
+            hashed = F.xxhash64(F.slice(words, start + 1, RUN_WORDS))
+            return F.struct(hashed.alias("hash"), F.length(first).alias("length"))
+
+        return F.transform(F.slice(words, 1, F.greatest(F.size(words) - RUN_WORDS + 1, F.lit(0))), run)
+
+    words = F.array_remove(F.split(F.lower("wording"), _NO_WORDING), "")
+    return paragraphs.select("message_id", "level", F.inline(let(words, runs)))
+
+
 def quotations(messages: DataFrame) -> DataFrame:
     """Whom each message quotes: `message_id`, quote `level`, `original_id` and the `weight` of the wording they share.
 
-    The original of a passage is the latest earlier message that has it as its own words. It is
-    looked for within the message's range of ids, and then among one summary per earlier range, so
-    a passage that everyone uses neither pairs all its messages nor lands in one task.
+    The original of a passage is the latest earlier message that has it as its own words. A quote
+    without any known sentence is looked for by its runs of words, half of which the original must have.
+    """
+    ranges, quote = IdRanges(messages, "message_id"), ["message_id", "level"]
+    with short_lived_results(messages.sparkSession):
+        sentences = settled(_hashed_sentences(_paragraphs(messages)))
+        found = settled(_originals(sentences, sentences.where(F.col("level") > 0), ranges))
+        unknown = settled(sentences.where(F.col("level") > 0).select(quote).distinct().join(found, quote, "left_anti"))
+        if not unknown.isEmpty():
+            clipped = _paragraphs(messages.join(unknown, "message_id", "left_semi")).join(unknown, quote, "left_semi")
+            runs = settled(_hashed_runs(clipped))
+            candidates = _originals(_hashed_runs(_paragraphs(messages).where(F.col("level") == 0)), runs, ranges)
+            candidates = candidates.join(runs.groupBy(quote).agg(F.sum("length").alias("quoted")), quote)
+            found = found.union(candidates.where(2 * F.col("weight") >= F.col("quoted")).select(found.columns))
+        with lasting_results():
+            return settled(found)
+
+
+def _originals(written: DataFrame, quoted: DataFrame, ranges: IdRanges) -> DataFrame:
+    """Who last wrote the quoted hashes as their own.
+
+    That is looked for within the message's range of ids, and then among one summary per earlier range,
+    so a passage that everyone uses neither pairs all its messages nor lands in one task.
     """
-    ranges = IdRanges(messages, "message_id")
-    hashed = settled(_hashed_passages(messages).withColumn("range", ranges.index(F.col("message_id"))))
+    own = lookup_join(written.where(F.col("level") == 0), quoted.select("hash").distinct(), ["hash"], "left_semi")
+    hashed = settled(own).unionByName(quoted).withColumn("range", ranges.index(F.col("message_id")))
     author = F.when(F.col("level") == 0, F.col("message_id"))
     earlier_ranges = Window.partitionBy("hash").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -126,7 +185,7 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     from 0 by depth and then by id, so each reply follows its parent.
 
     Rows without an id are left out, and of rows with the same id the least by text and role stays.
-    A null text is empty, a null role stays null, and other columns are ignored.
+    A null text is empty, a null role stays null, other columns are ignored, and no rows give no rows.
     """
     messages = messages.select(F.col("message_id").cast("long"), "role", "text").where(F.col("message_id").isNotNull())
     messages = settled(top_rows(messages, ["message_id"], ["text", "role"], 1, "place").drop("place"))
@@ -149,12 +208,12 @@ def link_conversations(messages: DataFrame) -> DataFrame:
 def chat_samples(
     turns: DataFrame, turns_per_sample: int = TURNS_PER_SAMPLE, template: str = TURN_TEMPLATE
 ) -> DataFrame:
-    """Linked turns as training texts: `conversation_id`, `part` and `text`.
+    """Linked turns as training texts: `conversation_id`, `part`, the `message_ids` in it and its `text`.
 
     `template` takes a turn's role, 'user' if it has none, and its text. A conversation of more than
     `turns_per_sample` turns goes on in further parts.
     """
     rendered = F.format_string(template, F.coalesce("role", F.lit("user")), "text").alias("text")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", rendered)))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "message_id", rendered)))
     parts = turns.groupBy("conversation_id", F.floor(F.col("turn") / turns_per_sample).alias("part"))
-    return parts.agg(F.array_join(in_order["text"], "").alias("text"))
+    return parts.agg(in_order["message_id"].alias("message_ids"), F.array_join(in_order["text"], "").alias("text"))
