@@ -17,6 +17,8 @@ ROW_GROUP_BYTES = 16 << 20
 BUCKET_BYTES = 256 << 20
 
 _BUCKETING_FILE = "_bucketing.json"
+# An empty table has no bucket file that could tell its columns.
+_SCHEMA_FILE = "_schema.json"
 
 
 @dataclass(frozen=True)
@@ -100,6 +102,7 @@ class BucketedByKey(SortedByKey):
         with _catalog_entry(spark) as name:
             writer = self._writer(arranged).bucketBy(self.buckets, self.key).sortBy(self.key)
             writer.options(**_table_options(spark, path)).saveAsTable(name)
+        storage.create_once(spark, f"{path}/{_SCHEMA_FILE}", arranged.schema.json().encode())
         storage.create_once(spark, f"{path}/{_BUCKETING_FILE}", json.dumps(asdict(self)).encode())
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -114,8 +117,10 @@ class BucketedByKey(SortedByKey):
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet table in a folder, with its buckets made known to Spark if it has any."""
-    table, layout = spark.read.parquet(storage.literally(path)), BucketedByKey.of(spark, path)
-    return table if layout is None else layout.read(spark, path, table.schema)
+    if (layout := BucketedByKey.of(spark, path)) is None:
+        return spark.read.parquet(storage.literally(path))
+    schema = StructType.fromJson(json.loads(storage.read_small_file(spark, f"{path}/{_SCHEMA_FILE}")))
+    return layout.read(spark, path, schema)
 
 
 def _expected_bytes(rows: DataFrame) -> int:

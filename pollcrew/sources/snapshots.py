@@ -102,7 +102,7 @@ class Snapshots:
         if not paths:
             raise MissingInputError(f"{self.folder} holds no complete snapshot")
         return union_all(
-            self.spark.read.parquet(storage.literally(path)).select(
+            read_table(self.spark, path).select(
                 F.lit(stamp).alias("run_stamp"), "*", F.lit(stamp == max(paths)).alias("is_current")
             )
             for stamp, path in paths.items()
