@@ -200,23 +200,51 @@ class Verification:
         parties = self._tried.select(
             "set_id", "size", "linked", (2 * F.col("pivot") + F.col("linked").cast("int")).alias("party")
         )
-        members = self._stored(_in_unsettled_buckets(self._members.join(parties, "set_id")))
-        if not (crowded := members.where(F.col("holders") >= crowded_bucket)).isEmpty():
-            members = self._stored(_without_hopeless(members, self._stored(self._reaches(crowded))))
-
-        party, other, pair = F.col("party"), F.col("other"), ["host", "guest"]
-        present = members.groupBy("bucket", party.alias("other")).agg(F.count("*").alias("others"))
-        sides = F.least(party, other).alias("host"), F.greatest(party, other).alias("guest")
-        meetings = self._stored(
-            lookup_join(members, present, ["bucket"], "inner")
-            .where((party != other) | (~F.col("linked") & (F.col("others") > 1)))
-            .select("set_id", "size", party, *sides)
-            .distinct()
-        )
+        unsettled = _in_unsettled_buckets(self._members.join(parties, "set_id")).groupBy(*parties.columns)
+        sets = self._stored(unsettled.agg(F.max("holders").alias("fullest"), F.collect_list("bucket").alias("buckets")))
+        if (crowded := sets.where(F.col("fullest") >= crowded_bucket)).isEmpty():
+            members = _by_bucket(sets)
+        else:
+            members = self._without_hopeless(self._stored(sets.join(self._reaches(crowded), "set_id", "left")))
+
+        party, pair = F.col("party"), ["host", "guest"]
+        meetings = self._stored(self._meetings(members))
         weights = {side: F.sum(F.when(party == F.col(side), F.col("size") + _SET_WEIGHT)) for side in pair}
         blocks = meetings.groupBy(*pair).agg(*(F.ceil(weights[side] / tile_weight).alias(f"{side}s") for side in pair))
         return _seated(lookup_join(meetings, blocks, pair))
 
+    def _meetings(self, members: DataFrame) -> DataFrame:
+        """Each set with the `host` and `guest` party of every meeting that it attends.
+
+        Who meets whom is settled between parties. One that has half of its sets in a bucket with another
+        attends whole, so a large family is listed once per meeting and not once per bucket as well.
+        """
+        party, other = F.col("party"), F.col("other")
+        sets = members.select("set_id", "size", party).distinct()
+        present = self._stored(members.groupBy("bucket", party, "linked").agg(F.count("*").alias("present")))
+        strengths = sets.groupBy(party).agg(F.count("*").alias("strength"))
+        encounters = self._stored(
+            lookup_join(lookup_join(present, strengths, ["party"]), _parties(present), ["bucket"], "inner")
+            .where((party != other) | (~F.col("linked") & (F.col("present") > 1)))
+            .select("bucket", party, other, (2 * F.col("present") >= F.col("strength")).alias("is_whole"))
+        )
+        whole = encounters.where("is_whole").select(party, other).distinct()
+        in_part = lookup_join(encounters, whole, ["party", "other"], "left_anti")
+        columns = "set_id", "size", party, F.least(party, other).alias("host"), F.greatest(party, other).alias("guest")
+        singly = lookup_join(members, in_part, ["bucket", "party"], "inner").select(*columns).distinct()
+        return lookup_join(sets, whole, ["party"], "inner").select(*columns).union(singly)
+
+    def _without_hopeless(self, sets: DataFrame) -> DataFrame:
+        """The sets by bucket. Where all of a bucket's sets have a known `reach`, those that no partner can fit go."""
+        size, reach, members = F.col("size"), F.col("reach"), _by_bucket(sets)
+        limits = members.groupBy(F.col("bucket").alias("limited")).agg(
+            F.every(reach.isNotNull()).alias("is_known"),
+            F.min(F.when(reach > 0, size)).alias("smallest"),
+            F.max(reach).alias("widest"),
+        )
+        is_hopeless = (F.col("bucket") == F.col("limited")) & ((size > F.col("widest")) | (reach < F.col("smallest")))
+        return self._stored(members.join(self._stored(limits.where("is_known")), is_hopeless, "left_anti"))
+
     def _stored(self, frame: DataFrame) -> DataFrame:
         """Store a narrow table in as many files as the shared buckets call for, not as the whole corpus does."""
         return settled(frame.coalesce(self._files))
@@ -249,7 +277,7 @@ class Verification:
 
         Whatever a set holds is in its pivot or among its extras, so only those are counted.
         """
-        tried = self._tried.join(sets.select("set_id").distinct(), "set_id", "left_semi")
+        tried = self._tried.join(sets, "set_id", "left_semi")
         centres = self._shingles.join(tried.select(F.col("pivot").alias("set_id")).distinct(), "set_id", "left_semi")
 
         def unpack(batches):
@@ -270,17 +298,12 @@ class Verification:
         return tried.join(private, "set_id", "left").select("set_id", reach.otherwise(0).alias("reach"))
 
 
-def _without_hopeless(members: DataFrame, reaches: DataFrame) -> DataFrame:
-    """Drop, from the buckets whose sets all have a known reach, the sets that no partner there can fit."""
-    size, reach = F.col("size"), F.col("reach")
-    bounded = members.join(reaches, "set_id", "left")
-    limits = bounded.groupBy("bucket").agg(
-        F.some(reach.isNull()).alias("is_unknown"),
-        F.min(F.when(reach > 0, size)).alias("smallest"),
-        F.max(reach).alias("widest"),
-    )
-    may_fit = F.col("is_unknown") | ((reach >= F.col("smallest")) & (size <= F.col("widest")))
-    return lookup_join(bounded, limits, ["bucket"]).where(may_fit).select(members.columns)
+def _by_bucket(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("bucket", F.explode("buckets")).drop("buckets", "fullest")
+
+
+def _parties(present: DataFrame) -> DataFrame:
+    return present.select("bucket", F.col("party").alias("other"))
 
 
 def _packed_shingles(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
