@@ -140,9 +140,9 @@ def test_one_giant_tangle_is_allocated_maximally_in_few_rounds_without_python(sp
     steps = calls_of(monkeypatch, allocation, "stored")
     rounds = [accepted.collect() for accepted in allocation_rounds(claims_frame(spark, claims), *ROLES)]
 
-    accepted = [tuple(claim) for some in rounds for claim in some]
+    accepted = [claim[:2] for some in rounds for claim in some]
     placed, taken = {claim[0] for claim in accepted}, Counter(claim[1] for claim in accepted)
-    assert set(accepted) <= set(claims) and len(placed) == len(accepted)
+    assert set(accepted) <= chain | others and len(placed) == len(accepted)
     assert all(taken[site] == room or (taken[site] < room and person in placed) for person, site, room, _ in claims)
     assert len(rounds) <= people.bit_length() / 2 + 1
     assert not any("MapIn" in plan_of(step) for (step,) in steps)

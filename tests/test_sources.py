@@ -214,8 +214,9 @@ def test_typed_cells_become_the_text_of_an_export(spark, tmp_path, properties, n
         '<c t="e"><v>#N/A</v></c>': None,
         '<c t="str"><v>0042</v></c>': "0042",
     }
-    sheet = first_sheet(spark, tmp_path, workbook(f"<row>{''.join(texts)}</row>", properties))
-    assert sheet.select(workbook_cells.cells("header")).first()[0] == list(texts.values())
+    header = '<c t="s"><v>0</v></c>' * len(texts)
+    sheet = first_sheet(spark, tmp_path, workbook(f"<row>{header}</row><row>{''.join(texts)}</row>", properties))
+    assert sheet.select(workbook_cells.cells(sheet["records"][1])).first()[0] == list(texts.values())
 
 
 def test_a_styled_blank_in_the_last_column_does_not_widen_a_sheet(spark, tmp_path):
