@@ -1,43 +1,56 @@
 """Nearest neighbours by inner product, through a hierarchical k-means tree (Muja and Lowe, 2014).
 
-The tree is fitted on a bounded sample, and every vector is filed in one of its leaves. A query
-visits leaves best bin first. How many is calibrated against a brute-force search, so the work is
-small where the data has clusters and the recall holds where it has none.
+The top of the tree is fitted on a bounded sample, and every vector is filed in one of its leaves.
+The executors then give each overfull leaf a subtree of its own, tier after tier, so leaves stay
+small however large the table is. Only the top is ever on the driver.
+
+A query visits bins best first. Its queue starts with the top's most promising leaves, and in each
+tier the bins in it give way to the best of their own leaves. How many it keeps is calibrated
+against a brute-force search, so the work is small where the data has clusters and the recall holds
+where it has none.
+
+The bins of a tier lie end to end, each taking as many places as it has vectors, and a bin's leaves
+divide its places among them. A bin is known by its first place, and a shard is a stretch of places.
 """
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollcrew.errors import ConfigurationError
 from pollcrew.llm.batches import offsets_of, ragged_range
-from pollcrew.llm.frames import settled
-from pollcrew.relational.grouping import top_rows
-from pollcrew.relational.lookup import spread
+from pollcrew.llm.frames import limit_batches, settled
+from pollcrew.relational.grouping import MAX_GROUP_LIMIT, top_rows
+from pollcrew.relational.lookup import lookup_join, spread
 
-# The most vectors, and components in all, that the tree is fitted on, and the most queries that measure its recall.
+# The most vectors, and components in all, that one tree is fitted on, and the most queries that measure the recall.
 SAMPLE_ROWS = 50_000
 SAMPLE_COMPONENTS = 4_000_000
 CALIBRATION_QUERIES = 400
 TARGET_RECALL = 0.95
 
-# A task compares about so many vectors with about so many queries at a time.
+# A task holds about so many vectors and as many queries, and scores `_BLOCK_QUERIES` of those at a time.
 SHARD_ROWS = 8192
 _BLOCK_QUERIES = 512
 
+# A leaf is split once it holds more than so many times the vectors it was meant for.
+_OVERFULL = 3
+
 _KMEANS_STEPS = 8
 # How many standard deviations a bin's best vector is hoped to lie above its centre.
 _OPTIMISM = 2.0
 
 _HITS = "query_id long, vec_id long, leaf long, score double"
+_NODES = "leaf long, node long, children array<long>, centre array<double>, promise double"
+# An entry of a query's queue. Queues travel as the bytes of such arrays.
+_BIN = np.dtype([("priority", "<f8"), ("leaf", "<i8"), ("size", "<i8")])
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -62,28 +75,47 @@ def _kmeans(points: np.ndarray, count: int, random: np.random.Generator) -> list
     return clusters
 
 
+@dataclass(frozen=True)
 class KMeansTree:
-    """Nodes in depth-first order, each with its centre, its children, and the `promise` of what lies below it."""
+    """Nodes in depth-first order, each with its children, its centre, and the `promise` of what lies below it."""
 
-    def __init__(self, sample: np.ndarray, branching: int, leaf_rows: int):
-        self.dimensions = sample.shape[1]
-        self.children: list[list[int]] = []
-        centres, promise = [], []
+    children: list[list[int]]
+    centres: np.ndarray
+    promise: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, branching: int, leaf_rows: int) -> "KMeansTree":
+        """Split the sample by k-means until no part has more than `leaf_rows` points that can be told apart."""
+        children, centres, promise = [], [], []
         random = np.random.default_rng(0)
-        pending = [(sample if len(sample) else np.zeros((1, self.dimensions)), [])]
+        pending = [(sample if len(sample) else np.zeros((1, sample.shape[1])), [])]
         while pending:
             points, siblings = pending.pop()
             siblings.append(len(centres))
             centres.append(points.mean(axis=0))
             promise.append(_promise(points))
-            self.children.append([])
+            children.append([])
             count = min(branching, math.ceil(len(points) / leaf_rows))
             if count > 1 and len(clusters := _kmeans(points, count, random)) > 1:
-                pending += [(cluster, self.children[-1]) for cluster in clusters]
-        self.centres, self.promise = np.array(centres), np.array(promise)
+                pending += [(cluster, children[-1]) for cluster in clusters]
+        centres, promise = np.array(centres), np.array(promise)
         for node in reversed(range(len(centres))):
-            if below := self.children[node]:
-                self.promise[node] = self.promise[below].max() + _promise(self.centres[below])
+            if below := children[node]:
+                promise[node] = promise[below].max() + _promise(centres[below])
+        return cls(children, centres, promise)
+
+    @classmethod
+    def from_nodes(cls, nodes: pa.Table) -> "KMeansTree":
+        """The tree whose `nodes` these are, in any order."""
+        nodes = nodes.sort_by("node")
+        centres = _matrix(nodes["centre"], len(nodes["centre"][0]))
+        return cls(nodes["children"].to_pylist(), centres, nodes["promise"].to_numpy())
+
+    def nodes(self, leaf: int) -> pa.Table:
+        """One row per node, under the `leaf` that this tree divides."""
+        count, children = len(self.children), pa.array(self.children, pa.list_(pa.int64()))
+        names = {"leaf": np.full(count, leaf), "node": np.arange(count)}
+        return pa.table(names | {"children": children, "centre": list(self.centres), "promise": self.promise})
 
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always taking the nearest child."""
@@ -97,26 +129,49 @@ class KMeansTree:
                 pending += [(child, rows[nearest == index]) for index, child in enumerate(below)]
         return leaves
 
-    def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, the most promising first. The branches not taken yet wait in a priority queue."""
-        priority = (-(self.centres @ query + np.linalg.norm(query) * self.promise)).tolist()
+    def best_bins(self, query: np.ndarray) -> Iterator[tuple[float, int]]:
+        """All leaves with their priority, the best first. The branches not taken yet wait in a priority queue."""
+        priority = _priority(self.centres, self.promise, query).tolist()
         queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
             for child in self.children[node]:
-                heapq.heappush(queue, (priority[child], child))
+                heapq.heappush(queue, (-priority[child], child))
             if not self.children[node]:
-                yield node
+                yield priority[node], node
 
 
 @dataclass(frozen=True)
 class Calibration:
-    """Visiting so many of the tree's `leaves` found this share of the calibration queries' true neighbours."""
+    """Keeping `widths` bins, tier by tier, found this share of the calibration queries' true neighbours."""
 
-    visits: int
+    widths: tuple[int, ...]
     leaves: int
     recall: float
 
+    @property
+    def visits(self) -> int:
+        """How many of the tree's `leaves` a query visits."""
+        return self.widths[-1]
+
+
+def _priority(centres: np.ndarray, promise: np.ndarray, query: np.ndarray) -> np.ndarray:
+    return centres @ query + np.linalg.norm(query) * promise
+
+
+def _head(bins: np.ndarray, width: int, count: int) -> bytes:
+    """The queue of the best `width` bins, and of more until they hold `count` vectors besides the query's own."""
+    bins = bins[np.lexsort((bins["leaf"], -bins["priority"]))]
+    return bins[: max(width, np.searchsorted(bins["size"].cumsum(), count, side="right") + 1)].tobytes()
+
+
+def _queues(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(queue, _BIN) for queue in column.to_pylist()]
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(starts, lengths) + ragged_range(lengths)
+
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
@@ -155,12 +210,61 @@ def _ranked(hits: DataFrame, count: int) -> DataFrame:
     return top_rows(hits, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
 
 
+def _compare_visited(visitors: pa.Table, rows: pa.Table, count: int) -> pa.Table:
+    """Each visitor's best `count` among a shard's rows in the leaves of its queue."""
+    if not len(visitors) or not len(rows):
+        return pa.table(dict.fromkeys(["query_id", "vec_id", "leaf"], np.empty(0, "int64")) | {"score": np.empty(0)})
+    rows, dimensions = rows.sort_by("leaf"), len(rows["vector"][0])
+    leaves, starts = np.unique(rows["leaf"].to_numpy(), return_index=True)
+    stored, hits = _matrix(rows["vector"], dimensions), []
+    for first in range(0, len(visitors), _BLOCK_QUERIES):
+        block = visitors.slice(first, _BLOCK_QUERIES)
+        asking, queues = _matrix(block["vector"], dimensions), _queues(block["queue"])
+        visitor = np.repeat(np.arange(len(block)), [len(queue) for queue in queues])
+        visited = np.concatenate([queue["leaf"] for queue in queues])
+        scores = np.full((len(block), len(rows)), -np.inf)
+        for leaf, start, end in zip(leaves, starts, [*starts[1:], len(rows)]):
+            present = visitor[visited == leaf]
+            scores[present, start:end] = asking[present] @ stored[start:end].T
+        hits.append(_best_hits(block, rows, scores, count))
+    return pa.concat_tables(hits)
+
+
+def _open_bins(visitors: pa.Table, leaves: pa.Table, width: int, count: int) -> pa.Table:
+    """Each visitor with a new queue: the best of the `leaves` whose `parent` is in its old one."""
+    leaves = leaves.sort_by("parent")
+    parents, promise = leaves["parent"].to_numpy(), leaves["promise"].to_numpy()
+    centres = _matrix(leaves["centre"], len(leaves["centre"][0]))
+    bins = np.zeros(len(leaves), _BIN)
+    bins["leaf"], bins["size"] = leaves["leaf"].to_numpy(), leaves["size"].to_numpy()
+    opened = []
+    for query, queue in zip(_matrix(visitors["vector"], centres.shape[1]), _queues(visitors["queue"])):
+        first, end = (np.searchsorted(parents, queue["leaf"], side) for side in ("left", "right"))
+        rows = _ranges(first, end - first)
+        found = bins[rows]
+        found["priority"] = _priority(centres[rows], promise[rows], query)
+        opened.append(_head(found, width, count))
+    return pa.table({"vec_id": visitors["vec_id"], "queue": pa.array(opened, pa.binary())})
+
+
+def _turns_to_reach(queues: pa.Array, leaves: pa.Array) -> pa.Array:
+    """For each queue, how far down it the bins lie that hold the given leaves. A leaf outside the queue has no turn."""
+    turns = []
+    for queue, wanted in zip(_queues(queues), leaves.to_pylist()):
+        offsets = np.array(wanted)[:, None] - queue["leaf"]
+        turns.append(np.nonzero((offsets >= 0) & (offsets < queue["size"]))[1] + 1)
+    return pa.array(turns, pa.list_(pa.int64()))
+
+
 class NeighbourIndex:
-    """Vectors (`vec_id`, `embedding`), filed in a k-means tree that is fitted on at most `sample_rows` of them.
+    """Vectors (`vec_id`, `embedding`) in a k-means tree. Its top and each subtree see at most `sample_rows`.
+
+    A leaf is meant for `leaf_rows` vectors and holds at most three times as many, unless they are
+    too much alike to be parted. Such a leaf is shared by as many tasks as it needs.
 
     A row takes no part, here or as a query, if its id is null or its vector is null, zero, or has a
     null or non-finite component. Of rows with the same id the least vector counts. Short vectors
-    are padded with zeros, and other columns are ignored.
+    are padded with zeros, and other columns are ignored. In an empty table nothing is found.
     """
 
     def __init__(
@@ -171,114 +275,242 @@ class NeighbourIndex:
         sample_rows: int = SAMPLE_ROWS,
         shard_rows: int = SHARD_ROWS,
     ):
+        limit_batches(vectors.sparkSession)
         vectors = settled(_usable(vectors))
-        dimensions = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
-        vectors = vectors.withColumn("vector", _sized(dimensions))
-        chosen = vectors.select("vec_id").orderBy(F.xxhash64("vec_id"))
-        chosen = chosen.limit(min(sample_rows, SAMPLE_COMPONENTS // dimensions))
+        self._dimensions = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
+        self._branching, self._leaf_rows, self._shard_rows = branching, leaf_rows, shard_rows
+        self._sample_rows = min(sample_rows, SAMPLE_COMPONENTS // self._dimensions)
+        self._tiers: list[DataFrame] = []
+        bins = self._plant(vectors.withColumn("vector", _sized(self._dimensions)))
+        while not bins.where("overfull").isEmpty():
+            bins = self._grow(bins)
+
+    def leaf_sizes(self) -> DataFrame:
+        """Each `leaf` that holds vectors, with their number as `size`."""
+        return self._filed.select("leaf", "size").distinct()
+
+    def calibrate(self, queries: DataFrame, count: int, target_recall: float = TARGET_RECALL) -> Calibration:
+        """Widen the visits, tier by tier, until a sample of the queries finds enough of its true neighbours.
+
+        Every tier may lose an equal part of what the target leaves to spare.
+        """
+        if count < 1 or not 0 < target_recall <= 1:
+            raise ConfigurationError("ask for at least one neighbour, and a recall above 0 and up to 1")
+        sample = settled(self._queries(queries).orderBy(F.xxhash64("vec_id", F.lit(1))).limit(CALIBRATION_QUERIES))
+        truth = settled(self._true_leaves(sample.toArrow(), count))
+        neighbours = truth.agg(F.sum(F.size("leaves"))).first()[0]
+        leaves, depth = self.leaf_sizes().count(), len(self._tiers) + 1
+        if not neighbours:
+            return Calibration((1,) * depth, leaves, 1.0)
+
+        turns_to_reach, widths = F.arrow_udf(_turns_to_reach, "array<long>"), []
+        for tier in range(1, depth + 1):
+            unabridged = self._descend(sample, count, [*widths, leaves]).join(truth, "vec_id")
+            turns = pc.list_flatten(unabridged.select(turns_to_reach("queue", "leaves")).toArrow()[0]).to_numpy()
+            goal, width = target_recall ** (tier / depth), 1
+            while (recall := float((turns <= width).sum() / neighbours)) < goal and width < leaves:
+                width = min(math.ceil(1.1 * width), leaves)
+            widths.append(width)
+        return Calibration(tuple(widths), leaves, recall)
+
+    def search(self, queries: DataFrame, count: int, visits: int | Sequence[int] | None = None) -> DataFrame:
+        """The `count` nearest found for each query (`vec_id`, `embedding`): `query_id`, `rank`, `vec_id` and `score`.
+
+        The score is the exact inner product in double precision, and ties go to the smaller id. A
+        query never finds its own id. It visits `visits` bins in every tier, or one number for each,
+        by default the `widths` that `calibrate` finds, and more if those hold too few vectors.
+        """
+        probes = self._probes(self._planned(queries, count, visits), whole_bins=True)
+        stored = self._filed.select("vec_id", "vector", "leaf", self._row_shard())
+        hits = self._meet(probes, stored, lambda visitors, rows: _compare_visited(visitors, rows, count), _HITS)
+        return _ranked(hits, count).select("query_id", "rank", "vec_id", "score")
+
+    def effort(self, queries: DataFrame, count: int, visits: int | Sequence[int] | None = None) -> DataFrame:
+        """What the same `search` would cost: each `query_id` with the number of vectors it is `compared` with."""
+
+        @F.arrow_udf("long")
+        def compared(queues: pa.Array) -> pa.Array:
+            return pa.array([queue["size"].sum() for queue in _queues(queues)], pa.int64())
+
+        return self._planned(queries, count, visits).select("vec_id", compared("queue")).toDF("query_id", "compared")
+
+    def _shard(self, place: Column) -> Column:
+        return F.floor(place / self._shard_rows)
+
+    def _row_shard(self) -> Column:
+        return self._shard(F.col("leaf") + F.pmod(F.xxhash64("vec_id"), F.col("size"))).alias("shard")
+
+    def _too_large(self) -> Column:
+        return F.col("size") > _OVERFULL * self._leaf_rows
+
+    def _plant(self, vectors: DataFrame) -> DataFrame:
+        """Fit the top and file every vector under it. Returns its leaves, the first tier of bins."""
+        dimensions = self._dimensions
+        chosen = vectors.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(self._sample_rows)
         sample = vectors.join(F.broadcast(chosen), "vec_id").toArrow().sort_by("vec_id")
-        self.tree = tree = KMeansTree(_matrix(sample["vector"], dimensions), branching, leaf_rows)
+        self._top = top = KMeansTree.fit(_matrix(sample["vector"], dimensions), self._branching, self._leaf_rows)
 
         @F.arrow_udf("long")
-        def leaf_of(batch: pa.Array) -> pa.Array:
-            return pa.array(tree.leaves_of(_matrix(batch, dimensions)))
-
-        filed = settled(vectors.withColumn("leaf", leaf_of("vector")))
-        sizes = np.zeros(len(tree.children), dtype="int64")
-        for leaf, size in filed.groupBy("leaf").count().collect():
-            sizes[leaf] = size
-        # Leaves are laid end to end and cut into shards, so a crowded leaf is shared by many tasks.
-        self._leaf_starts, self._shard_rows = offsets_of(sizes), shard_rows
-        leaf = F.col("leaf").cast("int")
-        slot = F.lit(self._leaf_starts)[leaf] + F.pmod(F.xxhash64("vec_id"), F.lit(sizes)[leaf])
-        self._filed = filed.withColumn("shard", F.floor(slot / shard_rows))
+        def node_of(batch: pa.Array) -> pa.Array:
+            return pa.array(top.leaves_of(_matrix(batch, dimensions)))
+
+        filed = settled(vectors.withColumn("node", node_of("vector")))
+        self._top_sizes = sizes = np.zeros(len(top.children), dtype="int64")
+        for node, size in filed.groupBy("node").count().collect():
+            sizes[node] = size
+        node = F.col("node").cast("int")
+        places = {"leaf": F.lit(offsets_of(sizes))[node], "size": F.lit(sizes)[node]}
+        self._filed = filed.withColumns(places).drop("node")
+        bins = vectors.sparkSession.createDataFrame(top.nodes(0), _NODES).withColumns(places).where(F.col("size") > 0)
+        return bins.select("leaf", "size", "centre", "promise", self._too_large().alias("overfull"))
+
+    def _grow(self, bins: DataFrame) -> DataFrame:
+        """Add a tier in which the overfull bins are split and every other is its own only leaf. Returns that tier."""
+        overfull = bins.where("overfull").select("leaf", "size")
+        crowded = self._filed.where(self._too_large()).join(overfull, "leaf", "left_semi")
+        nodes = settled(self._subtrees(crowded))
+        if nodes.where(F.col("node") > 0).isEmpty():
+            return bins.withColumn("overfull", F.lit(False))
+        refiled = settled(self._refiled(crowded, nodes.join(overfull, "leaf")))
+
+        siblings = Window.partitionBy("parent")
+        counted = refiled.groupBy("parent", "node").agg(F.count("*").alias("size"))
+        first_place = F.col("parent") + F.sum("size").over(siblings.orderBy("node")) - F.col("size")
+        has_shrunk = F.col("size") < F.sum("size").over(siblings)
+        leaves = settled(counted.withColumns({"leaf": first_place, "overfull": self._too_large() & has_shrunk}))
+
+        moved = lookup_join(refiled, leaves, ["parent", "node"], "inner").select(self._filed.columns)
+        self._filed = settled(self._filed.join(overfull, "leaf", "left_anti").unionByName(moved))
+        kept = bins.where(~F.col("overfull")).withColumn("parent", F.col("leaf"))
+        split = leaves.join(nodes.withColumnRenamed("leaf", "parent"), ["parent", "node"]).select(kept.columns)
+        self._tiers.append(settled(kept.union(split)))
+        return self._tiers[-1]
+
+    def _subtrees(self, crowded: DataFrame) -> DataFrame:
+        """The nodes of one tree per leaf. Its sample has each vector once, so copies cannot crowd out the rest.
+
+        The sample is small enough to be drawn before the shuffle, so no task sees the whole of a crowded leaf.
+        """
+        dimensions, branching, sample_rows = self._dimensions, self._branching, min(self._sample_rows, MAX_GROUP_LIMIT)
+        leaf_rows = min(self._leaf_rows, math.ceil(sample_rows / 2))
+
+        def fit(sample: pa.Table) -> pa.Table:
+            points = _matrix(sample.sort_by("draw")["vector"], dimensions)
+            return KMeansTree.fit(points, branching, leaf_rows).nodes(sample["leaf"][0].as_py())
+
+        distinct = crowded.select("leaf", "vector").distinct()
+        samples = top_rows(distinct, ["leaf"], [F.xxhash64("vector")], sample_rows, "draw")
+        return samples.groupBy("leaf").applyInArrow(fit, _NODES)
+
+    def _refiled(self, crowded: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Each vector with its former leaf as `parent`, and the `node` that it reaches in that leaf's subtree."""
+        dimensions = self._dimensions
+
+        def descend(rows: pa.Table, trees: pa.Table) -> pa.Table:
+            points, leaves = _matrix(rows["vector"], dimensions), rows["leaf"].to_numpy()
+            reached = np.zeros(len(rows), dtype="int64")
+            for leaf in np.unique(leaves):
+                tree = KMeansTree.from_nodes(trees.filter(pc.equal(trees["leaf"], leaf)))
+                reached[leaves == leaf] = tree.leaves_of(points[leaves == leaf])
+            return pa.table({"vec_id": rows["vec_id"], "vector": rows["vector"], "parent": leaves, "node": reached})
+
+        shards = F.sequence(self._shard(F.col("leaf")), self._shard(F.col("leaf") + F.col("size") - 1))
+        trees = nodes.withColumn("shard", F.explode(shards)).groupBy("shard")
+        rows = crowded.select("vec_id", "vector", "leaf", self._row_shard()).groupBy("shard")
+        return rows.cogroup(trees).applyInArrow(descend, "vec_id long, vector array<double>, parent long, node long")
 
     def _queries(self, queries: DataFrame) -> DataFrame:
-        return _usable(queries).withColumn("vector", _sized(self.tree.dimensions))
+        return _usable(queries).withColumn("vector", _sized(self._dimensions))
 
-    def calibrate(self, queries: DataFrame, count: int, target_recall: float = TARGET_RECALL) -> Calibration:
-        """Widen the number of leaves visited until a sample of the queries finds enough of its true neighbours."""
-        if count < 1 or not 0 < target_recall <= 1:
-            raise ConfigurationError("ask for at least one neighbour, and a recall above 0 and up to 1")
-        tree = self.tree
-        leaves = sum(not below for below in tree.children)
-        sample = self._queries(queries).orderBy(F.xxhash64("vec_id", F.lit(1))).limit(CALIBRATION_QUERIES).toArrow()
-        asking = _matrix(sample["vector"], tree.dimensions)
+    def _true_leaves(self, sample: pa.Table, count: int) -> DataFrame:
+        """For each `vec_id` of a few queries, the `leaves` of its true neighbours, found by brute force."""
+        dimensions = self._dimensions
+        asking = _matrix(sample["vector"], dimensions)
 
         def compare_all(batches):
             for rows in (pa.table(batch) for batch in batches if len(batch) and len(sample)):
-                scores = asking @ _matrix(rows["vector"], tree.dimensions).T
+                scores = asking @ _matrix(rows["vector"], dimensions).T
                 yield from _best_hits(sample, rows, scores, count).to_batches()
 
         truth = _ranked(self._filed.mapInArrow(compare_all, _HITS), count)
-        true_leaves = dict(truth.groupBy("query_id").agg(F.collect_list("leaf")).collect())
-        needed = []
-        for query_id, query in zip(sample["vec_id"].to_pylist(), asking):
-            turn = {leaf: visit for visit, leaf in enumerate(tree.best_bins(query), start=1)}
-            needed += [turn[leaf] for leaf in true_leaves.get(query_id, [])]
-        needed, visits = np.array(needed or [1]), 1
-        while (recall := float((needed <= visits).mean())) < target_recall:
-            visits = min(math.ceil(1.1 * visits), leaves)
-        return Calibration(visits, leaves, recall)
-
-    def search(self, queries: DataFrame, count: int, visits: int | None = None) -> DataFrame:
-        """The `count` nearest found for each query (`vec_id`, `embedding`): `query_id`, `rank`, `vec_id` and `score`.
+        return truth.groupBy(F.col("query_id").alias("vec_id")).agg(F.collect_list("leaf").alias("leaves"))
+
+    def _planned(self, queries: DataFrame, count: int, visits: int | Sequence[int] | None) -> DataFrame:
+        widths, depth = visits or self.calibrate(queries, count).widths, len(self._tiers) + 1
+        widths = widths if isinstance(widths, Sequence) else [widths] * depth
+        if len(widths) != depth:
+            raise ConfigurationError(f"give one number of visits, or one for each of the {depth} tiers")
+        return self._descend(self._queries(queries), count, widths)
+
+    def _descend(self, queries: DataFrame, count: int, widths: Sequence[int]) -> DataFrame:
+        """Each query with its `queue` after as many tiers as there are `widths`."""
+        top, dimensions = self._top, self._dimensions
+        sizes, starts = self._top_sizes.tolist(), offsets_of(self._top_sizes).tolist()
+
+        def first_queue(query: np.ndarray) -> bytes:
+            bins, held = [], 0
+            for priority, node in top.best_bins(query):
+                if len(bins) >= widths[0] and held > count:
+                    break
+                if sizes[node]:
+                    bins.append((priority, starts[node], sizes[node]))
+                    held += sizes[node]
+            return np.array(bins, _BIN).tobytes()
+
+        @F.arrow_udf("binary")
+        def first_queues(batch: pa.Array) -> pa.Array:
+            return pa.array(map(first_queue, _matrix(batch, dimensions)), pa.binary())
+
+        planned = spread(queries, "vec_id").withColumn("queue", first_queues("vector"))
+        for tier, width in zip(self._tiers, widths[1:]):
+            planned = queries.join(self._next_queues(planned, tier, width, count), "vec_id")
+        return planned
+
+    def _next_queues(self, planned: DataFrame, tier: DataFrame, width: int, count: int) -> DataFrame:
+        """Each query's `queue` one tier further down, merged from those of the shards where its bins begin."""
+
+        @F.arrow_udf("binary")
+        def merged(parts: pa.Array) -> pa.Array:
+            queues = (np.frombuffer(b"".join(part), _BIN) for part in parts.to_pylist())
+            return pa.array([_head(queue, width, count) for queue in queues], pa.binary())
+
+        opened = self._meet(
+            self._probes(planned, whole_bins=False),
+            tier.withColumn("shard", self._shard(F.col("parent"))),
+            lambda visitors, leaves: _open_bins(visitors, leaves, width, count),
+            "vec_id long, queue binary",
+        )
+        gathered = opened.groupBy("vec_id").agg(F.collect_list("queue").alias("parts"))
+        return gathered.select("vec_id", merged("parts").alias("queue"))
+
+    def _probes(self, planned: DataFrame, whole_bins: bool) -> DataFrame:
+        """Each query once per `shard` that its bins cover, or only begin in, with that part of its `queue`."""
+        shard_rows = self._shard_rows
+
+        def stops_of(queue: np.ndarray) -> list[dict]:
+            queue = queue[queue["leaf"].argsort()]
+            first = queue["leaf"] // shard_rows
+            last = (queue["leaf"] + queue["size"] - 1) // shard_rows if whole_bins else first
+            shards, cuts = np.unique(_ranges(first, last - first + 1), return_index=True)
+            parts = np.split(np.repeat(queue, last - first + 1), cuts[1:])
+            return [{"shard": shard, "queue": part.tobytes()} for shard, part in zip(shards, parts)]
+
+        @F.arrow_udf("array<struct<shard: long, queue: binary>>")
+        def stops(queues: pa.Array) -> pa.Array:
+            stop = pa.struct({"shard": pa.int64(), "queue": pa.binary()})
+            return pa.array(map(stops_of, _queues(queues)), pa.list_(stop))
 
-        The score is the exact inner product in double precision, and ties go to the smaller id. A
-        query never finds its own id. It visits `visits` leaves, by default as many as `calibrate`
-        says, and more if those hold too few vectors.
+        # An inner explode would have Spark test for empty lists first, by planning every query twice.
+        return planned.withColumn("stops", stops("queue")).select("vec_id", "vector", F.inline_outer("stops"))
+
+    def _meet(self, probes: DataFrame, stored: DataFrame, visit: Callable, schema: str) -> DataFrame:
+        """`visit(visitors, rows)` for every shard that has visitors.
+
+        A popular shard is copied once for each shard's worth of them, so its copies never outweigh the probes.
         """
-        probes = settled(self._probes(queries, count, visits or self.calibrate(queries, count).visits))
-        blocks = settled(probes.groupBy("shard").agg(F.ceil(F.count("*") / _BLOCK_QUERIES).alias("blocks")))
+        probes = settled(probes)
+        blocks = settled(probes.groupBy("shard").agg(F.ceil(F.count("*") / self._shard_rows).alias("blocks")))
         asking = probes.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-        stored = self._filed.join(blocks.toDF("shard", "copies"), "shard")
+        stored = stored.join(blocks.toDF("shard", "copies"), "shard")
         stored = stored.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-        dimensions = self.tree.dimensions
-
-        def compare_visited(visitors: pa.Table, rows: pa.Table) -> pa.Table:
-            if not len(visitors) or not len(rows):
-                return pa.table(
-                    dict.fromkeys(["query_id", "vec_id", "leaf"], np.empty(0, "int64")) | {"score": np.empty(0)}
-                )
-            rows = rows.sort_by("leaf")
-            leaves, starts = np.unique(rows["leaf"].to_numpy(), return_index=True)
-            left, right = _matrix(visitors["vector"], dimensions), _matrix(rows["vector"], dimensions)
-            visitor = pc.list_parent_indices(visitors["leaves"]).to_numpy()
-            visited = pc.list_flatten(visitors["leaves"]).to_numpy()
-            scores = np.full((len(visitors), len(rows)), -np.inf)
-            for leaf, start, end in zip(leaves, starts, [*starts[1:], len(rows)]):
-                present = visitor[visited == leaf]
-                scores[present, start:end] = left[present] @ right[start:end].T
-            return _best_hits(visitors, rows, scores, count)
-
-        meetings = asking.groupBy("shard", "block").cogroup(stored.groupBy("shard", "block"))
-        hits = meetings.applyInArrow(compare_visited, _HITS)
-        return _ranked(hits, count).select("query_id", "rank", "vec_id", "score")
-
-    def _probes(self, queries: DataFrame, count: int, visits: int) -> DataFrame:
-        """Each query once for every `shard` that it looks into, with the `leaves` that it visits there."""
-        tree, starts, shard_rows = self.tree, self._leaf_starts, self._shard_rows
-        sizes = np.diff(starts)
-
-        def itinerary(query: np.ndarray) -> list[dict]:
-            bins = tree.best_bins(query)
-            leaves = list(islice(bins, visits))
-            while sizes[leaves].sum() <= count and (leaf := next(bins, None)) is not None:
-                leaves.append(leaf)
-            leaves = np.sort(leaves)
-            leaves = leaves[sizes[leaves] > 0]
-            first, last = starts[leaves] // shard_rows, (starts[leaves + 1] - 1) // shard_rows
-            shards, cuts = np.unique(
-                np.repeat(first, last - first + 1) + ragged_range(last - first + 1), return_index=True
-            )
-            by_shard = np.split(np.repeat(leaves, last - first + 1), cuts[1:])
-            return [{"shard": shard, "leaves": visited} for shard, visited in zip(shards, by_shard)]
-
-        @F.arrow_udf("array<struct<shard: long, leaves: array<long>>>")
-        def itineraries(batch: pa.Array) -> pa.Array:
-            stop = pa.struct({"shard": pa.int64(), "leaves": pa.list_(pa.int64())})
-            return pa.array(map(itinerary, _matrix(batch, tree.dimensions)), pa.list_(stop))
-
-        # An inner explode would have Spark test for empty lists first, by planning every query twice.
-        planned = spread(self._queries(queries), "vec_id").withColumn("stops", itineraries("vector"))
-        return planned.select("vec_id", "vector", F.inline_outer("stops"))
+        return asking.groupBy("shard", "block").cogroup(stored.groupBy("shard", "block")).applyInArrow(visit, schema)

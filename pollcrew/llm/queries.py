@@ -48,7 +48,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = Tables(spark, data_dir).required("embeddings")
     index, queries = NeighbourIndex(vectors), vectors.where(F.col("vec_id") % 20 == 0)
     calibration = index.calibrate(queries, 20)
-    return index.search(queries, 20, calibration.visits).withColumn("calibrated_recall", F.lit(calibration.recall))
+    return index.search(queries, 20, calibration.widths).withColumn("calibrated_recall", F.lit(calibration.recall))
 
 
 def _is_held_out() -> Column:

@@ -4,6 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from pollcrew.errors import ConfigurationError
 from pollcrew.llm.neighbours import NeighbourIndex
 from pollcrew.llm.queries import nearest_embeddings
 from tests.llm.corpus import made, write_corpus
@@ -55,6 +56,42 @@ def test_visiting_every_leaf_is_exact_with_ties_among_a_crowd_of_equal_vectors(u
     assert found == nearest_by_hand(vectors, vectors, 5)
 
 
+def test_the_tree_outgrows_its_sample_so_ten_times_the_vectors_cost_a_query_far_less_than_tenfold(spark):
+    random = np.random.default_rng(3)
+    points = random.normal(size=(20, 8))[random.integers(20, size=20_000)] + 0.3 * random.normal(size=(20_000, 8))
+    compared = []
+    for rows in (2000, 20_000):
+        vectors = dict(enumerate(points[:rows].tolist()))
+        table = made(spark, "embeddings", vectors.items())
+        index = NeighbourIndex(table, sample_rows=1000, leaf_rows=16, shard_rows=2000)
+        sizes = [row.size for row in index.leaf_sizes().collect()]
+        assert sum(sizes) == rows and max(sizes) <= 3 * 16
+
+        widths = index.calibrate(table.where("vec_id % 10 = 1"), 10).widths
+        unseen = table.where("vec_id % 10 = 0 AND vec_id < 2000")
+        found = by_query(index.search(unseen, 10, widths))
+        assert recall(found, nearest_by_hand(vectors, range(0, 2000, 10), 10)) >= 0.9
+        compared.append(np.mean([row.compared for row in index.effort(unseen, 10, widths).collect()]))
+    assert compared[1] < 4 * compared[0]
+
+
+def test_a_tree_of_several_tiers_loses_no_vector_and_leaves_only_equal_ones_together(unbroadcast):
+    points = np.random.default_rng(4).normal(size=(900, 5))
+    points[::3] = points[0]
+    vectors = dict(enumerate(points.tolist()))
+    table = made(unbroadcast, "embeddings", vectors.items())
+    # Samples of 24 give about ten leaves each, so 600 different vectors need at least three tiers.
+    index = NeighbourIndex(table, sample_rows=24, leaf_rows=4, shard_rows=100)
+    *parted, equal = sorted(row.size for row in index.leaf_sizes().collect())
+    assert max(parted) <= 3 * 4 and 300 <= equal < 300 + 4
+
+    queries = table.where("vec_id % 4 = 0")
+    assert by_query(index.search(queries, 5, visits=900)) == nearest_by_hand(vectors, range(0, 900, 4), 5)
+    assert [len(hits) for hits in by_query(index.search(queries, 30, visits=1)).values()] == [30] * 225
+    with pytest.raises(ConfigurationError):
+        index.search(queries, 5, visits=[10, 10])
+
+
 def test_the_sample_embeddings_reach_the_recall_though_they_have_no_clusters(spark, sample_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in read_table(sample_dir, "embeddings")}
     found = by_query(nearest_embeddings(spark, sample_dir))
