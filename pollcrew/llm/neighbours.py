@@ -17,6 +17,7 @@ import heapq
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +37,12 @@ SAMPLE_COMPONENTS = 4_000_000
 CALIBRATION_QUERIES = 400
 TARGET_RECALL = 0.95
 
-# A task holds about so many vectors and as many queries, and scores `_BLOCK_QUERIES` of those at a time.
+# A task holds about so many vectors and as many queries.
 SHARD_ROWS = 8192
-_BLOCK_QUERIES = 512
+# It multiplies so many rows at a time, sums so many pairs again at a time, and lets so many hits wait unranked.
+_STRETCH_ROWS = 128
+_SUMMED_PAIRS = 1024
+_WAITING_HITS = 500_000
 
 # A leaf is split once it holds more than so many times the vectors it was meant for.
 _OVERFULL = 3
@@ -129,16 +133,17 @@ class KMeansTree:
                 pending += [(child, rows[nearest == index]) for index, child in enumerate(below)]
         return leaves
 
-    def best_bins(self, query: np.ndarray) -> Iterator[tuple[float, int]]:
-        """All leaves with their priority, the best first. The branches not taken yet wait in a priority queue."""
-        priority = _priority(self.centres, self.promise, query).tolist()
-        queue = [(0.0, 0)]
+    def best_bins(self, priority: np.ndarray) -> Iterator[int]:
+        """All leaves, best first by the nodes' `priority`. The branches not taken yet wait in a priority queue."""
+        order = (-priority).argsort(kind="stable")
+        nodes, ranks = order.tolist(), order.argsort().tolist()
+        queue = [ranks[0]]
         while queue:
-            _, node = heapq.heappop(queue)
-            for child in self.children[node]:
-                heapq.heappush(queue, (-priority[child], child))
-            if not self.children[node]:
-                yield priority[node], node
+            node = nodes[heapq.heappop(queue)]
+            for child in (below := self.children[node]):
+                heapq.heappush(queue, ranks[child])
+            if not below:
+                yield node
 
 
 @dataclass(frozen=True)
@@ -184,26 +189,65 @@ def _sized(dimensions: int) -> Column:
     return F.slice(F.concat("vector", F.array_repeat(F.lit(0.0), dimensions - F.size("vector"))), 1, dimensions)
 
 
-def _best_hits(queries: pa.Table, rows: pa.Table, scores: np.ndarray, count: int) -> pa.Table:
-    """Each query's best `count` rows other than its own, among those with a finite entry in `scores`.
+class _BestHits:
+    """Each query's best `count` rows other than its own, among those that it is compared with.
 
-    A matrix product rounds differently from cell to cell. So whatever comes near the cut is summed
-    again in a fixed order, which makes equal vectors tie exactly.
+    A matrix product rounds differently from cell to cell. So whatever comes near a query's cut is
+    summed again in a fixed order, which makes equal vectors tie exactly.
     """
-    dimensions = len(rows["vector"][0])
-    asking, stored = _matrix(queries["vector"], dimensions), _matrix(rows["vector"], dimensions)
-    query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-    scores[query_ids[:, None] == ids] = -np.inf
-    place = max(len(ids) - count, 0)
-    rounding = 1e-12 * np.linalg.norm(asking, axis=1) * np.linalg.norm(stored, axis=1).max()
-    hits = []
-    for query, line in enumerate(scores):
-        near = np.flatnonzero((line >= np.partition(line, place)[place] - rounding[query]) & (line > -np.inf))
-        exact = (stored[near] * asking[query]).cumsum(axis=1)[:, -1]
-        best = np.lexsort((ids[near], -exact))[:count]
-        hits.append((np.full(len(best), query), near[best], exact[best]))
-    query, row, score = map(np.concatenate, zip(*hits))
-    return pa.table({"query_id": query_ids[query], "vec_id": ids[row], "leaf": rows["leaf"].take(row), "score": score})
+
+    def __init__(self, queries: pa.Table, rows: pa.Table, count: int):
+        dimensions = len(rows["vector"][0])
+        self._asking, self._stored = _matrix(queries["vector"], dimensions), _matrix(rows["vector"], dimensions)
+        self._query_ids, self._ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
+        self._leaves, self._count = rows["leaf"].to_numpy(), count
+        self._rounding = 1e-12 * np.linalg.norm(self._asking, axis=1) * np.linalg.norm(self._stored, axis=1).max()
+
+    def among(self, visits: list[tuple[np.ndarray, slice]]) -> pa.Table:
+        """The hits from comparing the queries at some places with a stretch of rows, for disjoint stretches."""
+        floors, found, waiting = self._floors(visits), [(np.empty(0, "int64"),) * 2 + (np.empty(0),)], 0
+        for present, stretch in visits:
+            query, row = np.nonzero(self._asking[present] @ self._stored[stretch].T >= floors[present, None])
+            for first in range(0, len(query), _SUMMED_PAIRS):
+                part = slice(first, first + _SUMMED_PAIRS)
+                found.append(self._exact(present[query[part]], stretch.start + row[part]))
+            if (waiting := waiting + len(query)) > _WAITING_HITS:
+                found, waiting = [self._best(found)], 0
+        query, row, score = self._best(found)
+        ids = {"query_id": self._query_ids[query], "vec_id": self._ids[row]}
+        return pa.table(ids | {"leaf": self._leaves[row], "score": score})
+
+    def _floors(self, visits: list[tuple[np.ndarray, slice]]) -> np.ndarray:
+        """A score that each query's hits all reach: `count + 1` stretches reach it, and only one holds its own row."""
+        peaks = np.full((len(self._asking), self._count + 1), -np.inf)
+        for present, stretch in visits:
+            peak = (self._stored[stretch] @ self._asking[present].T).max(axis=0)
+            lowest = present, peaks[present].argmin(axis=1)
+            peaks[lowest] = np.maximum(peaks[lowest], peak)
+        return peaks.min(axis=1) - self._rounding
+
+    def _exact(self, query: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, ...]:
+        foreign = self._query_ids[query] != self._ids[row]
+        query, row = query[foreign], row[foreign]
+        return query, row, (self._stored[row] * self._asking[query]).cumsum(axis=1)[:, -1].copy()
+
+    def _best(self, found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        query, row, score = map(np.concatenate, zip(*found))
+        order = np.lexsort((self._ids[row], -score, query))
+        best = order[ragged_range(np.bincount(query)) < self._count]
+        return query[best], row[best], score[best]
+
+
+def _stretches(start: int, end: int) -> list[slice]:
+    return [slice(first, min(first + _STRETCH_ROWS, end)) for first in range(start, end, _STRETCH_ROWS)]
+
+
+def _without_spare_copies(rows: pa.Table, count: int) -> pa.Table:
+    """The rows by leaf. Of equal vectors only the `count + 1` smallest ids can be anybody's hits, so the others go."""
+    rows = rows.sort_by([("leaf", "ascending"), ("vec_id", "ascending")])
+    points = np.ascontiguousarray(_matrix(rows["vector"], len(rows["vector"][0])))
+    _, kind, copies = np.unique(points.view(f"V{points[0].nbytes}").ravel(), return_inverse=True, return_counts=True)
+    return rows.take(np.sort(kind.argsort(kind="stable")[ragged_range(copies) <= count]))
 
 
 def _ranked(hits: DataFrame, count: int) -> DataFrame:
@@ -214,20 +258,15 @@ def _compare_visited(visitors: pa.Table, rows: pa.Table, count: int) -> pa.Table
     """Each visitor's best `count` among a shard's rows in the leaves of its queue."""
     if not len(visitors) or not len(rows):
         return pa.table(dict.fromkeys(["query_id", "vec_id", "leaf"], np.empty(0, "int64")) | {"score": np.empty(0)})
-    rows, dimensions = rows.sort_by("leaf"), len(rows["vector"][0])
-    leaves, starts = np.unique(rows["leaf"].to_numpy(), return_index=True)
-    stored, hits = _matrix(rows["vector"], dimensions), []
-    for first in range(0, len(visitors), _BLOCK_QUERIES):
-        block = visitors.slice(first, _BLOCK_QUERIES)
-        asking, queues = _matrix(block["vector"], dimensions), _queues(block["queue"])
-        visitor = np.repeat(np.arange(len(block)), [len(queue) for queue in queues])
-        visited = np.concatenate([queue["leaf"] for queue in queues])
-        scores = np.full((len(block), len(rows)), -np.inf)
-        for leaf, start, end in zip(leaves, starts, [*starts[1:], len(rows)]):
-            present = visitor[visited == leaf]
-            scores[present, start:end] = asking[present] @ stored[start:end].T
-        hits.append(_best_hits(block, rows, scores, count))
-    return pa.concat_tables(hits)
+    rows, queues = _without_spare_copies(rows, count), _queues(visitors["queue"])
+    visited = np.concatenate([queue["leaf"] for queue in queues])
+    order = visited.argsort()
+    visitor, visited = np.repeat(np.arange(len(queues)), [len(queue) for queue in queues])[order], visited[order]
+    visits = []
+    for leaf, start, size in zip(*np.unique(rows["leaf"].to_numpy(), return_index=True, return_counts=True)):
+        present = visitor[slice(*np.searchsorted(visited, [leaf, leaf + 1]))]
+        visits += [(present, stretch) for stretch in _stretches(start, start + size) if len(present)]
+    return _BestHits(visitors, rows, count).among(visits)
 
 
 def _open_bins(visitors: pa.Table, leaves: pa.Table, width: int, count: int) -> pa.Table:
@@ -424,13 +463,12 @@ class NeighbourIndex:
 
     def _true_leaves(self, sample: pa.Table, count: int) -> DataFrame:
         """For each `vec_id` of a few queries, the `leaves` of its true neighbours, found by brute force."""
-        dimensions = self._dimensions
-        asking = _matrix(sample["vector"], dimensions)
 
         def compare_all(batches):
-            for rows in (pa.table(batch) for batch in batches if len(batch) and len(sample)):
-                scores = asking @ _matrix(rows["vector"], dimensions).T
-                yield from _best_hits(sample, rows, scores, count).to_batches()
+            for batch in (batch for batch in batches if len(batch) and len(sample)):
+                rows, everyone = _without_spare_copies(pa.table(batch), count), np.arange(len(sample))
+                visits = [(everyone, stretch) for stretch in _stretches(0, len(rows))]
+                yield from _BestHits(sample, rows, count).among(visits).to_batches()
 
         truth = _ranked(self._filed.mapInArrow(compare_all, _HITS), count)
         return truth.groupBy(F.col("query_id").alias("vec_id")).agg(F.collect_list("leaf").alias("leaves"))
@@ -445,17 +483,17 @@ class NeighbourIndex:
     def _descend(self, queries: DataFrame, count: int, widths: Sequence[int]) -> DataFrame:
         """Each query with its `queue` after as many tiers as there are `widths`."""
         top, dimensions = self._top, self._dimensions
-        sizes, starts = self._top_sizes.tolist(), offsets_of(self._top_sizes).tolist()
+        bins, sizes = np.zeros(len(top.children), _BIN), self._top_sizes.tolist()
+        bins["leaf"], bins["size"] = offsets_of(self._top_sizes)[:-1], sizes
 
         def first_queue(query: np.ndarray) -> bytes:
-            bins, held = [], 0
-            for priority, node in top.best_bins(query):
-                if len(bins) >= widths[0] and held > count:
-                    break
-                if sizes[node]:
-                    bins.append((priority, starts[node], sizes[node]))
-                    held += sizes[node]
-            return np.array(bins, _BIN).tobytes()
+            priority = _priority(top.centres, top.promise, query)
+            filled = (node for node in top.best_bins(priority) if sizes[node])
+            nodes = list(islice(filled, widths[0]))
+            while (queue := bins.take(nodes))["size"].sum() <= count and (node := next(filled, None)) is not None:
+                nodes.append(node)
+            queue["priority"] = priority.take(nodes)
+            return queue.tobytes()
 
         @F.arrow_udf("binary")
         def first_queues(batch: pa.Array) -> pa.Array:
