@@ -6,7 +6,8 @@
    blocks, those that link up with its pivot are one family, whose members need not meet each other.
 3. Small sets meet through every pair of their prefix shingles. Large sets scan the inverted lists
    of single shingles and count their meetings. The boundary is where the two cost least together.
-4. Blocks that have met are compared on their whole sets, in tiles of bounded size.
+4. Blocks that have met are put into tiles of bounded size, as one row of parity sketches each.
+   Only a set that these leave a possible partner there has its text sent along and compared in full.
 
 Shingles are compared by 58-bit hashes. No step drops a link.
 """
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pollcrew.errors import ConfigurationError
 from pollcrew.llm.batches import Words, is_space, raw_bytes, slices
 from pollcrew.llm.frames import id_and_text, limit_batches, restored, set_aside, settled
+from pollcrew.llm.parity import least_differences, parity_sketch
 from pollcrew.relational.components import connected_components
 from pollcrew.relational.grouping import top_rows
 from pollcrew.relational.lookup import lookup_join
@@ -90,6 +92,20 @@ class _Similarity:
         unshared = F.greatest(position - 1 - F.floor(size / _SHINGLES_PER_WITNESS), F.lit(0))
         return F.floor((size - unshared) * (self.shared + self.of) / self.shared) - size
 
+    def hopeful_in(self, tile: pa.Table) -> pa.Table:
+        """The seats of those `sets` of a tile's blocks that, by size and sketch, might have a link in it."""
+        blocks = tile["sets"].combine_chunks()
+        ids, sizes, sketches = blocks.flatten().flatten()
+        seats = tile.drop_columns("sets").take(pc.list_parent_indices(blocks)).append_column("set_id", ids)
+        hosts, guests = (np.flatnonzero(seats[side].to_numpy()) for side in ("is_host", "is_guest"))
+        size, other_size = sizes.to_numpy()[hosts, None], sizes.to_numpy()[guests]
+
+        apart = least_differences(sketches.take(hosts).to_pylist(), sketches.take(guests).to_pylist())
+        apart = np.maximum(apart, abs(size - other_size))
+        near = apart * (self.of + self.shared) <= (size + other_size) * (self.of - self.shared)
+        near &= hosts[:, None] != guests
+        return seats.take(np.union1d(hosts[near.any(axis=1)], guests[near.any(axis=0)]))
+
     def forest_of(self, tile: pa.Table) -> pa.Table:
         """For each of a tile's sets, the first that its links there lead to. Guests count as ahead of hosts."""
         tile = tile.sort_by("is_host")
@@ -155,7 +171,9 @@ class JaccardJoin:
         suspects = settled(self._sets_with_shared_prefix())
         self._parts = max(docs.sparkSession.sparkContext.defaultParallelism, suspects.count() // _SUSPECTS_PER_PART)
         self._suspects = self._settled(_with_stragglers_gathered(suspects))
-        self._texts = settled(self._texts_of_suspects()).dropDuplicates(["set_id"])
+        texts = settled(self._texts_of_suspects())
+        self._texts = texts.drop("sketch").dropDuplicates(["set_id"])
+        self._sketches = texts.select("set_id", "sketch").dropDuplicates(["set_id"])
 
     def pairs(self) -> DataFrame:
         """Each link between different texts: `doc_id`, `other_id`, and the sizes `intersection` and `union`.
@@ -238,26 +256,28 @@ class JaccardJoin:
         return levels
 
     def _distinct_sets(self) -> DataFrame:
-        """One row per distinct text: `set_id`, `text_key`, smallest `doc_id`, `copies`, `size` and `prefix`."""
+        """One row per distinct text: `set_id`, `text_key`, smallest `doc_id`, `copies`, `size`, `prefix`, `sketch`."""
         similarity = self._similarity
         levels = self._docs.sparkSession.sparkContext.broadcast(self._commonness())
 
         def find_prefixes(batches):
             for batch in slices(batches):
-                sizes, prefixes = [], []
+                sizes, prefixes, sketches = [], [], []
                 for shingles in shingle_sets(batch["text"], similarity.width):
                     ranked = np.sort(levels.value[shingles % _SLOTS].astype("int64") << _HASH_BITS | shingles)
                     sizes.append(len(ranked))
                     prefixes.append(ranked[: similarity.prefix_length(len(ranked))])
+                    sketches.append(parity_sketch(shingles))
                 described = batch.drop_columns("text").append_column("size", sizes)
-                yield described.append_column("prefix", pa.array(prefixes))
+                yield described.append_column("prefix", pa.array(prefixes)).append_column("sketch", pa.array(sketches))
 
+        of_any_copy = (F.first(name).alias(name) for name in ("prefix", "sketch"))
         return (
             id_and_text(self._docs)
             .withColumn("text_key", _text_key())
-            .mapInArrow(find_prefixes, "doc_id long, text_key binary, size long, prefix array<long>")
+            .mapInArrow(find_prefixes, "doc_id long, text_key binary, size long, prefix array<long>, sketch binary")
             .groupBy("text_key", "size")
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("prefix").alias("prefix"))
+            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *of_any_copy)
             .withColumn("set_id", F.monotonically_increasing_id())
         )
 
@@ -279,9 +299,9 @@ class JaccardJoin:
         )
 
     def _texts_of_suspects(self) -> DataFrame:
-        """Their `text`, `doc_id` and `copies`. Joining on the id as well leaves a text's other copies behind."""
+        """Their `text`, `doc_id`, `copies` and `sketch`. Joining on the id too leaves a text's other copies behind."""
         id_key = F.xxhash64("doc_id").alias("id_key")
-        wanted = self._sets.select("set_id", "doc_id", "copies", "text_key", id_key)
+        wanted = self._sets.select("set_id", "doc_id", "copies", "sketch", "text_key", id_key)
         wanted = wanted.join(self._suspects, "set_id", "left_semi")
         docs = id_and_text(self._docs).select("text", _text_key().alias("text_key"), id_key)
         return docs.join(wanted, ["text_key", "id_key"]).drop("text_key", "id_key")
@@ -320,6 +340,7 @@ class JaccardJoin:
 
         Every link lies in exactly one tile, except for those within one of the `families`. A party
         is a whole family or else a single block, and all blocks of two parties that meet are paired.
+        Near misses, such as pages from one template, cost a tile their sketches but not their texts.
         """
         sets = self._suspects.withColumn("root", F.lit(None).cast("long"))
         if families is not None:
@@ -341,8 +362,16 @@ class JaccardJoin:
             .groupBy("host", "tile", "block")
             .agg((F.min("side") == 0).alias("is_host"), (F.max("side") == 1).alias("is_guest"))
         )
-        seated = blocked.select("set_id", "block").join(seats, "block")
-        return seated.join(self._texts, "set_id").groupBy("host", "tile")
+        return self._hopeful(blocked, seats).join(self._texts, "set_id").groupBy("host", "tile")
+
+    def _hopeful(self, blocked: DataFrame, seats: DataFrame) -> DataFrame:
+        """From the `seats` of whole blocks to those of the sets that might have a link in the tile."""
+        similarity = self._similarity
+        sketched = blocked.join(self._sketches, "set_id").groupBy("block")
+        sketched = sketched.agg(F.collect_list(F.struct("set_id", "size", "sketch")).alias("sets"))
+        tiles = seats.join(sketched, "block").drop("block").groupBy("host", "tile")
+        schema = "host long, tile long, is_host boolean, is_guest boolean, set_id long"
+        return tiles.applyInArrow(lambda tile: similarity.hopeful_in(tile), schema)
 
     def _cheapest_boundary(self, blocked: DataFrame) -> int:
         """The size below which enumerating subsets makes fewer rows than scanning lists would.

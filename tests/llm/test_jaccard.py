@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from pyspark.sql import Row
@@ -106,6 +107,28 @@ def test_the_members_of_a_large_family_are_not_all_compared_with_each_other(spar
     assert sum(tile["count"] for tile in seated) < 3 * len(rows)
 
 
+def test_near_misses_of_one_template_send_few_texts_to_tiles_and_lose_no_link(spark):
+    prose = Prose()
+    template = prose.words(300)
+    changes = (dict(zip(prose.sample(range(300), 5), prose.words(5))) for _ in range(1200))
+    pages = [[changed.get(place, word) for place, word in enumerate(template)] for changed in changes]
+    pages += [page + prose.words(extra) for extra, page in enumerate(pages[:30], 30)]
+    rows = list(enumerate(map(" ".join, pages)))
+    join = JaccardJoin(made(spark, "documents", rows), width=4, threshold=0.85, block_weight=20_000)
+    # Every page's block sits in about 40 tiles.
+    assert sum(tile["count"] for tile in join._tiles().count().collect()) < len(rows)
+
+    numbers = {}
+    masks = [sum(1 << numbers.setdefault(shingle, len(numbers)) for shingle in shingles(text, 4)) for _, text in rows]
+    expected = [
+        (one, two)
+        for one, two in combinations(range(len(rows)), 2)
+        if 100 * (masks[one] & masks[two]).bit_count() >= 85 * (masks[one] | masks[two]).bit_count()
+    ]
+    assert len(expected) >= 20
+    assert bag(join.pairs().select("doc_id", "other_id")) == bag(expected)
+
+
 def test_pairs_list_every_link_between_different_texts_once(joins):
     least_id = {}
     for doc_id, text in FAMILIES:
