@@ -2,17 +2,18 @@
 
 import json
 from collections.abc import Iterator
+from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollcrew.sources.files import FILE_COLUMNS, UnreadableFileError, has_suffix, read_each, write_parts
+from pollcrew.relational.lookup import lookup_join
+from pollcrew.sources.files import FILE_COLUMNS, has_suffix, read_each, write_parts
+from pollcrew.sources.json_members import object_members
 
-
-def _reject_constant(name: str):
-    raise ValueError(f"{name} is not JSON")
+ENTRIES_PER_ROW = 1000
 
 
 def _storable(text: str) -> str:
@@ -21,33 +22,42 @@ def _storable(text: str) -> str:
 
 
 def _read_aliases(file: BinaryIO, _: dict) -> Iterator[dict]:
-    """The text entries of a JSON object, the last of a repeated key counting.
+    """The numbered entries of a JSON object, some at a time. A value that is no text becomes null.
 
-    Spark's own parser won't do here: it accepts trailing junk and turns numbers into text.
+    Spark's own parser won't do here: it holds the whole object, accepts trailing junk and turns numbers into text.
     """
-    try:
-        document = json.loads(file.read().decode("utf-8"), parse_constant=_reject_constant, parse_int=float)
-    except (ValueError, RecursionError) as error:
-        raise UnreadableFileError("it is not valid JSON") from error
-    if not isinstance(document, dict):
-        raise UnreadableFileError("it is not a JSON object")
-    yield {"entries": [(_storable(key), _storable(value)) for key, value in document.items() if isinstance(value, str)]}
+    entries = (
+        (number, _storable(key), _storable(value) if isinstance(value, str) else None)
+        for number, (key, value) in enumerate(object_members(file), 1)
+    )
+    while some := list(islice(entries, ENTRIES_PER_ROW)):
+        yield {"entries": some}
 
 
 def parse_alias_files(files: DataFrame) -> DataFrame:
-    """The listed JSON files, each with its `entries` or with the `problem` that makes it unreadable."""
-    entry = pa.struct({"alias_key": pa.string(), "precinct": pa.string()})
+    """The listed JSON files as rows of up to `ENTRIES_PER_ROW` `entries`, and a row for each file's `problem`."""
+    entry = pa.struct({"record_no": pa.int64(), "alias_key": pa.string(), "precinct": pa.string()})
     return read_each(files.where(has_suffix("file_name", "json")), _read_aliases, {"entries": pa.list_(entry)})
 
 
 def alias_rows(parsed: DataFrame) -> DataFrame:
-    """One row of `file_id`, `record_no`, `alias_key` and `precinct` per entry of the parsed files."""
-    entries = parsed.select("file_id", F.posexplode("entries").alias("place", "entry"))
-    return entries.select("file_id", (F.col("place") + 1).alias("record_no"), "entry.*")
+    """One row of `file_id`, `record_no`, `alias_key` and `precinct` per key of the parsed files.
+
+    A repeated key has the number of its first entry and the value of its last, and no row if that
+    value is no text. A file with a problem gives no rows, however late in it the problem comes.
+    """
+    sound = lookup_join(parsed, unreadable_files(parsed).select("file_id"), ["file_id"], "left_anti")
+    return (
+        sound.select("file_id", F.inline("entries"))
+        .groupBy("file_id", "alias_key")
+        .agg(F.min("record_no").alias("record_no"), F.max_by("precinct", "record_no").alias("precinct"))
+        .where(F.col("precinct").isNotNull())
+        .select("file_id", "record_no", "alias_key", "precinct")
+    )
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
-    """The parsed files that gave no entries for a `reason`."""
+    """The parsed files whose entries don't count, each with the `reason`."""
     return parsed.where(F.col("problem").isNotNull()).select(*FILE_COLUMNS, F.col("problem").alias("reason"))
 
 
