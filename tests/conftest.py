@@ -15,8 +15,11 @@ time.tzset()
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # A process has one Spark context, so every suite that imports this fixture must name the same folder.
+    shared = tmp_path_factory.getbasetemp() / "shared"
+    shared.mkdir(exist_ok=True)
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(shared),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, to show that no result depends on the session's zone.
