@@ -10,7 +10,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,9 +58,15 @@ def train(days: DataFrame, year: int) -> PipelineModel:
 
 
 def predict(model: PipelineModel, days: DataFrame, year: int) -> DataFrame:
-    """The `return_probability` in `year` of everyone who served before it."""
-    scored = model.transform(_profiles(days, year))
-    return scored.select("volunteer_key", vector_to_array("probability")[1].alias("return_probability"))
+    """The `return_probability` in `year` of everyone who served before it.
+
+    Only the weights go to the tasks. A freshly fitted model holds on to its session, which cannot
+    be serialised once any job has observed metrics in it.
+    """
+    regression = model.stages[-1]
+    terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, regression.coefficients.toArray()))
+    log_odds = sum(terms, F.lit(regression.intercept))
+    return _profiles(days, year).select("volunteer_key", (1 / (1 + F.exp(-log_odds))).alias("return_probability"))
 
 
 def evaluate(predictions: DataFrame, days: DataFrame, year: int) -> DataFrame:

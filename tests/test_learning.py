@@ -2,10 +2,12 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from math import log, log1p
 from statistics import mean
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from pollcrew.learning import locations, returning
@@ -13,6 +15,7 @@ from pollcrew.operators.signups import clean_signups
 from pollcrew.plans import learn
 from pollcrew.plans.run import Run
 from pollcrew.queries import inputs, recruitment
+from pollcrew.relational.tally import Tally
 from tests.support import bag, defined_rows, read_table
 
 YEAR = 2025
@@ -88,6 +91,18 @@ def test_return_predictions_rank_well_and_are_calibrated(spark, sample_dir):
     assert dict(blind.predictions.collect()) == pytest.approx(chances)
 
 
+def test_a_fresh_return_model_predicts_in_a_session_that_has_tallied_rows(spark):
+    session, tally = spark.newSession(), Tally()
+    tally.counting(session.range(3)).collect()
+    # Volunteer n served on the last day of each year from 2022 to 2022 + n % 3.
+    years = session.range(30).selectExpr("string(id) AS volunteer_key", "explode(sequence(0, int(id % 3))) AS later")
+    days = years.selectExpr("volunteer_key", "make_date(2022 + later, 12, 31) AS day")
+    model = returning.train(days, YEAR)
+    chances = dict(returning.predict(model, days, YEAR).collect())
+    regular = model.stages[-1].predictProbability(Vectors.dense(log1p(1 / 365), log(3), 1))
+    assert len(chances) == 30 and chances["2"] == pytest.approx(regular[1])
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_every_location_and_volunteer_gets_a_well_formed_prediction(request, spark, tables):
     folder = request.getfixturevalue(tables)
