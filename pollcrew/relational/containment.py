@@ -8,11 +8,15 @@ would be. Cutting the text at those places gives fragments to compare with needl
 No occurrence is missed, and texts are never paired with needles, so the work per text does not
 depend on how many needles share an opening. Positions count UTF-8 bytes, which can be cut in
 constant time; one valid text contains another in bytes exactly if it does so in characters.
+
+A text has a window for each of its bytes, and few of them open a needle. So where the anchor table
+is too large to broadcast, a Bloom filter of it drops the others before they are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollcrew.relational.bloom import BloomFilter
 from pollcrew.relational.grouping import union_all
 from pollcrew.relational.lookup import lookup_join
 from pollcrew.session import broadcast_limit, checkpointed
@@ -39,7 +43,7 @@ class SubstringIndex:
             .agg(F.collect_set(size).alias("lengths"))
         )
         row_bytes = _ANCHOR_BYTES + _LENGTH_BYTES * F.size("lengths")
-        sizes = anchors.groupBy("width").agg(F.sum(row_bytes).alias("bytes")).collect()
+        sizes = anchors.groupBy("width").agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("rows")).collect()
         self._needles, self._anchors = needles, anchors
 
         # As many widths as fit within the broadcast threshold are broadcast, the smallest first.
@@ -49,6 +53,11 @@ class SubstringIndex:
             budget -= entry.bytes
             (self._broadcast_widths if budget >= 0 else self._shuffled_widths).append(entry.width)
 
+        self._filter = None
+        if self._shuffled_widths and broadcast_limit(needles.sparkSession) > 0:
+            count = sum(entry.rows for entry in sizes if entry.width in self._shuffled_widths)
+            self._filter = BloomFilter(anchors.where(F.col("width").isin(self._shuffled_widths)), "anchor", count)
+
     def occurrences(self, texts: DataFrame) -> DataFrame:
         """One row per occurrence of a needle in a text, with the columns of both; `text` is the needle's."""
         return lookup_join(self.fragments(texts), self._needles, ["field", "text"], "inner")
@@ -64,6 +73,8 @@ class SubstringIndex:
         if self._shuffled_widths:
             # Windows are shuffled without their text, which rejoins only those that found an anchor.
             windows, anchors = self._windows_and_anchors(encoded, self._shuffled_widths)
+            if self._filter is not None:
+                windows = self._filter.screened(windows)
             found = windows.select("field", "text_id", "start", "anchor").join(anchors.hint("shuffle_hash"), "anchor")
             openings.append(found.join(encoded.hint("merge"), ["text_id", "field"]))
         if not openings:

@@ -6,6 +6,7 @@ import struct
 from collections import Counter
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -167,6 +168,28 @@ def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+class Shuffle(NamedTuple):
+    columns: list[str]
+    rows: int
+    bytes: int
+
+
+def shuffles(result) -> list[Shuffle]:
+    """The shuffles in a frame's plan, with what they wrote if the frame has been collected."""
+    found, nodes = [], [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        name = (node := nodes.pop()).nodeName()
+        if name == "Exchange":
+            written = (node.metrics().apply(f"shuffle{unit}Written").value() for unit in ("Records", "Bytes"))
+            found.append(Shuffle(list(node.schema().fieldNames()), *written))
+        elif name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return found
+
+
 def stop(*_) -> None:
     """Stands in for a step at which a job is stopped, or which it must not reach."""
     raise RuntimeError("stopped")
