@@ -1,12 +1,13 @@
 """Seating greeters: sign-ups claim half-hour slots at a precinct, and the most recent claims win.
 
 The functions take located shifts, which are `latest_shifts` or `all_shifts` after
-`LocationMatcher.locate`.
+`LocationMatcher.locate`. A shift travels as one row, with a bit for each of its half-hours, and is
+cut into claims only in the task that seats its precinct.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pollcrew.functions.numbers import or_zero
@@ -24,6 +25,8 @@ from pollcrew.model import (
 from pollcrew.operators.precincts import listed_precincts
 from pollcrew.operators.shifts import (
     SHIFT_FIELDS,
+    greeter_slot_bits,
+    has_slot_bit,
     has_slots,
     needs_greeters,
     slot_minute,
@@ -34,13 +37,16 @@ from pollcrew.operators.shifts import (
 from pollcrew.operators.signups import is_named, latest_per_volunteer, staleness
 from pollcrew.relational.allocation import allocate_in_order
 from pollcrew.relational.grouping import top_rows
-from pollcrew.relational.lookup import lookup_join
+from pollcrew.relational.lookup import clustered, lookup_join
+from pollcrew.session import stored
 
 BOOKING_COLUMNS = ("row_id", "volunteer_key", "signed_up_at", "sign_up", "location_text", *SHIFT_FIELDS)
 SEAT_COLUMNS = ("slot_time", "seat_rank", "assignment_type", "role_name", "volunteer_key", "row_id")
 
 _SLOT = ("precinct_line", "slot_minute")
 _CLAIM_ORDER = ("staleness", "row_id")
+_DAY = ("election_day",)
+_OWN_DAY = ("volunteer_key", *_DAY)
 
 
 def as_shifts(bookings: DataFrame) -> DataFrame:
@@ -67,23 +73,53 @@ def slot_claims(located: DataFrame) -> DataFrame:
 
 def greeter_claims(located: DataFrame) -> DataFrame:
     """The claims that compete for seats: by a person, at a listed precinct, on a greeter half-hour."""
+    return _as_claims(_greeter_shifts(located))
+
+
+def _greeter_shifts(located: DataFrame) -> DataFrame:
+    """The shifts that make `greeter_claims`, each with the bits of those `slots`."""
     return (
-        with_slots(located.where(is_named() & F.col("precinct_line").isNotNull()))
-        .where(needs_greeters(F.col("slot_minute")))
+        located.where(is_named() & F.col("precinct_line").isNotNull())
         .select(
             utc_date("start_at").alias("election_day"),
-            *_SLOT,
+            "precinct_line",
             *PRECINCT_IDENTITY,
             "volunteer_key",
             staleness().alias("staleness"),
             "row_id",
+            greeter_slot_bits().alias("slots"),
         )
+        .where(F.col("slots") != 0)
     )
 
 
+def _as_claims(shifts: DataFrame) -> DataFrame:
+    slots = shifts.withColumn("slot_minute", F.explode(F.lit(list(GREETER_SLOTS))))
+    return slots.where(has_slot_bit("slots")).drop("slots")
+
+
+def _contenders(shifts: DataFrame, per: Sequence[str] = (), apart: Sequence[str] = ()) -> DataFrame:
+    """The claims that may win a seat, with those of a precinct in one task.
+
+    Of shifts on the very same slots, and alike in the columns `apart`, only as many as a slot has
+    seats can win any. The others go before the shuffle, which keeps a crowded precinct small.
+    """
+    best = top_rows(shifts, ["precinct_line", *per, "slots", *apart], _CLAIM_ORDER, GREETER_SEATS, "place")
+    return _as_claims(clustered(best.drop("place", *apart), *PRECINCT_IDENTITY, *per))
+
+
+def _site(per: Sequence[str]) -> list[str]:
+    """A slot of a precinct. Naming the precinct in full lets Spark see that `_contenders` are in place."""
+    return ["precinct_line", *per, "slot_minute", *PRECINCT_IDENTITY]
+
+
 def _seat(claims: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Give each slot's best claims its seats: the proposed greeters first, then the backups."""
-    ranked = top_rows(claims, [*_SLOT, *per], _CLAIM_ORDER, GREETER_SEATS, "seat_rank")
+    """Give each slot's best claims its seats."""
+    return _as_seats(top_rows(claims, _site(per), _CLAIM_ORDER, GREETER_SEATS, "seat_rank"), per)
+
+
+def _as_seats(ranked: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Name the seat of each `seat_rank`: the proposed greeters first, then the backups."""
     rank = F.col("seat_rank")
     return ranked.withColumns(
         {
@@ -96,29 +132,71 @@ def _seat(claims: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def place_greeters(located: DataFrame) -> DataFrame:
     """Seat greeters from one shift per volunteer, whatever its date."""
-    return _seat(greeter_claims(located))
+    return _seat(_contenders(_greeter_shifts(located)))
+
+
+def _in_turn(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*_CLAIM_ORDER)
+
+
+def _unclaimed_slots(*keys: str) -> Column:
+    """The slots of a shift that no better shift with the same keys has."""
+    taken = F.bit_or("slots").over(_in_turn(*keys).rowsBetween(Window.unboundedPreceding, -1))
+    return F.col("slots").bitwiseAND(F.bitwise_not(or_zero(taken)))
 
 
-def _daily_claims(located: DataFrame) -> DataFrame:
-    """Each volunteer's best claim on each slot of each election day."""
-    own_slot = ["volunteer_key", *_SLOT, "election_day"]
-    return top_rows(greeter_claims(located), own_slot, _CLAIM_ORDER, 1, "attempt").drop("attempt")
+def _best_attempts(shifts: DataFrame) -> DataFrame:
+    """The shifts, cut down to each volunteer's best claim on each slot of each election day."""
+    return shifts.withColumn("slots", _unclaimed_slots(*_OWN_DAY, "precinct_line")).where(F.col("slots") != 0)
 
 
 def place_by_election_day(located: DataFrame) -> DataFrame:
     """Seat greeters for each election day from all shifts, so that people keep all they booked."""
-    return _seat(_daily_claims(located), per=["election_day"])
+    return _seat(_contenders(_best_attempts(_greeter_shifts(located)), _DAY), _DAY)
 
 
 def place_without_conflicts(located: DataFrame) -> DataFrame:
     """Like `place_by_election_day`, but nobody is in two precincts at once and freed seats pass on."""
-    accepted = allocate_in_order(
-        _daily_claims(located).withColumn("room", F.lit(GREETER_SEATS)),
-        person=["election_day", "slot_minute", "volunteer_key"],
-        site=["election_day", *_SLOT],
-        order=_CLAIM_ORDER,
+    claims, person = stored(_queued_claims(_greeter_shifts(located))), [*_OWN_DAY, "slot_minute"]
+    is_safe, is_disputed = F.col("is_safe"), F.col("is_disputed")
+    seated = claims.where(is_safe & F.col("has_fallback")).select(person)
+    columns = [*_site(_DAY), "volunteer_key", *_CLAIM_ORDER]
+    waiting = lookup_join(claims.where(~is_safe).select(*columns, "room"), seated, person, "left_anti")
+    accepted = allocate_in_order(waiting, person, [*_DAY, *_SLOT], _CLAIM_ORDER)
+    disputed = _seat(claims.where(is_safe & is_disputed).select(columns).unionByName(accepted), _DAY)
+    return _as_seats(claims.where(~is_disputed), _DAY).unionByName(disputed)
+
+
+def _queued_claims(shifts: DataFrame) -> DataFrame:
+    """The claims that may be accepted, each with the `seat_rank` it has if all before it in its slot are.
+
+    A volunteer's first choice for a half-hour is refused only by a full slot. So one that ranks within the
+    seats `is_safe`, and a claim behind a slot's worth of first choices has no chance. A slot with any
+    other claim `is_disputed`, and `room` is what its safe claims leave. A claim `has_fallback` if its
+    volunteer claims that half-hour at several precincts.
+    """
+    choices = _best_attempts(shifts.withColumn("first_choices", _unclaimed_slots(*_OWN_DAY)))
+    later_choices = F.col("slots").bitwiseXOR(F.col("first_choices"))
+    choices = choices.withColumns(
+        {
+            "fallbacks": F.bit_or(later_choices).over(Window.partitionBy(*_OWN_DAY)),
+            # Whoever may be seated elsewhere crowds nobody out.
+            "unsure_row": F.when(later_choices != 0, F.col("row_id")),
+        }
+    )
+    queue, slot = _in_turn(*_site(_DAY)), Window.partitionBy(*_site(_DAY))
+    is_first_choice, is_safe = has_slot_bit("first_choices"), F.col("is_safe")
+    ahead = F.count_if(is_first_choice).over(queue.rowsBetween(Window.unboundedPreceding, -1))
+    room = (GREETER_SEATS - F.count_if(is_safe).over(slot)).cast("int")
+    return (
+        _contenders(choices, _DAY, apart=["unsure_row"])
+        .withColumns({"seat_rank": F.row_number().over(queue), "ahead": ahead})
+        .where(F.col("ahead") < GREETER_SEATS)
+        .withColumn("is_safe", is_first_choice & (F.col("seat_rank") <= GREETER_SEATS))
+        .withColumns({"is_disputed": F.some(~is_safe).over(slot), "room": room})
+        .withColumn("has_fallback", has_slot_bit("fallbacks"))
+        .drop("ahead", "first_choices", "fallbacks")
     )
-    return _seat(accepted, per=["election_day"])
 
 
 def signup_outcomes(cleaned: DataFrame, located: DataFrame, precinct_master: DataFrame) -> DataFrame:

@@ -50,6 +50,23 @@ def needs_greeters(minute: Column) -> Column:
     return (minute % SLOT_MINUTES == 0) & minute.between(GREETER_SLOTS[0], GREETER_SLOTS[-1])
 
 
+def greeter_slot_bits() -> Column:
+    """The shift's slots that need greeters, as one bit for each half-hour since midnight; 0 if there are none."""
+    start, end = _within_election_day()
+    step, one = SLOT_MINUTES * 60, F.lit(1).cast("long")
+    opening = F.floor(start / step)
+    first = F.greatest(opening, F.lit(GREETER_SLOTS[0] // SLOT_MINUTES))
+    last = F.least(opening + F.floor((end - 1 - start) / step), F.lit(GREETER_SLOTS[-1] // SLOT_MINUTES))
+    lowest, beyond = (F.call_function("shiftleft", one, place.cast("int")) for place in (first, last + 1))
+    is_on_grid = slot_minute(start) % SLOT_MINUTES == 0
+    return F.when(has_slots() & is_on_grid & (first <= last), beyond - lowest).otherwise(0)
+
+
+def has_slot_bit(bits: str) -> Column:
+    """Whether `slot_minute` is among bits like those of `greeter_slot_bits`."""
+    return F.getbit(bits, (F.col("slot_minute") / SLOT_MINUTES).cast("int")) == 1
+
+
 def with_slots(shifts: DataFrame) -> DataFrame:
     """One row per shift and slot, with `slot_minute`, `slot_time` and `slot_start`."""
     second = F.col("slot_second")

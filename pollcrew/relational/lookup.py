@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
@@ -29,5 +29,9 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by what goes into a stage, not by what comes out of it.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(partitions, F.xxhash64(*keys))
+    return clustered(frame, F.xxhash64(*keys))
+
+
+def clustered(frame: DataFrame, *keys: Column | str) -> DataFrame:
+    """Like `spread`, for small groups: later windows, aggregates and joins on these keys need no shuffle."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
