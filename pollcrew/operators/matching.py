@@ -152,7 +152,9 @@ class LocationMatcher:
         hits = self._hits(texts, fuzzy=False)
         if hits and self._uses(*FUZZY_TIERS):
             hits = [stored(union_all(hits).hint("rebalance"))]
-            texts = texts.join(hits[0].select(F.col("first_row_id").alias("text_id")), "text_id", "left_anti")
+            settled = hits[0].select(F.col("first_row_id").alias("text_id"))
+            still_open = texts.join(settled, "text_id", "left_anti")
+            texts = stored(still_open.select("text_id", "location_norm", "address_tail"))
         hits += self._hits(texts, fuzzy=True)
         score = F.col("match_score")
         tier_rank = F.array_position(F.lit(list(TIERS)), F.col("match_type"))
