@@ -59,6 +59,7 @@ class SortedByKey(Layout):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         options = {
+            "compression": "zstd",
             "parquet.block.size": self.row_group_bytes,
             f"parquet.bloom.filter.enabled#{self.key}": True,
             f"parquet.bloom.filter.fpp#{self.key}": 0.001,
