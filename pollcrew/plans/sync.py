@@ -32,11 +32,14 @@ class SyncedExports:
         self._runs = CommitLog(spark, f"{folder}/runs")
         self._rows = UpsertTable(spark, f"{folder}/rows", _ROWS, ["name"], _latest_versions)
 
-    def sync(self, drop_folder: str, **options) -> dict[str, int]:
+    def sync(self, drop_folder: str, files_per_batch: int | None = None, **options) -> dict[str, int]:
         """Load the exports that are new or have other bytes, and withdraw those replaced or removed.
 
         Returns the `run_no` and how many files the run found added, replaced and removed. A run that
         was stopped keeps its number when it is repeated. `options` go to `FolderFollower`.
+
+        All changes are one batch, spread over the cluster, unless `files_per_batch` is given. Smaller
+        batches lose less work at a stop, but each reads the ledger and adds to every bucket of the table.
         """
         run_no, counts = self._runs.last() + 1, Counter(dict.fromkeys([ADDED, REPLACED, REMOVED], 0))
 
@@ -45,7 +48,8 @@ class SyncedExports:
             self._rows.upsert(rows.withColumn("loaded_in_run", F.lit(run_no)), changes.batch_id)
             counts.update(dict(changes.files.groupBy("change").count().collect()))
 
-        follower = FolderFollower(self._spark, drop_folder, f"{self._folder}/progress", mirrors=True, **options)
+        options |= {"mirrors": True, "files_per_batch": files_per_batch}
+        follower = FolderFollower(self._spark, drop_folder, f"{self._folder}/progress", **options)
         follower.catch_up(replace_versions)
         self._runs.append(run_no, report := {"run_no": run_no, **counts})
         log.info("synced %s: %s", drop_folder, report)

@@ -72,6 +72,7 @@ class FolderFollower:
 
     If it `mirrors` the folder, a file is compared with what its name held last, and removals count.
     Otherwise each content of a name counts once for all time. Saving the same bytes again is no change.
+    With `files_per_batch` None, a whole backlog is one batch.
     """
 
     def __init__(
@@ -81,7 +82,7 @@ class FolderFollower:
         state_folder: str,
         mirrors: bool,
         deliveries: DataFrame | None = None,
-        files_per_batch: int = FILES_PER_BATCH,
+        files_per_batch: int | None = FILES_PER_BATCH,
         settle_seconds: float = SETTLE_SECONDS,
     ):
         self._spark, self._folder = spark, storage.qualified(spark, folder)
@@ -144,7 +145,8 @@ class FolderFollower:
 
         One that changes again meanwhile is left out, ledger entry and all, so the next scan finds it.
         """
-        cursor, staged = min(progress.cursor + self._files_per_batch, progress.end), self._work.new("batch")
+        cursor = min(progress.cursor + (self._files_per_batch or progress.end), progress.end)
+        staged = self._work.new("batch")
         due = self._read(progress.backlog, _BACKLOG).where(F.col("position").between(progress.cursor + 1, cursor))
         with short_lived_results(self._spark):
             files = checkpointed(self._classified(checkpointed(self._examined(spread(due, "position")))))

@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from functools import lru_cache
 from pathlib import Path
 from stat import S_ISDIR
 from typing import NamedTuple
@@ -127,9 +128,15 @@ def literally(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+@lru_cache
+def _arrow_file_system(root_uri: str) -> tuple[FileSystem, str]:
+    """A task may go through thousands of files, which share one connection."""
+    return FileSystem.from_uri(root_uri)
+
+
 def _located_by_arrow(path: str) -> tuple[FileSystem, str]:
     scheme, authority, rest = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups("")
-    file_system, root = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    file_system, root = _arrow_file_system(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
     return file_system, root.rstrip("/") + rest
 
 
@@ -179,6 +186,12 @@ def open_file(path: str) -> pa.NativeFile:
     return file_system.open_input_file(inner)
 
 
+def file_in_place(path: str) -> pa.NativeFile:
+    """A stream straight into the file at `path`, for a folder that nobody reads while it is filled."""
+    file_system, inner = _located_by_arrow(path)
+    return file_system.open_output_stream(inner, compression=None)
+
+
 @contextmanager
 def whole_file(path: str, drafts: str | None = None) -> Iterator[pa.NativeFile]:
     """A stream whose bytes appear at `path` only once all are written.

@@ -129,3 +129,11 @@ def test_no_stop_leaves_two_versions_of_a_file(nimble, tmp_path, monkeypatch):
     stop_ahead_of("ledger")
     assert mirror.records() == new
     assert mirror.sync({}) == (2, 0, 1, 0) and mirror.records() == new
+
+
+def test_a_sync_reads_the_ledger_and_commits_once_however_many_files_wait(nimble, tmp_path, monkeypatch):
+    count = folder_changes.FILES_PER_BATCH + 1
+    folder = drop(tmp_path / "drop", {f"{n}.csv": export(f"Ward {n}") for n in range(count)})
+    lookups, synced = calls_of(monkeypatch, UpsertTable, "matching"), SyncedExports(nimble, str(tmp_path / "mirror"))
+    assert synced.sync(folder)["added"] == count
+    assert len(lookups) == 1 and synced.records().select("location_text").distinct().count() == count
