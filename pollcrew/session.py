@@ -89,7 +89,7 @@ def stored(frame: DataFrame) -> DataFrame:
     path = scratch_folder(frame.sparkSession, "table")
     if (made := _short_lived.get()) is not None:
         made.append(path)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
