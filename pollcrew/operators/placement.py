@@ -36,7 +36,7 @@ from pollcrew.operators.shifts import (
 )
 from pollcrew.operators.signups import is_named, latest_per_volunteer, staleness
 from pollcrew.relational.allocation import allocate_in_order
-from pollcrew.relational.grouping import top_rows
+from pollcrew.relational.grouping import leading_members, top_rows
 from pollcrew.relational.lookup import clustered, lookup_join
 from pollcrew.session import stored
 
@@ -47,6 +47,8 @@ _SLOT = ("precinct_line", "slot_minute")
 _CLAIM_ORDER = ("staleness", "row_id")
 _DAY = ("election_day",)
 _OWN_DAY = ("volunteer_key", *_DAY)
+# The day comes first, so that seats leave their task in the order in which they are stored.
+_PRECINCT_DAY = (*_DAY, "precinct_line")
 
 
 def as_shifts(bookings: DataFrame) -> DataFrame:
@@ -147,12 +149,31 @@ def _unclaimed_slots(*keys: str) -> Column:
 
 def _best_attempts(shifts: DataFrame) -> DataFrame:
     """The shifts, cut down to each volunteer's best claim on each slot of each election day."""
-    return shifts.withColumn("slots", _unclaimed_slots(*_OWN_DAY, "precinct_line")).where(F.col("slots") != 0)
+    return shifts.withColumn("slots", _unclaimed_slots(*_PRECINCT_DAY, "volunteer_key")).where(F.col("slots") != 0)
+
+
+def _won_claims(shifts: DataFrame) -> DataFrame:
+    """The claims that win a seat, with their `seat_rank`. Only shifts are sorted, never their many claims.
+
+    A shift takes the first seat of the slots that no better one has, and tries for the next seat with the rest.
+    """
+    seats = [f"seat_{rank}" for rank in range(1, GREETER_SEATS + 1)]
+    for seat in seats:
+        shifts = shifts.withColumn(seat, _unclaimed_slots(*_PRECINCT_DAY))
+        shifts = shifts.withColumn("slots", F.col("slots").bitwiseXOR(F.col(seat)))
+    won = shifts.drop("slots").select("*", F.posexplode(F.array(*seats)).alias("place", "slots"))
+    return _as_claims(won.where(F.col("slots") != 0)).withColumn("seat_rank", F.col("place") + 1)
 
 
 def place_by_election_day(located: DataFrame) -> DataFrame:
-    """Seat greeters for each election day from all shifts, so that people keep all they booked."""
-    return _seat(_contenders(_best_attempts(_greeter_shifts(located)), _DAY), _DAY)
+    """Seat greeters for each election day from all shifts, so that people keep all they booked.
+
+    That takes one shuffle. Of shifts on the very same slots, only those of as many volunteers as a slot
+    has seats can win any. The others go before it, which keeps a crowded precinct small.
+    """
+    alike = ["precinct_line", *_DAY, "slots"]
+    best = leading_members(_greeter_shifts(located), alike, "volunteer_key", _CLAIM_ORDER, GREETER_SEATS)
+    return _as_seats(_won_claims(_best_attempts(clustered(best, "precinct_line", *_DAY))), _DAY)
 
 
 def place_without_conflicts(located: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +46,21 @@ def top_rows(
     return numbered.where(F.col(rank) <= limit)
 
 
+def leading_members(frame: DataFrame, keys: Sequence[str], member: str, order: Sequence[str], limit: int) -> DataFrame:
+    """Thin out groups in which a `member` counts once, with its first row. Nothing is shuffled.
+
+    The first rows of a group's first `limit` members always stay, and so do up to `limit` other
+    rows of the group in each Arrow batch. Spark's own partial top-k can only count rows.
+    """
+
+    def thinned(batches):
+        for batch in batches:
+            coded = {name: batch[name].dictionary_encode("encode").indices.to_numpy() for name in (*keys, member)}
+            yield batch.take(pd.DataFrame(coded).drop_duplicates().groupby(list(keys)).head(limit).index.to_numpy())
+
+    return frame.sortWithinPartitions(*keys, *order).mapInArrow(thinned, frame.schema)
+
+
 def top_of_table(frame: DataFrame, order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
     """The first `limit` rows of the whole table, numbered from 1 in the column `rank`."""
     return frame.orderBy(*order).limit(limit).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
