@@ -1,6 +1,7 @@
 """Streams that keep track of locations and their aliases."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pollcrew.operators.aliases import as_unedited, edits_as_aliases, newest_edits
 from pollcrew.operators.matching import LocationMatcher, distinct_locations, unmatched
@@ -9,12 +10,19 @@ from pollcrew.streaming.job import StreamingJob, Target, for_each_batch
 
 
 def keep_unmatched_locations(signups: DataFrame, matcher: LocationMatcher, target: Target) -> StreamingJob:
-    """Keep the list of locations that need an alias, with their sign-ups so far."""
-    locations = distinct_locations(signups)
-    table = UpsertTable(signups.sparkSession, target.path("unmatched"), locations.schema, ["location_text"])
+    """Keep the list of locations that need an alias, with their sign-ups so far.
+
+    A location is matched in the batch that first brings it. From then on, the list tells whether it needs an alias.
+    """
+    # All rows of a batch have the same time. Should two batches share one, a location is merely matched again.
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    locations = distinct_locations(signups.withColumn("batch_time", F.current_timestamp()), is_new)
+    schema = locations.drop("is_new").schema
+    table = UpsertTable(signups.sparkSession, target.path("unmatched"), schema, ["location_text"])
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(unmatched(matcher.match(changed)), batch_id)
+        new, seen = (changed.where(F.col("is_new") == wanted).drop("is_new") for wanted in (True, False))
+        table.upsert(unmatched(matcher.match(new)).select(schema.names).unionByName(table.known(seen)), batch_id)
 
     return StreamingJob(for_each_batch(locations, target, update), table.read)
 
