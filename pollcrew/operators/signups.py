@@ -10,7 +10,9 @@ from pollcrew.functions.numbers import or_zero
 from pollcrew.functions.text import digits, or_blank, title_district, trimmed
 from pollcrew.functions.times import parse_timestamp
 from pollcrew.model import CONTACT_COLUMNS, NOBODY, REQUIRED_SIGNUP_FIELDS, SIGNUP_FIELDS
+from pollcrew.relational.bloom import BloomFilter
 from pollcrew.relational.grouping import first_row
+from pollcrew.session import stored
 
 LATEST_SIGNUP_COLUMNS = (
     "volunteer_key",
@@ -92,8 +94,16 @@ def duplicate_keys(cleaned: DataFrame) -> DataFrame:
 
 
 def distinct_signups(signups: DataFrame) -> DataFrame:
-    """One row for sign-ups that agree in every field, as overlapping exports produce them."""
-    return with_all_fields(signups).groupBy(*SIGNUP_FIELDS).agg(F.min("row_id").alias("row_id"))
+    """One row for sign-ups that agree in every field, as overlapping exports produce them.
+
+    Sign-ups are wide and few of them repeat, so at first only their hashes are shuffled. Those whose
+    hash may come twice are then compared field by field, and the others stay where they are.
+    """
+    rows = with_all_fields(signups).select(*SIGNUP_FIELDS, "row_id", F.xxhash64(*SIGNUP_FIELDS).alias("hash"))
+    repeated = stored(rows.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    suspects = BloomFilter(repeated, "hash", repeated.count())
+    compared = suspects.screened(rows).groupBy(*SIGNUP_FIELDS).agg(F.min("row_id").alias("row_id"))
+    return compared.unionByName(suspects.rejected(rows).drop("hash"))
 
 
 def title_districts(signups: DataFrame) -> DataFrame:

@@ -31,9 +31,15 @@ class BloomFilter:
 
     def screened(self, rows: DataFrame) -> DataFrame:
         """Every row whose key is among the filter's, and few others. Nothing is shuffled."""
+        return rows.join(F.broadcast(self._blocks), self._passes()).drop(_BLOCK, *_WORDS)
+
+    def rejected(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that `screened` leaves out. None of their keys is among the filter's."""
+        return rows.join(F.broadcast(self._blocks), self._passes(), "left_anti")
+
+    def _passes(self) -> Column:
         has_bits = (F.col(word).bitwiseAND(bit) != 0 for word, bit in self._bits.items())
-        passes = reduce(and_, has_bits, self._block == F.col(_BLOCK))
-        return rows.join(F.broadcast(self._blocks), passes).drop(_BLOCK, *_WORDS)
+        return reduce(and_, has_bits, self._block == F.col(_BLOCK))
 
 
 def _bit(key: str, word_number: int) -> Column:
